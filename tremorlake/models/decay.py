@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import SPHERE_AXES, chord
 from tremorlake.functions.times import FULL_DAY
-from tremorlake.operators.proximity import Blocks, Reach
+from tremorlake.operators.proximity import Blocks, Reach, partner_totals
 from tremorlake.plans.seismicity import compact_layout, located
 
 _OFFSET_DAYS = 0.05
@@ -34,7 +34,7 @@ def fit_decay(events: DataFrame, min_mag: float = 6, min_followers: int = 20, ra
     powers = {f"power_{k}": _time_of_day(F.col("t")) ** k for k in _POWERS}
     blocks = Blocks(located(events).withColumns(powers), reach, compact_layout(reach, FULL_DAY // 8))
     pieces = _pieces(located(events.where(F.col("mag") >= min_mag)))
-    sums = blocks.totals(pieces, ["id", "t", "t_from", "t_to"], sums=list(powers))
+    sums = partner_totals(blocks, pieces, ["id", "t", "t_from", "t_to"], sums=list(powers))
     return (
         sums.groupBy("id")
         .agg(F.sum("partners").alias("followers"), (F.sum(_sum_of_logs()) / F.sum("partners")).alias("mean_log"))

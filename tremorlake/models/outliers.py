@@ -36,12 +36,12 @@ def outlier_scores(events: DataFrame) -> DataFrame:
             (F.abs(_scaled(name) - F.col(f"mean_{name}")) / F.col(f"spread_{name}")).alias("score"),
             F.lit(name).alias("measure"),
             F.col(name).alias("observed"),
-            _unscaled(name, F.col(f"mean_{name}")).alias("usual"),
+            F.col(f"usual_{name}").alias("usual"),
         )
         for name in _MEASURES
     ]
     scored = join_lookup(placed, _usual_values(placed), _AREA).select("id", "net", F.greatest(*deviations).alias("worst"))
-    ranked = number_rows(scored.withColumn("ordinariness", -F.col("worst.score")), ["ordinariness", "id"], "review_rank")
+    ranked = number_rows(stage(scored).withColumn("ordinary", -F.col("worst.score")), ["ordinary", "id"], "review_rank")
     return ranked.select("id", "net", "review_rank", "worst.*")
 
 
@@ -64,14 +64,14 @@ def _usual_values(placed: DataFrame) -> DataFrame:
     for name in _MEASURES:
         mean, mean_square = (blended(f"{moment}_{name}", f"n_{name}") for moment in ("sum", "square"))
         spread = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_LEAST_SPREAD**2)))
-        usual += [mean.alias(f"mean_{name}"), spread.alias(f"spread_{name}")]
+        usual += [mean.alias(f"mean_{name}"), spread.alias(f"spread_{name}"), _unscaled(name, mean).alias(f"usual_{name}")]
     return areas.select(*_AREA, *usual)
 
 
 def _scaled(name: str) -> Column:
-    value = clip(F.col(name), -1e6, 1e6)
-    return F.signum(value) * F.log1p(F.abs(value) / _LOG_SCALED[name]) if name in _LOG_SCALED else value
+    value = clip(F.col(name), -1e3, 1e6)
+    return F.asinh(value / _LOG_SCALED[name]) if name in _LOG_SCALED else value
 
 
 def _unscaled(name: str, value: Column) -> Column:
-    return F.signum(value) * F.expm1(F.abs(value)) * _LOG_SCALED[name] if name in _LOG_SCALED else value
+    return F.sinh(value) * _LOG_SCALED[name] if name in _LOG_SCALED else value

@@ -1,7 +1,16 @@
-"""Joins on nearness in space and time that never list all the pairs in a crowd."""
+"""Joins on nearness in space and time that never list all the pairs in a crowd.
 
+A plain grid join pairs every *probe* (a row that seeks partners) with every row of its tiles. That is quadratic in a
+swarm, and puts the swarm in one task. Here the rows are sorted by tile and cut into blocks of equal size, and probes
+are joined to *summaries* of those blocks. A summary rules a block out or answers for it whole; only the few blocks
+that remain are sent the probe. Where a tile has many blocks, the summaries are summarised in turn, so that a probe
+meets only a few of them at each join.
+"""
+
+from tremorlake.operators.proximity.best import best_partners
 from tremorlake.operators.proximity.blocks import Blocks
 from tremorlake.operators.proximity.conditions import Preference, Reach
 from tremorlake.operators.proximity.nearest import with_nearest
+from tremorlake.operators.proximity.totals import partner_totals
 
-__all__ = ["Blocks", "Preference", "Reach", "with_nearest"]
+__all__ = ["Blocks", "Preference", "Reach", "best_partners", "partner_totals", "with_nearest"]

@@ -1,35 +1,46 @@
-"""Proximity joins between two large tables.
-
-A plain grid join pairs every probe with every row of its tiles, which is quadratic in a swarm and puts the swarm
-in one task. Here the rows are sorted by tile and cut into blocks of equal size, and probes are joined to *summaries*
-of those blocks. A summary rules a block out, or answers for it whole; only the few blocks that remain are sent the
-probe. Where a tile has many blocks, the summaries are summarised in turn, so a probe meets few at each join.
-"""
+"""Cutting rows into blocks, summarising the blocks, and bringing probes to them."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tremorlake.limits import BLOCK_ROWS
 from tremorlake.operators.lookup import Lookup
 from tremorlake.operators.ordering import SLOT, sort_into_slots
-from tremorlake.operators.proximity.conditions import Preference, Reach
-from tremorlake.operators.proximity.in_task import as_arrays, best_partners, nested_boxes, partner_totals
+from tremorlake.operators.proximity.conditions import Reach
 from tremorlake.sources.scratch import stage
 
 _TILE_WIDTH_IN_RADII = 8
-_PARTS_PER_SUMMARY = 16
+_PARTS_PER_SUMMARY = 8
 _PROBES_PER_ROW_OF_BLOCK = 2
 
 
+class Measure(NamedTuple):
+    """Something that a summary knows about its rows: an aggregate that can be applied to its own results."""
+
+    aggregate: Callable[[Column | str], Column]
+    of: Column
+
+
+class Summaries(NamedTuple):
+    levels: list[Lookup]
+    """Tables that lead from a ``tile``, and then from a ``node`` in it, to the summaries of its ``parts``.
+
+    A part has its own ``node``, the corners ``low`` and ``high`` and the measures. The last level's parts are blocks.
+    """
+    most_blocks: int
+    """The number of blocks in the fullest tile."""
+
+
 class Blocks:
     """Rows arranged so that probes can find their partners within ``reach``.
 
@@ -38,148 +49,69 @@ class Blocks:
     """
 
     def __init__(self, rows: DataFrame, reach: Reach, layout: Sequence[Column]):
-        self._reach = reach
-        self._columns = rows.columns
+        self.reach = reach
+        self.schema = rows.schema
         self._block_rows = BLOCK_ROWS.of(rows)
         own_tile = _tile([self._tile_step(F.col(axis)) for axis in reach.axes])
         order = {"tile": own_tile, **{f"_layout_{place}": column for place, column in enumerate(layout)}}
         placed = sort_into_slots(rows.withColumns(order), list(order))
-        self._rows = stage(placed.select(*rows.columns, "tile", F.expr(f"{SLOT} DIV {self._block_rows} AS block")))
+        self._rows = stage(placed.select(*rows.columns, "tile", F.expr(f"{SLOT} DIV {self._block_rows} AS node")))
 
-    def best(self, probes: DataFrame, keys: Sequence[str], wanted: Preference) -> DataFrame:
-        """For each probe with a partner, its ``keys`` and ``partners``: the best rows and their ``cost``, best first.
+    def summaries(self, bounded: Sequence[str], measures: Mapping[str, Measure]) -> Summaries:
+        """Summarise each tile's blocks by the extremes of the ``bounded`` columns and by ``measures``."""
 
-        ``keys`` must tell the probes apart. The cost is the squared distance in ``wanted.closest_in``.
-        """
-        reach, probe = self._reach, {name: F.col(name) for name in probes.columns}
-        tested = list(dict.fromkeys([*reach.columns, *wanted.closest_in]))
-        returned = list(dict.fromkeys([*wanted.order, *self._columns]))
-
-        def rank(part: Column, low: Column, high: Column) -> Column:
-            return F.struct(F.lit(wanted.cost(probe, low, high)).alias("cost"), part["first"].alias("first"))
-
-        def offer(part: Column) -> Column:
-            first = part["first"]
-            return F.when(F.lit(reach.touches(probe, first, first)), rank(part, first, first))
-
-        def promising(met: DataFrame) -> DataFrame:
-            # A part's first row, if it is a partner, sets a bar that the other parts must be able to beat.
-            offers = F.sort_array(F.array_compact(F.transform("parts", offer)))
-            bar = F.when(F.size("parts") > wanted.count, F.get(offers, wanted.count - 1))
-            parts, part = self._parts_in_reach(met.withColumn("bar", bar), probe), F.col("part")
-            return parts.where(F.col("bar").isNull() | (rank(part, part["low"], part["high"]) <= F.col("bar")))
-
-        def search(asking: pa.Table, block: pa.Table) -> pa.Table:
-            block = block.sort_by([(name, "ascending") for name in wanted.order])
-            rows = as_arrays(block, ["tile", *tested], block)
-            widths = dict.fromkeys(reach.axes, min(reach.radius, 1.0)) | dict.fromkeys(reach.between, 0)
-            asked = as_arrays(asking, _probe_columns(reach, wanted.closest_in), block)
-            number, row, cost = best_partners(rows, nested_boxes(rows, widths), asked, reach, wanted)
-            partners = block.select(returned).take(row).add_column(0, "cost", [cost])
-            as_struct = pa.StructArray.from_arrays([part.combine_chunks() for part in partners], partners.column_names)
-            return asking.select(keys).take(number).append_column("partner", as_struct)
-
-        first = F.struct(*dict.fromkeys([*wanted.order, *tested]))
-        routes = self._route(probes, self._summaries(tested, {"first": (F.min, first)}), promising)
-        shape = self._rows.select(F.struct(F.lit(0.0).alias("cost"), *returned).alias("partner"))
-        found = self._search(routes, search, StructType([*probes.select(*keys).schema, *shape.schema]))
-        # A probe has at most `count` candidates from each of the few blocks that it was sent to.
-        best = F.slice(F.sort_array(F.collect_list("partner")), 1, wanted.count)
-        return found.groupBy(*keys).agg((F.array(F.min("partner")) if wanted.count == 1 else best).alias("partners"))
-
-    def totals(
-        self, probes: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), peaks: Sequence[str] = ()
-    ) -> DataFrame:
-        """Count the ``partners`` of probes by ``keys``, sum their ``sums`` and take the greatest of their ``peaks``.
-
-        These are double columns of the rows that keep their names. Probes without a partner give no row.
-        """
-        reach, probe = self._reach, {name: F.col(name) for name in probes.columns}
-        measures = {"partners": (F.sum, F.lit(1))}
-        measures |= {name: (F.sum, F.col(name)) for name in sums} | {name: (F.max, F.col(name)) for name in peaks}
-        answered: list[DataFrame] = []
-
-        def partly_covered(met: DataFrame) -> DataFrame:
-            parts = self._parts_in_reach(met, probe)
-            covered = reach.covers(probe, F.col("part.low"), F.col("part.high"))
-            answered.append(parts.where(covered).select(*keys, *(f"part.{name}" for name in measures)))
-            return parts.where(~covered)
-
-        def search(asking: pa.Table, block: pa.Table) -> pa.Table:
-            rows = as_arrays(block, ["tile", *reach.columns, *sums, *peaks], block)
-            asked = as_arrays(asking, _probe_columns(reach), block)
-            widths = dict.fromkeys(reach.axes, reach.radius)
-            widths |= {name: np.median(asked[f"{name}_to"] - asked[f"{name}_from"]) / 2 for name in reach.between}
-            totals = partner_totals(nested_boxes(rows, widths, sums), asked, reach, sums, peaks)
-            return pa.table({**{key: asking[key] for key in keys}, **totals}).filter(totals["partners"] > 0)
-
-        routes = self._route(probes, self._summaries(reach.columns, measures), partly_covered)
-        pieces = reduce(DataFrame.unionByName, answered, self._search(routes, search, answered[0].schema))
-        return pieces.groupBy(*keys).agg(*(merge(name).alias(name) for name, (merge, _) in measures.items()))
-
-    def _summaries(self, bounded: Sequence[str], measures: dict[str, tuple[Callable, Column]]) -> list[Lookup]:
-        """Tables from a ``node`` of a tile to the summaries of its ``parts``; in the first, a tile is one node."""
-
-        def merged(low: str, high: str, values: dict[str, Column | str]) -> list[Column]:
+        def corners(low: str, high: str) -> list[Column]:
             return [
                 F.struct(*(F.min(low + name).alias(name) for name in bounded)).alias("low"),
                 F.struct(*(F.max(high + name).alias(name) for name in bounded)).alias("high"),
-                *(measures[name][0](value).alias(name) for name, value in values.items()),
             ]
 
-        nodes = (
-            self._rows.groupBy("tile", F.col("block").alias("node"))
-            .agg(*merged("", "", {name: value for name, (_, value) in measures.items()}))
+        def parents_of(nodes: DataFrame) -> DataFrame:
+            parts = F.collect_list(F.struct("node", "low", "high", *measures)).alias("parts")
+            merged = [measure.aggregate(name).alias(name) for name, measure in measures.items()]
+            families = nodes.groupBy("tile", F.expr(f"number DIV {_PARTS_PER_SUMMARY} AS number"))
+            parents = families.agg(parts, *corners("low.", "high."), *merged)
+            return stage(parents).withColumn("node", F.col("number"))
+
+        blocks = (
+            self._rows.groupBy("tile", "node")
+            .agg(*corners("", ""), *(measure.aggregate(measure.of).alias(name) for name, measure in measures.items()))
             .withColumn("number", F.row_number().over(Window.partitionBy("tile").orderBy("node")) - 1)
         )
-        levels: list[Lookup] = []
-        while True:
-            parents = stage(
-                nodes.groupBy("tile", F.expr(f"number DIV {_PARTS_PER_SUMMARY} AS number")).agg(
-                    F.collect_list(F.struct("node", "low", "high", *measures)).alias("parts"),
-                    *merged("low.", "high.", {name: name for name in measures}),
-                )
-            )
-            nodes = parents.withColumn("node", F.col("number"))
-            if parents.where("number > 0").isEmpty():
-                return [Lookup(parents.select("tile", "parts"), ["tile"]), *reversed(levels)]
-            levels.append(Lookup(nodes.select("tile", "node", "parts"), ["tile", "node"]))
-
-    def _route(self, probes: DataFrame, levels: list[Lookup], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """One row for each probe, tile and block that ``choose`` leaves to be searched."""
-        routes, radius = probes, self._reach.radius if self._reach.radius < math.inf else 0.0
-        for axis in self._reach.axes:
+        tables = [parents_of(blocks)]
+        most_blocks = tables[0].selectExpr(f"max(number * {_PARTS_PER_SUMMARY} + size(parts))").first()[0] or 0
+        while _PARTS_PER_SUMMARY ** len(tables) < most_blocks:
+            tables.insert(0, parents_of(tables[0]))
+        keys = [["tile"], *[["tile", "node"]] * (len(tables) - 1)]
+        return Summaries([Lookup(table.select(*key, "parts"), key) for table, key in zip(tables, keys)], most_blocks)
+
+    def tiles_in_reach(self, probes: DataFrame) -> DataFrame:
+        """Each probe once for every ``tile`` in which it may have partners."""
+        spread, radius = probes, self.reach.radius if self.reach.radius < math.inf else 0.0
+        for axis in self.reach.axes:
             steps = F.sequence(self._tile_step(F.col(axis) - radius), self._tile_step(F.col(axis) + radius))
-            routes = routes.withColumn(f"_step_{axis}", F.explode(steps))
-        routes = routes.select(*probes.columns, _tile([F.col(f"_step_{axis}") for axis in self._reach.axes]))
-        for level in levels:
-            routes = choose(level.join(routes)).select(*probes.columns, "tile", "part.node")
-        return routes.withColumnRenamed("node", "block")
-
-    def _parts_in_reach(self, met: DataFrame, probe: dict[str, Column]) -> DataFrame:
-        touched = self._reach.touches(probe, F.col("part.low"), F.col("part.high"))
-        return met.withColumn("part", F.explode("parts")).where(F.lit(touched))
-
-    def _search(self, routes: DataFrame, search: Callable[..., pa.Table], schema: StructType) -> DataFrame:
-        """Run ``search`` on each block with its probes. A block that many probes want is copied to several tasks."""
+            spread = spread.withColumn(f"_step_{axis}", F.explode(steps))
+        return spread.select(*probes.columns, _tile([F.col(f"_step_{axis}") for axis in self.reach.axes]))
+
+    def search(self, routes: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType) -> DataFrame:
+        """Run ``search`` on the probes that were routed to a block, named by their ``node``, and on its rows.
+
+        A block that many probes want is copied to several tasks, so both tables are of bounded size.
+        """
         copies = F.ceil(F.count("*") / (self._block_rows * _PROBES_PER_ROW_OF_BLOCK)).cast("int").alias("copies")
-        demand = Lookup(stage(routes.groupBy("block").agg(copies)), ["block"])
+        demand = Lookup(stage(routes.groupBy("node").agg(copies)), ["node"])
         one_copy = F.pmod(F.hash(*routes.columns), "copies").alias("copy")
         every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")
         asking = demand.join(routes).select(*routes.columns, one_copy)
         blocks = demand.join(self._rows).select(*self._rows.columns, every_copy)
-        together = asking.groupBy("block", "copy").cogroup(blocks.groupBy("block", "copy"))
-        return together.applyInArrow(search, schema.toNullable())
+        together = asking.groupBy("node", "copy").cogroup(blocks.groupBy("node", "copy"))
+        result = to_arrow_schema(schema.toNullable())
+        return together.applyInArrow(lambda probes, rows: search(probes, rows).cast(result), schema.toNullable())
 
     def _tile_step(self, coordinate: Column) -> Column:
-        return F.floor(coordinate / (self._reach.radius * _TILE_WIDTH_IN_RADII))
+        return F.floor(coordinate / (self.reach.radius * _TILE_WIDTH_IN_RADII))
 
 
 def _tile(steps: Sequence[Column]) -> Column:
     """One number for up to three grid coordinates of less than a million each."""
     return reduce(lambda packed, step: packed * (1 << 21) + step, steps).alias("tile")
-
-
-def _probe_columns(reach: Reach, also: Sequence[str] = ()) -> list[str]:
-    bounds = [f"{name}_{side}" for name in reach.between for side in ("from", "to")]
-    return ["tile", *reach.axes, *bounds, *reach.above, *reach.unlike, *also]

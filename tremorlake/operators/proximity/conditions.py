@@ -1,8 +1,8 @@
 """What a proximity join looks for.
 
-A *probe* is a row that seeks partners. Conditions are tested against *boxes*: the least (``low``) and greatest
-(``high``) values of a set of rows. A single row is a box whose two corners agree. The tests use only operators, so
-that the same code builds Spark columns and evaluates numpy arrays.
+Conditions are tested against *boxes*: the least (``low``) and greatest (``high``) values of a set of rows. A single
+row is a box whose two corners agree. The tests use only operators, so that the same code builds Spark columns and
+evaluates numpy arrays.
 """
 
 from __future__ import annotations
@@ -35,6 +35,11 @@ class Reach:
     def columns(self) -> list[str]:
         return [*self.axes, *self.between, *self.above, *self.unlike]
 
+    @property
+    def probe_columns(self) -> list[str]:
+        bounds = [f"{name}_{side}" for name in self.between for side in ("from", "to")]
+        return [*self.axes, *bounds, *self.above, *self.unlike]
+
     def touches(self, probe, low, high):
         """False if no row of the box can be a partner. For a single row, whether it is one."""
         tests = [(high[name] >= probe[f"{name}_from"]) & (low[name] <= probe[f"{name}_to"]) for name in self.between]

@@ -27,6 +27,10 @@ class _Picked(dict):
         return self.setdefault(name, self._columns[name].take(self._index))
 
 
+def in_wanted_order(block: pa.Table, wanted: Preference) -> pa.Table:
+    return block.sort_by([(name, "ascending") for name in wanted.order])
+
+
 def as_arrays(table: pa.Table, names: Sequence[str], block: pa.Table) -> dict[str, np.ndarray]:
     """Columns as numbers. Text becomes the number of its first row in ``block``, or -1."""
 
@@ -70,10 +74,10 @@ def nested_boxes(rows: Arrays, widths: Mapping[str, float], sums: Sequence[str]
         starts = starts[parent] + (np.arange(len(parent)) - level.first_part[parent]) * size[parent] // parts[parent]
 
 
-def best_partners(
-    rows: Arrays, levels: list[SimpleNamespace], probes: Arrays, reach: Reach, wanted: Preference
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Probe number, row number and cost of the best partners, sorted. ``rows`` must be in the wanted order.
+def find_partners(
+    block: pa.Table, rows: Arrays, levels: list[SimpleNamespace], probes: Arrays, reach: Reach, wanted: Preference
+) -> pa.ListArray:
+    """Each probe's best partners: their cost and their row of ``block``, which must be in the wanted order.
 
     The first row of each box is tried as a partner. Boxes that cannot beat the best so far are dropped.
     """
@@ -101,10 +105,12 @@ def best_partners(
     _descend(levels, probes, reach, visit)
     probe, row, cost = map(np.concatenate, zip(*found))
     order = np.lexsort((row, cost, probe)) if wanted.count > 1 else np.argsort(probe)
-    return probe[order], row[order], cost[order]
+    columns = [pa.array(cost[order]), *(column.combine_chunks() for column in block.take(row[order]))]
+    offsets = np.searchsorted(probe[order], np.arange(len(probes["tile"]) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["cost", *block.column_names]))
 
 
-def partner_totals(
+def add_up_partners(
     levels: list[SimpleNamespace], probes: Arrays, reach: Reach, sums: Sequence[str], peaks: Sequence[str]
 ) -> dict[str, np.ndarray]:
     """Each probe's number of ``partners``, with the sums and greatest values of some of their columns.

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import z_order
 from tremorlake.operators.lookup import fits_broadcast, join_lookup
+from tremorlake.operators.proximity.best import best_partners, partners_type
 from tremorlake.operators.proximity.blocks import Blocks
 from tremorlake.operators.proximity.conditions import Preference, Reach
-from tremorlake.operators.proximity.in_task import as_arrays, best_partners, nested_boxes
+from tremorlake.operators.proximity.in_task import as_arrays, find_partners, in_wanted_order, nested_boxes
 
 
 def with_nearest(points: DataFrame, places: DataFrame, wanted: Preference, span: float) -> DataFrame:
@@ -27,28 +28,21 @@ def with_nearest(points: DataFrame, places: DataFrame, wanted: Preference, span:
     if fits_broadcast(places):
         return points.withColumn("partners", _nearest_by_broadcast(places, wanted))
     layout = [z_order(dict.fromkeys(axes, span)), *map(F.col, wanted.order)]
-    nearest = Blocks(places, Reach(wanted.closest_in), layout).best(points.select(*axes).distinct(), axes, wanted)
-    return join_lookup(points, nearest, axes, "left")
+    blocks = Blocks(places, Reach(wanted.closest_in), layout)
+    return join_lookup(points, best_partners(blocks, points.select(*axes).distinct(), axes, wanted), axes, "left")
 
 
-def _nearest_by_broadcast(places: DataFrame, wanted: Preference):
-    axes = wanted.closest_in
-    result = places.select(F.array(F.struct(F.lit(0.0).alias("cost"), "*"))).schema[0].dataType.simpleString()
-    table = places.toArrow().sort_by([(name, "ascending") for name in wanted.order])
-    if not table.num_rows:
-        return F.lit(None).cast(result)
-    coordinates = as_arrays(table, axes, table) | {"tile": np.zeros(table.num_rows, np.int8)}
-    index = (table, coordinates, nested_boxes(coordinates, dict.fromkeys(axes, 1.0)))
-    shared = places.sparkSession.sparkContext.broadcast(index)
+def _nearest_by_broadcast(places: DataFrame, wanted: Preference) -> Column:
+    axes, kind = wanted.closest_in, partners_type(places.schema, wanted)
+    block = in_wanted_order(places.select(*kind.elementType.names[1:]).toArrow(), wanted)
+    if not block.num_rows:
+        return F.lit(None).cast(kind)
+    rows = as_arrays(block, axes, block) | {"tile": np.zeros(block.num_rows, np.int8)}
+    shared = places.sparkSession.sparkContext.broadcast((block, rows, nested_boxes(rows, dict.fromkeys(axes, 1.0))))
 
     def nearest(*position: pa.Array) -> pa.Array:
-        table, coordinates, boxes = shared.value
-        size = len(position[0])
-        probes = {axis: values.to_numpy() for axis, values in zip(axes, position)} | {"tile": np.zeros(size, np.int8)}
-        number, row, cost = best_partners(coordinates, boxes, probes, Reach(axes), wanted)
-        columns = [pa.array(cost), *(column.combine_chunks() for column in table.take(row))]
-        partners = pa.StructArray.from_arrays(columns, ["cost", *table.column_names])
-        return pa.ListArray.from_arrays(np.searchsorted(number, np.arange(size + 1)).astype(np.int32), partners)
+        probes = {axis: values.to_numpy() for axis, values in zip(axes, position)}
+        return find_partners(*shared.value, probes | {"tile": np.zeros(len(position[0]), np.int8)}, Reach(axes), wanted)
 
     # Marking it so keeps the optimiser from running the search again for each filter on its result.
-    return F.arrow_udf(nearest, result).asNondeterministic()(*axes)
+    return F.arrow_udf(nearest, kind).asNondeterministic()(*axes)

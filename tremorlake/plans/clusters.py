@@ -12,12 +12,12 @@ from tremorlake.functions.geo import SPHERE_AXES, chord, map_cell, valid_positio
 from tremorlake.functions.times import HOUR
 from tremorlake.operators.graphs import connected_components
 from tremorlake.operators.lookup import Lookup, join_lookup
-from tremorlake.operators.proximity import Blocks, Preference, Reach
-from tremorlake.plans.seismicity import located, looking
+from tremorlake.operators.proximity import Blocks, Preference, Reach, best_partners
+from tremorlake.plans.seismicity import located, looking, time_layout
 from tremorlake.sources.scratch import stage
 
-_COORDINATES = (*SPHERE_AXES, "t")
-_TILE_WIDTH_IN_RADII = 4
+_COORDINATES = ("t", *SPHERE_AXES)
+_TILE_WIDTH_IN_RADII = 8
 # Up to this many events of a cell are tried one by one against a neighbouring cell.
 _FEW_EVENTS = 32
 _HOTSPOT_CELLS_PER_DEGREE = 4
@@ -27,11 +27,12 @@ def event_sequences(events: DataFrame, hours: float = 1, radius_km: float = 10)
     """Every event with the smallest id and the size of its sequence: all it reaches by short steps in space and time.
 
     Space and time are cut into cells so small that the events of one are all linked. What is left to find is one
-    link between neighbouring cells, and a cell has a bounded number of those however many events it holds.
+    link between neighbouring cells, and a cell has a bounded number of those however many events it holds. Trying one
+    event of each cell finds enough links to connect a swarm; only cells that are still apart then are searched.
     """
     span, reach = round(hours * HOUR), Reach(SPHERE_AXES, chord(radius_km), between=("t",))
-    sides = dict.fromkeys(SPHERE_AXES, 0.999 * reach.radius / math.sqrt(3))
-    steps = {f"cell_{axis}": F.floor(F.col(axis) / side) for axis, side in sides.items()}
+    side = 0.999 * reach.radius / math.sqrt(3)
+    steps = {f"cell_{axis}": F.floor(F.col(axis) / side) for axis in SPHERE_AXES}
     steps["cell_t"] = F.col("t") - F.pmod("t", F.lit(span))
     points = located(events).withColumns(steps)
     cells = stage(
@@ -41,81 +42,85 @@ def event_sequences(events: DataFrame, hours: float = 1, radius_km: float = 10)
             F.min("id").alias("least_id"),
             F.struct(*(F.min(name).alias(name) for name in _COORDINATES)).alias("low"),
             F.struct(*(F.max(name).alias(name) for name in _COORDINATES)).alias("high"),
-            F.min(F.struct("t", *SPHERE_AXES)).alias("first"),
-            F.max(F.struct("t", *SPHERE_AXES)).alias("last"),
+            F.min(F.struct(*_COORDINATES)).alias("first"),
+            F.max(F.struct(*_COORDINATES)).alias("last"),
         )
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("cell", F.monotonically_increasing_id())
     )
-    members = Lookup(cells.select(*steps, "node"), list(steps)).join(points).drop(*steps)
-    components = connected_components(_cell_links(cells, members, reach, span))
+    members = stage(Lookup(cells.select(*steps, "cell"), list(steps)).join(points).drop(*steps))
+    pairs = stage(_neighbouring_cells(cells, reach, span))
 
-    labelled = cells.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sequences = labelled.groupBy("component").agg(
-        F.min("least_id").alias("sequence_id"), F.sum("size").alias("sequence_size")
-    )
-    by_cell = join_lookup(labelled.select(*steps, "component"), sequences, ["component"])
-    return join_lookup(points.select("id", *steps), by_cell, list(steps)).select("id", "sequence_id", "sequence_size")
-
-
-def _cell_links(cells: DataFrame, members: DataFrame, reach: Reach, span: int) -> DataFrame:
-    """The pairs ``(a, b)`` of cells in which some event of one is linked to some event of the other."""
-    last_of_a = {**_fields(F.col("a.last")), "t_from": F.col("a.last.t") - span, "t_to": F.col("a.last.t") + span}
-    first_of_b = F.col("b.first")
-    larger, smaller = F.greatest("a", "b"), F.least("a", "b")
-    pairs = stage(
-        _neighbouring_cells(cells, reach, span).select(
-            larger["node"].alias("a"),
-            smaller["node"].alias("b"),
-            *(smaller[name].alias(name) for name in ("size", "low", "high")),
-            reach.touches(last_of_a, first_of_b, first_of_b).alias("linked"),
-        )
-    )
-    # Where one try did not settle a pair, the events of a that come near b look for a partner in it.
-    unsettled = pairs.where("NOT linked").withColumnRenamed("a", "node")
-    probes = Lookup(unsettled, ["node"]).join(looking(members, -span, span)).withColumnRenamed("node", "a")
-    probe = {name: F.col(name) for name in probes.columns}
-    probes = probes.where(reach.touches(probe, F.col("low"), F.col("high")))
+    labels = _merge(cells.selectExpr("cell", "size", "least_id", "cell AS label"), pairs.where("linked"))
+    apart = pairs.where("NOT linked")
+    for end in ("a", "b"):
+        apart = apart.join(labels.selectExpr(f"cell AS {end}", f"label AS label_{end}"), end)
+    links = _searched_links(stage(apart.where("label_a != label_b")), members, reach, span)
+    labels = stage(_merge(labels, links.selectExpr("label_a AS a", "label_b AS b")))
 
-    few = F.col("size") <= _FEW_EVENTS
-    small_cells = unsettled.where(few).select(F.col("b").alias("node")).distinct()
-    others = join_lookup(members, small_cells, ["node"]).select(F.col("node").alias("b"), F.struct(*_COORDINATES).alias("other"))
-    other = F.col("other")
-    links = [pairs.where("linked"), probes.where(few).join(others, "b").where(reach.touches(probe, other, other))]
-    if not unsettled.where(~few).isEmpty():
-        crowds = join_lookup(members, unsettled.where(~few).select(F.col("b").alias("node")).distinct(), ["node"])
-        within_cell = Reach(reach.axes, reach.radius, between=("node", "t"))
-        asking = probes.where(~few).select(
-            "id", "a", "b", *SPHERE_AXES, "t_from", "t_to", F.col("b").alias("node_from"), F.col("b").alias("node_to")
-        )
-        blocks = Blocks(crowds, within_cell, [F.col("node"), F.col("t"), *map(F.col, SPHERE_AXES), F.col("id")])
-        links.append(blocks.best(asking, ["id", "a", "b"], Preference(order=("id",))))
-    return reduce(DataFrame.union, (found.select("a", "b") for found in links))
+    sequences = labels.groupBy("label").agg(F.min("least_id").alias("sequence_id"), F.sum("size").alias("sequence_size"))
+    by_cell = join_lookup(labels.select("cell", "label"), sequences, ["label"])
+    return join_lookup(members.select("id", "cell"), by_cell, ["cell"]).select("id", "sequence_id", "sequence_size")
+
+
+def _merge(labelled: DataFrame, links: DataFrame) -> DataFrame:
+    """Give one ``label`` to all rows whose labels the links ``(a, b)`` connect."""
+    components = Lookup(connected_components(links).withColumnRenamed("node", "label"), ["label"])
+    return components.join(labelled, "left").withColumn("label", F.coalesce("component", "label")).drop("component")
 
 
 def _neighbouring_cells(cells: DataFrame, reach: Reach, span: int) -> DataFrame:
-    """Each pair of cells, ``a`` not later than ``b``, whose events' extents are close enough for a link."""
-    width = _TILE_WIDTH_IN_RADII * reach.radius
-    tile = [f"tile_{axis}" for axis in SPHERE_AXES]
-    summary = F.struct("size", "node", "low", "high", "first", "last")
-    home = cells.select(
-        summary.alias("b"),
-        "cell_t",
-        *(F.floor(F.col("low")[axis] / width).alias(name) for axis, name in zip(SPHERE_AXES, tile)),
-    )
-    around = cells.select(summary.alias("a"), F.explode(F.array("cell_t", F.col("cell_t") + span)).alias("cell_t"))
-    for axis, name in zip(SPHERE_AXES, tile):
-        # A cell is filed under its low corner, which is less than a radius from any of its events.
-        start, end = F.col("a.low")[axis] - 1.6 * reach.radius, F.col("a.high")[axis] + reach.radius
+    """The pairs of cells whose events' extents are close enough for a link, and whether one try ``linked`` them.
+
+    ``b`` is the cell with fewer events; ``size``, ``low`` and ``high`` are its own.
+    """
+    width, tile = _TILE_WIDTH_IN_RADII * reach.radius, {axis: f"tile_{axis}" for axis in SPHERE_AXES}
+    summary = F.struct("size", "cell", "low", "high", "first", "last")
+    own_tile = [F.floor(F.col("low")[axis] / width).alias(name) for axis, name in tile.items()]
+    around = cells.select(summary.alias("early"), F.explode(F.array("cell_t", F.col("cell_t") + span)).alias("cell_t"))
+    early, late = F.col("early"), F.col("late")
+    for axis, name in tile.items():
+        # A cell is filed under its low corner, which can lie 0.6 radii below its events.
+        start, end = early["low"][axis] - 1.6 * reach.radius, early["high"][axis] + reach.radius
         around = around.withColumn(name, F.explode(F.sequence(F.floor(start / width), F.floor(end / width))))
-    a, b = F.col("a"), F.col("b")
-    gap = {name: F.greatest(a["low"][name] - b["high"][name], b["low"][name] - a["high"][name], F.lit(0)) for name in _COORDINATES}
-    in_order = F.array(a["low"]["t"], a["node"]) < F.array(b["low"]["t"], b["node"])
-    near = sum(gap[axis] * gap[axis] for axis in SPHERE_AXES) <= reach.radius**2
-    return around.join(home, [*tile, "cell_t"]).where(near & (gap["t"] <= span) & in_order)
 
+    def gap(name: str) -> Column:
+        return F.greatest(early["low"][name] - late["high"][name], late["low"][name] - early["high"][name], F.lit(0))
+
+    near = (sum(gap(axis) * gap(axis) for axis in SPHERE_AXES) <= reach.radius**2) & (gap("t") <= span)
+    in_order = F.expr("early.low.t < late.low.t OR (early.low.t = late.low.t AND early.cell < late.cell)")
+    probe = {axis: early["last"][axis] for axis in SPHERE_AXES}
+    probe |= {"t_from": early["last"]["t"] - span, "t_to": early["last"]["t"] + span}
+    tried, larger, smaller = late["first"], F.greatest(early, late), F.least(early, late)
+    return (
+        around.join(cells.select(summary.alias("late"), "cell_t", *own_tile), [*tile.values(), "cell_t"])
+        .where(in_order & near)
+        .select(
+            larger["cell"].alias("a"),
+            smaller["cell"].alias("b"),
+            *(smaller[name].alias(name) for name in ("size", "low", "high")),
+            reach.touches(probe, tried, tried).alias("linked"),
+        )
+    )
 
-def _fields(point: Column) -> dict[str, Column]:
-    return {name: point[name] for name in _COORDINATES}
+
+def _searched_links(pairs: DataFrame, members: DataFrame, reach: Reach, span: int) -> DataFrame:
+    """The labels of the pairs of cells in which some event of ``a`` is linked to some event of ``b``."""
+
+    def events_of_b(some_pairs: DataFrame) -> DataFrame:
+        return Lookup(some_pairs.select("b"), ["b"]).join(members.withColumnRenamed("cell", "b"), "left_semi")
+
+    labels, few, other = ["label_a", "label_b"], F.col("size") <= _FEW_EVENTS, F.col("other")
+    probes = Lookup(pairs, ["a"]).join(looking(members, -span, span).withColumnRenamed("cell", "a"))
+    probe = {name: F.col(name) for name in probes.columns}
+    probes = probes.where(reach.touches(probe, F.col("low"), F.col("high")))
+    others = events_of_b(pairs.where(few)).select("b", F.struct(*_COORDINATES).alias("other"))
+    links = probes.where(few).join(others, "b").where(reach.touches(probe, other, other)).select(*labels)
+    if pairs.where(~few).isEmpty():
+        return links
+    in_that_cell = Reach(reach.axes, reach.radius, between=("b", "t"))
+    crowds = Blocks(events_of_b(pairs.where(~few)), in_that_cell, [F.col("b"), *time_layout()])
+    asking = probes.where(~few).selectExpr(*labels, "id", *reach.probe_columns, "b AS b_from", "b AS b_to")
+    return links.union(best_partners(crowds, asking, [*labels, "id", "b_to"], Preference(("id",))).select(*labels))
 
 
 def density_hotspots(events: DataFrame) -> DataFrame:

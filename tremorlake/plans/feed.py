@@ -70,7 +70,11 @@ def _typed_beside_text(feed: DataFrame) -> DataFrame:
 
 
 def _typed_columns() -> list[Column]:
-    return [_PARSERS[field.type](F.col(feed_column(field))).alias(field.name) for field in RAW.fields]
+    typed = {field.name: _PARSERS[field.type](F.col(feed_column(field))) for field in RAW.fields}
+    # Fused into their stage, the 22 parsers make a method that the JVM compiles late or, above 8 KB, never. One
+    # lambda keeps the projection out of the fusion, and Spark then generates it as many small methods.
+    typed["id"] = F.aggregate(F.array(), typed["id"], lambda value, _: value)
+    return [value.alias(name) for name, value in typed.items()]
 
 
 def _other_columns(feed: DataFrame) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import SPHERE_AXES, chord, chord_to_km, unit_vector, valid_position, z_order
-from tremorlake.operators.proximity import Blocks, Preference, Reach, with_nearest
+from tremorlake.operators.proximity import Blocks, Preference, Reach, best_partners, partner_totals, with_nearest
 
 UNKNOWN = "unknown"
 
@@ -55,8 +55,8 @@ def place_exposure(events: DataFrame, gazetteer: DataFrame, min_mag: float = 4,
     layout = [z_order(dict.fromkeys(SPHERE_AXES, 2)), F.col("id")]
     blocks = Blocks(sizeable.select("id", "mag", *SPHERE_AXES), reach, layout)
     places = gazetteer.withColumns(unit_vector("lat", "lon")).select("place_id", *SPHERE_AXES)
-    totals = blocks.totals(places, ["place_id"], peaks=["mag"]).withColumnRenamed("partners", "events")
-    nearest = blocks.best(places, ["place_id"], Preference(order=("id",), closest_in=SPHERE_AXES))
+    totals = partner_totals(blocks, places, ["place_id"], peaks=["mag"]).withColumnRenamed("partners", "events")
+    nearest = best_partners(blocks, places, ["place_id"], Preference(order=("id",), closest_in=SPHERE_AXES))
     return (
         places.join(totals, "place_id", "left")
         .join(nearest, "place_id", "left")

@@ -1,7 +1,7 @@
 """Reading landed CSV files, each by its own header.
 
-Spark's CSV reader binds columns by position and expects one header for all files, but the feed's header drifts.
-So files arrive here whole, as the column ``body``, and two patterns cut them into records and fields.
+Spark's CSV source binds columns by position and expects one header for all files, but the feed's header drifts.
+So files arrive here whole, as the column ``body``, are cut into records, and have their fields picked by name.
 """
 
 from __future__ import annotations
@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.text import is_integer, non_empty, parse_number, parse_time
-from tremorlake.schemas import FEED_HEADER
+from tremorlake.schemas import FEED_COLUMNS, FEED_HEADER
 
 # A record ends at the first line end outside quotes. The quantifiers are possessive, so no length overflows a stack.
 _RECORD = r'\G(?!\z)((?:[^"\n]++|"[^"]*+"?+)*+)\n?+'
 # A field without its outer quotes, and the comma after it.
 _FIELD = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 
+# from_csv needs to know the number of fields, so records are padded to this many.
+_USUAL_WIDTH = 32
+
 
 def records(files: DataFrame) -> DataFrame:
     """One row per record: the file's other columns, ``record_no`` from 1 and the feed fields as text.
@@ -24,13 +27,11 @@ def records(files: DataFrame) -> DataFrame:
     Empty fields and fields that a file lacks are null; its other columns are ignored.
     """
     others = [name for name in files.columns if name != "body"]
-    places = [F.array_position("_header", name).cast("int") - 1 for name in FEED_HEADER]
-    fields = [
-        non_empty(_unescape(F.get("_fields", F.col("_places")[number]))).alias(name.lower())
-        for number, name in enumerate(FEED_HEADER)
-    ]
-    located = files.withColumn("_header", _header()).withColumn("_places", F.array(*places))
-    return _split(located).select(*others, F.col("record_no").cast("long"), *fields)
+    headers = F.array_repeat("_header", len(FEED_HEADER))
+    places = F.zip_with(headers, F.lit(list(FEED_HEADER)), lambda header, name: F.array_position(header, name) - 1)
+    fields = [f"get(_fields, _places[{number}]) AS {name}" for number, name in enumerate(FEED_COLUMNS)]
+    lines = _split(files.withColumn("_header", _header()).withColumn("_places", places.cast("array<int>")))
+    return lines.where("record_no > 0").selectExpr(*others, "bigint(record_no) AS record_no", *fields)
 
 
 def header_report(files: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def header_report(files: DataFrame) -> DataFrame:
         F.size(header).alias("column_count"),
         (header[0] == "").alias("has_index"),
         F.array_join(missing, ",").alias("missing_columns"),
-        _unescape(F.array_join(F.array_remove(F.array_except(header, expected), ""), ",")).alias("extra_columns"),
+        F.array_join(F.array_remove(F.array_except(header, expected), ""), ",").alias("extra_columns"),
         (F.array_intersect(header, expected) != F.array_intersect(expected, header)).alias("reordered"),
         (F.size(missing) == 0).alias("loadable"),
     )
@@ -55,25 +56,25 @@ def absent_columns(files: DataFrame) -> DataFrame:
 
 def inferred_types(files: DataFrame) -> DataFrame:
     """The narrowest type that fits all the filled fields of each day and named column."""
-    text, filled = F.col("text"), F.col("text") != ""
+    text = F.col("text")
     # The header counts as a record of empty fields, so that a column without records is listed too.
     fields = (
-        _split(files.withColumn("_header", _header()), with_header=True)
+        _split(files.withColumn("_header", _header()))
         .select("request_day", "record_no", "_fields", F.posexplode("_header").alias("place", "column_name"))
-        .withColumn("text", F.when(F.col("record_no") > 0, F.get("_fields", "place")).otherwise(""))
+        .withColumn("text", F.when(F.col("record_no") > 0, F.get("_fields", "place")))
         .where(F.col("column_name") != "")
     )
     integer, double, timestamp, other = 1, 2, 4, 8
     kind = (
-        F.when(~filled, 0)
+        F.when(text.isNull(), 0)
         .when(is_integer(text), integer)
         .when(parse_number(text).isNotNull(), double)
         .when(parse_time(text).isNotNull(), timestamp)
         .otherwise(other)
     )
     kinds = F.bit_or(kind)
-    return fields.groupBy("request_day", _unescape(F.col("column_name")).alias("column_name")).agg(
-        F.count_if(filled).alias("filled_count"),
+    return fields.groupBy("request_day", "column_name").agg(
+        F.count(text).alias("filled_count"),
         F.when(kinds == 0, "empty")
         .when(kinds == integer, "integer")
         .when(kinds < timestamp, "double")
@@ -94,9 +95,16 @@ def daily_size(files: DataFrame) -> DataFrame:
     )
 
 
-def _split(files: DataFrame, with_header: bool = False) -> DataFrame:
+def _split(files: DataFrame) -> DataFrame:
+    """One row per line, the header as ``record_no`` 0, with the array ``_fields`` in which empty ones are null."""
+    line, padding = F.col("_line"), _USUAL_WIDTH - F.size("_header")
+    # from_csv is several times faster than the pattern, but takes U+FFFF for the end of a line.
+    usual = (padding >= 0) & ~line.contains("\uffff")
+    columns = ", ".join(f"field_{number} string" for number in range(_USUAL_WIDTH))
+    parsed = F.from_csv(F.concat(line, F.repeat(F.lit(","), padding)), columns, {"escape": '"'})
+    fields = F.when(F.col("_parsed").isNull(), F.transform(_fields(line), non_empty)).otherwise(F.array("_parsed.*"))
     lines = files.select("*", F.posexplode(_lines()).alias("record_no", "_line"))
-    return (lines if with_header else lines.where("record_no > 0")).withColumn("_fields", _fields(F.col("_line")))
+    return lines.withColumn("_parsed", F.when(usual, parsed)).withColumn("_fields", fields)
 
 
 def _lines() -> Column:
@@ -108,8 +116,5 @@ def _header() -> Column:
 
 
 def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-
-
-def _unescape(field: Column) -> Column:
-    return F.replace(field, F.lit('""'), F.lit('"'))
+    escaped = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    return F.transform(escaped, lambda field: F.replace(field, F.lit('""'), F.lit('"')))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geo import SPHERE_AXES, chord, chord_to_km, unit_vector, valid_position, z_order
 from tremorlake.functions.times import HOUR, SECOND, epoch_micros
 from tremorlake.operators.graphs import follow_to_roots
-from tremorlake.operators.proximity import Blocks, Preference, Reach
+from tremorlake.operators.proximity import Blocks, Preference, Reach, best_partners, partner_totals
 
 
 def located(events: DataFrame, *columns: str) -> DataFrame:
@@ -70,8 +70,8 @@ def trigger_chains(events: DataFrame, hours: float = 24, radius_km: float = 20)
 def follower_counts(leaders: DataFrame, events: DataFrame, hours: float = 24, radius_km: float = 50) -> DataFrame:
     """Each of ``leaders`` with the number and the greatest magnitude of the ``events`` that follow it closely."""
     span, reach = round(hours * HOUR), Reach(SPHERE_AXES, chord(radius_km), between=("t",))
-    probes = looking(located(leaders), 1, span)
-    totals = Blocks(located(events, "mag"), reach, compact_layout(reach, span)).totals(probes, ["id"], peaks=["mag"])
+    blocks = Blocks(located(events, "mag"), reach, compact_layout(reach, span))
+    totals = partner_totals(blocks, looking(located(leaders), 1, span), ["id"], peaks=["mag"])
     counted = located(leaders, "time", "mag").join(totals.withColumnRenamed("mag", "max_follower_mag"), "id", "left")
     return counted.select("id", "time", "mag", F.zeroifnull("partners").alias("followers"), "max_follower_mag")
 
@@ -80,7 +80,7 @@ def _best(blocks: Blocks, probes: DataFrame, wanted: Preference) -> DataFrame:
     """Each probe that has a partner: ``partner_id``, the ``delay`` since it in microseconds and ``distance_km``."""
     partner = F.col("partners")[0]
     squared = sum((F.col(axis) - partner[axis]) ** 2 for axis in SPHERE_AXES)
-    return blocks.best(probes, ["id", *SPHERE_AXES, "t"], wanted).select(
+    return best_partners(blocks, probes, ["id", *SPHERE_AXES, "t"], wanted).select(
         "id",
         partner["id"].alias("partner_id"),
         (F.col("t") - partner["t"]).alias("delay"),

@@ -55,8 +55,11 @@ def frequent_places(feed: DataFrame, share: float = 0.002) -> DataFrame:
     tracked = math.ceil(32 / share)
     return (
         feed.where(F.col("place") != "")
-        .groupBy(F.pmod(F.hash("request_day"), F.lit(_MERGE_GROUPS)))
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(place, {tracked})").alias("sketch"))
+        # Grouped, because a task without input must not hand on an empty sketch, which cannot be combined.
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
         .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
         .where(F.col("count") >= 0.75 * share * F.col("rows"))
