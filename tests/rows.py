@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import io
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -86,15 +85,22 @@ def write_file(path: Path, table: Table, rows: Sequence[Mapping]) -> None:
     pq.write_table(_arrow(table, rows), path)
 
 
-def data_files(folder: str) -> set[Path]:
-    """The data files under a folder. Every write gives its files new names."""
-    return set(Path(folder).rglob("part-*"))
+def write_answers(folder: Path, answers: Mapping[int, Sequence[Mapping]]) -> str:
+    """Store the feed's answer for some days of March as files, and return the template of their address."""
+    for day, rows in answers.items():
+        (folder / f"{march(day)}_{march(day + 1)}.csv").write_bytes(landed("", day, rows)["body"].encode())
+    return f"{folder}/{{starttime}}_{{endtime}}.{{format}}"
 
 
-def great_circle_km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
-    north, east = math.radians(lat1 - lat2) / 2, math.radians(lon1 - lon2) / 2
-    haversine = math.sin(north) ** 2 + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * math.sin(east) ** 2
-    return 2 * 6371 * math.asin(min(1, math.sqrt(haversine)))
+def local_path(address: str) -> Path:
+    return Path(address.removeprefix("file:"))
+
+
+def data_files(address: str) -> set[Path]:
+    """The data files under a folder, which must have some. Every write gives its files new names."""
+    files = set(local_path(address).rglob("part-*"))
+    assert files
+    return files
 
 
 def _arrow(table: Table, rows: Sequence[Mapping]) -> pa.Table:

@@ -44,13 +44,12 @@ def map_cell(degrees: float) -> dict[str, Column]:
     }
 
 
-def z_order(periods: Mapping[str, float]) -> Column:
-    """A sort key that keeps rows together if they are close in all of up to four columns.
+def z_order(periods: Mapping[str, float], bits: int = 20) -> Column:
+    """A sort key that keeps rows together if they are close in all the columns, which share at most 63 bits.
 
-    Each column wraps after its period. Reading binary digits in a larger base spreads them apart, which
-    leaves room to interleave those of the other columns.
+    Each column wraps after its period. Reading its ``bits`` binary digits in a larger base spreads them apart,
+    which leaves room to interleave those of the other columns.
     """
-    bits = 60 // len(periods)
     key = F.lit(0)
     for name, period in periods.items():
         step = F.least(F.floor(F.pmod(F.col(name) / period, F.lit(1.0)) * 2**bits), F.lit(2**bits - 1))

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tremorlake.concurrency import for_each
 from tremorlake.jobs.report import LoadReport
 from tremorlake.operators.lookup import join_lookup
 from tremorlake.plans import landed_csv
 from tremorlake.plans.admission import REJECTIONS, Admission, admit_new_days
-from tremorlake.plans.feed import check, latest_fetches, without_strays
-from tremorlake.schemas import DAY, FEED, FETCH, QUARANTINE, RAW, RAW_REJECTIONS
+from tremorlake.plans.feed import check, kept_rows_by_day, latest_fetches, without_strays
+from tremorlake.schemas import DAY, FETCH, QUARANTINE, RAW, RAW_REJECTIONS
+from tremorlake.sources.frames import local_frame
 from tremorlake.sources.landing import landing_key
 from tremorlake.sources.scratch import staged
 from tremorlake.sources.warehouse import Warehouse
@@ -40,12 +43,11 @@ def land(warehouse: Warehouse, feed: DataFrame, asked_days: Iterable[date] = ())
 
     Nothing else is checked. ``asked_days`` that the feed has no rows for were answered with none, and land as such.
     """
-    records = without_strays(latest_fetches(feed))
-    days = {row.request_day for row in feed.select("request_day").distinct().collect()} | set(asked_days)
-    sizes = dict(records.groupBy("request_day").count().collect())
-    warehouse.landing.write(records, sizes.keys())
-    warehouse.landing.write_empty(days - sizes.keys())
-    return LandingReport("landing", {"landing": sum(sizes.values())}, loaded=days).log()
+    latest = latest_fetches(feed)
+    sizes = dict.fromkeys(asked_days, 0) | dict(kept_rows_by_day(latest).collect())
+    warehouse.landing.write(without_strays(latest), [day for day, size in sizes.items() if size])
+    warehouse.landing.write_empty(day for day, size in sizes.items() if not size)
+    return LandingReport("landing", {"landing": sum(sizes.values())}, loaded=set(sizes)).log()
 
 
 def load_landed_days(warehouse: Warehouse, days: Collection[date] | None = None) -> RawReport:
@@ -61,23 +63,30 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> RawReport:
     """Load CSV files into the raw table. A day's files are one fetch, and each must have every feed field."""
     # One row per calendar day.
     arrivals = F.broadcast(files.groupBy("request_day").agg(F.max("landed_at").alias("fetched_at")))
-    files = files.join(arrivals, "request_day")
-    absent = landed_csv.absent_columns(files).selectExpr(
-        *FETCH, "CAST(NULL AS string) AS id", "column_name", "'absent_column' AS rule", "object_key AS field_text"
-    )
-    return load_fetches(warehouse, landed_csv.records(files).select(*FEED.columns), absent)
-
-
-def load_fetches(warehouse: Warehouse, feed: DataFrame, file_violations: DataFrame | None = None) -> RawReport:
+    with staged(check(landed_csv.headers_and_records(files.join(arrivals, "request_day")))) as lines:
+        absent = lines.select(
+            *FETCH,
+            F.lit(None).cast("string").alias("id"),
+            F.explode("absent_columns").alias("column_name"),
+            F.lit("absent_column").alias("rule"),
+            F.col("object_key").alias("field_text"),
+        )
+        return _load_checked(warehouse, lines.where("record_no > 0"), absent)
+
+
+def load_fetches(warehouse: Warehouse, feed: DataFrame) -> RawReport:
     """Append each day's first acceptable fetch to the raw table, unless the table has that day.
 
     One bad field or one id that is not unique rejects its whole fetch, and no other.
     """
     with staged(check(feed)) as checked:
-        admission = admit_new_days(checked, warehouse.read(RAW), warehouse.days(RAW), file_violations)
-        report = summarize("raw layer", admission)
-        write_admitted(warehouse, checked, admission)
-    return report.log()
+        return _load_checked(warehouse, checked)
+
+
+def _load_checked(warehouse: Warehouse, checked: DataFrame, file_violations: DataFrame | None = None) -> RawReport:
+    admission = admit_new_days(checked, warehouse.read(RAW), warehouse.days(RAW), file_violations)
+    write_admitted(warehouse, checked, admission)
+    return summarize("raw layer", admission).log()
 
 
 def summarize(stage_name: str, admission: Admission) -> RawReport:
@@ -115,32 +124,26 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """
     raw, quarantine = warehouse.table(RAW), warehouse.table(QUARANTINE)
     rows = check(latest_fetches(feed), keep_text=True).withColumnRenamed("request_day", DAY)
+    outcome, set_aside = F.col("outcome"), ("invalid", "repeated")
+    faults = F.transform("violations", lambda fault: F.concat_ws(" ", fault["column_name"], fault["rule"]))
+    reason = F.coalesce(F.array_join(faults, ", "), F.lit("id repeated")).alias("reason")
     with staged(rows.withColumn("row", F.monotonically_increasing_id())) as checked:
-        days = raw.partitions_of(checked)
         judged = _with_outcome(checked, raw.read())
-        outcome = F.col("outcome")
-        # Strays and known rows are not written, so they are counted here; the rest is counted from the tables.
-        earlier = _tally(
-            judged.select(DAY, "outcome", F.lit(1).alias("fetched"), outcome.isin("stray", "known").cast("int").alias("n")),
-            raw.read(days).selectExpr(DAY, "'loaded' AS outcome", "0 AS fetched", "-1 AS n"),
-        ).checkpoint()
-        faults = F.transform("violations", lambda fault: F.concat_ws(" ", fault["column_name"], fault["rule"]))
-        reason = F.coalesce(F.array_join(faults, ", "), F.lit("id repeated")).alias("reason")
-        set_aside = judged.where(outcome.isin("invalid", "repeated"))
-        quarantine.replace(set_aside.select(DAY, "fetched_at", "text.*", outcome, reason), days)
+        fetched = _tally(judged)
+        days = sorted({day for day, _ in fetched})
+        stored_before = _tally(raw.read(days).withColumn("outcome", F.lit("loaded")))
+        quarantine.replace(judged.where(outcome.isin(*set_aside)).select(DAY, "fetched_at", "text.*", outcome, reason), days)
         raw.append(judged.where(outcome == "loaded"))
-    tally = _tally(
-        earlier,
-        raw.read(days).selectExpr(DAY, "'loaded' AS outcome", "0 AS fetched", "1 AS n"),
-        quarantine.read(days).selectExpr(DAY, "outcome", "0 AS fetched", "1 AS n"),
-    )
-    return tally.groupBy(F.col(DAY).alias("request_day")).agg(
-        F.sum("fetched").alias("fetched_rows"),
-        *(
-            F.sum(F.when(outcome == name, F.col("n")).otherwise(0)).alias(f"{name}_rows")
-            for name in ("stray", "invalid", "known", "repeated", "loaded")
-        ),
-    )
+    loaded = _tally(raw.read(days).withColumn("outcome", F.lit("loaded"))) - stored_before
+    quarantined = _tally(quarantine.read(days))
+    # Whatever was written is counted in the tables themselves.
+    tallies = {"stray": fetched, "invalid": quarantined, "known": fetched, "repeated": quarantined, "loaded": loaded}
+    columns = ", ".join(f"{name}_rows bigint" for name in ("fetched", *tallies))
+    counts = [
+        (day, sum(fetched[day, name] for name in tallies), *(tally[day, name] for name, tally in tallies.items()))
+        for day in days
+    ]
+    return local_frame(warehouse.spark, StructType.fromDDL(f"request_day date, {columns}"), counts)
 
 
 def _with_outcome(checked: DataFrame, stored: DataFrame) -> DataFrame:
@@ -159,7 +162,5 @@ def _with_outcome(checked: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _tally(first: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        first = first.unionByName(other)
-    return first.groupBy(DAY, "outcome").agg(F.sum("fetched").alias("fetched"), F.sum("n").alias("n"))
+def _tally(rows: DataFrame) -> Counter[tuple[date, str]]:
+    return Counter({(day, outcome): count for day, outcome, count in rows.groupBy(DAY, "outcome").count().collect()})

@@ -8,29 +8,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.times import day_range
-from tremorlake.jobs.ingest import land, load_landed_days
+from tremorlake.jobs.ingest import LandingReport, land, load_landed_days
 from tremorlake.jobs.marts import load_marts
 from tremorlake.jobs.report import LoadReport
 from tremorlake.jobs.star import load_star
+from tremorlake.sources.feed_service import scan_feed
+from tremorlake.sources.scratch import staged
 from tremorlake.sources.warehouse import Warehouse
 
 
-def backfill(warehouse: Warehouse, feed: DataFrame, gazetteer: DataFrame, start: date, end: date) -> list[LoadReport]:
+def backfill(
+    warehouse: Warehouse, feed: DataFrame | str, gazetteer: DataFrame, start: date, end: date
+) -> list[LoadReport]:
     """Carry the days from ``start`` up to but not including ``end`` from the feed to the marts.
 
     Each stage reads what the one before has stored and handles all its days at once, so the number of Spark jobs
     does not grow with the range. A day that a stage rejects goes no further and holds up no other.
     """
     days = day_range(start, end)
-    asked = feed.where((F.col("request_day") >= start) & (F.col("request_day") < end))
     return [
-        land(warehouse, asked),
+        land_range(warehouse, feed, start, end),
         load_landed_days(warehouse, days),
         load_star(warehouse, gazetteer, days),
         load_marts(warehouse, days),
     ]
 
 
-def run_day(warehouse: Warehouse, feed: DataFrame, gazetteer: DataFrame, day: date) -> list[LoadReport]:
+def run_day(warehouse: Warehouse, feed: DataFrame | str, gazetteer: DataFrame, day: date) -> list[LoadReport]:
     """The daily run. Running it again lands the day anew and changes no table."""
     return backfill(warehouse, feed, gazetteer, day, day + timedelta(days=1))
+
+
+def land_range(warehouse: Warehouse, feed: DataFrame | str, start: date, end: date) -> LandingReport:
+    """Land a half-open range of days. ``feed`` is the service's address template, or a table of earlier fetches."""
+    if isinstance(feed, str):
+        with staged(scan_feed(warehouse.spark, feed, start, end)) as answers:
+            return land(warehouse, answers, asked_days=day_range(start, end))
+    return land(warehouse, feed.where((F.col("request_day") >= start) & (F.col("request_day") < end)))

@@ -16,7 +16,7 @@ from tremorlake.functions.geo import SPHERE_AXES, map_cell, unit_vector, valid_p
 from tremorlake.sources.scratch import staged
 
 _CELL_DEGREES = 1
-_RESTARTS = 8
+_RESTARTS = 4
 
 
 @dataclass(frozen=True)
@@ -38,13 +38,7 @@ class Zones:
             .agg(F.count("*").alias("weight"), F.array(*map(F.avg, SPHERE_AXES)).alias("point"))
         )
         with staged(cells.repartition(1).sortWithinPartitions("lat_cell", "lon_cell")) as cells:
-            if cells.isEmpty():
-                return cls(())
-            points = cells.withColumn("features", array_to_vector("point"))
-            fits = for_each(
-                events.sparkSession, lambda seed: KMeans(k=zones, seed=seed, weightCol="weight").fit(points), range(_RESTARTS)
-            )
-        centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+            centres = _centres(cells.withColumn("features", array_to_vector("point")), zones)
         return cls(tuple(sorted({_on_sphere(centre) for centre in centres})))
 
     def assign(self, events: DataFrame) -> DataFrame:
@@ -62,6 +56,17 @@ class Zones:
         )
 
 
+def _centres(cells: DataFrame, zones: int) -> list[np.ndarray]:
+    size = cells.count()
+    if size <= zones:
+        return [np.array(cell.point) for cell in cells.select("point").collect()]
+    # Among few points, the parallel start can come up with too few centres, and KMeans then fails.
+    start = "k-means||" if size > 3 * zones else "random"
+    runs = [KMeans(k=zones, seed=seed, weightCol="weight", initMode=start, initSteps=3) for seed in range(_RESTARTS)]
+    fits = for_each(cells.sparkSession, lambda run: run.fit(cells), runs)
+    return min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+
+
 def _on_sphere(point: np.ndarray) -> tuple[float, float, float]:
     length = np.linalg.norm(point)
     return tuple((point / length).tolist()) if length else (0.0, 0.0, 1.0)

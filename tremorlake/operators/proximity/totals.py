@@ -38,7 +38,10 @@ def partner_totals(
         rows = as_arrays(block, ["tile", *reach.columns, *sums, *peaks], block)
         asked = as_arrays(asking, ["tile", *reach.probe_columns], block)
         widths = dict.fromkeys(reach.axes, reach.radius)
-        widths |= {name: np.median(asked[f"{name}_to"] - asked[f"{name}_from"]) / 2 for name in reach.between}
+        for name in reach.between:
+            starts, ends = asked[f"{name}_from"], asked[f"{name}_to"]
+            # If the probes' ranges begin close together, a box must be narrow for few of them to cut it.
+            widths[name] = min(np.median(ends - starts) / 2, np.ptp(np.quantile(starts, [0.25, 0.75])))
         totals = add_up_partners(nested_boxes(rows, widths, sums), asked, reach, sums, peaks)
         return pa.table({key: asking[key] for key in keys} | totals).filter(totals["partners"] > 0)
 

@@ -29,6 +29,11 @@ def without_strays(feed: DataFrame) -> DataFrame:
     return feed.where(~_is_stray(parse_time(F.col("time"))))
 
 
+def kept_rows_by_day(feed: DataFrame) -> DataFrame:
+    """Every ``request_day`` with its number of rows that are not strays, which may be 0."""
+    return feed.groupBy("request_day").agg(F.count_if(~_is_stray(parse_time(F.col("time")))).alias("kept_rows"))
+
+
 def normalize(feed: DataFrame) -> DataFrame:
     """Replace the feed fields by the typed raw columns. What is missing or malformed becomes null."""
     return feed.select(*_other_columns(feed), *_typed_columns())

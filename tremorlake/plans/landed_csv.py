@@ -19,6 +19,8 @@ _FIELD = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 
 # from_csv needs to know the number of fields, so records are padded to this many.
 _USUAL_WIDTH = 32
+# Without the second option, a NUL character next to a quote is taken for an escape.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def records(files: DataFrame) -> DataFrame:
@@ -26,12 +28,19 @@ def records(files: DataFrame) -> DataFrame:
 
     Empty fields and fields that a file lacks are null; its other columns are ignored.
     """
-    others = [name for name in files.columns if name != "body"]
+    return headers_and_records(files).where("record_no > 0").drop("absent_columns")
+
+
+def headers_and_records(files: DataFrame) -> DataFrame:
+    """The :func:`records`, and each file's header as record 0 with the feed's ``absent_columns``."""
+    others, expected = [name for name in files.columns if name != "body"], F.lit(list(FEED_HEADER))
     headers = F.array_repeat("_header", len(FEED_HEADER))
-    places = F.zip_with(headers, F.lit(list(FEED_HEADER)), lambda header, name: F.array_position(header, name) - 1)
+    places = F.zip_with(headers, expected, lambda header, name: F.array_position(header, name) - 1)
+    absent = F.when(F.col("record_no") == 0, F.array_except(expected, "_header"))
     fields = [f"get(_fields, _places[{number}]) AS {name}" for number, name in enumerate(FEED_COLUMNS)]
     lines = _split(files.withColumn("_header", _header()).withColumn("_places", places.cast("array<int>")))
-    return lines.where("record_no > 0").selectExpr(*others, "bigint(record_no) AS record_no", *fields)
+    numbered = lines.withColumns({"absent_columns": absent, "record_no": F.col("record_no").cast("long")})
+    return numbered.selectExpr(*others, "record_no", "absent_columns", *fields)
 
 
 def header_report(files: DataFrame) -> DataFrame:
@@ -49,11 +58,6 @@ def header_report(files: DataFrame) -> DataFrame:
     )
 
 
-def absent_columns(files: DataFrame) -> DataFrame:
-    """One row for each file and feed field, ``column_name``, that its header lacks."""
-    return files.withColumn("column_name", F.explode(F.array_except(F.lit(list(FEED_HEADER)), _header()))).drop("body")
-
-
 def inferred_types(files: DataFrame) -> DataFrame:
     """The narrowest type that fits all the filled fields of each day and named column."""
     text = F.col("text")
@@ -101,7 +105,7 @@ def _split(files: DataFrame) -> DataFrame:
     # from_csv is several times faster than the pattern, but takes U+FFFF for the end of a line.
     usual = (padding >= 0) & ~line.contains("\uffff")
     columns = ", ".join(f"field_{number} string" for number in range(_USUAL_WIDTH))
-    parsed = F.from_csv(F.concat(line, F.repeat(F.lit(","), padding)), columns, {"escape": '"'})
+    parsed = F.from_csv(F.concat(line, F.repeat(F.lit(","), padding)), columns, _QUOTING)
     fields = F.when(F.col("_parsed").isNull(), F.transform(_fields(line), non_empty)).otherwise(F.array("_parsed.*"))
     lines = files.select("*", F.posexplode(_lines()).alias("record_no", "_line"))
     return lines.withColumn("_parsed", F.when(usual, parsed)).withColumn("_fields", fields)

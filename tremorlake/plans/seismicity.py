@@ -32,9 +32,12 @@ def time_layout() -> list[Column]:
 
 
 def compact_layout(reach: Reach, span: int) -> list[Column]:
-    """A block layout for counting within ``span`` microseconds: blocks are small in space and in time alike."""
+    """A block layout for counting within ``span`` microseconds: blocks are small in space and in time alike.
+
+    Below a 16th of the radius only time is split further, since few circles cut through so small an area.
+    """
     periods = dict.fromkeys(SPHERE_AXES, 16 * reach.radius) | {"t": 8 * span}
-    return [F.floor(F.col("t") / periods["t"]), z_order(periods), F.col("t"), F.col("id")]
+    return [F.floor(F.col("t") / periods["t"]), z_order(periods, bits=8), *time_layout()]
 
 
 def cross_network_twins(events: DataFrame, seconds: float = 16, radius_km: float = 100) -> DataFrame:

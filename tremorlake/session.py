@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,9 +12,11 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_LAUNCH_MECHANISM = "VFORK" if sys.platform == "linux" else "POSIX_SPAWN"
 
 
 def build_session(name: str = "tremorlake", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -30,5 +33,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         # Listing local folders takes less time than starting a job that lists them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Without Hadoop's native library, every file written starts a process. These make that rarer and cheaper.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=" + _LAUNCH_MECHANISM,
     }
     return build_session(settings={**local, **(settings or {})})

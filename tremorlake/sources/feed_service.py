@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from tremorlake.plans.feed import without_strays
 from tremorlake.schemas import FEED, FEED_HEADER
 
-DEFAULT_QUERY = "?format={format}&starttime={starttime}&endtime={endtime}"
-"""What an FDSN event service expects after its address."""
-
 _TIMEOUT_SECONDS = 300
 _BYTES_PER_BATCH = 16 << 20
 
@@ -41,14 +38,15 @@ def scan_feed(spark: SparkSession, address: str, start: date, end: date, connect
 
     def fetch(windows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for day in (day for batch in windows for day in batch["date_from"].to_pylist()):
-            for records in _answer(address.format(format="csv", starttime=day, endtime=day + timedelta(days=1))):
+            for records in read_answer(address.format(format="csv", starttime=day, endtime=day + timedelta(days=1))):
                 stamps = [pa.repeat(day, len(records)), pa.repeat(fetched_at, len(records))]
                 yield pa.record_batch([*stamps, *records.columns], FEED.columns)
 
     return without_strays(day_windows(spark, start, end, connections).mapInArrow(fetch, FEED.schema))
 
 
-def _answer(url: str) -> Iterator[pa.RecordBatch]:
+def read_answer(url: str) -> Iterator[pa.RecordBatch]:
+    """Make one request and yield the feed fields of its answer as text, batch by batch."""
     as_text = csv.ConvertOptions(
         column_types=dict.fromkeys(FEED_HEADER, pa.string()),
         include_columns=FEED_HEADER,

@@ -11,6 +11,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme, which readers and the catalog take to mean the same place."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)

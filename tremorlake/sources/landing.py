@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.concurrency import for_each
 from tremorlake.schemas import FEED_HEADER, LANDED_FILES
-from tremorlake.sources.files import filled_subfolders
+from tremorlake.sources.files import filled_subfolders, full_address
 from tremorlake.sources.frames import empty_frame
 
 _PREFIX = "earthquakes"
@@ -38,7 +38,7 @@ def landing_key(day: date) -> str:
 class LandingZone:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = full_address(spark, location)
 
     def days(self, among: Iterable[date] | None = None) -> set[date]:
         """The days that have a file, even one without records."""
@@ -51,14 +51,12 @@ class LandingZone:
         folders = [self._folder(day) for day in sorted(self.days(days))]
         if not folders:
             return empty_frame(self.spark, LANDED_FILES.schema)
-        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folders)
-        since_1970 = F.unix_micros("modificationTime") * F.expr("INTERVAL '0.000001' SECOND")
-        return files.select(
-            F.substring_index("path", "/", -3).alias("object_key"),
-            F.element_at(F.split("path", "/"), -2).cast("date").alias("request_day"),
-            (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).alias("landed_at"),
-            F.col("content").cast("string").alias("body"),
-        )
+        return _as_landed_files(self.spark.read.load(folders, "binaryFile", pathGlobFilter="*.csv"))
+
+    def stream(self) -> DataFrame:
+        """The :meth:`files` as a stream that discovers them as they are landed."""
+        columns = "path string, modificationTime timestamp, length bigint, content binary"
+        return _as_landed_files(self.spark.readStream.load(f"{self.location}/{_PREFIX}/????-??-??/*.csv", "binaryFile", columns))
 
     def write(self, records: DataFrame, days: Collection[date]) -> None:
         """Replace the files of ``days`` by ``records``, which must have rows for these days and no others.
@@ -94,5 +92,15 @@ class LandingZone:
         return f"{self.location}/{landing_key(day)}"
 
 
+def _as_landed_files(files: DataFrame) -> DataFrame:
+    since_1970 = F.unix_micros("modificationTime") * F.expr("INTERVAL '0.000001' SECOND")
+    return files.select(
+        F.substring_index("path", "/", -3).alias("object_key"),
+        F.element_at(F.split("path", "/"), -2).cast("date").alias("request_day"),
+        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).alias("landed_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def _with_feed_header(records: DataFrame) -> DataFrame:
     return records.select(*(F.col(name.lower()).alias(name) for name in FEED_HEADER), "request_day")

@@ -13,6 +13,7 @@ from tremorlake.concurrency import for_each
 from tremorlake.functions.times import day_of
 from tremorlake.plans.star import Star
 from tremorlake.schemas import DAY, DIM_TIME, FACT, MART_TABLES, RAW, STAR_TABLES, Table
+from tremorlake.sources.files import full_address
 from tremorlake.sources.landing import LandingZone
 from tremorlake.sources.tables import PartitionedTable
 
@@ -32,7 +33,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, on_written: Callable[[str], None] | None = None):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = full_address(spark, location)
         self.landing = LandingZone(spark, f"{self.location}/landing")
         self._on_written = on_written
 
@@ -51,15 +52,19 @@ class Warehouse:
         """A table's rows with their ``event_date``, of all days or of some."""
         return self.table(table).read(days)
 
+    def finished(self, layer: Sequence[Table]) -> dict[Table, DataFrame]:
+        """A layer's tables without the days that are only half written."""
+        complete = F.col(DAY).isNull() | ~F.col(DAY).isin(sorted(self.unfinished_days(layer)))
+        return {table: rows.where(complete) for table, rows in self._read_all(layer).items()}
+
     def star(self, days: Iterable[date] | None = None) -> Star:
         """The completely loaded part of the star, or what is needed to join the events of some days."""
         if days is None:
-            unfinished = sorted(self.unfinished_days(STAR_TABLES))
-            finished = F.col(DAY).isNull() | ~F.col(DAY).isin(unfinished)
-            return Star.of(lambda table: self.read(table).where(finished).drop(DAY))
-        loaded = self.days(DIM_TIME, days)
-        imported = {UNDATED} if loaded - self.days(FACT, loaded) else set()
-        return Star.of(lambda table: self.read(table, loaded | imported).drop(DAY))
+            tables = self.finished(STAR_TABLES)
+        else:
+            loaded = self.days(DIM_TIME, days)
+            tables = self._read_all(STAR_TABLES, loaded | {UNDATED} if loaded - self.days(FACT, loaded) else loaded)
+        return Star({table: rows.drop(DAY) for table, rows in tables.items()})
 
     def unfinished_days(self, layer: Sequence[Table]) -> set[date]:
         """The days that a stopped run wrote to some of a layer's tables, but not to the last."""
@@ -118,3 +123,6 @@ class Warehouse:
                 {"name": prefix + layer, "path": f"{self.location}/{layer}"},
             )
         for_each(self.spark, lambda table: self.table(table).declare(f"{prefix}{table.layer}.{table.name}"), _SQL_TABLES)
+
+    def _read_all(self, tables: Sequence[Table], days: set[date] | None = None) -> dict[Table, DataFrame]:
+        return dict(zip(tables, for_each(self.spark, lambda table: self.read(table, days), tables)))
