@@ -14,7 +14,8 @@ def command(spark, warehouse, tmp_path):
     """Run a command with the named options filled in, and return its exit status."""
     write_file(tmp_path / "places.parquet", GAZETTEER, PLACES)
     answers = {1: [fetched("a", 1), fetched("b", 1)], 2: [], 3: [fetched("c", 3)], 4: [fetched("d", 4, mag=None)]}
-    values = {"warehouse": warehouse.location, "feed": write_answers(tmp_path, answers), "gazetteer": tmp_path / "places.parquet"}
+    feed = write_answers(tmp_path, answers)
+    values = {"warehouse": warehouse.location, "feed": feed, "gazetteer": tmp_path / "places.parquet"}
 
     def run(name: str, options: str, *others: str) -> int:
         return main([name, *(f"--{option}={values[option]}" for option in options.split()), *others], spark)
@@ -30,7 +31,8 @@ def test_run_restate_publish_and_sql(spark, command, tmp_path, capsys):
     database = EmbeddedDatabase(spark)
     assert command("publish", "warehouse", f"--url={database.url}") == 0
     assert_same_rows(database.read(ALL_COUNT), [("2026-03-01", 1), ("2026-03-03", 1)])
-    assert command("sql", "warehouse", "--statement=SELECT concat_ws(' ', id, column_name, rule) FROM audit.raw_rejections") == 0
+    statement = "SELECT concat_ws(' ', id, column_name, rule) FROM audit.raw_rejections"
+    assert command("sql", "warehouse", f"--statement={statement}") == 0
     assert "d mag missing" in capsys.readouterr().out
 
 

@@ -33,7 +33,8 @@ def test_distinct_events(spark, folder):
 
 
 def test_country_quantiles(spark, folder):
-    truth = exact("SELECT country, list(mag ORDER BY mag), list(depth ORDER BY depth) FROM measured_facts GROUP BY ALL", folder)
+    in_order = "list(mag ORDER BY mag), list(depth ORDER BY depth)"
+    truth = exact(f"SELECT country, {in_order} FROM measured_facts GROUP BY ALL", folder)
     found = reports.approx_country_quantiles(spark, folder).collect()
     assert len({row[:3] for row in found}) == len(found) == 6 * len(truth)
     for country, measure, percent, size, estimate in found:
@@ -43,7 +44,7 @@ def test_country_quantiles(spark, folder):
 
 
 def test_frequent_places(spark, folder, any_limits):
-    truth = {place: count for place, (count,) in exact("SELECT place, count(*) FROM quake_feed WHERE place != '' GROUP BY ALL", folder).items()}
+    truth = dict(rows_of(run_sql("SELECT place, count(*) FROM quake_feed WHERE place != '' GROUP BY ALL", folder)))
     unit = sum(truth.values()) / 1000
     found = dict(reports.approx_frequent_places(spark, folder).collect())
     assert {place for place in truth if truth[place] >= 2 * unit} <= set(found)

@@ -65,7 +65,8 @@ def test_files_are_plain_csv_under_their_landing_key(spark, warehouse):
 
 
 def test_a_later_fetch_replaces_only_its_own_day(spark, warehouse):
-    land(warehouse, frame(spark, FEED, [fetched("kept", 1), fetched("old", 2), fetched("old too", 2), fetched("gone", 3)]))
+    earlier = [fetched("kept", 1), fetched("old", 2), fetched("old too", 2), fetched("gone", 3)]
+    land(warehouse, frame(spark, FEED, earlier))
     untouched = data_files(f"{warehouse.landing.location}/earthquakes/2026-03-01")
     land(warehouse, frame(spark, FEED, [fetched("new", 2, fetch=1), fetched("stray", 3, fetch=1, time=at(4, 0))]))
     assert landed_ids(warehouse) == [(march(1), "kept"), (march(2), "new")]

@@ -45,8 +45,8 @@ def on_sphere(latitude, longitude) -> np.ndarray:
 @pytest.mark.parametrize("tables", ["folder", "odd_tables"])
 def test_decay_equals_a_fit_to_every_pair(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    statement = "SELECT o.id, list(delay / 24) FROM event_pairs WHERE o.mag >= 6 AND delay > 0 AND km <= 50 GROUP BY ALL"
-    followers = rows_of(run_sql(sql.complete(statement), folder))
+    pairs = "event_pairs WHERE o.mag >= 6 AND delay > 0 AND km <= 50"
+    followers = rows_of(run_sql(sql.complete(f"SELECT o.id, list(delay / 24) FROM {pairs} GROUP BY ALL"), folder))
     expected = [(strong, len(delays), most_likely_p(delays)) for strong, delays in followers if len(delays) >= 20]
     assert expected
     assert_same_rows(seismology.aftershock_decay_fit(spark, folder), expected, tolerance=1e-6)
@@ -82,8 +82,8 @@ def test_models_cope_with_null_and_absurd_measures(spark, odd_tables):
 
 
 def test_forecast_beats_repeating_last_week(spark, folder):
-    counts = rows_of(run_sql(sql.complete("SELECT country, event_date, count(*) FROM located_facts GROUP BY ALL"), folder))
-    actual = {(country, day): count for country, day, count in counts}
+    counts = run_sql(sql.complete("SELECT country, event_date, count(*) FROM located_facts GROUP BY ALL"), folder)
+    actual = {(country, day): count for country, day, count in rows_of(counts)}
     week = [max(day for _, day in actual) - timedelta(days=age) for age in range(7)]
     known = {country for country, day in actual if day < min(week)}
     rows = seismology.country_count_forecast(spark, folder).collect()
@@ -120,11 +120,15 @@ def test_fewer_positions_than_zones(spark):
 
 def test_an_event_is_unusual_for_its_own_area(spark):
     pick = random.Random(2)
-    events = [event(f"crust {n}", at(1), depth=pick.gauss(10, 2), mag=pick.uniform(1, 3)) for n in range(400)]
-    events += [event(f"slab {n}", at(1), depth=pick.gauss(550, 30), mag=pick.uniform(1, 3), latitude=-20.0) for n in range(400)]
+    events = [
+        event(f"{depth} {n}", at(1), depth=pick.gauss(depth, spread), mag=pick.uniform(1, 3), latitude=latitude)
+        for latitude, depth, spread in [(36.0, 10, 2), (-20.0, 550, 30)]
+        for n in range(400)
+    ]
     events += [event("deep in the crust", at(1), depth=550.0, mag=2.0), event("no magnitude", at(1), mag=-9.99)]
     top = outlier_scores(frame(spark, RAW, events)).where("review_rank <= 2").orderBy("review_rank").collect()
-    assert [(row.id, row.measure, row.observed) for row in top] == [("no magnitude", "mag", -9.99), ("deep in the crust", "depth", 550.0)]
+    found = [(row.id, row.measure, row.observed) for row in top]
+    assert found == [("no magnitude", "mag", -9.99), ("deep in the crust", "depth", 550.0)]
     assert top[1].usual == pytest.approx(10, abs=4)
 
 
@@ -133,7 +137,8 @@ def test_triggering_model_recovers_a_simulated_productivity(spark):
 
     def add(day: int, cell: int, mag: float, count: int) -> None:
         time = datetime(2026, 1, 1) + timedelta(days=day)
-        events.extend([event(f"{len(events)}-{n}", time, longitude=10.5 * cell, mag=mag) for n in range(count * (day < 80))])
+        for _ in range(count if day < 80 else 0):
+            events.append(event(str(len(events)), time, longitude=10.5 * cell, mag=mag))
 
     for day in range(80):
         for cell in range(10):

@@ -27,7 +27,13 @@ def plan_of(spark, data_dir, capsys, configure):
 
 @pytest.mark.parametrize(
     "query",
-    [ingest.normalize_feed, ingest.landed_csv_scan, checks.feed_violations, checks.implausible_events, places.place_text_parse],
+    [
+        ingest.normalize_feed,
+        ingest.landed_csv_scan,
+        checks.feed_violations,
+        checks.implausible_events,
+        places.place_text_parse,
+    ],
 )
 def test_row_by_row_work_needs_neither_a_shuffle_nor_python(plan_of, query):
     assert not re.search("Exchange|Python|Arrow", plan_of(query))

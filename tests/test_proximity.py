@@ -53,7 +53,7 @@ def partners_by_brute_force(rows, probe, reach: Reach) -> list[int]:
 @given(_POINTS, _POINTS, _REACHES, _PREFERENCES)
 def test_best_partners_in_a_block_equal_brute_force(rows, probes, reach, wanted):
     def cost(number: int, probe: tuple) -> float:
-        return sum((rows[number][_COLUMNS.index(name)] - probe[_COLUMNS.index(name)]) ** 2 for name in wanted.closest_in)
+        return sum((rows[number][place] - probe[place]) ** 2 for place in map(_COLUMNS.index, wanted.closest_in))
 
     block, boxes = pa.table({"row": range(len(rows))}), nested_boxes(arrays(rows), _WIDTHS)
     found = find_partners(block, arrays(rows), boxes, arrays(probes), reach, wanted).to_pylist()
@@ -150,7 +150,8 @@ def test_hotspots_join_at_corners_and_across_180_degrees(spark):
 
 def test_an_empty_gazetteer_loses_no_event(spark):
     geocoded = reverse_geocode(frame(spark, RAW, [event("a", at(1))]), frame(spark, GAZETTEER, []))
-    assert_same_rows(geocoded.select("id", "place_id", "region", "country", "distance_deg"), [("a", None, "unknown", "unknown", None)])
+    found = geocoded.select("id", "place_id", "region", "country", "distance_deg")
+    assert_same_rows(found, [("a", None, "unknown", "unknown", None)])
 
 
 def test_only_true_distance_wraps_at_180_degrees(spark):

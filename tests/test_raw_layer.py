@@ -5,7 +5,8 @@ import pytest
 from tests.comparing import assert_same_rows, rows_of
 from tests.rows import at, data_files, event, fetched, frame, landed, march
 from tremorlake.jobs.corrections import restate_raw_days, upsert_revisions
-from tremorlake.jobs.ingest import load_fetches, load_files, load_with_quarantine
+from tremorlake.jobs.ingest import load_fetches, load_files
+from tremorlake.jobs.quarantine import load_with_quarantine
 from tremorlake.jobs.report import RejectedDays
 from tremorlake.schemas import FEED, FEED_HEADER, LANDED_FILES, QUARANTINE, RAW, RAW_REJECTIONS
 

@@ -170,7 +170,9 @@ def test_an_imported_star_is_continued_and_counted(spark, undisturbed, warehouse
 
 
 @pytest.mark.parametrize("crash_at", [None, RAW, COUNTRY_COUNT], ids=["no crash", "raw", "marts"])
-def test_restating_reaches_every_layer_and_no_other_day(spark, monkeypatch, undisturbed, warehouse, gazetteer, crash_at):
+def test_restating_reaches_every_layer_and_no_other_day(
+    spark, monkeypatch, undisturbed, warehouse, gazetteer, crash_at
+):
     copy(undisturbed, warehouse, RAW, *STAR_TABLES, *MART_TABLES)
     untouched = {file for file in data_files(warehouse.location) if file.parent.name == "event_date=2026-03-02"}
     feed = frame(spark, FEED, [fetched("e2", 1), fetched("late", 1), fetched("e7", 4, **OVERLONG_REGION)])
@@ -199,10 +201,10 @@ def test_late_events_are_merged_once(spark, undisturbed, warehouse, gazetteer):
     assert_same_rows(merged, [("GA", 1, 0), ("US", 2, 1), ("JP", 1, 1)])
 
 
-def test_regeocoding_updates_only_what_changed_and_fits(spark, undisturbed, warehouse):
+def test_regeocoding_updates_only_what_changed_and_fits(undisturbed, warehouse, gazetteer):
     copy(undisturbed, warehouse, DIM_LOCATION)
     names = {"California": "Alta California", "West": "w" * 51}
-    renamed = frame(spark, GAZETTEER, [place | {"admin1": names.get(place["admin1"], place["admin1"])} for place in PLACES])
+    renamed = gazetteer.replace(names, subset=["admin1"])
     result = regeocode_locations(warehouse, renamed)
     assert_same_rows(result.updated, [(2, "California", "US", "Alta California", "US")])
     assert_same_rows(result.held_back, [(6, "West", "GA", "w" * 51, "GA")])

@@ -18,7 +18,7 @@ from tremorlake.jobs.marts import load_marts
 from tremorlake.jobs.publish import publish_marts
 from tremorlake.jobs.report import LoadReport
 from tremorlake.jobs.star import load_star
-from tremorlake.queries import checks, ingest, loads, places, reports, seismology, streams
+from tremorlake.queries import checks, ingest, loads, places, reports, seismology, streams, tables
 from tremorlake.schemas import GAZETTEER, MART_TABLES
 from tremorlake.session import build_session
 from tremorlake.sources.database import Database
@@ -45,7 +45,7 @@ _OPTIONS = {
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: function
-        for module in (ingest, loads, checks, places, reports, seismology, streams)
+        for module in (ingest, loads, tables, checks, places, reports, seismology, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -145,5 +145,6 @@ def _parser() -> argparse.ArgumentParser:
     add(_Commands.follow, "warehouse gazetteer open-from")
     add(_Commands.publish, "warehouse url properties")
     add(_Commands.sql, "warehouse statement output")
-    add(_Commands.query, "tables output").add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
+    query = add(_Commands.query, "tables output")
+    query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     return parser

@@ -6,9 +6,10 @@ when its clocks change, so the expressions here avoid them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Lengths of time in microseconds.
@@ -28,6 +29,17 @@ def day_of(time: Column | str) -> Column:
     return F.to_date(time)
 
 
+def days_in(rows: DataFrame, column: str) -> set[date]:
+    """The days of a date or timestamp column. The calendar keeps them few, however many rows there are."""
+    return {row[0] for row in rows.select(day_of(column)).distinct().collect()}
+
+
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date or timestamp is on one of ``days``. As a filter on a partition column, it prunes partitions."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"CAST(`{column}` AS date) IN ({listed})") if listed else F.lit(False)
+
+
 def date_text(time: Column | str) -> Column:
     """A date or timestamp as ``yyyy-MM-dd``."""
     return day_of(time).cast("string")

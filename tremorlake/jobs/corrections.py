@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import day_of
+from tremorlake.functions.times import day_of, on_days
 from tremorlake.jobs.ingest import RawReport, summarize, write_admitted
 from tremorlake.jobs.marts import load_marts
 from tremorlake.jobs.report import LoadReport
@@ -44,7 +44,7 @@ def restate_raw_days(
 
     A day stays as it is if that fetch is empty or breaks a rule. Days that the table lacks are not loaded.
     """
-    refetched = feed.where(F.col("request_day").isin(sorted(warehouse.days(RAW))))
+    refetched = feed.where(on_days("request_day", warehouse.days(RAW)))
     with staged(check(latest_fetches(refetched))) as checked:
         admission = admit_replacements(checked, warehouse.read(RAW))
         report = summarize("restatement", admission)

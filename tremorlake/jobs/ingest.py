@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tremorlake.concurrency import for_each
 from tremorlake.jobs.report import LoadReport
-from tremorlake.operators.lookup import join_lookup
 from tremorlake.plans import landed_csv
 from tremorlake.plans.admission import REJECTIONS, Admission, admit_new_days
 from tremorlake.plans.feed import check, kept_rows_by_day, latest_fetches, without_strays
-from tremorlake.schemas import DAY, FETCH, QUARANTINE, RAW, RAW_REJECTIONS
-from tremorlake.sources.frames import local_frame
+from tremorlake.schemas import DAY, FETCH, RAW, RAW_REJECTIONS, Table
 from tremorlake.sources.landing import landing_key
 from tremorlake.sources.scratch import staged
 from tremorlake.sources.warehouse import Warehouse
@@ -110,57 +106,8 @@ def write_admitted(warehouse: Warehouse, checked: DataFrame, admission: Admissio
     # At most one admitted fetch per calendar day.
     events = checked.where(~F.col("stray")).join(F.broadcast(admission.admitted), list(FETCH), "left_semi")
     rows = {RAW: events, RAW_REJECTIONS: admission.violations}
-    for_each(
-        warehouse.spark, lambda table: warehouse.table(table).write(rows[table].withColumnRenamed("request_day", DAY)), rows
-    )
-
-
-def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Load each day's newest fetch row by row, and set bad rows aside instead of refusing their day.
-
-    A row is ``stray``, ``invalid``, ``known`` (its id is stored), ``loaded`` or ``repeated``, whichever applies
-    first. Of an id's rows, the one of the earliest day and then the latest ``updated`` is loaded. Invalid and
-    repeated rows go to the quarantine as they came. Returns the number of rows per day and outcome.
-    """
-    raw, quarantine = warehouse.table(RAW), warehouse.table(QUARANTINE)
-    rows = check(latest_fetches(feed), keep_text=True).withColumnRenamed("request_day", DAY)
-    outcome, set_aside = F.col("outcome"), ("invalid", "repeated")
-    faults = F.transform("violations", lambda fault: F.concat_ws(" ", fault["column_name"], fault["rule"]))
-    reason = F.coalesce(F.array_join(faults, ", "), F.lit("id repeated")).alias("reason")
-    with staged(rows.withColumn("row", F.monotonically_increasing_id())) as checked:
-        judged = _with_outcome(checked, raw.read())
-        fetched = _tally(judged)
-        days = sorted({day for day, _ in fetched})
-        stored_before = _tally(raw.read(days).withColumn("outcome", F.lit("loaded")))
-        quarantine.replace(judged.where(outcome.isin(*set_aside)).select(DAY, "fetched_at", "text.*", outcome, reason), days)
-        raw.append(judged.where(outcome == "loaded"))
-    loaded = _tally(raw.read(days).withColumn("outcome", F.lit("loaded"))) - stored_before
-    quarantined = _tally(quarantine.read(days))
-    # Whatever was written is counted in the tables themselves.
-    tallies = {"stray": fetched, "invalid": quarantined, "known": fetched, "repeated": quarantined, "loaded": loaded}
-    columns = ", ".join(f"{name}_rows bigint" for name in ("fetched", *tallies))
-    counts = [
-        (day, sum(fetched[day, name] for name in tallies), *(tally[day, name] for name, tally in tallies.items()))
-        for day in days
-    ]
-    return local_frame(warehouse.spark, StructType.fromDDL(f"request_day date, {columns}"), counts)
-
-
-def _with_outcome(checked: DataFrame, stored: DataFrame) -> DataFrame:
-    usable = ~F.col("stray") & F.col("violations").isNull()
-    priority = F.struct((-F.unix_date(DAY)).alias("earliness"), "updated", "row")
-    ids = checked.where(usable).groupBy("id").agg(F.max(priority)["row"].alias("winner"), F.count("*").alias("copies"))
-    known = stored.select("id", F.lit(True).alias("known"))
-    troubled = ids.join(known, "id", "left").where("known OR copies > 1").drop("copies")
-    return join_lookup(checked, troubled, ["id"], "left").withColumn(
-        "outcome",
-        F.when(F.col("stray"), "stray")
-        .when(~usable, "invalid")
-        .when(F.col("known"), "known")
-        .when(F.col("winner") != F.col("row"), "repeated")
-        .otherwise("loaded"),
-    )
 
+    def write(table: Table) -> None:
+        warehouse.table(table).write(rows[table].withColumnRenamed("request_day", DAY))
 
-def _tally(rows: DataFrame) -> Counter[tuple[date, str]]:
-    return Counter({(day, outcome): count for day, outcome, count in rows.groupBy(DAY, "outcome").count().collect()})
+    for_each(warehouse.spark, write, rows)

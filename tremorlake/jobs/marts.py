@@ -9,13 +9,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import day_of
+from tremorlake.functions.times import on_days
 from tremorlake.jobs.report import LoadReport
 from tremorlake.plans import marts
 from tremorlake.plans.geocoding import reverse_geocode
 from tremorlake.plans.star import Star, late_events
-from tremorlake.schemas import ALL_COUNT, COUNTRY_COUNT, COUNTRY_COUNT_WITH_LATE, DAY, DIM_TIME, MART_TABLES
-from tremorlake.schemas import REGION_COUNT
+from tremorlake.schemas import (
+    ALL_COUNT,
+    COUNT,
+    COUNTRY_COUNT,
+    COUNTRY_COUNT_WITH_LATE,
+    DAY,
+    DIM_TIME,
+    MART_TABLES,
+    REGION_COUNT,
+)
 from tremorlake.sources.scratch import staged
 from tremorlake.sources.warehouse import Warehouse
 
@@ -33,7 +41,7 @@ def load_marts(warehouse: Warehouse, days: Collection[date] | None = None) -> Lo
 
 def load_marts_from(warehouse: Warehouse, star: Star) -> LoadReport:
     """Count the days of any star that the marts lack, and add them to all three marts."""
-    pending = star.during(~day_of("time").isin(sorted(warehouse.days(ALL_COUNT))))
+    pending = star.during(~on_days("time", warehouse.days(ALL_COUNT)))
     with staged(marts.star_counts(pending)) as counts:
         countries = dict(counts.groupBy(DAY).agg(F.count_distinct("country")).collect())
         warehouse.commit(MART_TABLES, marts.all_marts(counts))
@@ -52,11 +60,13 @@ def merge_late_events(warehouse: Warehouse, raw: DataFrame, star: Star, gazettee
     nothing twice, and only days whose late events have changed are written. ``raw`` must be the whole raw table.
     """
     mart = warehouse.table(COUNTRY_COUNT_WITH_LATE)
-    late = marts.country_count(marts.place_counts(reverse_geocode(late_events(raw, star), gazetteer)))
+    late = marts.country_count(marts.day_counts(reverse_geocode(late_events(raw, star), gazetteer), "country"))
     with staged(late.withColumnRenamed("earthquakes_count", "now_late")) as late:
         joined = mart.read(mart.partitions_of(late)).join(late, [DAY, "date", "country"], "full").fillna(0)
         changed = F.bool_or(F.col("now_late") != F.col("late_count")).alias("changed")
         sizes = dict(joined.groupBy(DAY).agg(F.count("*"), changed).where("changed").drop("changed").collect())
-        merged = {"earthquakes_count": F.expr("earthquakes_count - late_count + now_late"), "late_count": F.col("now_late")}
-        mart.write(joined.where(F.col(DAY).isin(sorted(sizes))).withColumns(merged).where("earthquakes_count > 0"))
+        merged = joined.where(on_days(DAY, sizes)).withColumns(
+            {COUNT: F.col(COUNT) - F.col("late_count") + F.col("now_late"), "late_count": F.col("now_late")}
+        )
+        mart.write(merged.where(F.col(COUNT) > 0))
     return LoadReport("late events", {COUNTRY_COUNT.name: sum(sizes.values())}, loaded=set(sizes)).log()

@@ -10,15 +10,24 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import day_of
+from tremorlake.functions.times import day_of, on_days
 from tremorlake.jobs.report import LoadReport
 from tremorlake.operators.constraints import Constraints
 from tremorlake.operators.ordering import number_slots, sort_into_slots
 from tremorlake.plans import star as plan
 from tremorlake.plans.geocoding import reverse_geocode
 from tremorlake.plans.star import Star
-from tremorlake.schemas import DAY, DIM_LOCATION, DIM_MAGNITUDE, DIM_TIME, DIMENSIONS, FACT, RAW
-from tremorlake.schemas import STAR_REJECTIONS, STAR_TABLES
+from tremorlake.schemas import (
+    DAY,
+    DIM_LOCATION,
+    DIM_MAGNITUDE,
+    DIM_TIME,
+    DIMENSIONS,
+    FACT,
+    RAW,
+    STAR_REJECTIONS,
+    STAR_TABLES,
+)
 from tremorlake.sources.scratch import stage, staged
 from tremorlake.sources.tables import PartitionedTable, write_new
 from tremorlake.sources.warehouse import Warehouse
@@ -45,10 +54,10 @@ def load_star(warehouse: Warehouse, gazetteer: DataFrame, days: Collection[date]
         in_order = sort_into_slots(warehouse.read(RAW, pending).select(*_RAW_COLUMNS_IN_STAR, DAY), plan.KEY_ORDER)
         with staged(reverse_geocode(in_order, gazetteer).drop("place_id", "distance_deg")) as events:
             rejected = _reject(warehouse, events, star, pending)
-            accepted = events.where(~F.col(DAY).isin(sorted(rejected)))
+            accepted = events.where(~on_days(DAY, rejected))
             sizes = dict(accepted.groupBy(DAY).count().collect())
             keyed = plan.continue_keys(number_slots(accepted, "number", runs=[DAY]), plan.last_keys(star))
-            warehouse.commit(STAR_TABLES, plan.split(keyed).tables, clustered=True)
+            warehouse.commit(STAR_TABLES, {table: plan.table_of(keyed, table) for table in STAR_TABLES}, clustered=True)
     rows_written = {table.name: sum(sizes.values()) for table in STAR_TABLES}
     return LoadReport("star", rows_written, set(sizes), skipped, set(days or ()) - ready - skipped, rejected).log()
 

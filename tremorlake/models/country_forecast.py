@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.plans.dashboards import COUNT, country_days
+from tremorlake.plans.dashboards import country_days
 from tremorlake.plans.star import Star
-from tremorlake.schemas import DAY
+from tremorlake.schemas import COUNT, DAY
 
 _HALF_LIFE_DAYS = 42
 

@@ -11,6 +11,7 @@ from tremorlake.functions.geo import SPHERE_AXES, chord
 from tremorlake.functions.times import FULL_DAY
 from tremorlake.operators.proximity import Blocks, Reach, partner_totals
 from tremorlake.plans.seismicity import compact_layout, located
+from tremorlake.sources.scratch import stage
 
 _OFFSET_DAYS = 0.05
 _WINDOW_DAYS = 7
@@ -33,7 +34,7 @@ def fit_decay(events: DataFrame, min_mag: float = 6, min_followers: int = 20, ra
     reach = Reach(SPHERE_AXES, chord(radius_km), between=("t",))
     powers = {f"power_{k}": _time_of_day(F.col("t")) ** k for k in _POWERS}
     blocks = Blocks(located(events).withColumns(powers), reach, compact_layout(reach, FULL_DAY // 8))
-    pieces = _pieces(located(events.where(F.col("mag") >= min_mag)))
+    pieces = stage(_pieces(located(events.where(F.col("mag") >= min_mag))))
     sums = partner_totals(blocks, pieces, ["id", "t", "t_from", "t_to"], sums=list(powers))
     return (
         sums.groupBy("id")
@@ -51,17 +52,16 @@ def _time_of_day(micros: Column) -> Column:
 def _pieces(strong: DataFrame) -> DataFrame:
     """Cut the week after each event into pieces that grow geometrically and never span a midnight."""
     growth = (1 + _WINDOW_DAYS / _OFFSET_DAYS) ** (1 / _PIECES)
-    delays = [round(_OFFSET_DAYS * (growth**step - 1) * FULL_DAY) for step in range(_PIECES)] + [_WINDOW_DAYS * FULL_DAY]
-    start = F.col("t") + 1
-    midnight = start - F.pmod(start, F.lit(FULL_DAY))
-    midnights = F.sequence(midnight + FULL_DAY, midnight + _WINDOW_DAYS * FULL_DAY, F.lit(FULL_DAY))
-    edges = F.sort_array(F.array_union(F.transform(F.lit(delays), lambda delay: start + delay), midnights))
+    delays = [round(_OFFSET_DAYS * (growth**step - 1) * FULL_DAY) for step in range(_PIECES)]
+    delays.append(_WINDOW_DAYS * FULL_DAY)
+    bounds = F.arrays_zip(F.lit(delays[:-1]).alias("after"), F.lit(delays[1:]).alias("until"))
+    start, end = F.col("t") + F.col("after") + 1, F.col("t") + F.col("until")
+    midnights = F.sequence(start - F.pmod(start, F.lit(FULL_DAY)), end, F.lit(FULL_DAY))
     return (
-        strong.withColumn("edges", edges)
-        .select("*", F.posexplode("edges").alias("piece", "t_from"))
-        .withColumn("t_to", F.get("edges", F.col("piece") + 1) - 1)
-        .dropna(subset="t_to")
-        .drop("edges", "piece")
+        strong.select("*", F.inline(bounds))
+        .withColumn("midnight", F.explode(midnights))
+        .withColumns({"t_from": F.greatest(start, "midnight"), "t_to": F.least(end, F.col("midnight") + FULL_DAY - 1)})
+        .drop("after", "until", "midnight")
     )
 
 

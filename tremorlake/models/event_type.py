@@ -46,8 +46,9 @@ class EventTypeModel:
         # One event of each class, in no bin, keeps the fit finite when a class is absent.
         prior = events.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
         one_hot = F.array(*(F.col(name).eqNullSafe(number).cast("double") for name, number in _BINS))
-        # A fixed row order makes the fit repeat to the last digit.
-        table = counts.unionByName(prior, allowMissingColumns=True).repartition(1).sortWithinPartitions(*_EDGES, "label")
+        counts = counts.unionByName(prior, allowMissingColumns=True)
+        # There are fewer than 40,000 combinations of bins. In a fixed order, the fit repeats to the last digit.
+        table = counts.repartition(1).sortWithinPartitions(*_EDGES, "label")
         fitted = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(
             table.withColumn("features", array_to_vector(one_hot))
         )

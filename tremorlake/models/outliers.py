@@ -29,8 +29,8 @@ def outlier_scores(events: DataFrame) -> DataFrame:
     The score is that measure's distance from its usual value, in standard deviations; ``observed`` and ``usual``
     show both values. Implausible values are scored but not learned from.
     """
-    cells = {name: F.when(valid_position(), cell).otherwise(_OFF_THE_MAP) for name, cell in map_cell(_CELL_DEGREES).items()}
-    placed = events.withColumns(cells).select("id", *_AREA, *_MEASURES)
+    cells = {name: F.when(valid_position(), cell) for name, cell in map_cell(_CELL_DEGREES).items()}
+    placed = events.withColumns(cells).fillna(_OFF_THE_MAP, list(cells)).select("id", *_AREA, *_MEASURES)
     deviations = [
         F.struct(
             (F.abs(_scaled(name) - F.col(f"mean_{name}")) / F.col(f"spread_{name}")).alias("score"),
@@ -40,9 +40,10 @@ def outlier_scores(events: DataFrame) -> DataFrame:
         )
         for name in _MEASURES
     ]
-    scored = join_lookup(placed, _usual_values(placed), _AREA).select("id", "net", F.greatest(*deviations).alias("worst"))
-    ranked = number_rows(stage(scored).withColumn("ordinary", -F.col("worst.score")), ["ordinary", "id"], "review_rank")
-    return ranked.select("id", "net", "review_rank", "worst.*")
+    compared = join_lookup(placed, _usual_values(placed), _AREA).withColumn("worst", F.greatest(*deviations))
+    scored = stage(compared.select("id", "net", "worst.*"))
+    ranked = number_rows(scored.withColumn("ordinariness", -F.col("score")), ["ordinariness", "id"], "review_rank")
+    return ranked.select(*scored.columns, "review_rank")
 
 
 def _usual_values(placed: DataFrame) -> DataFrame:
@@ -56,16 +57,17 @@ def _usual_values(placed: DataFrame) -> DataFrame:
     network = Window.partitionBy("net")
 
     def blended(total: str, count: str) -> Column:
-        everywhere = overall[total] / max(overall[count], 1)
-        in_network = (F.sum(total).over(network) + _PRIOR_EVENTS * everywhere) / (F.sum(count).over(network) + _PRIOR_EVENTS)
-        return (F.col(total) + _PRIOR_EVENTS * in_network) / (F.col(count) + _PRIOR_EVENTS)
+        estimate = overall[total] / max(overall[count], 1)
+        for own in (lambda moment: F.sum(moment).over(network), F.col):
+            estimate = (own(total) + _PRIOR_EVENTS * estimate) / (own(count) + _PRIOR_EVENTS)
+        return estimate
 
-    usual = []
+    usual = {}
     for name in _MEASURES:
         mean, mean_square = (blended(f"{moment}_{name}", f"n_{name}") for moment in ("sum", "square"))
         spread = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_LEAST_SPREAD**2)))
-        usual += [mean.alias(f"mean_{name}"), spread.alias(f"spread_{name}"), _unscaled(name, mean).alias(f"usual_{name}")]
-    return areas.select(*_AREA, *usual)
+        usual |= {f"mean_{name}": mean, f"spread_{name}": spread, f"usual_{name}": _unscaled(name, mean)}
+    return areas.withColumns(usual).select(*_AREA, *usual)
 
 
 def _scaled(name: str) -> Column:

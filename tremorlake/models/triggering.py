@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import map_cell, valid_position
-from tremorlake.functions.times import day_of
+from tremorlake.functions.times import day_of, days_in, on_days
 from tremorlake.models.features import bin_number
 from tremorlake.schemas import DAY
 from tremorlake.sources.scratch import stage, staged
@@ -46,7 +46,7 @@ class TriggeringModel:
         gains less than ``tolerance`` of log-likelihood per event.
         """
         observed = activity.groupBy(*_CELL, DAY).agg(F.sum("events").alias("events"))
-        with staged(_causes(activity, _days(activity)).join(observed, [*_CELL, DAY], "left")) as table:
+        with staged(_causes(activity, days_in(activity, DAY)).join(observed, [*_CELL, DAY], "left")) as table:
             exposure = table.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("events", *_CAUSES))).first()
             present = [name for name in _CAUSES if exposure[name]]
             model = cls({name: 0.5 if name == "background" else 0.02 for name in present})
@@ -88,7 +88,7 @@ def cell_activity(events: DataFrame) -> DataFrame:
 def forecast_next_day(events: DataFrame) -> DataFrame:
     """Fit the model to all events, and forecast the day after the last."""
     activity = cell_activity(events)
-    last_day = max(_days(activity), default=date(1970, 1, 1))
+    last_day = max(days_in(activity, DAY), default=date(1970, 1, 1))
     return TriggeringModel.fit(activity).forecast(activity, last_day + timedelta(days=1))
 
 
@@ -101,31 +101,29 @@ def _causes(activity: DataFrame, days: Collection[date]) -> DataFrame:
     triggers = (
         activity.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(_MEMORY_DAYS))))
         .withColumn(DAY, F.date_add(DAY, "age"))
-        .where(F.col(DAY).isin(sorted(days)))
+        .where(on_days(DAY, days))
         .groupBy(*_CELL, DAY, "mag_class", bin_number(F.col("age"), _AGE_EDGES).alias("age_class"))
         .agg(F.sum("events").alias("amount"))
         .withColumn("north", F.explode(steps))
         .withColumn("east", F.explode(steps))
-        .withColumns({"lat_cell": F.col("lat_cell") + F.col("north"), "lon_cell": _wrapped(F.col("lon_cell") + F.col("east"))})
+        .withColumn("lat_cell", F.col("lat_cell") + F.col("north"))
+        .withColumn("lon_cell", _wrapped(F.col("lon_cell") + F.col("east")))
         .where(F.col("lat_cell").between(-90, 90))
         .select(*_CELL, DAY, kind.alias("cause"), "amount")
     )
     # The geometric mean of a cell's daily counts hardly notices a swarm.
-    level = F.expm1(F.sum(F.log1p("events")) / F.lit(max(len(_days(activity)), 1)))
+    level = F.expm1(F.sum(F.log1p("events")) / F.lit(max(len(days_in(activity, DAY)), 1)))
     background = (
         activity.groupBy(*_CELL, DAY)
         .agg(F.sum("events").alias("events"))
         .groupBy(*_CELL)
         .agg(level.alias("amount"))
-        .select(*_CELL, F.explode(F.lit(sorted(days)).cast("array<date>")).alias(DAY), F.lit("background").alias("cause"), "amount")
+        .withColumn(DAY, F.explode(F.lit([str(day) for day in days]).cast("array<date>")))
+        .withColumn("cause", F.lit("background"))
     )
     amounts = [F.expr(f"sum(if(cause = '{name}', amount, 0)) AS {name}") for name in _CAUSES]
     return triggers.unionByName(background).groupBy(*_CELL, DAY).agg(*amounts)
 
 
-def _days(activity: DataFrame) -> list[date]:
-    return [row[0] for row in activity.select(DAY).distinct().collect()]
-
-
 def _wrapped(lon_cell: Column) -> Column:
     return F.pmod(lon_cell + 180, F.lit(360)) - 180

@@ -93,7 +93,9 @@ class Blocks:
             spread = spread.withColumn(f"_step_{axis}", F.explode(steps))
         return spread.select(*probes.columns, _tile([F.col(f"_step_{axis}") for axis in self.reach.axes]))
 
-    def search(self, routes: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType) -> DataFrame:
+    def search(
+        self, routes: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+    ) -> DataFrame:
         """Run ``search`` on the probes that were routed to a block, named by their ``node``, and on its rows.
 
         A block that many probes want is copied to several tasks, so both tables are of bounded size.

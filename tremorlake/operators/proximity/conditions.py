@@ -70,8 +70,6 @@ class Preference:
     count: int = 1
     grain: float = 0.0
     """Distances are rounded to multiples of this, so that rounding errors cannot break a true tie."""
-    slack: float = 0.0
-    """A single partner may be this much farther than the closest, which ends the search sooner."""
 
     def cost(self, probe, low, high):
         """The least squared distance that a row of the box can have. For a single row, its own."""

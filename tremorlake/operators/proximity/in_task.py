@@ -91,8 +91,6 @@ def find_partners(
         cost = np.where(fits, wanted.cost(asking, tried, tried), np.inf)
         floor = wanted.cost(asking, *_corners(level, box))
         bar_cost, bar_row = _kth_least(own, cost, np.where(fits, row, no_row), wanted.count, no_row)
-        if wanted.slack:
-            floor = np.minimum((np.sqrt(floor) + wanted.slack) ** 2, cost)
         hopeful = (floor < bar_cost) | ((floor == bar_cost) & (row <= bar_row))
         settled = fits & (floor == cost if wanted.count == 1 else level.size.take(box) == 1)
         searching = np.zeros(own[-1] + 1, bool)

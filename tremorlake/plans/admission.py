@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import day_of
+from tremorlake.functions.times import day_of, on_days
 from tremorlake.operators.first_come import first_come
 from tremorlake.plans.feed import field_violations
 from tremorlake.schemas import FETCH
@@ -39,7 +39,7 @@ def admit_new_days(
     A day's first acceptable fetch wins. Only ids that occur on several days tie one verdict to another, so all else
     is judged at once and just those ids are settled in order. ``checked`` is read several times.
     """
-    skipped = F.col("request_day").isin(sorted(stored_days))
+    skipped = on_days("request_day", stored_days)
     judged = checked.where(~F.col("stray") & ~skipped)
     copies = judged.where(F.col("id").isNotNull()).groupBy("id", *FETCH).count()
     same_id = Window.partitionBy("id")

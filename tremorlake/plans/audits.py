@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.text import parse_time
-from tremorlake.functions.times import day_of
+from tremorlake.functions.times import day_of, days_in, on_days
 from tremorlake.plans.admission import admit_new_days, id_clashes
 from tremorlake.plans.feed import check, latest_fetches, without_strays
 from tremorlake.plans.star import Star
@@ -52,7 +52,8 @@ def row_counts(feed: DataFrame, raw: DataFrame, star: Star) -> DataFrame:
         FACT: facts.select(DAY),
     }
     for key in ("location_id", "magnitude_id"):
-        days[DIMENSIONS[key]] = facts.select(DAY, key).distinct().join(star.dimension(key), key, "left_semi").select(DAY)
+        used = facts.select(DAY, key).distinct().join(star.dimension(key), key, "left_semi")
+        days[DIMENSIONS[key]] = used.select(DAY)
     counts = [
         rows.toDF(DAY).groupBy(F.lit(table.name).alias("table_name"), DAY).agg(F.count("*").alias("row_count"))
         for table, rows in days.items()
@@ -67,16 +68,15 @@ def duplicate_ids(feed: DataFrame, raw: DataFrame) -> DataFrame:
 
 def fetch_outcomes(feed: DataFrame, raw: DataFrame) -> DataFrame:
     """What loading every fetch into ``raw`` would do with it. Nothing is loaded."""
-    stored_days = [row[0] for row in raw.select(day_of("time")).distinct().collect()]
     checked = stage(check(feed).select(*FETCH, "id", "stray", "violations"))
-    return admit_new_days(checked, raw, stored_days).outcomes
+    return admit_new_days(checked, raw, days_in(raw, "time")).outcomes
 
 
 def loaded_day_drift(feed: DataFrame, raw: DataFrame) -> DataFrame:
     """The events in which a loaded day differs from its newest fetch: late, withdrawn, revised or stale."""
     stored = raw.select(day_of("time").alias("request_day"), "id", F.col("updated").alias("stored_updated"))
-    days = [row[0] for row in stored.select("request_day").distinct().intersect(feed.select("request_day").distinct()).collect()]
-    compared = F.col("request_day").isin(days)
+    days = days_in(stored, "request_day") & days_in(feed, "request_day")
+    compared = on_days("request_day", days)
     fetched = _identified(feed.where(compared)).select(
         "request_day", "id", parse_time(F.col("updated")).alias("feed_updated"), F.lit(True).alias("fetched")
     )

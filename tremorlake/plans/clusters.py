@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from tremorlake.operators.graphs import connected_components
 from tremorlake.operators.lookup import Lookup, join_lookup
 from tremorlake.operators.proximity import Blocks, Preference, Reach, best_partners
 from tremorlake.plans.seismicity import located, looking, time_layout
+from tremorlake.schemas import COUNT
 from tremorlake.sources.scratch import stage
 
 _COORDINATES = ("t", *SPHERE_AXES)
@@ -57,7 +57,9 @@ def event_sequences(events: DataFrame, hours: float = 1, radius_km: float = 10)
     links = _searched_links(stage(apart.where("label_a != label_b")), members, reach, span)
     labels = stage(_merge(labels, links.selectExpr("label_a AS a", "label_b AS b")))
 
-    sequences = labels.groupBy("label").agg(F.min("least_id").alias("sequence_id"), F.sum("size").alias("sequence_size"))
+    sequences = labels.groupBy("label").agg(
+        F.min("least_id").alias("sequence_id"), F.sum("size").alias("sequence_size")
+    )
     by_cell = join_lookup(labels.select("cell", "label"), sequences, ["label"])
     return join_lookup(members.select("id", "cell"), by_cell, ["cell"]).select("id", "sequence_id", "sequence_size")
 
@@ -114,7 +116,7 @@ def _searched_links(pairs: DataFrame, members: DataFrame, reach: Reach, span: in
     probe = {name: F.col(name) for name in probes.columns}
     probes = probes.where(reach.touches(probe, F.col("low"), F.col("high")))
     others = events_of_b(pairs.where(few)).select("b", F.struct(*_COORDINATES).alias("other"))
-    links = probes.where(few).join(others, "b").where(reach.touches(probe, other, other)).select(*labels)
+    links = join_lookup(probes.where(few), others, ["b"]).where(reach.touches(probe, other, other)).select(*labels)
     if pairs.where(~few).isEmpty():
         return links
     in_that_cell = Reach(reach.axes, reach.radius, between=("b", "t"))
@@ -145,15 +147,16 @@ def density_hotspots(events: DataFrame) -> DataFrame:
     occupied, total = cells.agg(F.count("*"), F.zeroifnull(F.sum("events"))).first()
     dense = cells.where(F.col("events") * occupied >= 2 * total).withColumn("node", node())
     onward = F.array(node(0, 1), node(1, -1), node(1, 0), node(1, 1))
-    edges = dense.select(F.col("node").alias("a"), F.explode(onward).alias("b")).join(dense.selectExpr("node AS b"), "b")
+    steps = dense.select(F.col("node").alias("a"), F.explode(onward).alias("b"))
+    edges = steps.join(dense.selectExpr("node AS b"), "b")
     return (
         dense.join(connected_components(edges), "node", "left")
         .groupBy(F.coalesce("component", "node"))
         .agg(
             F.min(F.struct(-F.col("events"), "lat_cell", "lon_cell")).alias("busiest"),
             F.count("*").alias("cells"),
-            F.sum("events").alias("earthquakes_count"),
+            F.sum("events").alias(COUNT),
             F.max("max_mag").alias("max_mag"),
         )
-        .select("busiest.lat_cell", "busiest.lon_cell", "cells", "earthquakes_count", "max_mag")
+        .select("busiest.lat_cell", "busiest.lon_cell", "cells", COUNT, "max_mag")
     )

@@ -15,11 +15,9 @@ from tremorlake.functions.times import date_text, day_of, month_text
 from tremorlake.operators.lookup import join_lookup
 from tremorlake.operators.quantiles import Quantile, aggregate_with_quantiles
 from tremorlake.plans.star import Star
-from tremorlake.schemas import DAY, DIMENSIONS
+from tremorlake.schemas import COUNT, DAY, DIMENSIONS
 from tremorlake.sources.scratch import stage
 
-COUNT = "earthquakes_count"
-
 # The depths in km at which intermediate and deep events begin.
 _INTERMEDIATE_KM, _DEEP_KM = 70, 300
 # Cell sizes in degrees, finest first. Each is a power of two, so that coarse cells are unions of fine ones.
@@ -66,7 +64,8 @@ def country_days(star: Star) -> DataFrame:
     """Events per country and day, with a zero for every quiet day between the first and the last event overall."""
     counts = stage(count_by(star.events("time_id", "location_id"), "country", day_of("time").alias(DAY)))
     span = counts.agg(F.sequence(F.min(DAY), F.max(DAY))).scalar()
-    calendar = counts.select("country").distinct().withColumn("span", span).select("country", F.explode("span").alias(DAY))
+    countries = counts.select("country").distinct().withColumn("span", span)
+    calendar = countries.select("country", F.explode("span").alias(DAY))
     return calendar.join(counts, ["country", DAY], "left").fillna({COUNT: 0})
 
 
@@ -107,12 +106,14 @@ def magnitude_frequency(star: Star) -> DataFrame:
         .groupBy(ascii_lower(F.col("mag_type")).alias("mag_scale"), "bin_start")
         .agg(F.sum(COUNT).alias(COUNT))
     )
-    return counts.withColumn("at_or_above", F.sum(COUNT).over(Window.partitionBy("mag_scale").orderBy(F.desc("bin_start"))))
+    from_the_top = Window.partitionBy("mag_scale").orderBy(F.desc("bin_start"))
+    return counts.withColumn("at_or_above", F.sum(COUNT).over(from_the_top))
 
 
 def country_depth_profile(star: Star) -> DataFrame:
     """Each country's events by depth class, with the exact median depth and the greatest magnitude."""
-    events, depth = stage(star.events("location_id", "magnitude_id").select("id", "country", "depth", "mag")), F.col("depth")
+    events = stage(star.events("location_id", "magnitude_id").select("id", "country", "depth", "mag"))
+    depth = F.col("depth")
     profile = aggregate_with_quantiles(
         events,
         ["country"],
@@ -148,7 +149,8 @@ def map_grid_density(star: Star) -> DataFrame:
         .agg(F.count("*").alias("events"), F.max("mag").alias("mag"), F.sum(energy).alias("energy"))
         .withColumn("cell_deg", F.explode(F.lit(list(_ZOOM_LEVELS))))
     )
-    zoomed = [F.floor(F.col(name) * finest / F.col("cell_deg")).cast("int").alias(name) for name in ("lat_cell", "lon_cell")]
+    zoom = finest / F.col("cell_deg")
+    zoomed = [F.floor(F.col(name) * zoom).cast("int").alias(name) for name in ("lat_cell", "lon_cell")]
     return cells.groupBy("cell_deg", *zoomed).agg(
         F.sum("events").alias(COUNT), F.max("mag").alias("max_mag"), F.sum("energy").alias("energy_joules")
     )

@@ -2,43 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import SPHERE_AXES, chord, chord_to_km, unit_vector, valid_position, z_order
+from tremorlake.operators.lookup import Lookup, join_lookup
 from tremorlake.operators.proximity import Blocks, Preference, Reach, best_partners, partner_totals, with_nearest
-
-UNKNOWN = "unknown"
+from tremorlake.plans.quality import parse_places
 
 # Chords that differ by less than this, under a micrometre on the ground, are a tie.
 _CHORD_GRAIN = 1e-13
 
 
-def reverse_geocode(points: DataFrame, gazetteer: DataFrame, slack_deg: float = 0.0) -> DataFrame:
+def reverse_geocode(points: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Add ``place_id``, ``region``, ``country`` and ``distance_deg`` of the nearest place.
 
     Distance is measured on plain degrees, with no wrap at 180 and no limit, so events at sea get a country too.
     Ties go to the smallest ``place_id``. A null name, or an empty gazetteer, gives ``unknown``.
-    With ``slack_deg``, a place that is at most that much farther than the nearest will do.
     """
     places = gazetteer.selectExpr("place_id", "lat AS latitude", "lon AS longitude", "admin1", "cc")
-    wanted = Preference(order=("place_id",), closest_in=("latitude", "longitude"), slack=slack_deg)
+    wanted = Preference(order=("place_id",), closest_in=("latitude", "longitude"))
     place = F.col("partners")[0]
     found = {
         "place_id": place["place_id"],
-        "region": F.coalesce(place["admin1"], F.lit(UNKNOWN)),
-        "country": F.coalesce(place["cc"], F.lit(UNKNOWN)),
+        "region": _or_unknown(place["admin1"]),
+        "country": _or_unknown(place["cc"]),
         "distance_deg": F.sqrt(place["cost"]),
     }
     return with_nearest(points, places, wanted, span=360).withColumns(found).drop("partners")
 
 
+def reverse_geocode_by_cell(points: DataFrame, gazetteer: DataFrame, cells_per_degree: int = 16) -> DataFrame:
+    """Like :func:`reverse_geocode`, but all points of a small cell take the place that is nearest to its centre.
+
+    The search then runs once per occupied cell instead of once per point, and the points only pass through joins.
+    A point's place is at most a cell's diagonal farther than its nearest: 0.09 degrees by default.
+    """
+    centre = {name: F.rint(F.col(name) * cells_per_degree) / cells_per_degree for name in ("latitude", "longitude")}
+    cells = reverse_geocode(points.withColumns(centre).select(*centre).distinct(), gazetteer)
+    keys = {f"cell_{name}": value for name, value in centre.items()}
+    placed = join_lookup(points.withColumns(keys), cells.withColumns(keys).select(*keys, "place_id"), keys, "left")
+    north, east = F.col("latitude") - F.col("lat"), F.col("longitude") - F.col("lon")
+    return Lookup(gazetteer.drop("name"), ["place_id"]).join(placed, "left").select(
+        *points.columns,
+        "place_id",
+        _or_unknown(F.col("admin1")).alias("region"),
+        _or_unknown(F.col("cc")).alias("country"),
+        F.sqrt(north * north + east * east).alias("distance_deg"),
+    )
+
+
 def nearest_places(events: DataFrame, gazetteer: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` nearest places of each event with a valid position, by great-circle distance."""
-    points = events.where(valid_position()).withColumns(unit_vector()).select("id", *SPHERE_AXES)
-    places = gazetteer.withColumns(unit_vector("lat", "lon")).select("place_id", "name", *SPHERE_AXES)
-    wanted = Preference(order=("place_id",), closest_in=SPHERE_AXES, count=count, grain=_CHORD_GRAIN)
-    ranked = with_nearest(points, places, wanted, span=2).select("id", F.posexplode("partners").alias("rank", "place"))
+    nearest = _with_truly_nearest(events.where(valid_position()), gazetteer.drop("admin1", "cc"), count)
+    ranked = nearest.select("id", F.posexplode("partners").alias("rank", "place"))
     return ranked.select(
         "id",
         (F.col("rank") + 1).alias("place_rank"),
@@ -67,3 +84,47 @@ def place_exposure(events: DataFrame, gazetteer: DataFrame, min_mag: float = 4,
             chord_to_km(F.sqrt(F.col("partners")[0]["cost"])).alias("nearest_km"),
         )
     )
+
+
+def metric_disagreements(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The events whose ``region`` or ``country`` is not that of the place that is nearest by great-circle distance.
+
+    Plain degrees stretch east-west distances towards the poles and tear the map at 180 degrees.
+    """
+    geocoded = reverse_geocode(events.where(valid_position()).select("id", "latitude", "longitude"), gazetteer)
+    place = F.col("partners")[0]
+    compared = _with_truly_nearest(geocoded, gazetteer.drop("name"), count=1).select(
+        "id",
+        "region",
+        "country",
+        _or_unknown(place["admin1"]).alias("nearest_region"),
+        _or_unknown(place["cc"]).alias("nearest_country"),
+        chord_to_km(F.sqrt(place["cost"])).alias("nearest_km"),
+    )
+    return compared.where("region != nearest_region OR country != nearest_country")
+
+
+def area_agreement(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """How well the geocoder agrees with the feed's own words.
+
+    Events whose place text names the same ``area`` should land in one country. A low ``usual_share`` points to a
+    border, a gap in the gazetteer or wrong coordinates.
+    """
+    named = parse_places(events.select("latitude", "longitude", "place")).where(F.col("area").isNotNull())
+    counts = reverse_geocode(named, gazetteer).groupBy("area", "country").count()
+    return counts.groupBy("area").agg(
+        F.sum("count").alias("earthquakes_count"),
+        F.count("*").alias("countries"),
+        F.min(F.struct(-F.col("count"), "country"))["country"].alias("usual_country"),
+        (F.max("count") / F.sum("count")).alias("usual_share"),
+    )
+
+
+def _with_truly_nearest(points: DataFrame, places: DataFrame, count: int) -> DataFrame:
+    wanted = Preference(order=("place_id",), closest_in=SPHERE_AXES, count=count, grain=_CHORD_GRAIN)
+    on_sphere = places.withColumns(unit_vector("lat", "lon")).drop("lat", "lon")
+    return with_nearest(points.withColumns(unit_vector()), on_sphere, wanted, span=2)
+
+
+def _or_unknown(name: Column) -> Column:
+    return F.coalesce(name, F.lit("unknown"))

@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.times import date_text, day_of
 from tremorlake.plans.star import Star
-from tremorlake.schemas import ALL_COUNT, COUNTRY_COUNT, DAY, REGION_COUNT, Table
+from tremorlake.schemas import ALL_COUNT, COUNT, COUNTRY_COUNT, DAY, REGION_COUNT, Table
 
 
-def place_counts(events: DataFrame) -> DataFrame:
-    """Events per day, country and region. Every mart is a sum over this, so the events are read only once."""
-    return events.groupBy(day_of("time").alias(DAY), "country", "region").agg(F.count("*").alias("earthquakes_count"))
+def day_counts(events: DataFrame, *names: str) -> DataFrame:
+    """Events per day and per value of the columns ``names``."""
+    return events.groupBy(day_of("time").alias(DAY), *names).agg(F.count("*").alias(COUNT))
 
 
 def star_counts(star: Star) -> DataFrame:
-    """The :func:`place_counts` of the facts that have a time. Those without a location have no country or region."""
-    return place_counts(star.events("time_id").join(star.dimension("location_id"), "location_id", "left"))
+    """The facts that have a time, per day, country and region; those without a location have neither name.
+
+    Every mart is a sum over these counts, so the star is joined only once for all three.
+    """
+    events = star.events("time_id").join(star.dimension("location_id"), "location_id", "left")
+    return day_counts(events, "country", "region")
 
 
 def all_count(counts: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def country_count(counts: DataFrame) -> DataFrame:
 
 def region_count(counts: DataFrame) -> DataFrame:
     """Each day's busiest region. Regions are told apart by name alone, and a tie goes to the smallest name."""
-    busiest_first = Window.partitionBy(DAY).orderBy(F.desc("earthquakes_count"), "region")
+    busiest_first = Window.partitionBy(DAY).orderBy(F.desc(COUNT), "region")
     regions = _daily(counts.where(F.col("region").isNotNull()), "region")
     return regions.withColumn("rank", F.row_number().over(busiest_first)).where("rank = 1").drop("rank")
 
@@ -47,7 +51,7 @@ def stacked(read: Callable[[Table], DataFrame]) -> DataFrame:
     """The three marts as one table of ``mart``, ``date``, ``name`` and ``earthquakes_count``."""
     names = {ALL_COUNT: F.lit("all"), COUNTRY_COUNT: F.col("country"), REGION_COUNT: F.col("region")}
     marts = [
-        read(table).select(F.lit(table.name).alias("mart"), "date", name.alias("name"), "earthquakes_count")
+        read(table).select(F.lit(table.name).alias("mart"), "date", name.alias("name"), COUNT)
         for table, name in names.items()
     ]
     return reduce(DataFrame.unionByName, marts)
@@ -55,12 +59,12 @@ def stacked(read: Callable[[Table], DataFrame]) -> DataFrame:
 
 def side_by_side(read: Callable[[Table], DataFrame]) -> DataFrame:
     """One row per ``all_count`` row with what the other two marts hold for its date, to see that they agree."""
-    countries = read(COUNTRY_COUNT).groupBy("date").agg(F.count("*").alias("n"), F.sum("earthquakes_count").alias("sum"))
-    regions = read(REGION_COUNT).select("date", "region", F.col("earthquakes_count").alias("region_events"))
+    countries = read(COUNTRY_COUNT).groupBy("date").agg(F.count("*").alias("n"), F.sum(COUNT).alias("sum"))
+    regions = read(REGION_COUNT).select("date", "region", F.col(COUNT).alias("region_events"))
     joined = read(ALL_COUNT).join(countries, "date", "left").join(regions, "date", "left")
     return joined.select(
         "date",
-        "earthquakes_count",
+        COUNT,
         F.zeroifnull("n").alias("country_rows"),
         F.zeroifnull("sum").alias("country_total"),
         "region",
@@ -69,5 +73,5 @@ def side_by_side(read: Callable[[Table], DataFrame]) -> DataFrame:
 
 
 def _daily(counts: DataFrame, *names: str) -> DataFrame:
-    totals = counts.groupBy(DAY, *names).agg(F.sum("earthquakes_count").alias("earthquakes_count"))
-    return totals.select(date_text(DAY).alias("date"), *names, "earthquakes_count", DAY)
+    totals = counts.groupBy(DAY, *names).agg(F.sum(COUNT).alias(COUNT))
+    return totals.select(date_text(DAY).alias("date"), *names, COUNT, DAY)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.text import ascii_lower, ascii_upper, non_empty
@@ -71,18 +71,18 @@ def network_quality(raw: DataFrame) -> DataFrame:
     return aggregate_with_quantiles(events, ["net", "month"], quantiles, F.count("*").alias("events"), share)
 
 
-def parse_places(raw: DataFrame) -> DataFrame:
-    """Split each event's free-text place into ``distance_km``, ``direction``, ``locality`` and ``area``."""
-    place, rest = F.trim("place"), F.col("rest")
+def parse_places(events: DataFrame) -> DataFrame:
+    """Add the parts of the free-text ``place``: ``distance_km``, ``direction``, ``locality`` and ``area``."""
+    place, rest = F.trim("place"), F.col("_rest")
     area = F.substring_index(rest, ",", -1)
-    return raw.withColumn("rest", F.regexp_replace(place, _BEARING, "")).select(
-        "id",
-        F.regexp_extract(place, _BEARING, 1).try_cast("int").alias("distance_km"),
-        non_empty(ascii_upper(F.regexp_extract(place, _BEARING, 2))).alias("direction"),
-        non_empty(F.trim(F.left(rest, F.length(rest) - F.length(area) - 1))).alias("locality"),
-        non_empty(F.trim(area)).alias("area"),
-    )
+    parts = {
+        "distance_km": F.regexp_extract(place, _BEARING, 1).try_cast("int"),
+        "direction": non_empty(ascii_upper(F.regexp_extract(place, _BEARING, 2))),
+        "locality": non_empty(F.trim(F.left(rest, F.length(rest) - F.length(area) - 1))),
+        "area": non_empty(F.trim(area)),
+    }
+    return events.withColumn("_rest", F.regexp_replace(place, _BEARING, "")).withColumns(parts).drop("_rest")
 
 
-def _update_delay():
+def _update_delay() -> Column:
     return epoch_micros(F.col("updated")) - epoch_micros(F.col("time"))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tremorlake.functions.times import SECOND, epoch_micros
 from tremorlake.operators.ordering import with_neighbours
 from tremorlake.operators.quantiles import Quantile, aggregate_with_quantiles
-from tremorlake.plans.dashboards import COUNT, count_by
-from tremorlake.plans.marts import place_counts
+from tremorlake.plans.dashboards import count_by
+from tremorlake.plans.marts import day_counts
 from tremorlake.plans.quality import PLAUSIBLE
 from tremorlake.plans.star import Star
-from tremorlake.schemas import DAY
+from tremorlake.schemas import COUNT, DAY
 from tremorlake.sources.scratch import stage
 
 _REGION = ["country", "region"]
@@ -25,7 +25,7 @@ def rate_anomalies(star: Star, baseline_days: int = 28, min_events: int = 5, dev
 
     The baseline is the preceding days, quiet ones included; days without a full baseline are not judged.
     """
-    counts = stage(place_counts(star.events("time_id", "location_id")))
+    counts = stage(day_counts(star.events("time_id", "location_id"), *_REGION))
     before = Window.partitionBy(*_REGION).orderBy(F.unix_date(DAY)).rangeBetween(-baseline_days, -1)
     # Whole numbers keep a count that lies exactly on the threshold from passing through a rounding error.
     count = F.col(COUNT).cast("decimal(18, 0)")
@@ -35,7 +35,8 @@ def rate_anomalies(star: Star, baseline_days: int = 28, min_events: int = 5, dev
     excess = count * baseline_days - F.col("total")
     scatter = F.col("squares") * baseline_days - F.col("total") * F.col("total")
     judged = F.col(DAY) >= F.date_add(counts.agg(F.min(DAY)).scalar(), baseline_days)
-    return summed.where(judged & (count >= min_events) & (excess > 0) & (excess * excess > scatter * deviations**2)).select(
+    unusual = (count >= min_events) & (excess > 0) & (excess * excess > scatter * deviations**2)
+    return summed.where(judged & unusual).select(
         *_REGION,
         DAY,
         COUNT,
@@ -56,7 +57,7 @@ def active_streaks(star: Star) -> DataFrame:
     )
     longest_first = F.struct(-F.col("streak.streak_days"), "streak.first_day")
     return (
-        place_counts(star.events("time_id", "location_id"))
+        day_counts(star.events("time_id", "location_id"), *_REGION)
         .withColumn("run", run)
         .groupBy(*_REGION, "run")
         .agg(streak.alias("streak"))
@@ -88,7 +89,7 @@ def event_gaps(star: Star) -> DataFrame:
 
 
 def b_values(star: Star, min_events: int = 20) -> DataFrame:
-    """Each region's completeness magnitude (its commonest tenth) and the maximum-likelihood b-value above it (Aki, 1965)."""
+    """Each region's completeness magnitude, its commonest tenth, and the most likely b-value above it (Aki, 1965)."""
     events = star.events("location_id", "magnitude_id").where(F.col("mag").between(*PLAUSIBLE["mag"]))
     counts = count_by(events, *_REGION, F.floor(F.col("mag") * 10 + 0.5).alias("tenths"))
     commonest = F.first("tenths").over(Window.partitionBy(*_REGION).orderBy(F.desc(COUNT), "tenths"))

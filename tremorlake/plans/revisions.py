@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremorlake.functions.text import parse_time
+from tremorlake.functions.times import day_of
+from tremorlake.operators.lookup import Lookup
 from tremorlake.operators.ordering import with_neighbours
-from tremorlake.plans.feed import valid_rows
-from tremorlake.schemas import RAW
+from tremorlake.plans.feed import valid_rows, without_strays
+from tremorlake.schemas import FETCH, RAW
 from tremorlake.sources.scratch import stage
 
 
@@ -41,3 +44,39 @@ def revision_history(feed: DataFrame) -> DataFrame:
         "status",
         (F.col("mag") - F.col("previous.mag")).alias("mag_change"),
     )
+
+
+def refetch_changes(feed: DataFrame) -> DataFrame:
+    """What each repeated fetch of a day changed against the fetch before: ids added, withdrawn and revised.
+
+    Read against ``age_days``, it shows how long a day takes to settle, and so how far back restating is worthwhile.
+    """
+    in_order = Window.partitionBy("request_day").orderBy("fetched_at")
+    adjoining = {"previous_at": F.lag("fetched_at").over(in_order), "next_at": F.lead("fetched_at").over(in_order)}
+    fetches = stage(feed.select(*FETCH).distinct().withColumns(adjoining))
+    rows = without_strays(feed).where(F.col("id") != "").select(*FETCH, "id", "updated")
+    is_new, updated = F.col("is_new"), F.col("updated")
+    kinds = {
+        "added": F.bool_and(is_new),
+        "withdrawn": F.bool_and(~is_new),
+        "revised": F.max(F.when(is_new, updated)) > F.max(F.when(~is_new, updated)),
+    }
+    # A row is on the new side of its own fetch, unless that is its day's first, and on the old side of the next.
+    sides = "stack(2, nvl2(previous_at, fetched_at, NULL), true, next_at, false) AS (fetched_at, is_new)"
+    changes = (
+        Lookup(fetches, FETCH)
+        .join(rows)
+        .select("request_day", "id", parse_time(updated).alias("updated"), F.expr(sides))
+        .dropna(subset="fetched_at")
+        .groupBy(*FETCH, "id")
+        .agg(*(change.alias(kind) for kind, change in kinds.items()))
+        .groupBy(*FETCH)
+        .agg(F.count_if(~F.col("withdrawn")).alias("events"), *(F.count_if(kind).alias(kind) for kind in kinds))
+    )
+    refetches = fetches.dropna(subset="previous_at").join(changes, list(FETCH), "left")
+    return refetches.select(
+        "request_day",
+        "fetched_at",
+        F.datediff(day_of("fetched_at"), "request_day").alias("age_days"),
+        *(F.zeroifnull(name).alias(name) for name in ("events", *kinds)),
+    )

@@ -45,7 +45,9 @@ def cross_network_twins(events: DataFrame, seconds: float = 16, radius_km: float
     points, gap = located(events, "net"), round(seconds * SECOND)
     blocks = Blocks(points, Reach(SPHERE_AXES, chord(radius_km), between=("t",), unlike=("net",)), time_layout())
     twins = _best(blocks, looking(points, -gap, gap), Preference(order=("id",), closest_in=("t",)))
-    return twins.select("id", F.col("partner_id").alias("twin_id"), (F.abs("delay") / SECOND).alias("gap_s"), "distance_km")
+    return twins.select(
+        "id", F.col("partner_id").alias("twin_id"), (F.abs("delay") / SECOND).alias("gap_s"), "distance_km"
+    )
 
 
 def assign_aftershocks(events: DataFrame, min_mag: float = 5, hours: float = 168, radius_km: float = 50) -> DataFrame:
@@ -60,7 +62,7 @@ def assign_aftershocks(events: DataFrame, min_mag: float = 5, hours: float = 168
 
 
 def trigger_chains(events: DataFrame, hours: float = 24, radius_km: float = 20) -> DataFrame:
-    """Every event with its parent (the latest stronger event shortly before it), its cascade's root and its depth in it."""
+    """Every event with its parent (the latest stronger event shortly before it), its root and its generation."""
     points = located(events, "mag")
     blocks = Blocks(points, Reach(SPHERE_AXES, chord(radius_km), between=("t",), above=("mag",)), time_layout())
     parents = _best(blocks, looking(points, -round(hours * HOUR), -1), Preference(order=("id",), closest_in=("t",)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.times import date_text, month_text
 from tremorlake.plans.star import Star
+from tremorlake.schemas import COUNT
 
 # 2^15 registers give a standard error of 0.6%.
 _REGISTER_BITS = 15
@@ -39,10 +40,10 @@ def country_quantiles(star: Star) -> DataFrame:
     return (
         star.events("location_id", "magnitude_id")
         .groupBy("country")
-        .agg(F.count("*").alias("earthquakes_count"), *sketches)
-        .unpivot(["country", "earthquakes_count"], ["mag", "depth"], "measure", "estimates")
+        .agg(F.count("*").alias(COUNT), *sketches)
+        .unpivot(["country", COUNT], ["mag", "depth"], "measure", "estimates")
         .select("*", F.explode(F.map_from_arrays(F.lit(list(_PERCENTS)), "estimates")).alias("pct", "estimate"))
-        .select("country", "measure", "pct", "earthquakes_count", "estimate")
+        .select("country", "measure", "pct", COUNT, "estimate")
     )
 
 

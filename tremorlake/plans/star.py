@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.times import calendar_parts, day_of
+from tremorlake.functions.times import calendar_parts, day_of, days_in, on_days
 from tremorlake.operators.lookup import join_lookup
 from tremorlake.operators.ordering import number_rows
 from tremorlake.schemas import DAY, DIM_MAGNITUDE, DIM_TIME, DIMENSIONS, FACT, STAR_TABLES, Table
@@ -49,16 +49,16 @@ class Star:
 
 def pending_events(raw: DataFrame, star: Star) -> DataFrame:
     """The raw events of the days that the star does not have."""
-    # One row per calendar day.
-    loaded = F.broadcast(star[DIM_TIME].select(day_of("time").alias("loaded_day")).distinct())
-    return raw.join(loaded, day_of("time") == F.col("loaded_day"), "left_anti")
+    return raw.where(~_on_loaded_day(star))
 
 
 def late_events(raw: DataFrame, star: Star) -> DataFrame:
     """The raw events that the star lacks although it has their day."""
-    # One row per calendar day.
-    loaded = F.broadcast(star[DIM_TIME].select(day_of("time").alias("loaded_day")).distinct())
-    return raw.join(loaded, day_of("time") == F.col("loaded_day"), "left_semi").join(star[FACT], "id", "left_anti")
+    return raw.where(_on_loaded_day(star)).join(star[FACT], "id", "left_anti")
+
+
+def _on_loaded_day(star: Star) -> Column:
+    return on_days("time", days_in(star[DIM_TIME], "time"))
 
 
 def last_keys(star: Star) -> dict[str, int]:
@@ -79,14 +79,14 @@ def assign_keys(events: DataFrame, star: Star) -> DataFrame:
     return continue_keys(number_rows(events, KEY_ORDER, "number"), last_keys(star))
 
 
-def split(events: DataFrame) -> Star:
-    """The star of geocoded events that have their keys; every row also has the ``event_date`` of its event.
+def table_of(events: DataFrame, table: Table) -> DataFrame:
+    """One of the star's tables for geocoded events that have their keys, with each row's ``event_date``.
 
-    As keys are assigned before the split, the fact needs no join to find them.
+    As keys are assigned before the events are split, the fact needs no join to find them.
     """
-    wide = events.withColumns({**calendar_parts(F.col("time")), DAY: day_of("time")})
-    dimensions = {table: wide.select(F.col(key).alias("id"), *table.attributes, DAY) for key, table in DIMENSIONS.items()}
-    return Star({**dimensions, FACT: wide.select(*FACT.columns, DAY)})
+    key = next((key for key, dimension in DIMENSIONS.items() if dimension == table), "id")
+    derived = calendar_parts(F.col("time")) if table == DIM_TIME else {}
+    return events.withColumns({**derived, DAY: day_of("time")}).select(F.col(key).alias("id"), *table.attributes, DAY)
 
 
 def wide_events(star: Star) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorlake.plans import audits, feed, landed_csv, quality
+from tremorlake.plans import audits, feed, landed_csv, quality, revisions
 from tremorlake.sources.dataset import Dataset
 from tremorlake.sources.scratch import scratch_folder
 from tremorlake.sources.tables import write_new
@@ -50,6 +50,11 @@ def loaded_day_drift(spark: SparkSession, folder: str) -> DataFrame:
     return audits.loaded_day_drift(data.feed, data.raw)
 
 
+def refetch_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each repeated fetch of a day added, withdrew and revised, to see how long a day takes to settle."""
+    return revisions.refetch_changes(Dataset(spark, folder).feed)
+
+
 def backfill_plan(spark: SparkSession, folder: str, start: date = date(2025, 7, 19)) -> DataFrame:
     """Every day since the start, with the layers that hold it and the stage that must run next."""
     data = Dataset(spark, folder)

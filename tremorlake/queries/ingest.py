@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tremorlake.jobs import corrections, ingest
+from tremorlake.functions.times import on_days
+from tremorlake.jobs import corrections, ingest, quarantine
 from tremorlake.plans import feed, landed_csv, revisions
 from tremorlake.queries.setup import new_warehouse
 from tremorlake.schemas import DAY, FEED, FEED_COLUMNS, RAW
@@ -53,7 +53,7 @@ def feed_to_raw_layer(spark: SparkSession, folder: str) -> DataFrame:
 def load_raw_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the feed row by row, setting bad rows aside, and return each day's number of rows per outcome."""
     data = Dataset(spark, folder)
-    return ingest.load_with_quarantine(new_warehouse(data, RAW), data.feed)
+    return quarantine.load_with_quarantine(new_warehouse(data, RAW), data.feed)
 
 
 def raw_upsert_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def raw_restate_days(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = new_warehouse(data, RAW)
     report = corrections.restate_raw_days(warehouse, data.feed)
-    return warehouse.read(RAW).select(*RAW.columns, F.col(DAY).isin(sorted(report.loaded)).alias("restated"))
+    return warehouse.read(RAW).select(*RAW.columns, on_days(DAY, report.loaded).alias("restated"))
 
 
 def event_revision_history(spark: SparkSession, folder: str) -> DataFrame:

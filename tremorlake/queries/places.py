@@ -18,15 +18,16 @@ def reverse_geocode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_reverse_geocode(spark: SparkSession, folder: str) -> DataFrame:
-    """Every event with a place that is at most 0.1 degrees farther than the nearest, which takes less searching."""
+    """Every event with a place that is at most 0.1 degrees farther than the nearest, found once per map cell."""
     data = Dataset(spark, folder)
-    return geocoding.reverse_geocode(data.raw, data.gazetteer, slack_deg=0.0999).select(*_GEOCODED)
+    return geocoding.reverse_geocode_by_cell(data.raw, data.gazetteer).select(*_GEOCODED)
 
 
 def country_count_from_raw(spark: SparkSession, folder: str) -> DataFrame:
     """How many events each country had on each day, straight from the raw layer."""
     data = Dataset(spark, folder)
-    return marts.country_count(marts.place_counts(geocoding.reverse_geocode(data.raw, data.gazetteer))).drop(DAY)
+    counts = marts.day_counts(geocoding.reverse_geocode(data.raw, data.gazetteer), "country")
+    return marts.country_count(counts).drop(DAY)
 
 
 def nearest_places_great_circle(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,4 +44,16 @@ def place_exposure(spark: SparkSession, folder: str) -> DataFrame:
 
 def place_text_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Each event's free-text place, split into distance, direction, locality and area."""
-    return quality.parse_places(Dataset(spark, folder).raw)
+    return quality.parse_places(Dataset(spark, folder).raw.select("id", "place")).drop("place")
+
+
+def geocode_metric_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that would get another region or country if the geocoder measured true distance."""
+    data = Dataset(spark, folder)
+    return geocoding.metric_disagreements(data.raw, data.gazetteer)
+
+
+def place_area_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """For each area that the feed names, the country that most of its events are geocoded to, and their share."""
+    data = Dataset(spark, folder)
+    return geocoding.area_agreement(data.raw, data.gazetteer)

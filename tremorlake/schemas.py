@@ -16,6 +16,9 @@ DATE, TIMESTAMP = T.DateType(), T.TimestampNTZType()
 DAY = "event_date"
 """The column that every warehouse table is partitioned by."""
 
+COUNT = "earthquakes_count"
+"""The name of a number of events, in the marts and in the reports. Events of every type count."""
+
 
 @dataclass(frozen=True)
 class Field:
@@ -124,7 +127,7 @@ FACT = Table(
 )
 
 # The data marts: daily counts for dashboards.
-_DATE_TEXT, _COUNT = Field("date", STRING, 10), Field("earthquakes_count", BIGINT)
+_DATE_TEXT, _COUNT = Field("date", STRING, 10), Field(COUNT, BIGINT)
 ALL_COUNT = Table("dm", "all_count", (_DATE_TEXT, _COUNT), key="date")
 COUNTRY_COUNT = Table("dm", "country_count", (_DATE_TEXT, *DIM_LOCATION.pick("country"), _COUNT))
 REGION_COUNT = Table("dm", "region_count", (_DATE_TEXT, *DIM_LOCATION.pick("region"), _COUNT))

@@ -25,9 +25,10 @@ class Dataset:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         file_system, location = hadoop_path(self.spark, self._path(table))
-        # The file source takes a folder or a pattern, but not a single file.
-        single = file_system.getFileStatus(location).isFile()
-        return reader.parquet(f"{self.folder}/{{{table.name}}}.parquet" if single else self._path(table))
+        if file_system.getFileStatus(location).isDirectory():
+            return reader.parquet(self._path(table))
+        # The file source cannot watch a single file, only the folder that it is in.
+        return reader.option("pathGlobFilter", location.getName()).parquet(self.folder)
 
     @property
     def feed(self) -> DataFrame:

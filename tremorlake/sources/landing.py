@@ -56,7 +56,8 @@ class LandingZone:
     def stream(self) -> DataFrame:
         """The :meth:`files` as a stream that discovers them as they are landed."""
         columns = "path string, modificationTime timestamp, length bigint, content binary"
-        return _as_landed_files(self.spark.readStream.load(f"{self.location}/{_PREFIX}/????-??-??/*.csv", "binaryFile", columns))
+        pattern = f"{self.location}/{_PREFIX}/????-??-??/*.csv"
+        return _as_landed_files(self.spark.readStream.load(pattern, "binaryFile", columns))
 
     def write(self, records: DataFrame, days: Collection[date]) -> None:
         """Replace the files of ``days`` by ``records``, which must have rows for these days and no others.

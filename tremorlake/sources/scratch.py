@@ -10,11 +10,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.sources.files import hadoop_path
 
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a session on a single machine may leave it unset."""
@@ -37,22 +40,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return the stored result, which lasts until the application ends."""
-    return _store(rows, scratch_folder(rows.sparkSession, "stage"))
+    """Compute ``rows`` once and return the stored result. It lasts for the current scope, or else the application."""
+    own_folder = scratch_folder(rows.sparkSession, "stage")
+    _staged_in_scope.get([]).append(own_folder)
+    rows.write.mode("append").parquet(own_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`stage`, for large results: the space is given back when the block ends."""
-    own_folder = scratch_folder(rows.sparkSession, "stage")
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the space of everything that is staged inside the block when it ends."""
+    own_folders: list[str] = []
+    token = _staged_in_scope.set(own_folders)
     try:
-        yield _store(rows, own_folder)
+        yield
     finally:
-        file_system, location = hadoop_path(rows.sparkSession, own_folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        _staged_in_scope.reset(token)
+        for own_folder in own_folders:
+            file_system, location = hadoop_path(spark, own_folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
-def _store(rows: DataFrame, empty_folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(empty_folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Open a :func:`staging_scope` and stage ``rows`` in it."""
+    with staging_scope(rows.sparkSession):
+        yield stage(rows)

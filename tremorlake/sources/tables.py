@@ -38,7 +38,8 @@ class PartitionedTable:
         self.spark = spark
         self.path = path
         self.partition = partition
-        self.schema = StructType([*(field for field in columns if field.name != partition.name), partition]).toNullable()
+        others = [field for field in columns if field.name != partition.name]
+        self.schema = StructType([*others, partition]).toNullable()
         self._summary = summary
 
     def partitions(self, among: Iterable[Partition] | None = None) -> set[Partition]:

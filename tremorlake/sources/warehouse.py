@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tremorlake import schemas
 from tremorlake.concurrency import for_each
-from tremorlake.functions.times import day_of
+from tremorlake.functions.times import day_of, on_days
 from tremorlake.plans.star import Star
 from tremorlake.schemas import DAY, DIM_TIME, FACT, MART_TABLES, RAW, STAR_TABLES, Table
 from tremorlake.sources.files import full_address
@@ -54,7 +54,7 @@ class Warehouse:
 
     def finished(self, layer: Sequence[Table]) -> dict[Table, DataFrame]:
         """A layer's tables without the days that are only half written."""
-        complete = F.col(DAY).isNull() | ~F.col(DAY).isin(sorted(self.unfinished_days(layer)))
+        complete = F.col(DAY).isNull() | ~on_days(DAY, self.unfinished_days(layer))
         return {table: rows.where(complete) for table, rows in self._read_all(layer).items()}
 
     def star(self, days: Iterable[date] | None = None) -> Star:
@@ -122,7 +122,8 @@ class Warehouse:
                 "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
                 {"name": prefix + layer, "path": f"{self.location}/{layer}"},
             )
-        for_each(self.spark, lambda table: self.table(table).declare(f"{prefix}{table.layer}.{table.name}"), _SQL_TABLES)
+        for table in _SQL_TABLES:
+            self.table(table).declare(f"{prefix}{table.layer}.{table.name}")
 
     def _read_all(self, tables: Sequence[Table], days: set[date] | None = None) -> dict[Table, DataFrame]:
         return dict(zip(tables, for_each(self.spark, lambda table: self.read(table, days), tables)))

@@ -11,43 +11,39 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tremorlake.functions.geo import map_cell, valid_position
-from tremorlake.functions.times import day_of, start_of_hour
+from tremorlake.functions.times import day_of, on_days, start_of_hour
 from tremorlake.plans.geocoding import reverse_geocode
 from tremorlake.plans.seismicity import follower_counts
-from tremorlake.schemas import DAY
-from tremorlake.sources.frames import empty_frame
+from tremorlake.schemas import COUNT, DAY
 from tremorlake.sources.tables import PartitionedTable
-from tremorlake.streaming.sinks import append_unseen, drain, merge_into, upsert_into
+from tremorlake.streaming.sinks import append_unseen, drain, merge_into, stored_beside, upsert_into
 
-COUNT = "earthquakes_count"
 _BY_MONTH = StructField("month", DateType())
 
 
 def hourly_country_counts(events: DataFrame, gazetteer: DataFrame, location: str) -> DataFrame:
     """Geocode new events, add them to the stored counts and peak magnitudes per hour and country, and return those."""
-    spark, keys = events.sparkSession, ["hour_start", "country"]
     points = events.select(start_of_hour("time").alias("hour_start"), "latitude", "longitude", "mag")
+    columns = StructType.fromDDL(f"hour_start timestamp_ntz, country string, {COUNT} bigint, max_mag double")
+    counts = PartitionedTable(events.sparkSession, f"{location}/hourly_counts", columns, _BY_MONTH, summary=True)
 
-    def summarize(geocoded: DataFrame) -> DataFrame:
-        return geocoded.groupBy(*keys, _month("hour_start")).agg(F.count("*").alias(COUNT), F.max("mag").alias("max_mag"))
+    def merge(batch: DataFrame) -> DataFrame:
+        # Geocoding batch by batch works with a gazetteer of any size, also one that has to be joined.
+        added = reverse_geocode(batch, gazetteer).withColumns({COUNT: F.lit(1), "max_mag": F.col("mag")})
+        both = stored_beside(counts, batch).union(added.select(*counts.schema.names))
+        totals = [F.sum(COUNT).alias(COUNT), F.max("max_mag").alias("max_mag")]
+        return both.groupBy("hour_start", "country", "month").agg(*totals)
 
-    def merge(added: DataFrame) -> DataFrame:
-        stored = counts.read(counts.partitions_of(added) if counts.partitions() else ())
-        both = stored.unionByName(added).groupBy(*keys, "month")
-        return both.agg(F.sum(COUNT).alias(COUNT), F.max("max_mag").alias("max_mag"))
-
-    shape = summarize(empty_frame(spark, points.schema).withColumn("country", F.lit(""))).schema
-    counts = PartitionedTable(spark, f"{location}/hourly_counts", shape, _BY_MONTH, summary=True)
-    add = merge_into(counts, merge)
-    # Geocoding batch by batch works with a gazetteer of any size, also one that has to be joined.
-    drain(points, location, lambda batch, batch_id: add(summarize(reverse_geocode(batch, gazetteer)), batch_id))
+    drain(points.select("*", _month("hour_start")), location, merge_into(counts, merge))
     return counts.read().drop("month")
 
 
-def burst_alerts(events: DataFrame, location: str, hours: int = 6, min_events: int = 10, factor: float = 3) -> DataFrame:
+def burst_alerts(
+    events: DataFrame, location: str, hours: int = 6, min_events: int = 10, factor: float = 3
+) -> DataFrame:
     """Return the sliding windows in which a network has ``factor`` times the events of the window just before.
 
     An alert that late events undo is withdrawn.
@@ -101,21 +97,22 @@ def aftershock_counts(
     A follower may arrive long before its strong event, so all events are stored by day. A batch recounts the strong
     events of just those days that can see one of its events.
     """
-    points = events.where(valid_position()).select("id", "time", "latitude", "longitude", "mag", day_of("time").alias(DAY))
-    shape = points.selectExpr("id", "time", "mag", "0L AS followers", "mag AS max_follower_mag").schema
+    points = events.where(valid_position()).select("id", "time", "latitude", "longitude", "mag")
+    columns = StructType.fromDDL("id string, time timestamp_ntz, mag double, followers bigint, max_follower_mag double")
     seen = PartitionedTable(events.sparkSession, f"{location}/events", points.schema)
-    counts = PartitionedTable(events.sparkSession, f"{location}/followers", shape)
+    counts = PartitionedTable(events.sparkSession, f"{location}/followers", columns)
 
     def widen(days: set[date], direction: int) -> set[date]:
-        return {day + timedelta(days=direction * step) for day in days for step in range(math.ceil(hours / 24) + 1)}
+        numbers = {day.toordinal() + direction * step for day in days for step in range(math.ceil(hours / 24) + 1)}
+        return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         days = widen(append_unseen(seen, batch, "id"), -1)
         nearby = seen.read(widen(days, +1))
-        strong = nearby.where(F.col(DAY).isin(sorted(days)) & (F.col("mag") >= min_mag))
+        strong = nearby.where(on_days(DAY, days) & (F.col("mag") >= min_mag))
         counts.write(follower_counts(strong, nearby, hours, radius_km).withColumn(DAY, day_of("time")))
 
-    drain(points, location, on_batch)
+    drain(points.withColumn(DAY, day_of("time")), location, on_batch)
     return counts.read().drop(DAY)
 
 

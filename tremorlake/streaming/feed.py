@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.text import parse_time
 from tremorlake.functions.times import date_text, day_of
 from tremorlake.plans.feed import valid_rows
-from tremorlake.schemas import ALL_COUNT, DAY
+from tremorlake.schemas import ALL_COUNT, COUNT, DAY
 from tremorlake.sources.tables import PartitionedTable
 from tremorlake.streaming.sinks import append_unseen, drain, merge_into
 
@@ -25,7 +25,7 @@ def daily_counts(feed: DataFrame, location: str) -> DataFrame:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         days = append_unseen(seen, batch.distinct(), "id")
-        recounted = seen.read(days).groupBy(DAY).agg(F.count("*").alias("earthquakes_count"))
+        recounted = seen.read(days).groupBy(DAY).agg(F.count("*").alias(COUNT))
         counts.write(recounted.withColumn("date", date_text(DAY)))
 
     drain(sightings, location, on_batch)

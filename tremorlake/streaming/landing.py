@@ -10,7 +10,7 @@ from tremorlake.jobs.ingest import load_files
 from tremorlake.jobs.marts import load_marts
 from tremorlake.jobs.report import LoadReport
 from tremorlake.jobs.star import load_star
-from tremorlake.schemas import LANDED_FILES, RAW, RAW_REJECTIONS, STAR_REJECTIONS
+from tremorlake.schemas import RAW, RAW_REJECTIONS, STAR_REJECTIONS
 from tremorlake.sources.tables import PartitionedTable
 from tremorlake.sources.warehouse import Warehouse
 from tremorlake.streaming.sinks import append_unseen, drain
@@ -28,7 +28,7 @@ def follow_landing(
     What is left to do is read from the stored tables alone, so a run that was stopped anywhere is simply run again.
     """
     location = f"{warehouse.location}/streams/landing"
-    inbox = PartitionedTable(warehouse.spark, f"{location}/inbox", LANDED_FILES.schema, LANDED_FILES.schema["request_day"])
+    inbox = PartitionedTable(warehouse.spark, f"{location}/inbox", files.schema, files.schema["request_day"])
     reports: list[LoadReport] = []
     loaded_before = date.min
 

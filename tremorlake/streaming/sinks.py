@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
 from tremorlake.sources.files import exists
-from tremorlake.sources.scratch import staged
+from tremorlake.sources.scratch import stage, staging_scope
 from tremorlake.sources.tables import Partition, PartitionedTable
 
 OnBatch = Callable[[DataFrame, int], None]
@@ -21,13 +20,18 @@ def drain(
 
     ``settings`` apply to this stream only, which copies the session's settings when it starts.
     """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with staging_scope(stream.sparkSession):
+            on_batch(batch, batch_id)
+
     conf = stream.sparkSession.conf
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{location}/checkpoint")
     before = {key: conf.get(key) for key in settings or {}}
     try:
         for key in before:
             conf.set(key, settings[key])
-        query = writer.foreachBatch(on_batch).trigger(availableNow=True).start()
+        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
     finally:
         for key, value in before.items():
             conf.set(key, value)
@@ -42,9 +46,9 @@ def append_unseen(table: PartitionedTable, rows: DataFrame, key: str) -> set[Par
     if not table.partitions():
         table.append(rows)
         return table.partitions()
-    with staged(rows) as rows:
-        touched = table.partitions_of(rows)
-        table.append(rows.join(table.read(touched), [table.partition.name, key], "left_anti"))
+    rows = stage(rows)
+    touched = table.partitions_of(rows)
+    table.append(rows.join(table.read(touched), [table.partition.name, key], "left_anti"))
     return touched
 
 
@@ -62,9 +66,10 @@ def merge_into(table: PartitionedTable, merge: Callable[[DataFrame], DataFrame])
             # A stateful stream saves its state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            with staged(batch) if table.partitions() else nullcontext(batch) as rows:
-                merged = merge(rows).to(table.schema).selectExpr("*", f"{batch_id} AS batch_id")
-                merged.write.option("partitionOverwriteMode", "static").parquet(journal, "overwrite", "batch_id")
+            # Merging into stored rows reads the batch more than once.
+            merged = merge(stage(batch) if table.partitions() else batch).to(table.schema)
+            writer = merged.selectExpr("*", f"{batch_id} AS batch_id").write.partitionBy("batch_id")
+            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(journal)
         if exists(spark, entry):
             table.write(spark.read.schema(table.schema).parquet(entry))
 
@@ -75,7 +80,11 @@ def upsert_into(table: PartitionedTable, keys: Sequence[str]) -> OnBatch:
     """A sink in which each row replaces the stored one with its ``keys``. A key must keep to one partition."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        stored = table.read(table.partitions_of(rows) if table.partitions() else ())
-        return stored.join(rows, list(keys), "left_anti").unionByName(rows)
+        return stored_beside(table, rows).join(rows, list(keys), "left_anti").unionByName(rows)
 
     return merge_into(table, merge)
+
+
+def stored_beside(table: PartitionedTable, rows: DataFrame) -> DataFrame:
+    """The table's rows in the partitions that ``rows`` fall in."""
+    return table.read(table.partitions_of(rows) if table.partitions() else ())
