@@ -15,12 +15,7 @@ from tremorlake.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    folder = tmp_path_factory.mktemp("spark")
-    settings = {
-        "spark.driver.memory": "4g",
-        "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.sql.warehouse.dir": str(folder / "catalog"),
-    }
+    settings = {"spark.driver.memory": "4g", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
     session = local_session(4, settings)
     session.sparkContext.setLogLevel("FATAL")
     return session

@@ -172,6 +172,7 @@ def _landed(pick: random.Random) -> list[dict]:
         landed("chain", 21, [fetched("second", 21)]),
         landed("long name", 22, [fetched("south", 22, **OVERLONG_REGION)]),
         landed("bad", 23, [fetched("bad", 23, depth="NaN")]),
+        landed("huge", 26, [fetched("a", 26, nst="9" * 400, gap="9" * 400), fetched("b", 26, nst="1", gap="1.5")]),
         landed("empty", 27, []),
     ]
 

@@ -108,3 +108,11 @@ def test_web_addresses_are_requested_with_a_timeout(monkeypatch):
     monkeypatch.setattr(feed_service, "urlopen", answer)
     (batch,) = feed_service.read_answer("https://feed.example/query?format=csv")
     assert batch["id"].to_pylist() == ["a"] and requests == [("https://feed.example/query?format=csv", True)]
+
+
+def test_an_answer_of_no_content_has_no_rows(monkeypatch):
+    class NoContent(io.BytesIO):
+        status = 204
+
+    monkeypatch.setattr(feed_service, "urlopen", lambda url, timeout: NoContent())
+    assert list(feed_service.read_answer("https://feed.example/query")) == []

@@ -73,7 +73,7 @@ def test_staged_tables_live_in_the_shared_folder_and_only_they_are_removed(spark
     kept = stage(spark.range(3))
     with staged(spark.range(5)) as rows:
         folder = local_path(rows.inputFiles()[0]).parent
-        assert rows.count() == 5 and folder.parent == local_path(spark.conf.get("spark.checkpoint.dir"))
+        assert rows.count() == 5 and folder.parent == local_path(shared_folder(spark))
     assert kept.count() == 3 and not folder.exists()
 
 
@@ -82,3 +82,5 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+    session.conf["spark.checkpoint.dir"] = "hdfs://cluster/shared/"
+    assert shared_folder(session) == "hdfs://cluster/shared"

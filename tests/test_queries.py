@@ -15,6 +15,7 @@ STATEMENTS = sql.statements()
 # The queries that compute in another way once a group, a block or a broadcast outgrows its limit.
 SIZE_DEPENDENT = [
     "aftershock_assignment",
+    "build_star",
     "country_depth_profile",
     "cross_network_twins",
     "event_revision_history",

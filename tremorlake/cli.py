@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.functions.times import day_range
 from tremorlake.jobs import corrections, schedule
-from tremorlake.jobs.ingest import load_landed_days
+from tremorlake.jobs.ingest import land, load_landed_days
 from tremorlake.jobs.marts import load_marts
 from tremorlake.jobs.publish import publish_marts
 from tremorlake.jobs.report import LoadReport
@@ -84,9 +84,10 @@ class _Commands:
         return [load_marts(self._warehouse(), day_range(*self._range()))]
 
     def restate(self) -> list[LoadReport]:
-        """Fetch loaded days again and replace them in the raw layer, the star and the marts."""
+        """Fetch loaded days again and replace them in the landing zone and in every layer."""
+        warehouse = self._warehouse()
         with staged(scan_feed(self._spark, self._given.feed, *self._range())) as feed:
-            return corrections.restate_days(self._warehouse(), feed, self._gazetteer())
+            return [land(warehouse, feed), *corrections.restate_days(warehouse, feed, self._gazetteer())]
 
     def follow(self) -> list[LoadReport]:
         """Carry whatever was put into the landing zone since the last call through to the marts."""

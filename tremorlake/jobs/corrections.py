@@ -16,7 +16,7 @@ from tremorlake.jobs.star import load_star
 from tremorlake.plans.admission import admit_replacements
 from tremorlake.plans.feed import check, latest_fetches
 from tremorlake.plans.revisions import newest_versions
-from tremorlake.schemas import DAY, DIM_TIME, FACT, MART_TABLES, RAW, STAR_TABLES
+from tremorlake.schemas import DAY, MART_TABLES, RAW, STAR_TABLES
 from tremorlake.sources.scratch import stage, staged
 from tremorlake.sources.warehouse import Warehouse
 
@@ -62,8 +62,7 @@ def restate_days(warehouse: Warehouse, feed: DataFrame, gazetteer: DataFrame) ->
     """
 
     def reopen(days: Collection[date]) -> None:
-        imported = warehouse.days(DIM_TIME, days) - warehouse.days(FACT, days)
-        if imported:
+        if imported := warehouse.imported_days(days):
             raise ValueError(f"The star rows of {min(imported)} were imported without a day and cannot be replaced.")
         warehouse.reopen(MART_TABLES, days)
         warehouse.reopen(STAR_TABLES, days)

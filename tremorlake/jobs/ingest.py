@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -50,13 +50,27 @@ def load_landed_days(warehouse: Warehouse, days: Collection[date] | None = None)
     """Load the landed days, all or some, that the raw table lacks. Only their files are read."""
     landed = warehouse.landing.days(days)
     skipped = warehouse.days(RAW, landed if days is None else days)
-    report = load_files(warehouse, warehouse.landing.files(landed - skipped))
-    not_ready = set(days or landed) - skipped - set(report.loaded) - set(report.rejected)
-    return replace(report, skipped=skipped, not_ready=not_ready)
+    report = RawReport("raw layer", {RAW.name: 0})
+    if landed - skipped:
+        report = _load_files(warehouse, warehouse.landing.files(landed - skipped))
+    return report.among(days or landed, skipped).log()
 
 
 def load_files(warehouse: Warehouse, files: DataFrame) -> RawReport:
     """Load CSV files into the raw table. A day's files are one fetch, and each must have every feed field."""
+    return _load_files(warehouse, files).log()
+
+
+def load_fetches(warehouse: Warehouse, feed: DataFrame) -> RawReport:
+    """Append each day's first acceptable fetch to the raw table, unless the table has that day.
+
+    One bad field or one id that is not unique rejects its whole fetch, and no other.
+    """
+    with staged(check(feed)) as checked:
+        return _load_checked(warehouse, checked).log()
+
+
+def _load_files(warehouse: Warehouse, files: DataFrame) -> RawReport:
     # One row per calendar day.
     arrivals = F.broadcast(files.groupBy("request_day").agg(F.max("landed_at").alias("fetched_at")))
     with staged(check(landed_csv.headers_and_records(files.join(arrivals, "request_day")))) as lines:
@@ -70,19 +84,10 @@ def load_files(warehouse: Warehouse, files: DataFrame) -> RawReport:
         return _load_checked(warehouse, lines.where("record_no > 0"), absent)
 
 
-def load_fetches(warehouse: Warehouse, feed: DataFrame) -> RawReport:
-    """Append each day's first acceptable fetch to the raw table, unless the table has that day.
-
-    One bad field or one id that is not unique rejects its whole fetch, and no other.
-    """
-    with staged(check(feed)) as checked:
-        return _load_checked(warehouse, checked)
-
-
 def _load_checked(warehouse: Warehouse, checked: DataFrame, file_violations: DataFrame | None = None) -> RawReport:
     admission = admit_new_days(checked, warehouse.read(RAW), warehouse.days(RAW), file_violations)
     write_admitted(warehouse, checked, admission)
-    return summarize("raw layer", admission).log()
+    return summarize("raw layer", admission)
 
 
 def summarize(stage_name: str, admission: Admission) -> RawReport:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,6 +19,7 @@ from tremorlake.schemas import (
     COUNTRY_COUNT,
     COUNTRY_COUNT_WITH_LATE,
     DAY,
+    DIM_LOCATION,
     DIM_TIME,
     MART_TABLES,
     REGION_COUNT,
@@ -32,25 +32,38 @@ def load_marts(warehouse: Warehouse, days: Collection[date] | None = None) -> Lo
     """Count the days of the warehouse's star, all or some, that the marts lack. Only those days are read."""
     ready = warehouse.days(DIM_TIME, days)
     skipped = warehouse.days(ALL_COUNT, ready if days is None else days)
+    report = _report({})
     if ready - skipped:
-        report = load_marts_from(warehouse, warehouse.star(ready - skipped))
-    else:
-        report = LoadReport("marts", {table.name: 0 for table in MART_TABLES})
-    return replace(report, skipped=skipped, not_ready=set(days or ready) - skipped - set(report.loaded))
+        report = _load(warehouse, _stored_counts(warehouse, ready - skipped))
+    return report.among(days or ready, skipped).log()
 
 
 def load_marts_from(warehouse: Warehouse, star: Star) -> LoadReport:
-    """Count the days of any star that the marts lack, and add them to all three marts."""
-    pending = star.during(~on_days("time", warehouse.days(ALL_COUNT)))
-    with staged(marts.star_counts(pending)) as counts:
+    """Count the days of any star that the marts lack."""
+    return _load(warehouse, marts.star_counts(star.during(~on_days("time", warehouse.days(ALL_COUNT))))).log()
+
+
+def _stored_counts(warehouse: Warehouse, days: set[date]) -> DataFrame:
+    """The warehouse's own loads file exactly one location under each event's day, so those days need no join."""
+    imported = warehouse.imported_days(days)
+    own = warehouse.read(DIM_LOCATION, days - imported).groupBy(DAY, "country", "region").agg(F.count("*").alias(COUNT))
+    return own.unionByName(marts.star_counts(warehouse.star(imported))) if imported else own
+
+
+def _load(warehouse: Warehouse, counts: DataFrame) -> LoadReport:
+    with staged(counts) as counts:
         countries = dict(counts.groupBy(DAY).agg(F.count_distinct("country")).collect())
         warehouse.commit(MART_TABLES, marts.all_marts(counts))
+    return _report(countries)
+
+
+def _report(countries: dict[date, int]) -> LoadReport:
     rows_written = {
         ALL_COUNT.name: len(countries),
         COUNTRY_COUNT.name: sum(countries.values()),
         REGION_COUNT.name: sum(1 for number in countries.values() if number),
     }
-    return LoadReport("marts", rows_written, loaded=set(countries)).log()
+    return LoadReport("marts", rows_written, loaded=set(countries))
 
 
 def merge_late_events(warehouse: Warehouse, raw: DataFrame, star: Star, gazetteer: DataFrame) -> LoadReport:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import Self
 
 _log = logging.getLogger("tremorlake")
 
@@ -27,7 +28,11 @@ class LoadReport:
     rejected: Mapping[date, str] = field(default_factory=dict)
     """Days that were refused, with the reason. The warehouse's ``audit`` layer has the details."""
 
-    def log(self) -> LoadReport:
+    def among(self, asked: Collection[date], skipped: Collection[date]) -> Self:
+        """The report of a job that was ``asked`` for more days than it went on to load or reject."""
+        return replace(self, skipped=skipped, not_ready=set(asked).difference(skipped, self.loaded, self.rejected))
+
+    def log(self) -> Self:
         _log.info(
             "%s: %d days loaded, %d skipped, %d not ready; rows written: %s",
             self.stage,

@@ -40,37 +40,60 @@ _GEOCODED_FIELDS = DIM_LOCATION.pick("region", "country")
 
 
 def load_star(warehouse: Warehouse, gazetteer: DataFrame, days: Collection[date] | None = None) -> LoadReport:
-    """Geocode the raw days, all or some, that the star lacks, and add each event to all four tables.
-
-    A day is rejected whole if a region or country is too long, or if the fact has one of its ids.
-    """
+    """Load the days of the warehouse's raw layer, all or some, that the star lacks. Only those days are read."""
     ready = warehouse.days(RAW, days)
     skipped = warehouse.days(DIM_TIME, ready if days is None else days)
-    pending, sizes, rejected = ready - skipped, {}, {}
-    if pending:
-        star = warehouse.star()
-        # This is the only shuffle of the events. It balances the geocoding, orders the keys, and leaves each task
-        # with few days, so that the four writes need none of their own.
-        in_order = sort_into_slots(warehouse.read(RAW, pending).select(*_RAW_COLUMNS_IN_STAR, DAY), plan.KEY_ORDER)
-        with staged(reverse_geocode(in_order, gazetteer).drop("place_id", "distance_deg")) as events:
-            rejected = _reject(warehouse, events, star, pending)
-            accepted = events.where(~on_days(DAY, rejected))
-            sizes = dict(accepted.groupBy(DAY).count().collect())
-            keyed = plan.continue_keys(number_slots(accepted, "number", runs=[DAY]), plan.last_keys(star))
-            warehouse.commit(STAR_TABLES, {table: plan.table_of(keyed, table) for table in STAR_TABLES}, clustered=True)
-    rows_written = {table.name: sum(sizes.values()) for table in STAR_TABLES}
-    return LoadReport("star", rows_written, set(sizes), skipped, set(days or ()) - ready - skipped, rejected).log()
+    report = _report({}, {})
+    if ready - skipped:
+        report = _load(warehouse, warehouse.read(RAW, ready - skipped), gazetteer)
+    return report.among(days or ready, skipped).log()
+
+
+def load_star_from(warehouse: Warehouse, raw: DataFrame, gazetteer: DataFrame) -> LoadReport:
+    """Load the days of any raw table that the star lacks."""
+    return _load(warehouse, raw.where(~on_days("time", warehouse.days(DIM_TIME))), gazetteer).log()
+
 
+def _load(warehouse: Warehouse, pending: DataFrame, gazetteer: DataFrame) -> LoadReport:
+    """Geocode events and add each to all four tables.
 
-def _reject(warehouse: Warehouse, events: DataFrame, star: Star, days: Collection[date]) -> dict[date, str]:
-    """Record in the audit layer what the star cannot take, and return the days concerned."""
+    A day is rejected whole if a region or country is too long, or if the fact has one of its ids.
+    """
+    star = warehouse.star()
+    # This is the only shuffle of whole events. It balances the geocoding, orders the keys, and leaves each task with
+    # few days, so that the four writes need none of their own.
+    in_order = sort_into_slots(pending.select(*_RAW_COLUMNS_IN_STAR), plan.KEY_ORDER).withColumn(DAY, day_of("time"))
+    with staged(reverse_geocode(in_order, gazetteer).drop("place_id", "distance_deg")) as events:
+        violations = stage(_violations(events, star))
+        tagged = events.select(DAY).unionByName(violations.select(DAY, "rule"), allowMissingColumns=True)
+        days = tagged.groupBy(DAY).agg(F.count("*"), F.max("rule")).collect()
+        sizes = {day: size for day, size, broken_rule in days if not broken_rule}
+        rejected = {day: broken_rule for day, _, broken_rule in days if broken_rule}
+        if rejected:
+            warehouse.table(STAR_REJECTIONS).write(violations)
+        numbered = number_slots(events.where(on_days(DAY, sizes)), "number", runs=[DAY])
+        keyed = plan.continue_keys(numbered, _last_keys(warehouse, star))
+        warehouse.commit(STAR_TABLES, {table: plan.table_of(keyed, table) for table in STAR_TABLES}, clustered=True)
+    return _report(sizes, rejected)
+
+
+def _violations(events: DataFrame, star: Star) -> DataFrame:
     overlong = events.select(DAY, "id", F.inline(Constraints(_GEOCODED_FIELDS).violations()))
     known = events.join(star[FACT].select("id"), "id").selectExpr(
         DAY, "id", "'id' AS column_name", "'known_id' AS rule", "id AS field_text"
     )
-    rejections = warehouse.table(STAR_REJECTIONS)
-    rejections.replace(overlong.unionByName(known), days)
-    return dict(rejections.read(days).groupBy(DAY).agg(F.max("rule")).collect())
+    return overlong.unionByName(known)
+
+
+def _last_keys(warehouse: Warehouse, star: Star) -> dict[str, int]:
+    """The newest day nearly always has the last keys, which spares reading those of all the others."""
+    own_days = warehouse.days(FACT) & warehouse.days(DIM_TIME)
+    return plan.last_keys(star, plan.last_keys(warehouse.star([max(own_days)])) if own_days else None)
+
+
+def _report(sizes: dict[date, int], rejected: dict[date, str]) -> LoadReport:
+    rows_written = {table.name: sum(sizes.values()) for table in STAR_TABLES}
+    return LoadReport("star", rows_written, loaded=set(sizes), rejected=rejected)
 
 
 @dataclass(frozen=True)

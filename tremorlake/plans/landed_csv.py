@@ -68,21 +68,21 @@ def inferred_types(files: DataFrame) -> DataFrame:
         .withColumn("text", F.when(F.col("record_no") > 0, F.get("_fields", "place")))
         .where(F.col("column_name") != "")
     )
-    integer, double, timestamp, other = 1, 2, 4, 8
-    kind = (
-        F.when(text.isNull(), 0)
-        .when(is_integer(text), integer)
-        .when(parse_number(text).isNotNull(), double)
+    # One bit for each type that a field fits. An integer of hundreds of digits is no double.
+    integer, double, timestamp = 1, 2, 4
+    as_integer = F.when(is_integer(text), integer).otherwise(0)
+    fits = F.bit_and(
+        F.when(text.isNull(), None)
+        .when(parse_number(text).isNotNull(), as_integer + double)
         .when(parse_time(text).isNotNull(), timestamp)
-        .otherwise(other)
+        .otherwise(as_integer)
     )
-    kinds = F.bit_or(kind)
     return fields.groupBy("request_day", "column_name").agg(
         F.count(text).alias("filled_count"),
-        F.when(kinds == 0, "empty")
-        .when(kinds == integer, "integer")
-        .when(kinds < timestamp, "double")
-        .when(kinds == timestamp, "timestamp")
+        F.when(fits.isNull(), "empty")
+        .when(fits.bitwiseAND(integer) > 0, "integer")
+        .when(fits == double, "double")
+        .when(fits == timestamp, "timestamp")
         .otherwise("string")
         .alias("inferred_type"),
     )

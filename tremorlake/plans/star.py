@@ -61,12 +61,18 @@ def _on_loaded_day(star: Star) -> Column:
     return on_days("time", days_in(star[DIM_TIME], "time"))
 
 
-def last_keys(star: Star) -> dict[str, int]:
-    """The greatest value that each key has in its dimension or in the fact, or 0 if there is none."""
-    used = star[FACT].select(*DIMENSIONS)
+def last_keys(star: Star, known: Mapping[str, int] | None = None) -> dict[str, int]:
+    """The greatest value that each key has in its dimension or in the fact, or 0 if there is none.
+
+    ``known`` are values that are in use. The statistics of the Parquet files then let the scan skip all those
+    with only smaller ones.
+    """
+    columns = []
     for key in DIMENSIONS:
-        used = used.unionByName(star.dimension(key).select(key), allowMissingColumns=True)
-    return used.agg(*(F.zeroifnull(F.max(key)).alias(key) for key in DIMENSIONS)).first().asDict()
+        for table in (star[FACT], star.dimension(key)):
+            used = table.where(F.col(key) >= known[key]) if known else table
+            columns.append(used.selectExpr(f"'{key}' AS key", f"{key} AS value"))
+    return dict.fromkeys(DIMENSIONS, 0) | dict(reduce(DataFrame.union, columns).groupBy("key").max("value").collect())
 
 
 def continue_keys(numbered: DataFrame, last: Mapping[str, int]) -> DataFrame:

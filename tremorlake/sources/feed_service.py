@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import date, datetime, timedelta, timezone
+from http import HTTPStatus
 from urllib.request import urlopen
 
 import pyarrow as pa
@@ -54,6 +55,8 @@ def read_answer(url: str) -> Iterator[pa.RecordBatch]:
         strings_can_be_null=True,
     )
     with _open(url) as body:
+        if getattr(body, "status", None) == HTTPStatus.NO_CONTENT:
+            return
         reading = csv.ReadOptions(block_size=_BYTES_PER_BATCH, use_threads=False)
         yield from csv.open_csv(body, reading, csv.ParseOptions(newlines_in_values=True), as_text)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,9 +63,13 @@ class Warehouse:
             tables = self.finished(STAR_TABLES)
         else:
             loaded = self.days(DIM_TIME, days)
-            tables = self._read_all(STAR_TABLES, loaded | {UNDATED} if loaded - self.days(FACT, loaded) else loaded)
+            tables = self._read_all(STAR_TABLES, loaded | {UNDATED} if self.imported_days(loaded) else loaded)
         return Star({table: rows.drop(DAY) for table, rows in tables.items()})
 
+    def imported_days(self, among: Collection[date]) -> set[date]:
+        """The star's days whose facts are in the undated partition."""
+        return self.days(DIM_TIME, among) - self.days(FACT, among)
+
     def unfinished_days(self, layer: Sequence[Table]) -> set[date]:
         """The days that a stopped run wrote to some of a layer's tables, but not to the last."""
         *others, last = layer
