@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
 from tests.rows import PLACES, fetched, frame, landed, march, write_file
+from tremorlake.functions.times import on_days
 from tremorlake.queries import sql
 from tremorlake.schemas import ALL_COUNT, FEED, GAZETTEER, LANDED_FILES, RAW
 from tremorlake.sources.dataset import Dataset
@@ -72,9 +73,14 @@ def test_a_day_that_spans_batches_and_a_stop_is_judged_whole(spark, monkeypatch,
         [landed("b", 2, [fetched("b2", 2, mag=None)]), landed("a", 3, [fetched("a3", 3)])],
     ]
 
+    data = Dataset(spark, tmp_path)
+
+    def files_of(days):
+        return data.landed_files.where(on_days("request_day", days))
+
     def run():
-        files = Dataset(spark, tmp_path).stream(LANDED_FILES, files_per_batch=1)
-        return follow_landing(warehouse, files, frame(spark, GAZETTEER, PLACES), in_batches=True)
+        arrivals = data.stream(LANDED_FILES, files_per_batch=1)
+        return follow_landing(warehouse, arrivals, files_of, frame(spark, GAZETTEER, PLACES))
 
     for number, files in enumerate(batches):
         path = tmp_path / f"{LANDED_FILES.name}.parquet" / f"{number}.parquet"
@@ -82,5 +88,5 @@ def test_a_day_that_spans_batches_and_a_stop_is_judged_whole(spark, monkeypatch,
         os.utime(path, (1000 + number, 1000 + number))
     stop_after_writing_batch(monkeypatch, 1, run)
     assert warehouse.days(ALL_COUNT) == {march(1)}
-    assert [report.rejected for report in run() if report.rejected] == [{march(2): "invalid"}]
+    assert {rejection for report in run() for rejection in report.rejected.items()} == {(march(2), "invalid")}
     assert_same_rows(warehouse.read(ALL_COUNT).drop("date"), [(2, march(1)), (1, march(3))])

@@ -217,3 +217,10 @@ def test_exporting_again_gives_the_same_table(undisturbed, tmp_path):
     first = rows_of(export_wide(undisturbed.star(), str(tmp_path)).read())
     export = export_wide(undisturbed.star(), str(tmp_path))
     assert rows_of(export.read()) == first and rows_of(export.read([march(4)]).select("id")) == [("e7",), ("e8",)]
+
+
+def test_keys_continue_after_an_older_day_was_loaded_late(spark, warehouse, gazetteer):
+    warehouse.import_tables({RAW: frame(spark, RAW, [event(str(day), at(day)) for day in (1, 2, 3)])})
+    for day in (2, 1, 3):
+        load_star(warehouse, gazetteer, [march(day)])
+    assert_same_rows(warehouse.read(FACT).select("id", "time_id"), [("2", 1), ("1", 2), ("3", 3)])

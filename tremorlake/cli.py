@@ -92,7 +92,8 @@ class _Commands:
     def follow(self) -> list[LoadReport]:
         """Carry whatever was put into the landing zone since the last call through to the marts."""
         warehouse = self._warehouse()
-        return follow_landing(warehouse, warehouse.landing.stream(), self._gazetteer(), self._given.open_from)
+        landing = warehouse.landing
+        return follow_landing(warehouse, landing.stream(), landing.files, self._gazetteer(), self._given.open_from)
 
     def publish(self) -> list[LoadReport]:
         """Copy the marts' new days to the database that dashboards query."""

@@ -30,7 +30,7 @@ from tremorlake.schemas import (
 )
 from tremorlake.sources.scratch import stage, staged
 from tremorlake.sources.tables import PartitionedTable, write_new
-from tremorlake.sources.warehouse import Warehouse
+from tremorlake.sources.warehouse import UNDATED, Warehouse
 
 _log = logging.getLogger("tremorlake")
 
@@ -59,7 +59,7 @@ def _load(warehouse: Warehouse, pending: DataFrame, gazetteer: DataFrame) -> Loa
 
     A day is rejected whole if a region or country is too long, or if the fact has one of its ids.
     """
-    star = warehouse.star()
+    star, own_days = _key_holders(warehouse)
     # This is the only shuffle of whole events. It balances the geocoding, orders the keys, and leaves each task with
     # few days, so that the four writes need none of their own.
     in_order = sort_into_slots(pending.select(*_RAW_COLUMNS_IN_STAR), plan.KEY_ORDER).withColumn(DAY, day_of("time"))
@@ -72,7 +72,7 @@ def _load(warehouse: Warehouse, pending: DataFrame, gazetteer: DataFrame) -> Loa
         if rejected:
             warehouse.table(STAR_REJECTIONS).write(violations)
         numbered = number_slots(events.where(on_days(DAY, sizes)), "number", runs=[DAY])
-        keyed = plan.continue_keys(numbered, _last_keys(warehouse, star))
+        keyed = plan.continue_keys(numbered, plan.last_keys(star, _newest_keys(warehouse, own_days)))
         warehouse.commit(STAR_TABLES, {table: plan.table_of(keyed, table) for table in STAR_TABLES}, clustered=True)
     return _report(sizes, rejected)
 
@@ -85,10 +85,22 @@ def _violations(events: DataFrame, star: Star) -> DataFrame:
     return overlong.unionByName(known)
 
 
-def _last_keys(warehouse: Warehouse, star: Star) -> dict[str, int]:
-    """The newest day nearly always has the last keys, which spares reading those of all the others."""
-    own_days = warehouse.days(FACT) & warehouse.days(DIM_TIME)
-    return plan.last_keys(star, plan.last_keys(warehouse.star([max(own_days)])) if own_days else None)
+def _key_holders(warehouse: Warehouse) -> tuple[Star, set[date]]:
+    """The rows of the star that hold all its ids and keys, and the days that the warehouse loaded itself.
+
+    On those days the dimensions have exactly the fact's keys, so only imported dimension rows are included.
+    """
+    loaded = warehouse.days(DIM_TIME)
+    own_days = warehouse.days(FACT, loaded)
+    partitions = {FACT: own_days | {UNDATED}, DIM_TIME: loaded - own_days}
+    return Star.of(lambda table: warehouse.read(table, partitions.get(table, {UNDATED}))), own_days
+
+
+def _newest_keys(warehouse: Warehouse, own_days: set[date]) -> dict[str, int] | None:
+    """The keys that the newest day ends with. They are nearly always the last of all."""
+    if not own_days:
+        return None
+    return warehouse.read(FACT, [max(own_days)]).agg(*(F.max(key).alias(key) for key in DIMENSIONS)).first().asDict()
 
 
 def _report(sizes: dict[date, int], rejected: dict[date, str]) -> LoadReport:

@@ -67,12 +67,11 @@ def last_keys(star: Star, known: Mapping[str, int] | None = None) -> dict[str, i
     ``known`` are values that are in use. The statistics of the Parquet files then let the scan skip all those
     with only smaller ones.
     """
-    columns = []
-    for key in DIMENSIONS:
-        for table in (star[FACT], star.dimension(key)):
-            used = table.where(F.col(key) >= known[key]) if known else table
-            columns.append(used.selectExpr(f"'{key}' AS key", f"{key} AS value"))
-    return dict.fromkeys(DIMENSIONS, 0) | dict(reduce(DataFrame.union, columns).groupBy("key").max("value").collect())
+    holders = [star[FACT].select(*DIMENSIONS), *(star.dimension(key).select(key) for key in DIMENSIONS)]
+    if known:
+        holders = [rows.where(" OR ".join(f"{key} >= {known[key]}" for key in rows.columns)) for rows in holders]
+    used = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), holders)
+    return used.agg(*(F.zeroifnull(F.max(key)).alias(key) for key in DIMENSIONS)).first().asDict()
 
 
 def continue_keys(numbered: DataFrame, last: Mapping[str, int]) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake.functions.times import on_days
 from tremorlake.queries.setup import new_warehouse
 from tremorlake.schemas import COUNTRY_COUNT, DAY, FEED, LANDED_FILES, RAW
 from tremorlake.sources.dataset import Dataset
@@ -16,7 +19,11 @@ def stream_landing_to_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Pick up landed files as they appear, carry their days into the marts, and return the per-country mart."""
     data = Dataset(spark, folder)
     warehouse = new_warehouse(data)
-    follow_landing(warehouse, data.stream(LANDED_FILES), data.gazetteer)
+
+    def files_of(days: set[date]) -> DataFrame:
+        return data.landed_files.where(on_days("request_day", days))
+
+    follow_landing(warehouse, data.stream(LANDED_FILES), files_of, data.gazetteer)
     return warehouse.read(COUNTRY_COUNT).drop(DAY)
 
 

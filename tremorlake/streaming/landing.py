@@ -1,52 +1,56 @@
-"""Loading the warehouse from a stream of landed files."""
+"""Loading the warehouse as files are landed."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tremorlake.functions.times import days_in, on_days
 from tremorlake.jobs.ingest import load_files
 from tremorlake.jobs.marts import load_marts
 from tremorlake.jobs.report import LoadReport
 from tremorlake.jobs.star import load_star
-from tremorlake.schemas import RAW, RAW_REJECTIONS, STAR_REJECTIONS
+from tremorlake.schemas import ALL_COUNT, RAW, RAW_REJECTIONS, STAR_REJECTIONS
 from tremorlake.sources.tables import PartitionedTable
 from tremorlake.sources.warehouse import Warehouse
-from tremorlake.streaming.sinks import append_unseen, drain
+from tremorlake.streaming.sinks import drain
 
 
 def follow_landing(
-    warehouse: Warehouse, files: DataFrame, gazetteer: DataFrame, open_from: date = date.max, in_batches: bool = False
+    warehouse: Warehouse,
+    arrivals: DataFrame,
+    files_of: Callable[[set[date]], DataFrame],
+    gazetteer: DataFrame,
+    open_from: date = date.max,
 ) -> list[LoadReport]:
     """Carry the days of newly landed files through the raw layer and the star into the marts, and then stop.
 
-    A day is judged whole, so its files wait in an inbox until it is complete. Days from ``open_from`` on are still
-    being delivered and wait for a later run. Say ``in_batches`` if the stream limits the size of its batches: files
-    must then arrive in day order, and the newest day waits until a later one shows up or the stream runs dry.
+    A day is judged whole, but its files may fall in several batches. So the stream ``arrivals`` only says which days
+    have news, and ``files_of`` then reads all the files of those days. Days from ``open_from`` on are still being
+    delivered; they are noted and wait for a later run.
 
-    What is left to do is read from the stored tables alone, so a run that was stopped anywhere is simply run again.
+    A rejected day is reported and holds up no other. Every stage skips the days that it has, so a batch that is
+    delivered again after a stop only completes what is missing.
     """
-    location = f"{warehouse.location}/streams/landing"
-    inbox = PartitionedTable(warehouse.spark, f"{location}/inbox", files.schema, files.schema["request_day"])
+    location, keys = f"{warehouse.location}/streams/landing", arrivals.select("object_key", "request_day")
+    waiting = PartitionedTable(warehouse.spark, f"{location}/waiting", keys.schema, keys.schema["request_day"])
     reports: list[LoadReport] = []
-    loaded_before = date.min
 
-    def load(end: date) -> None:
-        nonlocal loaded_before
-        judged = warehouse.days(RAW) | warehouse.days(RAW_REJECTIONS)
-        days = {day for day in inbox.partitions() - judged if day < end}
+    def load(days: set[date]) -> None:
+        if pending := days - warehouse.days(RAW, days):
+            reports.append(load_files(warehouse, files_of(pending)))
         if days:
-            reports.append(load_files(warehouse, inbox.read(days)))
-        reports.append(load_star(warehouse, gazetteer, warehouse.days(RAW) - warehouse.days(STAR_REJECTIONS)))
-        reports.append(load_marts(warehouse))
-        loaded_before = end
+            reports.extend([load_star(warehouse, gazetteer, days), load_marts(warehouse, days)])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(inbox, batch, "object_key")
-        load(min(open_from, max(inbox.partitions(), default=date.min)) if in_batches else open_from)
-
-    drain(files, location, on_batch)
-    if loaded_before < open_from:
-        load(open_from)
+        days = days_in(batch, "request_day")
+        if still_open := {day for day in days if day >= open_from}:
+            waiting.append(batch.where(on_days("request_day", still_open)))
+        load(days - still_open)
+
+    closed = {day for day in waiting.partitions() if day < open_from}
+    load(closed.difference(*(warehouse.days(table, closed) for table in (ALL_COUNT, RAW_REJECTIONS, STAR_REJECTIONS))))
+    drain(keys, location, on_batch)
     return reports

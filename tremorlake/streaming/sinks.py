@@ -12,6 +12,9 @@ from tremorlake.sources.tables import Partition, PartitionedTable
 
 OnBatch = Callable[[DataFrame, int], None]
 
+# The journal holds one batch at a time, and the marker file says that it is complete.
+_JOURNAL_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def drain(
     stream: DataFrame, location: str, on_batch: OnBatch, mode: str = "append", settings: Mapping[str, str] | None = None
@@ -69,7 +72,7 @@ def merge_into(table: PartitionedTable, merge: Callable[[DataFrame], DataFrame])
             # Merging into stored rows reads the batch more than once.
             merged = merge(stage(batch) if table.partitions() else batch).to(table.schema)
             writer = merged.selectExpr("*", f"{batch_id} AS batch_id").write.partitionBy("batch_id")
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(journal)
+            writer.mode("overwrite").options(**_JOURNAL_OPTIONS).parquet(journal)
         if exists(spark, entry):
             table.write(spark.read.schema(table.schema).parquet(entry))
 
