@@ -6,10 +6,13 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.rows import at, event, frame, local_path, march
+from tests.rows import at, data_files, event, fetched, frame, landed, local_path, march
+from tremorlake.jobs.ingest import land, load_landed_days
+from tremorlake.plans.landed_csv import records
 from tremorlake.queries import checks, ingest, places, reports, seismology
-from tremorlake.schemas import RAW
+from tremorlake.schemas import FEED, LANDED_FILES, RAW
 from tremorlake.sources.scratch import shared_folder, stage, staged
 
 
@@ -29,7 +32,7 @@ def plan_of(spark, data_dir, capsys, configure):
     "query",
     [
         ingest.normalize_feed,
-        ingest.landed_csv_scan,
+        checks.landed_header_check,
         checks.feed_violations,
         checks.implausible_events,
         places.place_text_parse,
@@ -39,6 +42,20 @@ def test_row_by_row_work_needs_neither_a_shuffle_nor_python(plan_of, query):
     assert not re.search("Exchange|Python|Arrow", plan_of(query))
 
 
+def test_only_the_records_of_an_oversized_file_are_shuffled(spark, tight_limits):
+    files = [landed(name, 1, [fetched("a", 1)] * size) for name, size in [("small", 10), ("large", 200)]]
+    parsed = records(frame(spark, LANDED_FILES, files)).withColumn("task", F.spark_partition_id())
+    tasks = parsed.groupBy("object_key").agg(F.count("*"), F.count_distinct("task") > 1).drop("object_key")
+    assert sorted(tasks.collect()) == [(10, False), (200, True)]
+
+
+def test_a_crowded_day_is_written_by_several_tasks(spark, warehouse, tight_limits):
+    land(warehouse, frame(spark, FEED, [fetched(str(number), 1) for number in range(200)]))
+    load_landed_days(warehouse)
+    for folder in (warehouse.landing.location, warehouse.table(RAW).path):
+        assert len({file.name.split("-")[1] for file in data_files(folder)}) > 1
+
+
 def test_geocoding_reads_three_columns_and_searches_once_without_a_shuffle(plan_of):
     plan = plan_of(places.reverse_geocode)
     assert "ReadSchema: struct<id:string,latitude:double,longitude:double>" in plan

@@ -21,6 +21,7 @@ SIZE_DEPENDENT = [
     "event_revision_history",
     "event_sequences",
     "fetch_outcomes",
+    "land_feed",
     "load_raw_with_quarantine",
     "magnitude_dimension_compact",
     "nearest_places_great_circle",

@@ -41,8 +41,7 @@ def land(warehouse: Warehouse, feed: DataFrame, asked_days: Iterable[date] = ())
     """
     latest = latest_fetches(feed)
     sizes = dict.fromkeys(asked_days, 0) | dict(kept_rows_by_day(latest).collect())
-    warehouse.landing.write(without_strays(latest), [day for day, size in sizes.items() if size])
-    warehouse.landing.write_empty(day for day, size in sizes.items() if not size)
+    warehouse.landing.write(without_strays(latest), sizes)
     return LandingReport("landing", {"landing": sum(sizes.values())}, loaded=set(sizes)).log()
 
 

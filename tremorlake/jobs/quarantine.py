@@ -27,7 +27,7 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     raw, quarantine = warehouse.table(RAW), warehouse.table(QUARANTINE)
     rows = check(latest_fetches(feed), keep_text=True).withColumnRenamed("request_day", DAY)
     # The row number tells identical copies apart. Staging pins it down.
-    with staged(rows.withColumn("row", F.monotonically_increasing_id())) as checked:
+    with staged(rows.withColumn("row_id", F.monotonically_increasing_id())) as checked:
         judged = _with_outcome(checked, raw.read())
         fetched = _tally(judged)
         days = sorted({day for day, _ in fetched})
@@ -50,8 +50,8 @@ def load_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 def _with_outcome(checked: DataFrame, stored: DataFrame) -> DataFrame:
     """Add each row's ``outcome``. Only the ids that are known or repeated are joined back to the rows."""
     usable = ~F.col("stray") & F.col("violations").isNull()
-    priority = F.struct((-F.unix_date(DAY)).alias("earliness"), "updated", "row")
-    ids = checked.where(usable).groupBy("id").agg(F.max(priority)["row"].alias("winner"), F.count("*").alias("copies"))
+    winner = F.max(F.struct((-F.unix_date(DAY)).alias("earliness"), "updated", "row_id"))["row_id"]
+    ids = checked.where(usable).groupBy("id").agg(winner.alias("winner"), F.count("*").alias("copies"))
     known = stored.select("id", F.lit(True).alias("known"))
     troubled = ids.join(known, "id", "left").where("known OR copies > 1").drop("copies")
     return join_lookup(checked, troubled, ["id"], "left").withColumn(
@@ -59,7 +59,7 @@ def _with_outcome(checked: DataFrame, stored: DataFrame) -> DataFrame:
         F.when(F.col("stray"), "stray")
         .when(~usable, "invalid")
         .when(F.col("known"), "known")
-        .when(F.col("winner") != F.col("row"), "repeated")
+        .when(F.col("winner") != F.col("row_id"), "repeated")
         .otherwise("loaded"),
     )
 
@@ -67,7 +67,8 @@ def _with_outcome(checked: DataFrame, stored: DataFrame) -> DataFrame:
 def _set_aside(judged: DataFrame) -> DataFrame:
     faults = F.transform("violations", lambda fault: F.concat_ws(" ", fault["column_name"], fault["rule"]))
     reason = F.coalesce(F.array_join(faults, ", "), F.lit("id repeated")).alias("reason")
-    return judged.where("outcome IN ('invalid', 'repeated')").select(DAY, "fetched_at", "text.*", "outcome", reason)
+    rows = judged.where("outcome IN ('invalid', 'repeated')")
+    return rows.select(DAY, "fetched_at", "row_id", "text.*", "outcome", reason)
 
 
 def _tally(rows: DataFrame) -> Counter[tuple[date, str]]:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import SPHERE_AXES, chord
 from tremorlake.functions.times import FULL_DAY
+from tremorlake.operators.lookup import join_lookup
 from tremorlake.operators.proximity import Blocks, Reach, partner_totals
-from tremorlake.plans.seismicity import compact_layout, located
+from tremorlake.plans.seismicity import ORIGIN, compact_layout, located
 from tremorlake.sources.scratch import stage
 
 _OFFSET_DAYS = 0.05
@@ -34,14 +35,17 @@ def fit_decay(events: DataFrame, min_mag: float = 6, min_followers: int = 20, ra
     reach = Reach(SPHERE_AXES, chord(radius_km), between=("t",))
     powers = {f"power_{k}": _time_of_day(F.col("t")) ** k for k in _POWERS}
     blocks = Blocks(located(events).withColumns(powers), reach, compact_layout(reach, FULL_DAY // 8))
-    pieces = stage(_pieces(located(events.where(F.col("mag") >= min_mag))))
-    sums = partner_totals(blocks, pieces, ["id", "t", "t_from", "t_to"], sums=list(powers))
-    return (
-        sums.groupBy("id")
+    strong = located(events.where(F.col("mag") >= min_mag))
+    # Strong events that share their position and time share their followers too, and are fitted once.
+    pieces = stage(_pieces(strong.select(*ORIGIN).distinct()))
+    fits = (
+        partner_totals(blocks, pieces, pieces.columns, sums=list(powers))
+        .groupBy(*ORIGIN)
         .agg(F.sum("partners").alias("followers"), (F.sum(_sum_of_logs()) / F.sum("partners")).alias("mean_log"))
         .where(F.col("followers") >= min_followers)
-        .select("id", "followers", _most_likely_p(F.col("mean_log")).alias("decay_p"))
+        .withColumn("decay_p", _most_likely_p(F.col("mean_log")))
     )
+    return join_lookup(strong, fits, ORIGIN).select("id", "followers", "decay_p")
 
 
 def _time_of_day(micros: Column) -> Column:

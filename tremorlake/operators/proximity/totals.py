@@ -39,11 +39,19 @@ def partner_totals(
         asked = as_arrays(asking, ["tile", *reach.probe_columns], block)
         widths = dict.fromkeys(reach.axes, reach.radius)
         for name in reach.between:
-            starts, ends = asked[f"{name}_from"], asked[f"{name}_to"]
-            # If the probes' ranges begin close together, a box must be narrow for few of them to cut it.
-            widths[name] = min(np.median(ends - starts) / 2, np.ptp(np.quantile(starts, [0.25, 0.75])))
+            rows[f"_{name}_cuts"] = _cuts_before(rows[name], asked[f"{name}_from"], asked[f"{name}_to"])
+            widths[f"_{name}_cuts"] = 1.0
         totals = add_up_partners(nested_boxes(rows, widths, sums), asked, reach, sums, peaks)
         return pa.table({key: asking[key] for key in keys} | totals).filter(totals["partners"] > 0)
 
     pieces = reduce(DataFrame.unionByName, from_summaries, blocks.search(routes, search, from_summaries[0].schema))
     return pieces.groupBy(*keys).agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
+
+
+def _cuts_before(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many of the probes' ranges begin or end before each value, relative to how many usually hold a value.
+
+    A box is wide in this measure if many probes would cut through it, and only then is it worth splitting.
+    """
+    begun, ended = np.searchsorted(np.sort(starts), values, "right"), np.searchsorted(np.sort(ends), values)
+    return (begun + ended) / max(np.mean(begun - ended), 1)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.text import is_integer, non_empty, parse_number, parse_time
+from tremorlake.limits import GROUP_ROWS
 from tremorlake.schemas import FEED_COLUMNS, FEED_HEADER
 
 # A record ends at the first line end outside quotes. The quantifiers are possessive, so no length overflows a stack.
@@ -17,6 +18,7 @@ _RECORD = r'\G(?!\z)((?:[^"\n]++|"[^"]*+"?+)*+)\n?+'
 # A field without its outer quotes, and the comma after it.
 _FIELD = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 
+_USUAL_RECORD_BYTES = 256
 # from_csv needs to know the number of fields, so records are padded to this many.
 _USUAL_WIDTH = 32
 # Without the second option, a NUL character next to a quote is taken for an escape.
@@ -33,7 +35,8 @@ def records(files: DataFrame) -> DataFrame:
 
 def headers_and_records(files: DataFrame) -> DataFrame:
     """The :func:`records`, and each file's header as record 0 with the feed's ``absent_columns``."""
-    others, expected = [name for name in files.columns if name != "body"], F.lit(list(FEED_HEADER))
+    expected = F.lit(list(FEED_HEADER))
+    others = [name for name in files.columns if name not in ("body", "size_bytes")]
     headers = F.array_repeat("_header", len(FEED_HEADER))
     places = F.zip_with(headers, expected, lambda header, name: F.array_position(header, name) - 1)
     absent = F.when(F.col("record_no") == 0, F.array_except(expected, "_header"))
@@ -68,14 +71,14 @@ def inferred_types(files: DataFrame) -> DataFrame:
         .withColumn("text", F.when(F.col("record_no") > 0, F.get("_fields", "place")))
         .where(F.col("column_name") != "")
     )
-    # One bit for each type that a field fits. An integer of hundreds of digits is no double.
+    # One bit for each type that a field fits. An integer of hundreds of digits may be too large for a double.
     integer, double, timestamp = 1, 2, 4
-    as_integer = F.when(is_integer(text), integer).otherwise(0)
+    as_double = F.when(parse_number(text).isNotNull(), double).otherwise(0)
     fits = F.bit_and(
         F.when(text.isNull(), None)
-        .when(parse_number(text).isNotNull(), as_integer + double)
-        .when(parse_time(text).isNotNull(), timestamp)
-        .otherwise(as_integer)
+        .when(is_integer(text), integer + F.when(F.octet_length(text) < 300, double).otherwise(as_double))
+        .when(text.contains(":"), F.when(parse_time(text).isNotNull(), timestamp).otherwise(0))
+        .otherwise(as_double)
     )
     return fields.groupBy("request_day", "column_name").agg(
         F.count(text).alias("filled_count"),
@@ -107,8 +110,18 @@ def _split(files: DataFrame) -> DataFrame:
     columns = ", ".join(f"field_{number} string" for number in range(_USUAL_WIDTH))
     parsed = F.from_csv(F.concat(line, F.repeat(F.lit(","), padding)), columns, _QUOTING)
     fields = F.when(F.col("_parsed").isNull(), F.transform(_fields(line), non_empty)).otherwise(F.array("_parsed.*"))
-    lines = files.select("*", F.posexplode(_lines()).alias("record_no", "_line"))
-    return lines.withColumn("_parsed", F.when(usual, parsed)).withColumn("_fields", fields)
+    return _spread_lines(files).withColumn("_parsed", F.when(usual, parsed)).withColumn("_fields", fields)
+
+
+def _spread_lines(files: DataFrame) -> DataFrame:
+    """Cut files into lines. Those of an oversized file are then shuffled, so that one task need not parse them all."""
+    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("body")
+    oversized = size > GROUP_ROWS.of(files) * _USUAL_RECORD_BYTES
+    usual, large = (
+        files.where(chosen).select("*", F.posexplode(_lines()).alias("record_no", "_line")).drop("body")
+        for chosen in (~oversized, oversized)
+    )
+    return usual.union(large.repartition("object_key", "record_no"))
 
 
 def _lines() -> Column:

@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 from tremorlake.functions.geo import SPHERE_AXES, chord, chord_to_km, unit_vector, valid_position, z_order
 from tremorlake.functions.times import HOUR, SECOND, epoch_micros
 from tremorlake.operators.graphs import follow_to_roots
+from tremorlake.operators.lookup import join_lookup
 from tremorlake.operators.proximity import Blocks, Preference, Reach, best_partners, partner_totals
+from tremorlake.sources.scratch import stage
+
+ORIGIN = (*SPHERE_AXES, "t")
+"""Where and when a :func:`located` event happened."""
 
 
 def located(events: DataFrame, *columns: str) -> DataFrame:
     """The events with a valid position: ``id``, their point ``x, y, z``, ``t`` in microseconds and ``columns``."""
     placed = events.where(valid_position()).withColumns({**unit_vector(), "t": epoch_micros(F.col("time"))})
-    return placed.select("id", *SPHERE_AXES, "t", *columns)
+    return placed.select("id", *ORIGIN, *columns)
 
 
 def looking(events: DataFrame, start: int, end: int) -> DataFrame:
@@ -76,16 +81,18 @@ def follower_counts(leaders: DataFrame, events: DataFrame, hours: float = 24, ra
     """Each of ``leaders`` with the number and the greatest magnitude of the ``events`` that follow it closely."""
     span, reach = round(hours * HOUR), Reach(SPHERE_AXES, chord(radius_km), between=("t",))
     blocks = Blocks(located(events, "mag"), reach, compact_layout(reach, span))
-    totals = partner_totals(blocks, looking(located(leaders), 1, span), ["id"], peaks=["mag"])
-    counted = located(leaders, "time", "mag").join(totals.withColumnRenamed("mag", "max_follower_mag"), "id", "left")
-    return counted.select("id", "time", "mag", F.zeroifnull("partners").alias("followers"), "max_follower_mag")
+    # Leaders that share their position and time share their followers too, and are counted once.
+    origins = stage(located(leaders).select(*ORIGIN).distinct())
+    totals = partner_totals(blocks, looking(origins, 1, span), ORIGIN, peaks=["mag"])
+    counted = join_lookup(located(leaders, "time", "mag"), totals.withColumnRenamed("mag", "peak"), ORIGIN, "left")
+    return counted.selectExpr("id", "time", "mag", "zeroifnull(partners) AS followers", "peak AS max_follower_mag")
 
 
 def _best(blocks: Blocks, probes: DataFrame, wanted: Preference) -> DataFrame:
     """Each probe that has a partner: ``partner_id``, the ``delay`` since it in microseconds and ``distance_km``."""
     partner = F.col("partners")[0]
     squared = sum((F.col(axis) - partner[axis]) ** 2 for axis in SPHERE_AXES)
-    return best_partners(blocks, probes, ["id", *SPHERE_AXES, "t"], wanted).select(
+    return best_partners(blocks, probes, ["id", *ORIGIN], wanted).select(
         "id",
         partner["id"].alias("partner_id"),
         (F.col("t") - partner["t"]).alias("delay"),

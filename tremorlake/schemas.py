@@ -160,7 +160,9 @@ _VIOLATION = _optional(STRING, "id", "column_name", "rule", "field_text")
 RAW_REJECTIONS = Table("audit", "raw_rejections", (Field("fetched_at", TIMESTAMP), *_VIOLATION))
 STAR_REJECTIONS = Table("audit", "star_rejections", _VIOLATION)
 QUARANTINE = Table(
-    "audit", "quarantine", (Field("fetched_at", TIMESTAMP), *_optional(STRING, *FEED_COLUMNS, "outcome", "reason"))
+    "audit",
+    "quarantine",
+    (Field("fetched_at", TIMESTAMP), Field("row_id", BIGINT), *_optional(STRING, *FEED_COLUMNS, "outcome", "reason")),
 )
 
 # Inputs.

@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.concurrency import for_each
+from tremorlake.limits import GROUP_ROWS
 from tremorlake.schemas import FEED_HEADER, LANDED_FILES
 from tremorlake.sources.files import filled_subfolders, full_address
 from tremorlake.sources.frames import empty_frame
 
 _PREFIX = "earthquakes"
 
-# A file is read by one task, because a quoted line break leaves no safe place to split it.
-_RECORDS_PER_FILE = 50_000
-
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -26,7 +24,6 @@ _CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "maxRecordsPerFile": str(_RECORDS_PER_FILE),
 }
 
 
@@ -47,7 +44,7 @@ class LandingZone:
         return {date.fromisoformat(name) for name in folders}
 
     def files(self, days: Iterable[date] | None = None) -> DataFrame:
-        """One row per landed file: ``object_key``, ``request_day``, ``landed_at`` and its text, ``body``."""
+        """One row per landed file: ``object_key``, ``request_day``, ``landed_at``, ``size_bytes`` and ``body``."""
         folders = [self._folder(day) for day in sorted(self.days(days))]
         if not folders:
             return empty_frame(self.spark, LANDED_FILES.schema)
@@ -59,17 +56,17 @@ class LandingZone:
         pattern = f"{self.location}/{_PREFIX}/????-??-??/*.csv"
         return _as_landed_files(self.spark.readStream.load(pattern, "binaryFile", columns))
 
-    def write(self, records: DataFrame, days: Collection[date]) -> None:
-        """Replace the files of ``days`` by ``records``, which must have rows for these days and no others.
+    def write(self, records: DataFrame, sizes: Mapping[date, int]) -> None:
+        """Replace the files of the days in ``sizes``, which says how many of the ``records`` each has."""
+        self._write_header_only([day for day, size in sizes.items() if not size])
+        if days := [day for day, size in sizes.items() if size]:
+            self._write_days(_spread(_with_feed_header(records), sizes), days)
 
-        A partitioned write would name its folders ``request_day=<day>``. Going through a short-lived
-        external table, whose partitions point at the landing keys, writes all days in one job instead.
-        """
-        if not days:
-            return
-        rows = _with_feed_header(records)
+    def _write_days(self, rows: DataFrame, days: list[date]) -> None:
+        # A partitioned write would name its folders request_day=<day>. A short-lived external table, whose partitions
+        # point at the landing keys, still writes all days in one job.
         name = f"landing_{uuid.uuid4().hex}"
-        options = {**_CSV_OPTIONS, "partitionOverwriteMode": "dynamic"}
+        options = {**_CSV_OPTIONS, "partitionOverwriteMode": "dynamic", "maxRecordsPerFile": str(GROUP_ROWS.of(rows))}
         self.spark.sql(
             f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING csv "
             f"OPTIONS ({', '.join(f'{option} = :{option}' for option in options)}) "
@@ -80,12 +77,11 @@ class LandingZone:
             partitions = " ".join(f"PARTITION (request_day = '{day}') LOCATION :day{day.toordinal()}" for day in days)
             folders = {f"day{day.toordinal()}": self._folder(day) for day in days}
             self.spark.sql(f"ALTER TABLE {name} ADD {partitions}", folders)
-            rows.hint("rebalance", "request_day").write.insertInto(name, overwrite=True)
+            rows.write.insertInto(name, overwrite=True)
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
-    def write_empty(self, days: Iterable[date]) -> None:
-        """Replace the files of ``days`` by one that has only the header."""
+    def _write_header_only(self, days: list[date]) -> None:
         header = self.spark.range(0).select(*(F.lit("").alias(name) for name in FEED_HEADER)).limit(0)
         for_each(self.spark, lambda day: header.write.options(**_CSV_OPTIONS).csv(self._folder(day), "overwrite"), days)
 
@@ -99,9 +95,18 @@ def _as_landed_files(files: DataFrame) -> DataFrame:
         F.substring_index("path", "/", -3).alias("object_key"),
         F.element_at(F.split("path", "/"), -2).cast("date").alias("request_day"),
         (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).alias("landed_at"),
+        F.col("length").alias("size_bytes"),
         F.col("content").cast("string").alias("body"),
     )
 
 
 def _with_feed_header(records: DataFrame) -> DataFrame:
     return records.select(*(F.col(name.lower()).alias(name) for name in FEED_HEADER), "request_day")
+
+
+def _spread(rows: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
+    """Give a quiet day one task and salt a crowded one. Rebalancing also splits what salt cannot: identical rows."""
+    per_task = max(GROUP_ROWS.of(rows) // 2, 1)
+    tasks = ", ".join(f"DATE '{day}', {size // per_task + 1}" for day, size in sizes.items())
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.expr(f"map({tasks})[request_day]")))
+    return salted.hint("rebalance", "request_day", "_salt").drop("_salt")

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tremorlake.concurrency import for_each
@@ -105,8 +106,8 @@ class PartitionedTable:
     def _cluster(self, rows: DataFrame) -> DataFrame:
         if self._summary:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, self.partition.name)
-        # Rebalancing merges small partitions into one task and splits a crowded one over many.
-        return rows.hint("rebalance", self.partition.name)
+        # Ranges give every task the same number of rows: quiet days share one, and a crowded day gets many.
+        return rows.repartitionByRange(self.partition.name, F.xxhash64(*self.schema.names))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.to(self.schema).write.partitionBy(self.partition.name)

@@ -18,6 +18,7 @@ from tremorlake.functions.times import day_of, on_days, start_of_hour
 from tremorlake.plans.geocoding import reverse_geocode
 from tremorlake.plans.seismicity import follower_counts
 from tremorlake.schemas import COUNT, DAY
+from tremorlake.sources.scratch import stage
 from tremorlake.sources.tables import PartitionedTable
 from tremorlake.streaming.sinks import append_unseen, drain, merge_into, stored_beside, upsert_into
 
@@ -85,7 +86,7 @@ def swarm_sessions(events: DataFrame, location: str, gap: str = "2 hours", min_e
     )
     table = PartitionedTable(events.sparkSession, f"{location}/swarms", swarms.schema, swarms.schema["band"])
     merge_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    drain(swarms, location, lambda batch, batch_id: table.write(batch), "complete", merge_before_shuffle)
+    drain(swarms, location, lambda batch, batch_id: table.write(stage(batch)), "complete", merge_before_shuffle)
     return table.read().drop("band")
 
 
