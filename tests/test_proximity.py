@@ -88,8 +88,10 @@ def swarm(size: int, spread: float, hours: float) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("name", ["trigger_chains", "cross_network_twins"])
-def test_a_diffuse_swarm_over_several_levels_of_summaries(spark, configure, tmp_path, name):
+@pytest.mark.parametrize("name", ["trigger_chains", "cross_network_twins", "aftershock_assignment"])
+@pytest.mark.parametrize("few_blocks", [0, 1000], ids=["likeliest block first", "all blocks in reach"])
+def test_a_diffuse_swarm_over_several_levels_of_summaries(spark, configure, monkeypatch, tmp_path, name, few_blocks):
+    monkeypatch.setattr("tremorlake.operators.proximity.best._FEW_BLOCKS", few_blocks)
     configure(BLOCK_ROWS.key, 8)
     write_empty_tables(tmp_path)
     write_file(tmp_path / f"{RAW.name}.parquet", RAW, swarm(700, spread=0.4, hours=3))

@@ -47,11 +47,15 @@ def map_cell(degrees: float) -> dict[str, Column]:
 def z_order(periods: Mapping[str, float], bits: int = 20) -> Column:
     """A sort key that keeps rows together if they are close in all the columns, which share at most 63 bits.
 
-    Each column wraps after its period. Reading its ``bits`` binary digits in a larger base spreads them apart,
-    which leaves room to interleave those of the other columns.
+    Each column wraps after its period and is cut into ``bits`` binary digits. Reading those digits in a larger base
+    spreads them apart, which leaves room to interleave the digits of the other columns.
     """
+    base = 2 ** len(periods)
+    spread_byte = F.expr("array({})".format(", ".join(f"{int(f'{byte:b}', base)}L" for byte in range(256))))
     key = F.lit(0)
     for name, period in periods.items():
-        step = F.least(F.floor(F.pmod(F.col(name) / period, F.lit(1.0)) * 2**bits), F.lit(2**bits - 1))
-        key = key * 2 + F.conv(F.bin(step), 2 ** len(periods), 10).cast("long")
+        step = F.pmod(F.floor(F.col(name) / period * 2**bits), F.lit(2**bits)).cast("int")
+        key *= 2
+        for shift in range(0, bits, 8):
+            key += F.get(spread_byte, F.shiftright(step, shift).bitwiseAND(255)) * base**shift
     return key

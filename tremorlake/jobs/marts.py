@@ -58,6 +58,7 @@ def _load(warehouse: Warehouse, counts: DataFrame) -> LoadReport:
 
 
 def _report(countries: dict[date, int]) -> LoadReport:
+    """The rows written, from each day's number of countries. A day without any has no busiest region either."""
     rows_written = {
         ALL_COUNT.name: len(countries),
         COUNTRY_COUNT.name: sum(countries.values()),
@@ -74,7 +75,7 @@ def merge_late_events(warehouse: Warehouse, raw: DataFrame, star: Star, gazettee
     """
     mart = warehouse.table(COUNTRY_COUNT_WITH_LATE)
     late = marts.country_count(marts.day_counts(reverse_geocode(late_events(raw, star), gazetteer), "country"))
-    with staged(late.withColumnRenamed("earthquakes_count", "now_late")) as late:
+    with staged(late.withColumnRenamed(COUNT, "now_late")) as late:
         joined = mart.read(mart.partitions_of(late)).join(late, [DAY, "date", "country"], "full").fillna(0)
         changed = F.bool_or(F.col("now_late") != F.col("late_count")).alias("changed")
         sizes = dict(joined.groupBy(DAY).agg(F.count("*"), changed).where("changed").drop("changed").collect())

@@ -36,7 +36,8 @@ class LocationErrorModel:
             array_to_vector(F.array(*_features())).alias("features"),
         )
         fitted = LinearRegression(solver="normal", regParam=1e-3).fit(table)
-        return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+        # Tasks are summed in the order in which they finish. Dropping the last digits makes the fit repeatable.
+        return cls(round(fitted.intercept, 6), tuple(fitted.coefficients.toArray().round(6).tolist()))
 
     def predict(self) -> Column:
         """An event's uncertainty in km: positive and finite, whatever its measures."""

@@ -66,11 +66,11 @@ def with_neighbours(rows: DataFrame, groups: Sequence[str], order: Sequence[str]
 
     whole_group = Window.partitionBy(*groups).orderBy(*order)
     by_window = {"position": F.row_number().over(whole_group).cast("long"), **neighbours(whole_group)}
-    oversized_keys = rows.groupBy(*groups).count().where(F.col("count") > limit).drop("count")
+    oversized_keys = stage(rows.groupBy(*groups).count().where(F.col("count") > limit).drop("count"))
     if oversized_keys.isEmpty():
         return rows.withColumns(by_window)
 
-    oversized = Lookup(stage(oversized_keys), groups)
+    oversized = Lookup(oversized_keys, groups)
     ranked = number_rows(oversized.join(rows, "left_semi"), [*groups, *order], "_rank")
     starts = ranked.groupBy(*groups).agg(F.min("_rank").alias("_start"))
     rank = F.col("_rank")

@@ -14,8 +14,8 @@ from tremorlake.operators.proximity.conditions import Preference
 from tremorlake.operators.proximity.in_task import as_arrays, find_partners, in_wanted_order, nested_boxes
 from tremorlake.sources.scratch import stage
 
-# While no tile has more blocks than this, searching all that are in reach costs less than choosing among them.
-_FEW_BLOCKS = 4
+# Up to this many blocks per probe and tile, searching all that are in reach costs less than choosing among them.
+_FEW_BLOCKS = 2
 
 
 def best_partners(blocks: Blocks, probes: DataFrame, keys: Sequence[str], wanted: Preference) -> DataFrame:
@@ -28,7 +28,7 @@ def best_partners(blocks: Blocks, probes: DataFrame, keys: Sequence[str], wanted
     """
     search = _Search(blocks, probes, wanted)
     routes = blocks.tiles_in_reach(probes)
-    if search.summaries.most_blocks <= _FEW_BLOCKS:
+    if not search.is_crowded(routes):
         found = search.visit(search.blocks_in_reach(routes), keys)
     else:
         likeliest = stage(search.likeliest_block(routes))
@@ -60,11 +60,20 @@ class _Search:
         self._probe = {name: F.col(name) for name in probes.columns}
         self._tested = list(dict.fromkeys([*blocks.reach.columns, *wanted.closest_in]))
         first_row = Measure(F.min, F.struct(*dict.fromkeys([*wanted.order, *self._tested])))
-        self.summaries = blocks.summaries(self._tested, {"first": first_row})
+        self._summaries = blocks.summaries(self._tested, {"first": first_row})
+
+    def is_crowded(self, routes: DataFrame) -> bool:
+        """Whether probes reach many blocks each, judged by a sample so thin that listing its visits is cheap."""
+        most_blocks = self._summaries.most_blocks
+        if most_blocks <= _FEW_BLOCKS:
+            return False
+        sampled = self.blocks_in_reach(routes.sample(1 / most_blocks, seed=0))
+        visits, visitors = sampled.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*routes.columns))).first()
+        return visits > _FEW_BLOCKS * visitors
 
     def blocks_in_reach(self, routes: DataFrame) -> DataFrame:
         carried = routes.columns
-        for level in self.summaries.levels:
+        for level in self._summaries.levels:
             parts = level.join(routes).withColumn("part", F.explode("parts"))
             routes = parts.where(self._touches(F.col("part"))).select(*carried, "part.node")
         return routes
@@ -77,7 +86,7 @@ class _Search:
             return F.struct(self._best_possible(part).alias("rank"), part["node"].alias("node"))
 
         hopes = F.sort_array(F.transform(F.filter("parts", self._touches), hope))
-        for level in self.summaries.levels:
+        for level in self._summaries.levels:
             # A summary can be in reach although none of its parts is. A probe with a rival must still go on.
             onward = F.when(F.size("hopes") > 0, F.col("hopes.node")).when(rival.isNotNull(), F.col("parts.node"))
             runner_up = F.least(rival, F.get("hopes", 1)["rank"]).alias("rival")
@@ -96,7 +105,7 @@ class _Search:
 
         offered = F.get(F.sort_array(F.array_compact(F.transform("parts", offer))), self._wanted.count - 1)
         hopeful = self._touches(part) & (F.col("bar").isNull() | (self._best_possible(part) <= F.col("bar")))
-        for level in self.summaries.levels:
+        for level in self._summaries.levels:
             parts = level.join(routes).withColumn("bar", F.least("bar", offered)).withColumn("part", F.explode("parts"))
             routes = parts.where(hopeful).select(*carried, "part.node")
         return routes

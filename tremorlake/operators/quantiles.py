@@ -63,7 +63,7 @@ def _brackets(rows: DataFrame, groups: list[str], quantiles: Mapping[str, Quanti
     values = rows.select("*", F.inline(F.array(*asked))).where(F.col("_value").isNotNull())
     keys = [*groups, "_name"]
     wide = (F.col("_size") > GROUP_ROWS.of(rows)) & (F.col("_low") < F.col("_high"))
-    brackets = (
+    brackets = stage(
         values.groupBy(*keys, "_fraction")
         .agg(*_extent())
         .where(wide)
@@ -71,7 +71,6 @@ def _brackets(rows: DataFrame, groups: list[str], quantiles: Mapping[str, Quanti
     )
     if brackets.isEmpty():
         return None
-    brackets = stage(brackets)
     while not brackets.where(wide).isEmpty():
         inside = Lookup(brackets.where(wide), keys).join(values).where("_value BETWEEN _low AND _high")
         brackets = stage(brackets.where(~wide).unionByName(_narrow(inside, keys)))

@@ -47,21 +47,26 @@ def event_sequences(events: DataFrame, hours: float = 1, radius_km: float = 10)
         )
         .withColumn("cell", F.monotonically_increasing_id())
     )
-    members = stage(Lookup(cells.select(*steps, "cell"), list(steps)).join(points).drop(*steps))
     pairs = stage(_neighbouring_cells(cells, reach, span))
+    labels = _merge(cells.withColumn("label", F.col("cell")), pairs.where("linked"))
+
+    apart = stage(_with_labels(pairs.where("NOT linked"), labels).where("label_a != label_b"))
+    in_doubt = cells.join(apart.select(F.explode(F.array("a", "b")).alias("cell")), "cell", "left_semi")
+    members = stage(join_lookup(points, in_doubt.select(*steps, "cell"), steps).drop(*steps))
+    links = _searched_links(apart, members, reach, span).selectExpr("label_a AS a", "label_b AS b")
+    labels = stage(_merge(labels, links).select(*steps, "size", "least_id", "label"))
+
+    sequences = labels.groupBy("label").agg(F.min("least_id").alias("least_id"), F.sum("size").alias("size"))
+    by_cell = join_lookup(labels.select(*steps, "label"), sequences.where("size > 1"), ["label"]).drop("label")
+    return join_lookup(points.select("id", *steps), by_cell, steps, "left").selectExpr(
+        "id", "coalesce(least_id, id) AS sequence_id", "coalesce(size, 1) AS sequence_size"
+    )
 
-    labels = _merge(cells.selectExpr("cell", "size", "least_id", "cell AS label"), pairs.where("linked"))
-    apart = pairs.where("NOT linked")
-    for end in ("a", "b"):
-        apart = apart.join(labels.selectExpr(f"cell AS {end}", f"label AS label_{end}"), end)
-    links = _searched_links(stage(apart.where("label_a != label_b")), members, reach, span)
-    labels = stage(_merge(labels, links.selectExpr("label_a AS a", "label_b AS b")))
 
-    sequences = labels.groupBy("label").agg(
-        F.min("least_id").alias("sequence_id"), F.sum("size").alias("sequence_size")
-    )
-    by_cell = join_lookup(labels.select("cell", "label"), sequences, ["label"])
-    return join_lookup(members.select("id", "cell"), by_cell, ["cell"]).select("id", "sequence_id", "sequence_size")
+def _with_labels(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = pairs.join(labels.selectExpr(f"cell AS {end}", f"label AS label_{end}"), end)
+    return pairs
 
 
 def _merge(labelled: DataFrame, links: DataFrame) -> DataFrame:

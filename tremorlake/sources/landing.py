@@ -33,6 +33,8 @@ def landing_key(day: date) -> str:
 
 
 class LandingZone:
+    """Files stay as the feed sent them, whether or not their day could be loaded. The last fetch of a day wins."""
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = full_address(spark, location)
