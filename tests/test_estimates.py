@@ -52,6 +52,14 @@ def test_frequent_places(spark, folder, any_limits):
 
 
 def test_almost_nearest_places(spark, folder):
+    assert_almost_nearest(spark, folder)
+
+
+def test_almost_nearest_places_without_a_broadcast(spark, odd_tables, tight_limits):
+    assert_almost_nearest(spark, odd_tables)
+
+
+def assert_almost_nearest(spark, folder: str) -> None:
     found = places.approx_reverse_geocode(spark, folder)
     statement = """
         SELECT count(*), count(*) FILTER (

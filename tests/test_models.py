@@ -14,6 +14,8 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.rows import at, event, frame
 from tremorlake.models import country_forecast, triggering
 from tremorlake.models.decay import fit_decay
+from tremorlake.models.event_type import EventTypeModel
+from tremorlake.models.location_error import LocationErrorModel
 from tremorlake.models.outliers import outlier_scores
 from tremorlake.models.zones import Zones
 from tremorlake.plans.star import Star
@@ -162,3 +164,35 @@ def test_triggering_forecast_beats_constant_rates_on_held_out_days(spark, data_d
         gain += (seen * np.log(rates[constant.index] / constant)).sum() - rates.sum() + constant.sum()
         assert 0.5 < rates.sum() / seen.sum() < 2
     assert gain > 0
+
+
+def test_zones_and_forecasts_of_the_odd_tables(spark, odd_tables, any_limits):
+    zones = seismology.seismic_zone_clusters(spark, odd_tables).join(Dataset(spark, odd_tables).raw, "id").toPandas()
+    away = on_sphere(zones.latitude, zones.longitude) - on_sphere(zones.centre_lat, zones.centre_lon)
+    assert [(len(zones),)] == rows_of(run_sql(sql.complete("SELECT count(*) FROM placed_events"), odd_tables))
+    assert np.linalg.norm(away, axis=1).mean() < 0.01
+
+    cells = seismology.triggering_model_forecast(spark, odd_tables).toPandas()
+    assert cells.lat_cell.between(-90, 90).all() and cells.lon_cell.between(-180, 179).all()
+    assert cells.event_probability.between(0, 1).all() and not cells.duplicated(["lat_cell", "lon_cell"]).any()
+
+    countries = seismology.country_count_forecast(spark, odd_tables).toPandas()
+    assert countries.country.value_counts().to_dict() == dict.fromkeys(["", " ", "NA", "unknown"], 7)
+    assert countries.forecast.between(0, 400).all()
+
+
+def test_classifier_learns_made_up_blasts_without_seeing_the_scored_types(spark):
+    def blasts_and_quakes(day: int, blast_type: str) -> list[dict]:
+        blasts = [event(f"blast {n}", at(day, 19 + n % 3), depth=0.1 * (n % 7), type=blast_type) for n in range(30)]
+        return blasts + [event(f"quake {n}", at(day, n % 24), depth=4.0 + n, type="EarthQuake") for n in range(90)]
+
+    model = EventTypeModel.fit(frame(spark, RAW, blasts_and_quakes(2, "quarry blast")))
+    scored = frame(spark, RAW, blasts_and_quakes(3, "earthquake")).select("id", model.score()).collect()
+    assert all((score > 0.5) == event_id.startswith("blast") for event_id, score in scored)
+
+
+def test_imputation_learns_a_made_up_power_law(spark):
+    events = [event(str(n), at(1), dmin=0.1 * n, horizontal_error=3 * math.sqrt(0.1 * n)) for n in range(1, 60)]
+    model = LocationErrorModel.fit(frame(spark, RAW, [*events, event("unreported", at(1), dmin=50.0)]))
+    predicted = frame(spark, RAW, [event("new", at(2), dmin=2.25)]).select(model.predict()).first()[0]
+    assert predicted == pytest.approx(4.5, rel=0.02)

@@ -69,5 +69,5 @@ def restate_days(warehouse: Warehouse, feed: DataFrame, gazetteer: DataFrame) ->
 
     raw = restate_raw_days(warehouse, feed, before_writing=reopen)
     reports = [raw, load_star(warehouse, gazetteer, raw.loaded), load_marts(warehouse, raw.loaded)]
-    warehouse.drop_unfinished(MART_TABLES)
+    warehouse.withdraw_unfinished(MART_TABLES)
     return reports

@@ -110,8 +110,11 @@ def write_admitted(warehouse: Warehouse, checked: DataFrame, admission: Admissio
     # At most one admitted fetch per calendar day.
     events = checked.where(~F.col("stray")).join(F.broadcast(admission.admitted), list(FETCH), "left_semi")
     rows = {RAW: events, RAW_REJECTIONS: admission.violations}
+    # The rows of a daily run all go to one partition, so they need no shuffle.
+    one_day = len(admission.admitted.take(2)) < 2
 
     def write(table: Table) -> None:
-        warehouse.table(table).write(rows[table].withColumnRenamed("request_day", DAY))
+        dated = rows[table].withColumnRenamed("request_day", DAY)
+        warehouse.table(table).write(dated, clustered=one_day and table == RAW)
 
     for_each(warehouse.spark, write, rows)

@@ -60,7 +60,7 @@ class _Search:
         self._probe = {name: F.col(name) for name in probes.columns}
         self._tested = list(dict.fromkeys([*blocks.reach.columns, *wanted.closest_in]))
         first_row = Measure(F.min, F.struct(*dict.fromkeys([*wanted.order, *self._tested])))
-        self._summaries = blocks.summaries(self._tested, {"first": first_row})
+        self._summaries = blocks.summaries([*self._tested, *filter(None, [wanted.home])], {"first": first_row})
 
     def is_crowded(self, routes: DataFrame) -> bool:
         """Whether probes reach many blocks each, judged by a sample so thin that listing its visits is cheap."""
@@ -83,13 +83,15 @@ class _Search:
         carried, rival = routes.columns, F.lit(None)
 
         def hope(part: Column) -> Column:
-            return F.struct(self._best_possible(part).alias("rank"), part["node"].alias("node"))
+            home = self._wanted.home
+            away = F.greatest(part["low"][home] - F.col(home), F.col(home) - part["high"][home]) if home else F.lit(0)
+            return F.struct(away.alias("away"), self._best_possible(part).alias("rank"), part["node"].alias("node"))
 
         hopes = F.sort_array(F.transform(F.filter("parts", self._touches), hope))
         for level in self._summaries.levels:
             # A summary can be in reach although none of its parts is. A probe with a rival must still go on.
             onward = F.when(F.size("hopes") > 0, F.col("hopes.node")).when(rival.isNotNull(), F.col("parts.node"))
-            runner_up = F.least(rival, F.get("hopes", 1)["rank"]).alias("rival")
+            runner_up = F.least(rival, F.array_min(F.slice("hopes.rank", 2, F.size("hopes")))).alias("rival")
             ranked = level.join(routes).withColumn("hopes", hopes)
             routes = ranked.select(*carried, runner_up, F.explode(F.slice(onward, 1, 1)).alias("node"))
             rival = F.col("rival")

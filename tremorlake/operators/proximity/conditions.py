@@ -70,6 +70,8 @@ class Preference:
     count: int = 1
     grain: float = 0.0
     """Distances are rounded to multiples of this, so that rounding errors cannot break a true tie."""
+    home: str | None = None
+    """The column that the blocks are laid out by, if probes have it too. A search then starts where its probe lies."""
 
     def cost(self, probe, low, high):
         """The least squared distance that a row of the box can have. For a single row, its own."""

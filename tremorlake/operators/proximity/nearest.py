@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from tremorlake.operators.proximity.best import best_partners, partners_type
 from tremorlake.operators.proximity.blocks import Blocks
 from tremorlake.operators.proximity.conditions import Preference, Reach
 from tremorlake.operators.proximity.in_task import as_arrays, find_partners, in_wanted_order, nested_boxes
+from tremorlake.sources.scratch import stage
 
 
 def with_nearest(points: DataFrame, places: DataFrame, wanted: Preference, span: float) -> DataFrame:
@@ -27,9 +30,10 @@ def with_nearest(points: DataFrame, places: DataFrame, wanted: Preference, span:
     axes = list(wanted.closest_in)
     if fits_broadcast(places):
         return points.withColumn("partners", _nearest_by_broadcast(places, wanted))
-    layout = [z_order(dict.fromkeys(axes, span)), *map(F.col, wanted.order)]
-    blocks = Blocks(places, Reach(wanted.closest_in), layout)
-    return join_lookup(points, best_partners(blocks, points.select(*axes).distinct(), axes, wanted), axes, "left")
+    curve = z_order(dict.fromkeys(axes, span))
+    blocks = Blocks(places.withColumn("curve", curve), Reach(tuple(axes)), [F.col("curve"), *map(F.col, wanted.order)])
+    positions = stage(points.select(*axes).distinct().withColumn("curve", curve))
+    return join_lookup(points, best_partners(blocks, positions, axes, replace(wanted, home="curve")), axes, "left")
 
 
 def _nearest_by_broadcast(places: DataFrame, wanted: Preference) -> Column:

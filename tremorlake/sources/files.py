@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+
+
 def filled_subfolders(spark: SparkSession, folder: str, suffix: str, among: set[str] | None = None) -> list[str]:
     """Names of the subfolders that hold a file ending in ``suffix``. No file is opened."""
     file_system, location = hadoop_path(spark, folder)
@@ -34,3 +41,17 @@ def filled_subfolders(spark: SparkSession, folder: str, suffix: str, among: set[
         for name in sorted(among)
         if not name.startswith((".", "_")) and file_system.globStatus(location.suffix(f"/{name}/*{suffix}"))
     ]
+
+
+def mark(spark: SparkSession, folder: str, marker: str) -> None:
+    """Put an empty file called ``marker`` into a folder."""
+    file_system, location = hadoop_path(spark, f"{folder}/{marker}")
+    file_system.createNewFile(location)
+
+
+def marked_subfolders(spark: SparkSession, folder: str, marker: str, among: Collection[str] = ("*",)) -> list[str]:
+    """Names of the subfolders that have been given a :func:`mark`."""
+    if not among:
+        return []
+    file_system, pattern = hadoop_path(spark, f"{folder}/{{{','.join(among)}}}/{marker}")
+    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ()]

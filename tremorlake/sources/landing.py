@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tremorlake.concurrency import for_each
 from tremorlake.limits import GROUP_ROWS
 from tremorlake.schemas import FEED_HEADER, LANDED_FILES
-from tremorlake.sources.files import filled_subfolders, full_address
+from tremorlake.sources.files import filled_subfolders, full_address, make_folder
 from tremorlake.sources.frames import empty_frame
 
 _PREFIX = "earthquakes"
@@ -67,13 +67,14 @@ class LandingZone:
     def _write_days(self, rows: DataFrame, days: list[date]) -> None:
         # A partitioned write would name its folders request_day=<day>. A short-lived external table, whose partitions
         # point at the landing keys, still writes all days in one job.
-        name = f"landing_{uuid.uuid4().hex}"
+        name, root = f"landing_{uuid.uuid4().hex}", f"{self.location}/{_PREFIX}"
+        make_folder(self.spark, root)
         options = {**_CSV_OPTIONS, "partitionOverwriteMode": "dynamic", "maxRecordsPerFile": str(GROUP_ROWS.of(rows))}
         self.spark.sql(
             f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING csv "
             f"OPTIONS ({', '.join(f'{option} = :{option}' for option in options)}) "
             "PARTITIONED BY (request_day) LOCATION :root",
-            {**options, "root": f"{self.location}/{_PREFIX}"},
+            {**options, "root": root},
         )
         try:
             partitions = " ".join(f"PARTITION (request_day = '{day}') LOCATION :day{day.toordinal()}" for day in days)

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tremorlake.concurrency import for_each
 from tremorlake.schemas import DAY
-from tremorlake.sources.files import exists, filled_subfolders
+from tremorlake.sources.files import exists, filled_subfolders, mark, marked_subfolders
 from tremorlake.sources.frames import empty_frame
 
 _BY_DAY = StructField(DAY, DateType())
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WITHDRAWN = "_WITHDRAWN"
 _CATALOG_COMMENT = "External table declared by tremorlake"
 
 Partition = date | int | None
@@ -46,18 +46,21 @@ class PartitionedTable:
     def partitions(self, among: Iterable[Partition] | None = None) -> set[Partition]:
         """The partitions that have rows, found by listing folders."""
         names = None if among is None else {self._folder_name(value) for value in among}
-        return {self._value(name) for name in filled_subfolders(self.spark, self.path, ".parquet", names)}
+        filled = filled_subfolders(self.spark, self.path, ".parquet", names)
+        return set(map(self._value, set(filled) - set(marked_subfolders(self.spark, self.path, _WITHDRAWN, filled))))
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """All rows, or those of some partitions; the others are then not even listed."""
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        if partitions is None:
-            folders = [self.path] if exists(self.spark, self.path) else []
-        else:
-            folders = sorted(self._folder(value) for value in self.partitions(partitions))
-        return reader.parquet(*folders) if folders else empty_frame(self.spark, self.schema)
+        """All rows, or those of some partitions; the files of the others are then not even listed."""
+        folders = sorted(map(self._folder, self.partitions(partitions)))
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def append(self, rows: DataFrame) -> None:
+        if withdrawn := self._withdrawn():
+            starts_anew = F.col(self.partition.name).isin(list(withdrawn)).eqNullSafe(True)
+            self.write(rows.where(starts_anew))
+            rows = rows.where(~starts_anew)
         self._writer(self._cluster(rows)).mode("append").parquet(self.path)
 
     def write(self, rows: DataFrame, clustered: bool = False) -> None:
@@ -69,21 +72,20 @@ class PartitionedTable:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition], clustered: bool = False) -> None:
-        """Like :meth:`write`, but those of ``partitions`` in which no row falls end up empty."""
+        """Like :meth:`write`, but those of ``partitions`` in which no row falls are withdrawn."""
         emptied = self.partitions(partitions)
         if emptied:
             emptied -= self.partitions_of(rows)
         self.write(rows, clustered)
-        self.write_empty(emptied)
+        self.withdraw(emptied)
 
-    def write_empty(self, partitions: Iterable[Partition]) -> None:
-        """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
+    def withdraw(self, partitions: Iterable[Partition]) -> None:
+        """Take the rows of some partitions out of the table, until rows are next written to them.
 
-        def overwrite(value: Partition) -> None:
-            writer = self._writer(empty_frame(self.spark, self.schema)).mode("overwrite")
-            writer.option("partitionOverwriteMode", "static").parquet(self._folder(value))
-
-        for_each(self.spark, overwrite, self.partitions(partitions))
+        No file is deleted. The folders get a marker, and whoever runs the warehouse may purge those that have one.
+        """
+        for value in self.partitions(partitions):
+            mark(self.spark, self._folder(value), _WITHDRAWN)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall in."""
@@ -102,6 +104,12 @@ class PartitionedTable:
         )
         if exists(self.spark, self.path):
             catalog.recoverPartitions(name)
+        for value in self._withdrawn():
+            partition = f"PARTITION ({self.partition.name} = '{value}')"
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {partition}", {"name": name})
+
+    def _withdrawn(self) -> set[Partition]:
+        return set(map(self._value, marked_subfolders(self.spark, self.path, _WITHDRAWN)))
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         if self._summary:

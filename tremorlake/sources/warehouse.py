@@ -90,13 +90,13 @@ class Warehouse:
 
     def reopen(self, layer: Sequence[Table], days: Iterable[date]) -> None:
         """Make loaded days pending again, so that the layer's next load rebuilds them."""
-        self.table(layer[-1]).write_empty(days)
+        self.table(layer[-1]).withdraw(days)
 
-    def drop_unfinished(self, layer: Sequence[Table]) -> None:
-        """Empty the half-written days of a layer that no load is going to replace."""
+    def withdraw_unfinished(self, layer: Sequence[Table]) -> None:
+        """Withdraw the half-written days of a layer that no load is going to replace."""
         unfinished = self.unfinished_days(layer)
         for table in layer:
-            self.table(table).write_empty(unfinished)
+            self.table(table).withdraw(unfinished)
 
     def import_tables(self, tables: Mapping[Table, DataFrame]) -> None:
         """Start a new warehouse from existing raw and star tables, keeping their rows and keys as they are.
