@@ -43,6 +43,7 @@ _OPTIONS = {
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of :mod:`tremorlake.queries`, by name."""
     return {
         name: function
         for module in (ingest, loads, tables, checks, places, reports, seismology, streams)

@@ -17,6 +17,7 @@ SPHERE_AXES = ("x", "y", "z")
 
 
 def valid_position() -> Column:
+    """Whether ``latitude`` and ``longitude`` are on the map. The tables do not enforce it."""
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 

@@ -22,6 +22,8 @@ from tremorlake.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class LandingReport(LoadReport):
+    """The report of a landing; every landed day counts as loaded, also one without records."""
+
     @property
     def keys(self) -> dict[date, str]:
         """Where each landed day is, relative to the landing zone."""
@@ -30,6 +32,8 @@ class LandingReport(LoadReport):
 
 @dataclass(frozen=True)
 class RawReport(LoadReport):
+    """The report of a load or a restatement of the raw layer."""
+
     fetched_at: Mapping[date, datetime] = field(default_factory=dict)
     """The fetch that each loaded day came from."""
 

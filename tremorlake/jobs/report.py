@@ -17,6 +17,8 @@ class RejectedDays(Exception):
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What one stage did with each day that it was asked for."""
+
     stage: str
     rows_written: Mapping[str, int]
     """By name of the table."""

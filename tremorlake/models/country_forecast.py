@@ -13,7 +13,7 @@ _HALF_LIFE_DAYS = 42
 
 
 def daily_rates(history: DataFrame) -> DataFrame:
-    """Each country's ``forecast`` for the days after a series without gaps.
+    """The ``forecast`` for the days after a series without gaps, for each country that has an event in it.
 
     It is a mean that favours recent days. Swarms are short and do not come back on schedule, so a day counts for no
     more than what chance could add to the country's 90th percentile.

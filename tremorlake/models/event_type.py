@@ -35,12 +35,15 @@ def is_not_earthquake() -> Column:
 
 @dataclass(frozen=True)
 class EventTypeModel:
+    """A fitted model, as plain numbers that score events inside the JVM."""
+
     intercept: float
     weights: dict[str, list[float]]
     """For each feature, what each of its bins adds to the log odds."""
 
     @classmethod
     def fit(cls, events: DataFrame) -> EventTypeModel:
+        """Learn from raw events, whose ``type`` is the label."""
         bins = [number.alias(name) for name, number in _bins().items()]
         counts = events.groupBy(*bins, is_not_earthquake().cast("double").alias("label")).count()
         # One event of each class, in no bin, keeps the fit finite when a class is absent.

@@ -22,6 +22,8 @@ _LEAST_KM, _GREATEST_KM = 0.01, 1000.0
 
 @dataclass(frozen=True)
 class LocationErrorModel:
+    """A fitted model, as plain numbers that predict inside the JVM."""
+
     intercept: float = 0.0
     weights: tuple[float, ...] = ()
 

@@ -35,6 +35,8 @@ _CAUSES = ["background", *_TRIGGERS]
 
 @dataclass(frozen=True)
 class TriggeringModel:
+    """A fitted model; its weights are named like ``mag2_age0_same``, by magnitude class, age class and cell."""
+
     weights: dict[str, float]
     """Events expected per day from one earlier event of each kind, and the factor on the background rate."""
 

@@ -21,6 +21,8 @@ _RESTARTS = 4
 
 @dataclass(frozen=True)
 class Zones:
+    """A division of the globe: every position belongs to the zone with the nearest centre."""
+
     centres: tuple[tuple[float, float, float], ...]
     """Points on the unit sphere; a zone's number is the place of its centre."""
 

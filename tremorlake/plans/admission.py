@@ -23,6 +23,8 @@ _FETCH = list(FETCH)
 
 @dataclass(frozen=True)
 class Admission:
+    """The verdict on a set of fetches. It no longer depends on the raw table, which may now be changed."""
+
     admitted: DataFrame
     """The fetches to write: at most one per day."""
     outcomes: DataFrame

@@ -92,6 +92,7 @@ def country_month_share(star: Star) -> DataFrame:
 
 
 def weekday_hour_heatmap(star: Star) -> DataFrame:
+    """Events per stored weekday and hour, with each hour's share of its weekday."""
     counts = count_by(star.events("time_id"), "day_of_week", "hour")
     return counts.withColumn("weekday_share", _share_within("day_of_week"))
 

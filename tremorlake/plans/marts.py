@@ -33,6 +33,7 @@ def all_count(counts: DataFrame) -> DataFrame:
 
 
 def country_count(counts: DataFrame) -> DataFrame:
+    """Events per day and country."""
     return _daily(counts.where(F.col("country").isNotNull()), "country")
 
 
@@ -44,6 +45,7 @@ def region_count(counts: DataFrame) -> DataFrame:
 
 
 def all_marts(counts: DataFrame) -> dict[Table, DataFrame]:
+    """The rows of each mart, from the :func:`star_counts`."""
     return {ALL_COUNT: all_count(counts), COUNTRY_COUNT: country_count(counts), REGION_COUNT: region_count(counts)}
 
 

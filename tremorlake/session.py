@@ -37,6 +37,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # Without Hadoop's native library, every file written starts a process. These make that rarer and cheaper.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=" + _LAUNCH_MECHANISM,
+        "spark.driver.defaultJavaOptions": f"-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism={_LAUNCH_MECHANISM}",
     }
     return build_session(settings={**local, **(settings or {})})

@@ -57,6 +57,7 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows to whatever their partitions hold."""
         if withdrawn := self._withdrawn():
             starts_anew = F.col(self.partition.name).isin(list(withdrawn)).eqNullSafe(True)
             self.write(rows.where(starts_anew))

@@ -24,7 +24,7 @@ _SQL_TABLES = (RAW, *STAR_TABLES, *MART_TABLES, schemas.RAW_REJECTIONS, schemas.
 
 
 class Warehouse:
-    """Tables live in ``<location>/<layer>/<table>`` on any file system that Spark can reach.
+    """Tables live in ``<location>/<layer>/<table>``, on a file system that can rename folders.
 
     Parquet has no transaction that spans tables. Instead, a day is loaded into a layer once the layer's last
     table has it; rows that a stopped run left in the other tables are not read, and the next run replaces them.

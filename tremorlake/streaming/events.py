@@ -1,7 +1,8 @@
 """Monitors on the stream of raw events.
 
-There are no watermarks, since a late event must still count. State is kept per hour or per session, so it grows with
-the calendar and not with the events, and every aggregate is partly computed before its shuffle.
+There are no watermarks, since a late event must still count. The state store holds one entry per window or session,
+so it grows with the calendar and not with the events; whatever does grow with them is kept in tables. Every aggregate
+is partly computed before its shuffle.
 """
 
 from __future__ import annotations
