@@ -15,6 +15,7 @@ from tremorlake.operators.graphs import connected_components, follow_to_roots
 from tremorlake.operators.lookup import fits_broadcast, join_lookup
 from tremorlake.operators.ordering import number_rows, with_neighbours
 from tremorlake.operators.quantiles import Quantile, aggregate_with_quantiles
+from tremorlake.sources import scratch
 from tremorlake.sources.frames import local_frame
 
 
@@ -43,6 +44,22 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, tight_limits, configure):
     assert max(size for _, size in per_task) < 1200
 
 
+def test_lookup_spreads_identical_rows_over_tasks(spark, tight_limits, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(0, 10_000, numPartitions=20).selectExpr("id div 10000 AS key")
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("key")).collect()
+    assert sum(size for _, size in per_task) == 10_000
+    assert max(size for _, size in per_task) <= 5000
+
+
+def test_lookup_salts_every_one_of_many_hot_keys(spark, tight_limits, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(1500 * 320).selectExpr("id", "id % 1500 AS key")
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
+    assert joined.groupBy("key").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1").count() == 1500
+
+
 def test_rows_are_numbered_without_gaps_across_tasks(spark, any_limits):
     rows = [(number % 3, f"id {number}") for number in range(200)]
     numbered = number_rows(table(spark, "time int, id string", rows), ["time", "id"], "number")
@@ -87,6 +104,20 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, any_limits):
     assert sorted(map(sorted, members.values())) == [[-1, *range(1000, 1060)], list(range(120)), *map(list, pairs)]
 
 
+def test_components_keep_only_their_result_on_disk(spark, tight_limits, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    labels = connected_components(spark.range(60).selectExpr("id AS a", "id + 1 AS b"))
+    tables = [spark.read.parquet(str(folder)) for folder in tmp_path.iterdir()]
+    assert [stored.count() for stored in tables if "_salts" not in stored.columns] == [labels.count()]
+
+
+def test_a_staged_result_outlives_the_tables_it_was_made_from(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    result = scratch.stage_result(spark, lambda: scratch.stage(spark.range(10)).where("id < 3"))
+    assert len(list(tmp_path.iterdir())) == 1
+    assert result.count() == 3
+
+
 def test_links_are_followed_to_their_root(spark, any_limits):
     chain = [(f"n{depth}", f"n{depth - 1}", "n0", depth) for depth in range(1, 40)]
     leaves = [(f"leaf {number}", "n3", "n0", 4) for number in range(50)] + [("other", "root", "root", 1)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.limits import GROUP_ROWS
 from tremorlake.operators.lookup import Lookup
-from tremorlake.sources.scratch import stage
+from tremorlake.sources.scratch import release, restage, stage
 
 # Without a shuffle, a few more joins in one pass cost less than another pass.
 _HOPS_PER_BROADCAST_PASS = 4
@@ -26,16 +26,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[Lookup] = []
     while edges.count() > GROUP_ROWS.of(edges):
         merge = Lookup(stage(_leaders(edges, seed=len(merges))), ["node"])
+        moved = edges
         for end in ("a", "b"):
-            edges = merge.join(edges.withColumnRenamed(end, "node")).drop("node").withColumnRenamed("component", end)
-        edges = stage(_simple(edges))
+            moved = merge.join(moved.withColumnRenamed(end, "node")).drop("node").withColumnRenamed("component", end)
+        edges = restage(edges, _simple(moved))
         merges.append(merge)
 
     labels = stage(edges.groupBy(F.lit("rest")).applyInArrow(_label_small_graph, "node long, component long"))
+    release(edges)
     for merge in reversed(merges):
         members = merge.table.select(F.col("node").alias("member"), F.col("component").alias("node"))
         labelled = Lookup(labels, ["node"]).join(members, "left")
-        labels = stage(labelled.selectExpr("member AS node", "coalesce(component, node) AS component"))
+        labels = restage(labels, labelled.selectExpr("member AS node", "coalesce(component, node) AS component"))
+        release(merge.table)
     return labels
 
 
@@ -66,6 +69,18 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, finished, climbing).drop("_done")
 
 
+def smallest_reachable(count: int, ends: np.ndarray) -> np.ndarray:
+    """Inside one task: label each of ``count`` nodes with the smallest that the edges ``ends[:, i]`` connect it to."""
+    label = np.arange(count)
+    while ends.size:
+        np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
+        while (label[label] != label).any():
+            label = label[label]
+        ends = label[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return label
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -79,11 +94,4 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _label_small_graph(edges: pa.Table) -> pa.Table:
     nodes, ends = np.unique(np.stack([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
-    label = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
-        while (label[label] != label).any():
-            label = label[label]
-        ends = label[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.table({"node": nodes, "component": nodes[label]})
+    return pa.table({"node": nodes, "component": nodes[smallest_reachable(len(nodes), ends)]})

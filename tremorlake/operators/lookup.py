@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 from tremorlake.limits import BROADCAST_BYTES, GROUP_ROWS
 from tremorlake.sources.scratch import stage
 
-# A key outside the 1,000 most frequent has at most 0.1% of the rows and is joined without salt.
-_SALTED_KEYS = 1000
+# Keys are hashed into this many slots, which bounds the table of salts however many keys are hot.
+_SALT_SLOTS = 1 << 20
 _SAMPLED_ROWS_PER_HOT_KEY = 20
 
 
@@ -44,22 +44,31 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in self.keys))
-        hot_hashes = _frequent(rows.select(key_hash.alias("key")))
-        if not hot_hashes:
+        salts = stage(_salts_needed(rows.select(key_hash.alias("key"))))
+        if salts.isEmpty():
             return rows.join(self.table, self.keys, how)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(key_hash.isin(hot_hashes), 4 * tasks).otherwise(1)
-        salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-        salted_table = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+        def with_salts(side: DataFrame) -> DataFrame:
+            side = side.withColumn("_salt_slot", F.pmod(key_hash, _SALT_SLOTS))
+            return side.join(F.broadcast(salts), "_salt_slot", "left").fillna({"_salts": 1}).drop("_salt_slot")
+
+        # Identical rows differ only in the task that reads them, which is the same when that task is run again.
+        plain = [field.name for field in rows.schema if isinstance(field.dataType, T.AtomicType)]
+        salt = F.pmod(F.hash(*plain).cast("long") + F.spark_partition_id(), "_salts")
+        salted_rows = with_salts(rows).withColumn("_salt", salt).drop("_salts")
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        salted_table = with_salts(self.table).withColumn("_salt", every_salt).drop("_salts")
         return salted_rows.join(salted_table, [*self.keys, "_salt"], how).drop("_salt")
 
 
-def _frequent(keys: DataFrame) -> list[int]:
-    """The values that, judged by a sample, occur too often for one task."""
+def _salts_needed(keys: DataFrame) -> DataFrame:
+    """Over how many tasks to spread each ``key`` that, judged by a sample, occurs too often for one."""
     limit = GROUP_ROWS.of(keys)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = keys.sample(fraction, seed=0).groupBy("key").count().where(F.col("count") > limit * fraction)
-    return [row.key for row in counts.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = keys.sample(fraction, seed=0).groupBy("key").count().where(F.col("count") > limit * fraction)
+    needed = F.least(F.ceil(F.max("count") / (limit * fraction)), F.lit(4 * tasks))
+    return hot.groupBy(F.pmod("key", _SALT_SLOTS).alias("_salt_slot")).agg(needed.alias("_salts"))
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column | int:

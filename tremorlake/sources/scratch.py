@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.sources.files import hadoop_path
 
 _staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,8 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tremorlake-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,7 +45,30 @@ def stage(rows: DataFrame) -> DataFrame:
     own_folder = scratch_folder(rows.sparkSession, "stage")
     _staged_in_scope.get([]).append(own_folder)
     rows.write.mode("append").parquet(own_folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
+    _folder_of[stored] = own_folder
+    return stored
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and give back the space of everything that it staged on the way."""
+    with staging_scope(spark):
+        stored = stage(compute())
+        own_folder = _staged_in_scope.get().pop()
+    _staged_in_scope.get([]).append(own_folder)
+    return stored
+
+
+def restage(superseded: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stage the next pass of a loop, then :func:`release` the pass that it was computed from."""
+    stored = stage(rows)
+    release(superseded)
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Give back the space of a table that :func:`stage` returned and that nothing will read again."""
+    _remove(stored.sparkSession, _folder_of.pop(stored))
 
 
 @contextmanager
@@ -57,9 +81,7 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged_in_scope.reset(token)
         for own_folder in own_folders:
-            file_system, location = hadoop_path(spark, own_folder)
-            file_system.delete(location, True)
-            file_system.cancelDeleteOnExit(location)
+            _remove(spark, own_folder)
 
 
 @contextmanager
@@ -67,3 +89,9 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Open a :func:`staging_scope` and stage ``rows`` in it."""
     with staging_scope(rows.sparkSession):
         yield stage(rows)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = hadoop_path(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
