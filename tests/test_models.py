@@ -120,6 +120,19 @@ def test_fewer_positions_than_zones(spark):
     assert_same_rows(assigned, [("a", 36.0, -119.0), ("b", 36.0, -119.0), ("c", -90.0, 0.0)])
 
 
+def test_separate_clusters_inside_one_degree_each_get_a_zone(spark):
+    pick = random.Random(1)
+    spots = [(36.1 + 0.2 * row, -119.9 + 0.2 * column) for row in range(4) for column in range(5)]
+    rows = [
+        event(f"{spot} {n}", at(1), latitude=pick.gauss(lat, 0.003), longitude=pick.gauss(lon, 0.003))
+        for spot, (lat, lon) in enumerate(spots)
+        for n in range(30 * (spot + 1))
+    ]
+    events = frame(spark, RAW, rows)
+    pairs = {(row.id.split()[0], row.zone) for row in Zones.fit(events).assign(events).collect()}
+    assert len(pairs) == len({zone for _, zone in pairs}) == 20
+
+
 def test_an_event_is_unusual_for_its_own_area(spark):
     pick = random.Random(2)
     events = [

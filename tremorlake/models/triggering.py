@@ -41,11 +41,11 @@ class TriggeringModel:
     """Events expected per day from one earlier event of each kind, and the factor on the background rate."""
 
     @classmethod
-    def fit(cls, activity: DataFrame, max_steps: int = 20, tolerance: float = 1e-3) -> TriggeringModel:
+    def fit(cls, activity: DataFrame, tolerance: float = 1e-3) -> TriggeringModel:
         """Maximise the likelihood of :func:`cell_activity` by expectation-maximisation, one aggregate per step.
 
         Days without any event anywhere are gaps in the catalogue and are not learned from. The fit ends when a step
-        gains less than ``tolerance`` of log-likelihood per event.
+        gains less than ``tolerance`` of log-likelihood per event. No step loses any and there is a most, so one does.
         """
         observed = activity.groupBy(*_CELL, DAY).agg(F.sum("events").alias("events"))
         with staged(_causes(activity, days_in(activity, DAY)).join(observed, [*_CELL, DAY], "left")) as table:
@@ -53,7 +53,7 @@ class TriggeringModel:
             present = [name for name in _CAUSES if exposure[name]]
             model = cls({name: 0.5 if name == "background" else 0.02 for name in present})
             likelihood = float("-inf")
-            for _ in range(max_steps if present else 0):
+            while present:
                 busy = table.where("events > 0").withColumn("rate", model._rate(_CAUSES))
                 shares = [f"sum(events * {name} / rate) AS {name}" for name in present]
                 step = busy.selectExpr("sum(events * ln(rate)) AS log_rate", *shares).first()

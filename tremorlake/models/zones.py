@@ -6,17 +6,16 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.concurrency import for_each
-from tremorlake.functions.geo import SPHERE_AXES, map_cell, unit_vector, valid_position
+from tremorlake.functions.geo import SPHERE_AXES, unit_vector, valid_position
 from tremorlake.sources.scratch import staged
 
-_CELL_DEGREES = 1
-_RESTARTS = 4
+# Map grids from 4 degrees, which has fewer cells than the seeding may use, down to under a metre.
+_GRID_DEGREES = [4.0**-level for level in range(-1, 10)]
+_SEEDING_CELLS = 5000
+_RESTARTS = 6
 
 
 @dataclass(frozen=True)
@@ -27,46 +26,81 @@ class Zones:
     """Points on the unit sphere; a zone's number is the place of its centre."""
 
     @classmethod
-    def fit(cls, events: DataFrame, zones: int = 20) -> Zones:
-        """Run k-means on the unit sphere from several starts, and keep the best.
+    def fit(cls, events: DataFrame, zones: int = 20, tolerance: float = 1e-4) -> Zones:
+        """Run k-means on the unit sphere over all events, until a step lowers the cost by less than ``tolerance``.
 
-        Events are first summed per map cell. Zones are far larger than cells, so next to nothing is lost, and the
-        iterations see at most one weighted point per cell however large the catalogue is.
+        A step is one aggregate. The first centres come from the cells of the finest map grid that has a few thousand
+        occupied ones, so they suit a regional catalogue as well as a global one, and few steps remain.
         """
-        cells = (
-            events.where(valid_position())
-            .withColumns(map_cell(_CELL_DEGREES) | unit_vector())
-            .groupBy("lat_cell", "lon_cell")
-            .agg(F.count("*").alias("weight"), F.array(*map(F.avg, SPHERE_AXES)).alias("point"))
-        )
-        with staged(cells.repartition(1).sortWithinPartitions("lat_cell", "lon_cell")) as cells:
-            centres = _centres(cells.withColumn("features", array_to_vector("point")), zones)
-        return cls(tuple(sorted({_on_sphere(centre) for centre in centres})))
+        points = events.where(valid_position()).select("latitude", "longitude").withColumns(unit_vector())
+        with staged(points) as points:
+            model, cost = cls._around(_seeds(points, zones, tolerance)), math.inf
+            while model.centres:
+                spread = sum(F.var_pop(axis) for axis in SPHERE_AXES) * F.count("*")
+                members = points.groupBy(model._nearest()).agg(*map(F.avg, SPHERE_AXES), spread)
+                means = np.array(members.collect())
+                model, before, cost = cls._around(means[:, 1:4]), cost, means[:, 4].sum()
+                if cost >= before * (1 - tolerance):
+                    break
+        return model
 
     def assign(self, events: DataFrame) -> DataFrame:
         """Each event with a valid position, with the ``zone`` of the nearest centre and that centre in degrees."""
-        closeness = [F.expr(f"x * {x!r}D + y * {y!r}D + z * {z!r}D") for x, y, z in self.centres]
         latitudes = [math.degrees(math.atan2(z, math.hypot(x, y))) for x, y, z in self.centres]
         longitudes = [math.degrees(math.atan2(y, x)) for x, y, _ in self.centres]
         return (
             events.where(valid_position())
             .withColumns(unit_vector())
-            .withColumn("closeness", F.array(*closeness).cast("array<double>"))
-            .select("id", F.expr("int(array_position(closeness, array_max(closeness))) - 1 AS zone"))
+            .select("id", self._nearest())
             .withColumn("centre_lat", F.get(F.lit(latitudes).cast("array<double>"), "zone"))
             .withColumn("centre_lon", F.get(F.lit(longitudes).cast("array<double>"), "zone"))
         )
 
+    @classmethod
+    def _around(cls, means: np.ndarray) -> Zones:
+        return cls(tuple(sorted({_on_sphere(mean) for mean in means})))
+
+    def _nearest(self) -> Column:
+        products = (F.expr(f"x * {x!r}D + y * {y!r}D + z * {z!r}D") for x, y, z in self.centres)
+        closeness = F.array(*products).cast("array<double>")
+        return (F.array_position(closeness, F.array_max(closeness)) - 1).cast("int").alias("zone")
+
+
+def _seeds(points: DataFrame, zones: int, tolerance: float) -> np.ndarray:
+    """The best of several k-means runs on the weighted means of map cells."""
+    grids = [F.expr(f"xxhash64(floor(latitude / {size!r}D), floor(longitude / {size!r}D))") for size in _GRID_DEGREES]
+    occupied = points.agg(*map(F.approx_count_distinct, grids)).first()
+    grid = grids[max((level for level, count in enumerate(occupied) if count <= _SEEDING_CELLS), default=0)]
+    means = points.groupBy(grid.alias("cell")).agg(*map(F.avg, SPHERE_AXES), F.count("*"))
+    cells = np.array([row[1:] for row in sorted(means.collect())]).reshape(-1, 4)
+    if not len(cells):
+        return cells[:, :3]
+    runs = (_k_means(cells[:, :3], cells[:, 3], zones, tolerance, seed) for seed in range(_RESTARTS))
+    return min(runs, key=lambda run: run[0])[1]
+
+
+def _k_means(points: np.ndarray, weights: np.ndarray, k: int, tolerance: float, seed: int) -> tuple[float, np.ndarray]:
+    """The cost and the centres, fewer than ``k`` if there are fewer points, from a greedy k-means++ start."""
+    draw, chosen = np.random.default_rng(seed), []
+
+    def costs(centres: np.ndarray) -> np.ndarray:
+        return weights * ((points - centres[:, None]) ** 2).sum(axis=2)
+
+    # No two points of the unit sphere are farther apart than 2.
+    unserved = weights * 2**2
+    while len(chosen) < k and unserved.any():
+        tried = points[draw.choice(len(points), 5, p=unserved / unserved.sum())]
+        left = np.minimum(unserved, costs(tried))
+        chosen.append(tried[best := left.sum(axis=1).argmin()])
+        unserved = left[best]
 
-def _centres(cells: DataFrame, zones: int) -> list[np.ndarray]:
-    size = cells.count()
-    if size <= zones:
-        return [np.array(cell.point) for cell in cells.select("point").collect()]
-    # Among few points, the parallel start can come up with too few centres, and KMeans then fails.
-    start = "k-means||" if size > 3 * zones else "random"
-    runs = [KMeans(k=zones, seed=seed, weightCol="weight", initMode=start, initSteps=3) for seed in range(_RESTARTS)]
-    fits = for_each(cells.sparkSession, lambda run: run.fit(cells), runs)
-    return min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+    centres, cost = np.array(chosen), math.inf
+    while True:
+        zone = (table := costs(centres)).argmin(axis=0)
+        centres = np.array([np.average(points[zone == own], 0, weights[zone == own]) for own in np.unique(zone)])
+        before, cost = cost, table.min(axis=0).sum()
+        if cost >= before * (1 - tolerance):
+            return cost, centres
 
 
 def _on_sphere(point: np.ndarray) -> tuple[float, float, float]:
