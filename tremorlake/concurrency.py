@@ -12,14 +12,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_THREADS = 8
 
-
-def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def for_each(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
+) -> list[Result]:
     """Apply ``action`` to all items at once, so that the tail of one job leaves no executor idle.
 
     Every action has ended by the time the first error is raised.
     """
-    with ThreadPoolExecutor(_THREADS) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
