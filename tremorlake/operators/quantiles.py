@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.limits import GROUP_ROWS
 from tremorlake.operators.lookup import Lookup, join_lookup
-from tremorlake.sources.scratch import stage
+from tremorlake.sources.scratch import restage, stage
 
 _BUCKETS = 4096
 
@@ -73,7 +73,7 @@ def _brackets(rows: DataFrame, groups: list[str], quantiles: Mapping[str, Quanti
         return None
     while not brackets.where(wide).isEmpty():
         inside = Lookup(brackets.where(wide), keys).join(values).where("_value BETWEEN _low AND _high")
-        brackets = stage(brackets.where(~wide).unionByName(_narrow(inside, keys)))
+        brackets = restage(brackets, brackets.where(~wide).unionByName(_narrow(inside, keys)))
     return brackets
 
 

@@ -162,7 +162,7 @@ def map_sample(star: Star, per_country: int = 50, seed: int = 0) -> DataFrame:
 
     The draw is by a hash of the id, so it repeats whatever the row order.
     """
-    events = star.events("location_id").select("id", "country", "latitude", "longitude")
+    events = stage(star.events("location_id").select("id", "country", "latitude", "longitude"))
     by_lot = Window.partitionBy("country").orderBy(F.xxhash64(F.lit(seed), "id"), "id")
     drawn = events.withColumn("draw", F.row_number().over(by_lot)).where(F.col("draw") <= per_country)
     weight = F.col(COUNT) / F.least(COUNT, F.lit(per_country))
