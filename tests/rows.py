@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tremorlake.schemas import FEED_HEADER, Table
+from tremorlake.schemas import DIMENSIONS, FACT, FEED_HEADER, Table
 
 PLACES = [
     dict(zip(("place_id", "lat", "lon", "admin1", "cc"), place), name=f"Town {place[0]}")
@@ -76,6 +76,14 @@ def landed(name: str, day: int, records: Iterable[Mapping], header: Sequence[str
     return {"object_key": key, "request_day": march(day), "landed_at": at(day, 30), "body": body.getvalue()}
 
 
+def star_rows(events: Iterable[Mapping]) -> dict[Table, list[dict]]:
+    """A star with a fact and a row of each dimension for every event, given by what it changes of a usual one."""
+    usual = event("", at(1), region="California", country="US")
+    rows = [{**usual, **changes, "id": key} for key, changes in enumerate(events, 1)]
+    facts = [{**row, **dict.fromkeys(DIMENSIONS, row["id"]), "id": f"e{row['id']}"} for row in rows]
+    return {FACT: facts, **dict.fromkeys(DIMENSIONS.values(), rows)}
+
+
 def frame(spark: SparkSession, table: Table, rows: Sequence[Mapping]) -> DataFrame:
     return spark.createDataFrame(_arrow(table, rows), table.schema)
 
