@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Up to this many folders are looked into one by one. For more, Spark lists the whole table once, in parallel.
+_FEW_FOLDERS = 32
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -29,29 +32,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def file_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files that match a glob."""
+    file_system, location = hadoop_path(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+
+
 def filled_subfolders(spark: SparkSession, folder: str, suffix: str, among: set[str] | None = None) -> list[str]:
     """Names of the subfolders that hold a file ending in ``suffix``. No file is opened."""
     file_system, location = hadoop_path(spark, folder)
-    if not file_system.exists(location):
-        return []
-    if among is None:
-        among = {status.getPath().getName() for status in file_system.listStatus(location)}
-    return [
-        name
-        for name in sorted(among)
-        if not name.startswith((".", "_")) and file_system.globStatus(location.suffix(f"/{name}/*{suffix}"))
-    ]
-
-
-def mark(spark: SparkSession, folder: str, marker: str) -> None:
-    """Put an empty file called ``marker`` into a folder."""
-    file_system, location = hadoop_path(spark, f"{folder}/{marker}")
-    file_system.createNewFile(location)
-
-
-def marked_subfolders(spark: SparkSession, folder: str, marker: str, among: Collection[str] = ("*",)) -> list[str]:
-    """Names of the subfolders that have been given a :func:`mark`."""
-    if not among:
+    if among == set() or not file_system.exists(location):
         return []
-    file_system, pattern = hadoop_path(spark, f"{folder}/{{{','.join(among)}}}/{marker}")
-    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ()]
+    if among and len(among) <= _FEW_FOLDERS:
+        return [name for name in sorted(among) if file_system.globStatus(location.suffix(f"/{name}/*{suffix}"))]
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True).inputFiles()
+    own_name = location.getName()
+    filled = {name for *_, parent, name, _ in (file.split("/") for file in files) if unquote(parent) == own_name}
+    return sorted(filled if among is None else filled & among)

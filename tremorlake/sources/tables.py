@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from tremorlake.concurrency import for_each
 from tremorlake.schemas import DAY
-from tremorlake.sources.files import exists, filled_subfolders, mark, marked_subfolders
+from tremorlake.sources.files import exists, filled_subfolders
 from tremorlake.sources.frames import empty_frame
 
 _BY_DAY = StructField(DAY, DateType())
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WITHDRAWN = "_WITHDRAWN"
 _CATALOG_COMMENT = "External table declared by tremorlake"
 
 Partition = date | int | None
@@ -46,8 +46,7 @@ class PartitionedTable:
     def partitions(self, among: Iterable[Partition] | None = None) -> set[Partition]:
         """The partitions that have rows, found by listing folders."""
         names = None if among is None else {self._folder_name(value) for value in among}
-        filled = filled_subfolders(self.spark, self.path, ".parquet", names)
-        return set(map(self._value, set(filled) - set(marked_subfolders(self.spark, self.path, _WITHDRAWN, filled))))
+        return set(map(self._value, filled_subfolders(self.spark, self.path, ".parquet", names)))
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions; the files of the others are then not even listed."""
@@ -58,10 +57,6 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to whatever their partitions hold."""
-        if withdrawn := self._withdrawn():
-            starts_anew = F.col(self.partition.name).isin(list(withdrawn)).eqNullSafe(True)
-            self.write(rows.where(starts_anew))
-            rows = rows.where(~starts_anew)
         self._writer(self._cluster(rows)).mode("append").parquet(self.path)
 
     def write(self, rows: DataFrame, clustered: bool = False) -> None:
@@ -81,12 +76,15 @@ class PartitionedTable:
         self.withdraw(emptied)
 
     def withdraw(self, partitions: Iterable[Partition]) -> None:
-        """Take the rows of some partitions out of the table, until rows are next written to them.
+        """Overwrite some partitions with no rows, so that they are empty for every reader of the table."""
+        # A partitioned write of no rows makes no data file, which would let the folder pass for a filled one.
+        nothing = empty_frame(self.spark, self.schema)
 
-        No file is deleted. The folders get a marker, and whoever runs the warehouse may purge those that have one.
-        """
-        for value in self.partitions(partitions):
-            mark(self.spark, self._folder(value), _WITHDRAWN)
+        def empty(value: Partition) -> None:
+            writer = self._writer(nothing).mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(self._folder(value))
+
+        for_each(self.spark, empty, self.partitions(partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall in."""
@@ -105,12 +103,6 @@ class PartitionedTable:
         )
         if exists(self.spark, self.path):
             catalog.recoverPartitions(name)
-        for value in self._withdrawn():
-            partition = f"PARTITION ({self.partition.name} = '{value}')"
-            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {partition}", {"name": name})
-
-    def _withdrawn(self) -> set[Partition]:
-        return set(map(self._value, marked_subfolders(self.spark, self.path, _WITHDRAWN)))
 
     def _cluster(self, rows: DataFrame) -> DataFrame:
         if self._summary:
