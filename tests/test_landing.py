@@ -9,9 +9,10 @@ from pyspark.errors import PythonException
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.rows import at, data_files, fetched, frame, landed, local_path, march, write_answers
-from tremorlake.jobs.ingest import land
+from tremorlake.jobs.ingest import import_landing_zone, land
+from tremorlake.limits import GROUP_ROWS
 from tremorlake.plans.landed_csv import records
-from tremorlake.schemas import FEED, FEED_COLUMNS, FEED_HEADER, LANDED_FILES
+from tremorlake.schemas import FEED, FEED_COLUMNS, FEED_HEADER, LANDED_FILES, RAW
 from tremorlake.sources import feed_service
 from tremorlake.sources.feed_service import scan_feed
 
@@ -56,6 +57,42 @@ def test_a_very_long_field_is_read_whole(spark):
     assert records(frame(spark, LANDED_FILES, [landed("a", 1, [fetched("a", 1, place=place)])])).first().place == place
 
 
+def test_a_zone_of_one_file_per_day_is_imported_in_any_dialect(spark, warehouse, tmp_path):
+    def body(day: int, header=("", *FEED_HEADER), **changes) -> str:
+        return landed("", day, [fetched(f"e{day}", day, place="one,|two", **changes)], header)["body"]
+
+    bodies = [body(1), body(2).replace("\n", "\r\n") + "\r\n", body(3) + "\n", "\N{BOM}" + body(4, FEED_HEADER)]
+    (tmp_path / "earthquakes").mkdir()
+    for day, text in enumerate([*bodies, body(5, mag=None), ""], 1):
+        (tmp_path / "earthquakes" / f"{march(day)}.csv").write_bytes(text.replace("|", "\r\n\n").encode())
+    report = import_landing_zone(spark, str(tmp_path), warehouse.location)
+    expected = [(f"e{day}", "one,\r\n\ntwo", "NA") for day in range(1, 5)]
+    assert_same_rows(warehouse.read(RAW).select("id", "place", "mag_source"), expected)
+    assert (report.rejected, report.not_ready) == ({march(5): "invalid"}, {march(6)})
+    assert import_landing_zone(spark, str(tmp_path), warehouse.location).rows_written == {RAW.name: 0}
+
+
+def test_a_day_that_is_landed_again_supersedes_its_single_file(spark, warehouse):
+    local_path(f"{warehouse.landing.location}/earthquakes").mkdir(parents=True)
+    single = local_path(f"{warehouse.landing.location}/earthquakes/2026-03-01.csv")
+    single.write_text(landed("", 1, [fetched("old", 1)])["body"])
+    assert landed_ids(warehouse) == [(march(1), "old")]
+    land(warehouse, frame(spark, FEED, [fetched("new", 1)]))
+    assert landed_ids(warehouse) == [(march(1), "new")] and single.exists()
+
+
+def test_a_large_file_is_read_in_pieces_wherever_its_splits_fall(warehouse, configure):
+    configure(GROUP_ROWS.key, 20)
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    rows = [*awkward_rows(range(1, 2)) * 4, fetched("long", 1, place="line\n" * 600), *awkward_rows(range(1, 2))]
+    body = "\N{BOM}" + landed("", 1, rows, [*FEED_HEADER, "extra\nline"])["body"]
+    local_path(f"{warehouse.landing.location}/earthquakes").mkdir(parents=True)
+    local_path(f"{warehouse.landing.location}/earthquakes/2026-03-01.csv").write_bytes(body.encode())
+    pieces = warehouse.landing.files()
+    assert max(len(row.body) for row in pieces.collect()) < len(body) / 3
+    assert_same_rows(records(pieces).select("request_day", *FEED_COLUMNS), as_landed(rows))
+
+
 def test_files_are_plain_csv_under_their_landing_key(spark, warehouse):
     report = land(warehouse, frame(spark, FEED, [fetched("a", 1, place=' "Zürich", CH')]))
     assert report.keys == {march(1): "earthquakes/2026-03-01"}

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from tests.comparing import assert_same_rows, rows_of
 from tremorlake.limits import BROADCAST_BYTES
-from tremorlake.operators.first_come import first_come
+from tremorlake.operators.first_come import distinct_clashes, first_come
 from tremorlake.operators.graphs import connected_components, follow_to_roots
 from tremorlake.operators.lookup import fits_broadcast, join_lookup
+from tremorlake.operators.membership import possibly_among
 from tremorlake.operators.ordering import number_rows, with_neighbours
 from tremorlake.operators.quantiles import Quantile, aggregate_with_quantiles
 from tremorlake.sources import scratch
@@ -135,3 +136,15 @@ def test_first_come_equals_serving_turns_one_by_one(spark, any_limits):
             served.append((turn,))
     claims = table(spark, "turn int, claim int", [(turn, claim) for turn in wanted for claim in wanted[turn]])
     assert_same_rows(first_come(claims, ["turn"]), served)
+
+
+def test_things_that_the_same_turns_claim_are_settled_as_one(spark):
+    claims = spark.range(10_000).selectExpr("explode(array(0, 1 + int(id % 2))) AS turn", "id AS claim")
+    assert_same_rows(distinct_clashes(claims, ["turn"]), [(0, 0), (1, 0), (0, 1), (2, 1)])
+
+
+def test_thinning_keeps_every_key_of_the_batch_and_few_others(spark):
+    stored = spark.range(200_000).selectExpr("string(id) AS id")
+    batch = stored.where("id % 100 = 0").union(spark.sql("SELECT string(NULL)"))
+    kept = {row.id for row in possibly_among(stored, batch, "id").collect()}
+    assert kept >= {str(number) for number in range(0, 200_000, 100)} and len(kept) < 2010

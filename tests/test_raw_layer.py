@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.rows import at, data_files, event, fetched, frame, landed, march
 from tremorlake.jobs.corrections import restate_raw_days, upsert_revisions
-from tremorlake.jobs.ingest import load_fetches, load_files
+from tremorlake.jobs.ingest import land, load_fetches, load_files, load_landed_days
 from tremorlake.jobs.quarantine import load_with_quarantine
 from tremorlake.jobs.report import RejectedDays
 from tremorlake.schemas import FEED, FEED_HEADER, LANDED_FILES, QUARANTINE, RAW, RAW_REJECTIONS
@@ -58,6 +60,20 @@ def test_each_fault_rejects_its_own_day_and_is_reported(spark, stocked):
         report.raise_if_rejected()
 
 
+def test_the_earlier_day_keeps_a_shared_id_although_it_was_landed_last(spark, warehouse):
+    files = [landed("a", day, [fetched("shared", day)]) | {"landed_at": at(20 - day)} for day in (3, 4, 5)]
+    report = load_files(warehouse, frame(spark, LANDED_FILES, files))
+    assert stored(warehouse) == [("shared", 3)] and report.rejected == {march(4): "known_id", march(5): "known_id"}
+    assert warehouse.days(RAW_REJECTIONS) == {march(4), march(5)}
+
+
+def test_the_times_of_landed_files_do_not_decide_between_days(spark, warehouse):
+    land(warehouse, frame(spark, FEED, [fetched("shared", day) for day in (3, 4, 5)]))
+    for age, file in enumerate(sorted(data_files(warehouse.landing.location))):
+        os.utime(file, (9000 - 1000 * age,) * 2)
+    assert load_landed_days(warehouse).loaded == {march(3)}
+
+
 def test_the_first_acceptable_fetch_wins_and_a_replay_changes_nothing(spark, warehouse):
     feed = frame(spark, FEED, [fetched("bad", 1, 0, depth=None), fetched("first", 1, 1), fetched("second", 1, 2)])
     report = load_fetches(warehouse, feed)
@@ -89,6 +105,7 @@ def test_a_revision_that_moves_the_last_event_off_a_day_leaves_no_copy(spark, st
     untouched = data_files(f"{stocked.table(RAW).path}/event_date=2026-03-02")
     assert_same_rows(upsert_revisions(stocked, feed), [("one", "updated"), ("new", "inserted")])
     assert stored(stocked) == [("new", 3), ("one", 3), ("two", 2)] and stocked.days(RAW) == {march(2), march(3)}
+    assert rows_of(spark.read.parquet(stocked.table(RAW).path)) == rows_of(stocked.read(RAW))
     files = data_files(stocked.location)
     assert upsert_revisions(stocked, feed).isEmpty() and untouched < files == data_files(stocked.location)
 

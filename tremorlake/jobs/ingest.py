@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.concurrency import for_each
 from tremorlake.jobs.report import LoadReport
 from tremorlake.plans import landed_csv
 from tremorlake.plans.admission import REJECTIONS, Admission, admit_new_days
-from tremorlake.plans.feed import check, kept_rows_by_day, latest_fetches, without_strays
+from tremorlake.plans.feed import check, newest_fetch_sizes, without_strays
 from tremorlake.schemas import DAY, FETCH, RAW, RAW_REJECTIONS, Table
-from tremorlake.sources.landing import landing_key
-from tremorlake.sources.scratch import staged
+from tremorlake.sources.frames import local_frame
+from tremorlake.sources.landing import LandingZone, landing_key
+from tremorlake.sources.scratch import staged, staging_scope
 from tremorlake.sources.warehouse import Warehouse
 
 
@@ -43,24 +44,38 @@ def land(warehouse: Warehouse, feed: DataFrame, asked_days: Iterable[date] = ())
 
     Nothing else is checked. ``asked_days`` that the feed has no rows for were answered with none, and land as such.
     """
-    latest = latest_fetches(feed)
-    sizes = dict.fromkeys(asked_days, 0) | dict(kept_rows_by_day(latest).collect())
-    warehouse.landing.write(without_strays(latest), sizes)
+    newest = newest_fetch_sizes(feed).collect()
+    sizes = dict.fromkeys(asked_days, 0) | {fetch.request_day: fetch.kept_rows for fetch in newest}
+    # One row per calendar day.
+    fetches = F.broadcast(local_frame(warehouse.spark, feed.select(*FETCH).schema, newest))
+    warehouse.landing.write(without_strays(feed.join(fetches, list(FETCH), "left_semi")), sizes)
     return LandingReport("landing", {"landing": sum(sizes.values())}, loaded=set(sizes)).log()
 
 
-def load_landed_days(warehouse: Warehouse, days: Collection[date] | None = None) -> RawReport:
-    """Load the landed days, all or some, that the raw table lacks. Only their files are read."""
-    landed = warehouse.landing.days(days)
+def load_landed_days(
+    warehouse: Warehouse, days: Collection[date] | None = None, zone: LandingZone | None = None
+) -> RawReport:
+    """Load the days of a landing zone, by default the warehouse's own, that the raw table lacks. No other is read."""
+    zone = zone or warehouse.landing
+    landed = zone.days(days)
     skipped = warehouse.days(RAW, landed if days is None else days)
     report = RawReport("raw layer", {RAW.name: 0})
     if landed - skipped:
-        report = _load_files(warehouse, warehouse.landing.files(landed - skipped))
+        with staging_scope(warehouse.spark):
+            report = _load_files(warehouse, zone.files(landed - skipped))
     return report.among(days or landed, skipped).log()
 
 
+def import_landing_zone(spark: SparkSession, landing_location: str, warehouse_location: str) -> RawReport:
+    """Take over a landing zone that another tool filled: load all its days, and leave its files as they are."""
+    return load_landed_days(Warehouse(spark, warehouse_location), zone=LandingZone(spark, landing_location))
+
+
 def load_files(warehouse: Warehouse, files: DataFrame) -> RawReport:
-    """Load CSV files into the raw table. A day's files are one fetch, and each must have every feed field."""
+    """Load CSV files into the raw table. A day's files are one fetch, and each must have every feed field.
+
+    Days are taken in date order, whenever they were landed: of two that share an id, the earlier is loaded.
+    """
     return _load_files(warehouse, files).log()
 
 
@@ -84,11 +99,13 @@ def _load_files(warehouse: Warehouse, files: DataFrame) -> RawReport:
             F.lit("absent_column").alias("rule"),
             F.col("object_key").alias("field_text"),
         )
-        return _load_checked(warehouse, lines.where("record_no > 0"), absent)
+        return _load_checked(warehouse, lines.where("record_no > 0"), absent, ("request_day", "fetched_at"))
 
 
-def _load_checked(warehouse: Warehouse, checked: DataFrame, file_violations: DataFrame | None = None) -> RawReport:
-    admission = admit_new_days(checked, warehouse.read(RAW), warehouse.days(RAW), file_violations)
+def _load_checked(
+    warehouse: Warehouse, checked: DataFrame, file_violations: DataFrame | None = None, order: Sequence[str] = FETCH
+) -> RawReport:
+    admission = admit_new_days(checked, warehouse.read(RAW), warehouse.days(RAW), file_violations, order)
     write_admitted(warehouse, checked, admission)
     return summarize("raw layer", admission)
 

@@ -17,12 +17,13 @@ from tremorlake.sources.scratch import stage
 def first_come(claims: DataFrame, turn: Sequence[str]) -> DataFrame:
     """The turns that get all they claim, when turns are served in order and each is served whole or not at all.
 
-    ``claims`` has the ``turn`` columns and ``claim``; a thing can be given once. The claims are read in pages of
-    bounded size. After each page, Spark strikes out every turn that the winners so far have decided.
+    ``claims`` has the ``turn`` columns and ``claim``; a thing can be given once. Things that the same turns claim
+    decide alike, so they are first reduced to one for each distinct set of turns. Those are read in pages of bounded
+    size. After each page, Spark strikes out every turn that the winners so far have decided.
     """
     page_size = GROUP_ROWS.of(claims)
     spark, turn, schema = claims.sparkSession, list(turn), claims.select(*turn).schema
-    winners: list[tuple] = []
+    claims, winners = distinct_clashes(claims, turn), []
     while True:
         page = claims.select(*turn, "claim").orderBy(*turn).take(page_size + 1)
         is_last_page = len(page) <= page_size
@@ -37,6 +38,12 @@ def first_come(claims: DataFrame, turn: Sequence[str]) -> DataFrame:
         claims = stage(join_lookup(claims, decided, turn, "left_anti"))
 
 
+def distinct_clashes(claims: DataFrame, turn: Sequence[str]) -> DataFrame:
+    """Claims that give the same winners, with one thing in place of all that the same set of turns claims."""
+    rivals = claims.groupBy("claim").agg(F.sort_array(F.collect_set(F.struct(*turn))).alias("rivals"))
+    return rivals.groupBy("rivals").agg(F.min("claim").alias("claim")).select(F.inline("rivals"), "claim")
+
+
 def _serve(turns: list[tuple[tuple, set]]) -> list[tuple]:
     served, given = [], set()
     for key, wanted in turns:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.times import day_of, on_days
 from tremorlake.operators.first_come import first_come
+from tremorlake.operators.membership import possibly_among
 from tremorlake.plans.feed import field_violations
 from tremorlake.schemas import FETCH
 from tremorlake.sources.scratch import stage
@@ -34,9 +35,13 @@ class Admission:
 
 
 def admit_new_days(
-    checked: DataFrame, stored: DataFrame, stored_days: Collection[date], file_violations: DataFrame | None = None
+    checked: DataFrame,
+    stored: DataFrame,
+    stored_days: Collection[date],
+    file_violations: DataFrame | None = None,
+    order: Sequence[str] = FETCH,
 ) -> Admission:
-    """Judge fetches as if they were loaded one by one, in order of fetching, into the raw table ``stored``.
+    """Judge fetches as if they were loaded one by one, by the columns ``order``, into the raw table ``stored``.
 
     A day's first acceptable fetch wins. Only ids that occur on several days tie one verdict to another, so all else
     is judged at once and just those ids are settled in order. ``checked`` is read several times.
@@ -49,7 +54,7 @@ def admit_new_days(
     findings = [
         field_violations(judged),
         _about_ids(copies.where("count > 1"), "repeated_id"),
-        _about_ids(copies.join(stored.select("id"), "id"), "known_id"),
+        _about_ids(copies.join(possibly_among(stored.select("id"), judged, "id"), "id"), "known_id"),
         _about_ids(copies.withColumn("shared", shared).where("shared"), "shared_id"),
     ]
     found = stage(_union(findings if file_violations is None else [*findings, file_violations]))
@@ -61,7 +66,7 @@ def admit_new_days(
         eligible.select(*FETCH, F.concat(F.lit("day "), F.col("request_day").cast("string")).alias("claim")),
         contested.join(eligible, _FETCH).select(*FETCH, F.concat(F.lit("id "), "id").alias("claim")),
     ]
-    admitted = first_come(_union(claims), FETCH)
+    admitted = first_come(_union(claims), order)
 
     outcome = (
         F.when(skipped | (F.col("admitted_at") < F.col("fetched_at")), "skipped")
@@ -71,8 +76,8 @@ def admit_new_days(
     outcomes = fetches.join(admitted.withColumnRenamed("fetched_at", "admitted_at"), "request_day", "left").select(
         "request_day", "fetched_at", "fetched_rows", "kept_rows", outcome.alias("outcome")
     )
-    taken = contested.join(admitted, _FETCH).select("id", F.struct(*FETCH).alias("taken_by"))
-    too_late = _about_ids(contested.join(taken, "id").where(F.col("taken_by") < F.struct(*FETCH)), "known_id")
+    taken = contested.join(admitted, _FETCH).select("id", F.struct(*order).alias("taken_by"))
+    too_late = _about_ids(contested.join(taken, "id").where(F.col("taken_by") < F.struct(*order)), "known_id")
     rejected = outcomes.where(F.col("outcome").isin(*REJECTIONS))
     return Admission(admitted, outcomes, _union([violations, too_late]).join(rejected, _FETCH, "left_semi"))
 
@@ -100,7 +105,7 @@ def id_clashes(rows: DataFrame, stored: DataFrame) -> DataFrame:
     copies = rows.groupBy("request_day", "fetched_at", "id").agg(F.count("*").alias("copies"))
     return (
         copies.withColumn("other_days", F.count("*").over(Window.partitionBy("id")) - 1)
-        .join(stored.select("id", day_of("time").alias("loaded_day")), "id", "left")
+        .join(possibly_among(stored, rows, "id").select("id", day_of("time").alias("loaded_day")), "id", "left")
         .where("copies > 1 OR other_days > 0 OR loaded_day IS NOT NULL")
     )
 

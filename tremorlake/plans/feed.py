@@ -29,9 +29,11 @@ def without_strays(feed: DataFrame) -> DataFrame:
     return feed.where(~_is_stray(parse_time(F.col("time"))))
 
 
-def kept_rows_by_day(feed: DataFrame) -> DataFrame:
-    """Every ``request_day`` with its number of rows that are not strays, which may be 0."""
-    return feed.groupBy("request_day").agg(F.count_if(~_is_stray(parse_time(F.col("time")))).alias("kept_rows"))
+def newest_fetch_sizes(feed: DataFrame) -> DataFrame:
+    """Each request day's newest fetch with its ``kept_rows``, those that are not strays, which may be 0."""
+    sizes = feed.groupBy(*FETCH).agg(F.count_if(~_is_stray(parse_time(F.col("time")))).alias("kept_rows"))
+    newest = sizes.groupBy("request_day").agg(F.max(F.struct(*FETCH, "kept_rows")).alias("fetch"))
+    return newest.select("fetch.*")
 
 
 def normalize(feed: DataFrame) -> DataFrame:

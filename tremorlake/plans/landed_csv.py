@@ -1,7 +1,8 @@
 """Reading landed CSV files, each by its own header.
 
 Spark's CSV source binds columns by position and expects one header for all files, but the feed's header drifts.
-So files arrive here whole, as the column ``body``, are cut into records, and have their fields picked by name.
+So a file, or a piece of a large one, arrives here as the column ``body``, is cut into records, and has its fields picked
+by name. A byte-order mark and blank lines are skipped, and lines end in CRLF if the header does.
 """
 
 from __future__ import annotations
@@ -10,15 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.text import is_integer, non_empty, parse_number, parse_time
-from tremorlake.limits import GROUP_ROWS
 from tremorlake.schemas import FEED_COLUMNS, FEED_HEADER
 
 # A record ends at the first line end outside quotes. The quantifiers are possessive, so no length overflows a stack.
-_RECORD = r'\G(?!\z)((?:[^"\n]++|"[^"]*+"?+)*+)\n?+'
+_RECORD = r'\G(?:\A\x{FEFF})?+(?!\z)((?:[^"\n]++|"[^"]*+"?+)*+)\n?+'
 # A field without its outer quotes, and the comma after it.
 _FIELD = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 
-_USUAL_RECORD_BYTES = 256
 # from_csv needs to know the number of fields, so records are padded to this many.
 _USUAL_WIDTH = 32
 # Without the second option, a NUL character next to a quote is taken for an escape.
@@ -36,7 +35,7 @@ def records(files: DataFrame) -> DataFrame:
 def headers_and_records(files: DataFrame) -> DataFrame:
     """The :func:`records`, and each file's header as record 0 with the feed's ``absent_columns``."""
     expected = F.lit(list(FEED_HEADER))
-    others = [name for name in files.columns if name not in ("body", "size_bytes")]
+    others = [name for name in files.columns if name != "body"]
     headers = F.array_repeat("_header", len(FEED_HEADER))
     places = F.zip_with(headers, expected, lambda header, name: F.array_position(header, name) - 1)
     absent = F.when(F.col("record_no") == 0, F.array_except(expected, "_header"))
@@ -110,26 +109,32 @@ def _split(files: DataFrame) -> DataFrame:
     columns = ", ".join(f"field_{number} string" for number in range(_USUAL_WIDTH))
     parsed = F.from_csv(F.concat(line, F.repeat(F.lit(","), padding)), columns, _QUOTING)
     fields = F.when(F.col("_parsed").isNull(), F.transform(_fields(line), non_empty)).otherwise(F.array("_parsed.*"))
-    return _spread_lines(files).withColumn("_parsed", F.when(usual, parsed)).withColumn("_fields", fields)
+    return _numbered_lines(files).withColumn("_parsed", F.when(usual, parsed)).withColumn("_fields", fields)
 
 
-def _spread_lines(files: DataFrame) -> DataFrame:
-    """Cut files into lines. Those of an oversized file are then shuffled, so that one task need not parse them all."""
-    size = F.col("size_bytes") if "size_bytes" in files.columns else F.octet_length("body")
-    oversized = size > GROUP_ROWS.of(files) * _USUAL_RECORD_BYTES
-    usual, large = (
-        files.where(chosen).select("*", F.posexplode(_lines()).alias("record_no", "_line")).drop("body")
-        for chosen in (~oversized, oversized)
-    )
-    return usual.union(large.repartition("object_key", "record_no"))
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    marked = files.withColumn("_crlf", _first_line().endswith("\r"))
+    lines = marked.select("*", F.posexplode(_lines()).alias("record_no", "_line")).drop("body")
+    line = F.when(F.col("_crlf"), _without_return(F.col("_line"))).otherwise(F.col("_line"))
+    # Under a header of one column, a blank line is a record with an empty field.
+    is_blank = (F.col("_line") == F.when(F.col("_crlf"), "\r").otherwise("")) & (F.size("_header") > 1)
+    return lines.where(~is_blank).withColumn("_line", line)
 
 
 def _lines() -> Column:
     return F.regexp_extract_all("body", F.lit(_RECORD), 1)
 
 
+def _first_line() -> Column:
+    return F.regexp_extract("body", _RECORD, 1)
+
+
 def _header() -> Column:
-    return _fields(F.regexp_extract("body", _RECORD, 1))
+    return _fields(_without_return(_first_line()))
+
+
+def _without_return(line: Column) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _fields(line: Column) -> Column:

@@ -1,4 +1,7 @@
-"""The landing zone: each day's answer from the feed, kept as CSV files in ``earthquakes/<day>``."""
+"""The landing zone: each day's answer from the feed, kept as CSV files in the folder ``earthquakes/<day>``.
+
+Other tools may have landed a day as the one file ``earthquakes/<day>.csv``. It is read until the day has a folder.
+"""
 
 from __future__ import annotations
 
@@ -12,10 +15,13 @@ from pyspark.sql import functions as F
 from tremorlake.concurrency import for_each
 from tremorlake.limits import GROUP_ROWS
 from tremorlake.schemas import FEED_HEADER, LANDED_FILES
-from tremorlake.sources.files import filled_subfolders, full_address, make_folder
+from tremorlake.sources.files import file_names, filled_subfolders, full_address, make_folder
 from tremorlake.sources.frames import empty_frame
+from tremorlake.sources.large_csv import read_in_pieces
 
 _PREFIX = "earthquakes"
+_ANY_DAY = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]"
+_USUAL_RECORD_BYTES = 256
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -41,22 +47,28 @@ class LandingZone:
 
     def days(self, among: Iterable[date] | None = None) -> set[date]:
         """The days that have a file, even one without records."""
-        names = None if among is None else {str(day) for day in among}
-        folders = filled_subfolders(self.spark, f"{self.location}/{_PREFIX}", ".csv", names)
-        return {date.fromisoformat(name) for name in folders}
+        return set(self._paths(among))
 
     def files(self, days: Iterable[date] | None = None) -> DataFrame:
-        """One row per landed file: ``object_key``, ``request_day``, ``landed_at``, ``size_bytes`` and ``body``."""
-        folders = [self._folder(day) for day in sorted(self.days(days))]
-        if not folders:
+        """One row per landed file: ``object_key``, ``request_day``, ``landed_at`` and ``body``.
+
+        A large file is never held whole. It comes as several rows, each with the header and some of its records.
+        """
+        paths = sorted(self._paths(days).values())
+        if not paths:
             return empty_frame(self.spark, LANDED_FILES.schema)
-        return _as_landed_files(self.spark.read.load(folders, "binaryFile", pathGlobFilter="*.csv"))
+        listed = self.spark.read.load(paths, "binaryFile", pathGlobFilter="*.csv")
+        is_large = F.col("length") > GROUP_ROWS.of(listed) * _USUAL_RECORD_BYTES
+        bodies = _with_bodies(listed.where(~is_large))
+        if large := [row.path for row in listed.where(is_large).select("path").collect()]:
+            bodies = bodies.unionByName(read_in_pieces(self.spark, large, GROUP_ROWS.of(listed) // 10 + 1))
+        return _as_landed_files(bodies)
 
     def stream(self) -> DataFrame:
-        """The :meth:`files` as a stream that discovers them as they are landed."""
+        """A stream that discovers the files as they are landed, with all columns of :meth:`files` but ``body``."""
         columns = "path string, modificationTime timestamp, length bigint, content binary"
-        pattern = f"{self.location}/{_PREFIX}/????-??-??/*.csv"
-        return _as_landed_files(self.spark.readStream.load(pattern, "binaryFile", columns))
+        pattern = f"{self.location}/{_PREFIX}/{{{_ANY_DAY}/*.csv,{_ANY_DAY}.csv}}"
+        return _as_landed_files(_with_bodies(self.spark.readStream.load(pattern, "binaryFile", columns))).drop("body")
 
     def write(self, records: DataFrame, sizes: Mapping[date, int]) -> None:
         """Replace the files of the days in ``sizes``, which says how many of the ``records`` each has."""
@@ -91,15 +103,27 @@ class LandingZone:
     def _folder(self, day: date) -> str:
         return f"{self.location}/{landing_key(day)}"
 
+    def _paths(self, among: Iterable[date] | None) -> dict[date, str]:
+        """The folder or the single file of each landed day."""
+        root, names = f"{self.location}/{_PREFIX}", None if among is None else {str(day) for day in among}
+        singles = file_names(self.spark, f"{root}/{_ANY_DAY}.csv")
+        entries = [name for name in singles if names is None or name.removesuffix(".csv") in names]
+        entries += filled_subfolders(self.spark, root, ".csv", names)
+        return {date.fromisoformat(name.removesuffix(".csv")): f"{root}/{name}" for name in entries}
+
+
+def _with_bodies(files: DataFrame) -> DataFrame:
+    return files.select("path", "modificationTime", F.col("content").cast("string").alias("body"))
+
 
 def _as_landed_files(files: DataFrame) -> DataFrame:
     since_1970 = F.unix_micros("modificationTime") * F.expr("INTERVAL '0.000001' SECOND")
+    key = rf"{_PREFIX}/([0-9-]{{10}})(?:/[^/]*)?\.csv$"
     return files.select(
-        F.substring_index("path", "/", -3).alias("object_key"),
-        F.element_at(F.split("path", "/"), -2).cast("date").alias("request_day"),
+        F.regexp_extract("path", key, 0).alias("object_key"),
+        F.regexp_extract("path", key, 1).cast("date").alias("request_day"),
         (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).alias("landed_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").cast("string").alias("body"),
+        "body",
     )
 
 
