@@ -6,13 +6,15 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.rows import at, data_files, event, fetched, frame, landed, local_path, march
+from tests.rows import PLACES, at, data_files, event, fetched, frame, landed, local_path, march
 from tremorlake.jobs.ingest import land, load_landed_days
+from tremorlake.jobs.schedule import run_day
 from tremorlake.plans.landed_csv import records
 from tremorlake.queries import checks, ingest, places, reports, seismology
-from tremorlake.schemas import FEED, LANDED_FILES, RAW
+from tremorlake.schemas import FACT, FEED, GAZETTEER, RAW
 from tremorlake.sources.scratch import shared_folder, stage, staged
 
 
@@ -32,6 +34,7 @@ def plan_of(spark, data_dir, capsys, configure):
     "query",
     [
         ingest.normalize_feed,
+        ingest.landed_csv_scan,
         checks.landed_header_check,
         checks.feed_violations,
         checks.implausible_events,
@@ -42,13 +45,39 @@ def test_row_by_row_work_needs_neither_a_shuffle_nor_python(plan_of, query):
     assert not re.search("Exchange|Python|Arrow", plan_of(query))
 
 
-def test_only_the_records_of_an_oversized_file_are_shuffled(spark, tight_limits):
-    files = [landed(name, 1, [fetched("a", 1)] * size) for name, size in [("small", 10), ("large", 200)]]
-    parsed = records(frame(spark, LANDED_FILES, files)).withColumn("task", F.spark_partition_id())
+def test_landed_bodies_are_scanned_once(plan_of):
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan_of(ingest.landed_csv_scan))) == 1
+
+
+def test_only_the_records_of_an_oversized_file_are_shuffled(warehouse, tight_limits, configure):
+    configure("spark.sql.files.maxPartitionBytes", 4000)
+    folder = local_path(f"{warehouse.landing.location}/earthquakes/2026-03-01")
+    folder.mkdir(parents=True)
+    for name, size in [("small", 10), ("large", 200)]:
+        (folder / f"{name}.csv").write_text(landed(name, 1, [fetched("a", 1)] * size)["body"])
+    parsed = records(warehouse.landing.files()).withColumn("task", F.spark_partition_id())
     tasks = parsed.groupBy("object_key").agg(F.count("*"), F.count_distinct("task") > 1).drop("object_key")
     assert sorted(tasks.collect()) == [(10, False), (200, True)]
 
 
+@pytest.mark.parametrize("table", [RAW, FACT], ids=lambda table: table.name)
+def test_stored_ids_are_thinned_out_before_any_shuffle(spark, warehouse, configure, monkeypatch, table):
+    gazetteer, plans, write = frame(spark, GAZETTEER, PLACES), [], DataFrameWriter.parquet
+    run_day(warehouse, frame(spark, FEED, [fetched("a", 1)]), gazetteer, march(1))
+
+    def write_and_note_plan(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note_plan)
+    run_day(warehouse, frame(spark, FEED, [fetched("b", 2)]), gazetteer, march(2))
+    history = rf"FileScan parquet \[id#.*/{table.name}/event_date=2026-03-01"
+    above_scans = [plan[: scan.start()] for plan in plans for scan in re.finditer(history, plan)]
+    assert above_scans and all("LeftSemi" in above.rpartition("Exchange")[2] for above in above_scans)
+
+
 def test_a_crowded_day_is_written_by_several_tasks(spark, warehouse, tight_limits):
     land(warehouse, frame(spark, FEED, [fetched(str(number), 1) for number in range(200)]))
     load_landed_days(warehouse)

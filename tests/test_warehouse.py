@@ -3,13 +3,16 @@ from __future__ import annotations
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.rows import OVERLONG_REGION, PLACES, at, data_files, event, fetched, frame, march
+from tests.rows import OVERLONG_REGION, PLACES, at, data_files, event, fetched, frame, march, star_rows
+from tremorlake.functions.times import days_in, on_days
 from tremorlake.jobs.corrections import restate_days
 from tremorlake.jobs.marts import load_marts, merge_late_events
+from tremorlake.jobs.repair import import_repaired
 from tremorlake.jobs.schedule import backfill, run_day
 from tremorlake.jobs.star import export_wide, load_star, regeocode_locations
 from tremorlake.plans.audits import star_integrity
 from tremorlake.plans.marts import stacked
+from tremorlake.plans.star import Star
 from tremorlake.schemas import (
     ALL_COUNT,
     COUNTRY_COUNT,
@@ -21,6 +24,7 @@ from tremorlake.schemas import (
     GAZETTEER,
     MART_TABLES,
     RAW,
+    STAR_QUARANTINE,
     STAR_REJECTIONS,
     STAR_TABLES,
 )
@@ -165,8 +169,44 @@ def test_an_imported_star_is_continued_and_counted(spark, undisturbed, warehouse
     assert (report.skipped, report.rejected, report.loaded) == ({march(1)}, {march(5): "known_id"}, {march(6)})
     assert warehouse.read(FACT, [march(6)]).first().time_id == 9
     assert load_marts(warehouse).rows_written == {"all_count": 4, "country_count": 8, "region_count": 4}
-    with pytest.raises(ValueError, match="imported"):
-        restate_days(warehouse, frame(spark, FEED, [fetched("other", 1)]), gazetteer)
+    restate_days(warehouse, frame(spark, FEED, [fetched("other", 1)]), gazetteer)
+    assert_same_rows(warehouse.read(FACT, [march(1)]).select("id", "time_id"), [("other", 10)])
+    assert_same_rows(warehouse.read(ALL_COUNT, [march(1)]), [("2026-03-01", 1, march(1))])
+    assert star_integrity(warehouse.star()).isEmpty()
+
+
+@pytest.fixture
+def broken_star(spark) -> Star:
+    """Facts 1 to 3 share a location across two days, fact 4 has no magnitude and fact 5 no time."""
+    rows = star_rows([{"time": at(day)} for day in (1, 1, 2, 2, 3)])
+    rows[FACT][1]["location_id"] = rows[FACT][2]["location_id"] = 1
+    rows[FACT][3]["magnitude_id"] = rows[FACT][4]["time_id"] = 70
+    return Star.of(lambda table: frame(spark, table, rows[table]))
+
+
+def test_one_day_of_an_imported_star_is_read_with_only_the_undated_rows(warehouse, broken_star):
+    warehouse.import_tables(broken_star.tables)
+    days = {1: None, 2: None, 3: None, 4: march(2), 5: None}
+    assert_same_rows(warehouse.read(DIM_LOCATION).select("id", "event_date"), days.items())
+    for star in (warehouse.star([march(2)]), warehouse.star().during(on_days("time", [march(2)]))):
+        assert_same_rows(star.events("time_id", "location_id").select("id"), [("e3",), ("e4",)])
+        assert {day for rows in star.tables.values() for day in days_in(rows, "event_date")} == {march(2), None}
+
+
+def test_a_repaired_star_has_one_row_for_each_fact_and_needs_no_repair(spark, warehouse, broken_star, tmp_path):
+    report = import_repaired(warehouse, broken_star)
+    assert_same_rows(warehouse.read(FACT).select("id", "location_id"), [("e1", 1), ("e2", 6), ("e3", 7)])
+    assert (report.kept[DIM_LOCATION.name], report.copied[DIM_LOCATION.name]) == (1, 2)
+    assert report.set_aside == {"fact_earthquakes": 2, "dim_time": 2, "dim_location": 4, "dim_magnitude": 2}
+    reasons = [("e4", "no row in dim_magnitude"), ("e5", "no row in dim_time")]
+    assert_same_rows(warehouse.read(STAR_QUARANTINE[FACT]).select("id", "reason"), reasons)
+    assert star_integrity(warehouse.star([march(2)])).isEmpty()
+
+    again = Warehouse(spark, str(tmp_path / "again"))
+    report = import_repaired(again, warehouse.star())
+    assert contents(again, STAR_TABLES) == contents(warehouse, STAR_TABLES) and not any(report.set_aside.values())
+    with pytest.raises(ValueError, match="already has a star"):
+        import_repaired(again, broken_star)
 
 
 @pytest.mark.parametrize("crash_at", [None, RAW, COUNTRY_COUNT], ids=["no crash", "raw", "marts"])
@@ -183,6 +223,8 @@ def test_restating_reaches_every_layer_and_no_other_day(
     assert all(warehouse.days(table) == {march(1), march(2)} for table in (*STAR_TABLES, *MART_TABLES))
     assert_same_rows(warehouse.read(COUNTRY_COUNT, [march(1)]), [("2026-03-01", "US", 2, march(1))])
     assert star_integrity(warehouse.star()).isEmpty() and untouched <= data_files(warehouse.location)
+    for table in (RAW, *STAR_TABLES, *MART_TABLES):
+        assert rows_of(spark.read.parquet(warehouse.table(table).path)) == rows_of(warehouse.read(table))
 
 
 def test_late_events_are_merged_once(spark, undisturbed, warehouse, gazetteer):

@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.functions.times import day_range
 from tremorlake.jobs import corrections, schedule
-from tremorlake.jobs.ingest import land, load_landed_days
+from tremorlake.jobs.ingest import import_landing_zone, land, load_landed_days
 from tremorlake.jobs.marts import load_marts
-from tremorlake.jobs.publish import publish_marts
+from tremorlake.jobs.publish import publish_marts, sync_marts
+from tremorlake.jobs.repair import import_repaired
 from tremorlake.jobs.report import LoadReport
 from tremorlake.jobs.star import load_star
 from tremorlake.queries import checks, ingest, loads, places, reports, seismology, streams, tables
 from tremorlake.schemas import GAZETTEER, MART_TABLES
 from tremorlake.session import build_session
 from tremorlake.sources.database import Database
+from tremorlake.sources.dataset import Dataset
 from tremorlake.sources.feed_service import scan_feed
 from tremorlake.sources.scratch import staged
 from tremorlake.sources.warehouse import Warehouse
@@ -35,6 +37,8 @@ _OPTIONS = {
     "end": {"type": date.fromisoformat, "help": "day after the last; without it, only the first day is run"},
     "open-from": {"required": True, "type": date.fromisoformat, "help": "first day that is still being delivered"},
     "url": {"required": True, "help": "JDBC address of the database"},
+    "schema": {"help": "schema of the marts in the database, such as dm; without it, the user's own"},
+    "landing": {"required": True, "help": "location of an existing landing zone, with earthquakes/<day>.csv in it"},
     "properties": {"type": Path, "help": "file with one name=value per line, such as user and password"},
     "statement": {"required": True, "help": "Spark SQL over pdl.*, cl.*, dm.* and audit.*"},
     "tables": {"required": True, "help": "folder of input tables"},
@@ -98,9 +102,19 @@ class _Commands:
 
     def publish(self) -> list[LoadReport]:
         """Copy the marts' new days to the database that dashboards query."""
-        lines = self._given.properties.read_text().splitlines() if self._given.properties else []
-        database = Database(self._spark, self._given.url, dict(line.split("=", 1) for line in lines if line))
-        return [publish_marts(database, self._warehouse().finished(MART_TABLES))]
+        return [publish_marts(self._database(), self._warehouse().finished(MART_TABLES))]
+
+    def sync(self) -> list[LoadReport]:
+        """Make the marts in the database equal to the warehouse's, rewriting only the days that differ."""
+        return [sync_marts(self._database(), self._warehouse().finished(MART_TABLES))]
+
+    def import_landing(self) -> list[LoadReport]:
+        """Load all days of a landing zone that another tool filled into the raw layer."""
+        return [import_landing_zone(self._spark, self._given.landing, self._given.warehouse)]
+
+    def import_star(self) -> list[LoadReport]:
+        """Take over an existing star, copying shared rows and setting broken ones aside."""
+        return [import_repaired(self._warehouse(), Dataset(self._spark, self._given.tables).star)]
 
     def sql(self) -> list[LoadReport]:
         """Run SQL over the warehouse."""
@@ -121,6 +135,11 @@ class _Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self._spark, self._given.warehouse)
 
+    def _database(self) -> Database:
+        lines = self._given.properties.read_text().splitlines() if self._given.properties else []
+        properties = dict(line.split("=", 1) for line in lines if line)
+        return Database(self._spark, self._given.url, properties, schema=self._given.schema)
+
     def _gazetteer(self) -> DataFrame:
         return self._spark.read.parquet(self._given.gazetteer).select(*GAZETTEER.columns).to(GAZETTEER.schema)
 
@@ -133,7 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(action: Callable, options: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        name = action.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         for option in options.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
         command.set_defaults(action=action)
@@ -146,7 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     add(_Commands.marts, "warehouse start end")
     add(_Commands.restate, "warehouse feed gazetteer start end")
     add(_Commands.follow, "warehouse gazetteer open-from")
-    add(_Commands.publish, "warehouse url properties")
+    add(_Commands.publish, "warehouse url properties schema")
+    add(_Commands.sync, "warehouse url properties schema")
+    add(_Commands.import_landing, "warehouse landing")
+    add(_Commands.import_star, "warehouse tables")
     add(_Commands.sql, "warehouse statement output")
     query = add(_Commands.query, "tables output")
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")

@@ -13,6 +13,7 @@ from tremorlake.jobs.ingest import RawReport, summarize, write_admitted
 from tremorlake.jobs.marts import load_marts
 from tremorlake.jobs.report import LoadReport
 from tremorlake.jobs.star import load_star
+from tremorlake.operators.membership import possibly_among
 from tremorlake.plans.admission import admit_replacements
 from tremorlake.plans.feed import check, latest_fetches
 from tremorlake.plans.revisions import newest_versions
@@ -29,6 +30,7 @@ def upsert_revisions(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """
     raw = warehouse.table(RAW)
     stored = raw.read().select("id", F.col("updated").alias("stored_updated"), F.col(DAY).alias("stored_day"))
+    stored = possibly_among(stored, feed, "id")
     newer = newest_versions(feed).join(stored, "id", "left").where("stored_day IS NULL OR updated > stored_updated")
     changes = stage(newer.withColumn(DAY, day_of("time")))
     days = raw.partitions_of(changes.select(F.explode(F.array_compact(F.array(DAY, "stored_day"))).alias(DAY)))
@@ -62,8 +64,6 @@ def restate_days(warehouse: Warehouse, feed: DataFrame, gazetteer: DataFrame) ->
     """
 
     def reopen(days: Collection[date]) -> None:
-        if imported := warehouse.imported_days(days):
-            raise ValueError(f"The star rows of {min(imported)} were imported without a day and cannot be replaced.")
         warehouse.reopen(MART_TABLES, days)
         warehouse.reopen(STAR_TABLES, days)
 

@@ -40,7 +40,7 @@ def load_marts(warehouse: Warehouse, days: Collection[date] | None = None) -> Lo
 
 def load_marts_from(warehouse: Warehouse, star: Star) -> LoadReport:
     """Count the days of any star that the marts lack."""
-    return _load(warehouse, marts.star_counts(star.during(~on_days("time", warehouse.days(ALL_COUNT))))).log()
+    return _load(warehouse, marts.star_counts(star.without_days(warehouse.days(ALL_COUNT)))).log()
 
 
 def _stored_counts(warehouse: Warehouse, days: set[date]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tremorlake.functions.times import day_of, on_days
 from tremorlake.jobs.report import LoadReport
 from tremorlake.operators.constraints import Constraints
+from tremorlake.operators.membership import possibly_among
 from tremorlake.operators.ordering import number_slots, sort_into_slots
 from tremorlake.plans import star as plan
 from tremorlake.plans.geocoding import reverse_geocode
@@ -59,7 +60,8 @@ def _load(warehouse: Warehouse, pending: DataFrame, gazetteer: DataFrame) -> Loa
 
     A day is rejected whole if a region or country is too long, or if the fact has one of its ids.
     """
-    star, own_days = _key_holders(warehouse)
+    loaded = warehouse.days(DIM_TIME)
+    star = _key_holders(warehouse, loaded)
     # This is the only shuffle of whole events. It balances the geocoding, orders the keys, and leaves each task with
     # few days, so that the four writes need none of their own.
     in_order = sort_into_slots(pending.select(*_RAW_COLUMNS_IN_STAR), plan.KEY_ORDER).withColumn(DAY, day_of("time"))
@@ -72,35 +74,33 @@ def _load(warehouse: Warehouse, pending: DataFrame, gazetteer: DataFrame) -> Loa
         if rejected:
             warehouse.table(STAR_REJECTIONS).write(violations)
         numbered = number_slots(events.where(on_days(DAY, sizes)), "number", runs=[DAY])
-        keyed = plan.continue_keys(numbered, plan.last_keys(star, _newest_keys(warehouse, own_days)))
+        keyed = plan.continue_keys(numbered, plan.last_keys(star, _newest_keys(warehouse, loaded)))
         warehouse.commit(STAR_TABLES, {table: plan.table_of(keyed, table) for table in STAR_TABLES}, clustered=True)
     return _report(sizes, rejected)
 
 
 def _violations(events: DataFrame, star: Star) -> DataFrame:
     overlong = events.select(DAY, "id", F.inline(Constraints(_GEOCODED_FIELDS).violations()))
-    known = events.join(star[FACT].select("id"), "id").selectExpr(
+    known = events.join(possibly_among(star[FACT].select("id"), events, "id"), "id").selectExpr(
         DAY, "id", "'id' AS column_name", "'known_id' AS rule", "id AS field_text"
     )
     return overlong.unionByName(known)
 
 
-def _key_holders(warehouse: Warehouse) -> tuple[Star, set[date]]:
-    """The rows of the star that hold all its ids and keys, and the days that the warehouse loaded itself.
+def _key_holders(warehouse: Warehouse, loaded: set[date]) -> Star:
+    """The rows of the star that hold all its ids and keys.
 
-    On those days the dimensions have exactly the fact's keys, so only imported dimension rows are included.
+    On the days that the warehouse loaded itself the dimensions have exactly the fact's keys, so those are left out.
     """
-    loaded = warehouse.days(DIM_TIME)
-    own_days = warehouse.days(FACT, loaded)
-    partitions = {FACT: own_days | {UNDATED}, DIM_TIME: loaded - own_days}
-    return Star.of(lambda table: warehouse.read(table, partitions.get(table, {UNDATED}))), own_days
+    imported = warehouse.imported_days(loaded)
+    return Star.of(lambda table: warehouse.read(table, (loaded if table == FACT else imported) | {UNDATED}))
 
 
-def _newest_keys(warehouse: Warehouse, own_days: set[date]) -> dict[str, int] | None:
+def _newest_keys(warehouse: Warehouse, loaded: set[date]) -> dict[str, int] | None:
     """The keys that the newest day ends with. They are nearly always the last of all."""
-    if not own_days:
+    if not loaded or not warehouse.has_day(FACT, max(loaded)):
         return None
-    return warehouse.read(FACT, [max(own_days)]).agg(*(F.max(key).alias(key) for key in DIMENSIONS)).first().asDict()
+    return warehouse.read(FACT, [max(loaded)]).agg(*(F.max(key).alias(key) for key in DIMENSIONS)).first().asDict()
 
 
 def _report(sizes: dict[date, int], rejected: dict[date, str]) -> LoadReport:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,10 @@ KEY_ORDER = ("time", "id")
 
 @dataclass(frozen=True)
 class Star:
-    """The four tables of a star. There are no foreign keys: a fact may refer to a row that is absent or shared."""
+    """The four tables of a star. There are no foreign keys: a fact may refer to a row that is absent or shared.
+
+    A table may have ``event_date``, the one day of all the events that a row serves, or null if there is no such day.
+    """
 
     tables: Mapping[Table, DataFrame]
 
@@ -29,15 +33,25 @@ class Star:
         return cls({table: read(table) for table in STAR_TABLES})
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self.tables[table]
+        return self.tables[table].drop(DAY)
 
     def dimension(self, key: str) -> DataFrame:
         """The dimension that the fact's column ``key`` refers to, with its id under that name."""
         return self[DIMENSIONS[key]].withColumnRenamed("id", key)
 
     def during(self, condition: Column) -> Star:
-        """The star with only the times that meet ``condition``. Facts of other times then join to nothing."""
-        return Star({**self.tables, DIM_TIME: self[DIM_TIME].where(condition)})
+        """The star with only the times that meet ``condition``. Facts of other times then join to nothing.
+
+        Of the tables that have ``event_date``, only the days of those times and the undated rows are read.
+        """
+        tables = {**self.tables, DIM_TIME: self.tables[DIM_TIME].where(condition)}
+        if dated := [table for table, rows in tables.items() if DAY in rows.columns]:
+            is_needed = F.col(DAY).isNull() | on_days(DAY, days_in(tables[DIM_TIME], "time"))
+            tables |= {table: tables[table].where(is_needed) for table in dated}
+        return Star(tables)
+
+    def without_days(self, days: Iterable[date]) -> Star:
+        return self.during(~on_days(DAY if DAY in self.tables[DIM_TIME].columns else "time", days))
 
     def events(self, *keys: str) -> DataFrame:
         """The facts that have a row in each of the dimensions named by ``keys``, with those rows' attributes.
@@ -47,6 +61,18 @@ class Star:
         return reduce(lambda joined, key: joined.join(self.dimension(key), key), keys, self[FACT])
 
 
+def dated_facts(facts: DataFrame, times: DataFrame) -> DataFrame:
+    """Give facts the ``event_date`` of their row in the time dimension, or null if there is none."""
+    return facts.join(times.select(F.col("id").alias("time_id"), day_of("time").alias(DAY)), "time_id", "left")
+
+
+def dated_dimension(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Give a dimension's rows the ``event_date`` that all their dated ``facts`` have, or null if there is none."""
+    is_one_day = (F.min(DAY) == F.max(DAY)) & (F.count(DAY) == F.count("*"))
+    days = facts.groupBy(F.col(key).alias("id")).agg(F.when(is_one_day, F.min(DAY)).alias(DAY))
+    return rows.join(days, "id", "left")
+
+
 def pending_events(raw: DataFrame, star: Star) -> DataFrame:
     """The raw events of the days that the star does not have."""
     return raw.where(~_on_loaded_day(star))

@@ -164,6 +164,9 @@ QUARANTINE = Table(
     "quarantine",
     (Field("fetched_at", TIMESTAMP), Field("row_id", BIGINT), *_optional(STRING, *FEED_COLUMNS, "outcome", "reason")),
 )
+STAR_QUARANTINE = {
+    table: Table("audit", f"{table.name}_quarantine", (*table.fields, Field("reason", STRING))) for table in STAR_TABLES
+}
 
 # Inputs.
 FEED = Table(

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from tremorlake import schemas
 from tremorlake.concurrency import for_each
 from tremorlake.functions.times import day_of, on_days
-from tremorlake.plans.star import Star
-from tremorlake.schemas import DAY, DIM_TIME, FACT, MART_TABLES, RAW, STAR_TABLES, Table
-from tremorlake.sources.files import full_address
+from tremorlake.plans.star import Star, dated_dimension, dated_facts
+from tremorlake.schemas import DAY, DIM_TIME, DIMENSIONS, FACT, MART_TABLES, RAW, STAR_TABLES, Table
+from tremorlake.sources.files import exists, full_address
 from tremorlake.sources.landing import LandingZone
 from tremorlake.sources.tables import PartitionedTable
 
 UNDATED = None
-"""The partition of imported rows that carry no time of their own."""
+"""The partition of imported rows that serve the events of several days or of none."""
 
-_SQL_TABLES = (RAW, *STAR_TABLES, *MART_TABLES, schemas.RAW_REJECTIONS, schemas.STAR_REJECTIONS, schemas.QUARANTINE)
+_REJECTIONS = (schemas.RAW_REJECTIONS, schemas.STAR_REJECTIONS)
+_SQL_TABLES = (RAW, *STAR_TABLES, *MART_TABLES, *_REJECTIONS, schemas.QUARANTINE, *schemas.STAR_QUARANTINE.values())
 
 
 class Warehouse:
@@ -36,6 +37,7 @@ class Warehouse:
         self.location = full_address(spark, location)
         self.landing = LandingZone(spark, f"{self.location}/landing")
         self._on_written = on_written
+        self._imported_days = f"{self.location}/audit/imported_days"
 
     def table(self, table: Table) -> PartitionedTable:
         path = f"{self.location}/{table.layer}/{table.name}"
@@ -60,15 +62,16 @@ class Warehouse:
     def star(self, days: Iterable[date] | None = None) -> Star:
         """The completely loaded part of the star, or what is needed to join the events of some days."""
         if days is None:
-            tables = self.finished(STAR_TABLES)
-        else:
-            loaded = self.days(DIM_TIME, days)
-            tables = self._read_all(STAR_TABLES, loaded | {UNDATED} if self.imported_days(loaded) else loaded)
-        return Star({table: rows.drop(DAY) for table, rows in tables.items()})
+            return Star(self.finished(STAR_TABLES))
+        loaded = self.days(DIM_TIME, days)
+        return Star(self._read_all(STAR_TABLES, loaded | {UNDATED} if self.imported_days(loaded) else loaded))
 
     def imported_days(self, among: Collection[date]) -> set[date]:
-        """The star's days whose facts are in the undated partition."""
-        return self.days(DIM_TIME, among) - self.days(FACT, among)
+        """The days that came with an imported star, on which a fact may lack a dimension row or share one."""
+        if not among or not exists(self.spark, self._imported_days):
+            return set()
+        listed = self.spark.read.schema(f"{DAY} date").parquet(self._imported_days)
+        return {day for (day,) in listed.collect()} & set(among)
 
     def unfinished_days(self, layer: Sequence[Table]) -> set[date]:
         """The days that a stopped run wrote to some of a layer's tables, but not to the last."""
@@ -92,6 +95,11 @@ class Warehouse:
         """Make loaded days pending again, so that the layer's next load rebuilds them."""
         self.table(layer[-1]).withdraw(days)
 
+    def withdraw(self, days: Collection[date]) -> None:
+        """Take days out of every table, in the reverse order of loading, as if they had never been judged."""
+        for table in reversed((*_REJECTIONS, RAW, *STAR_TABLES, *MART_TABLES)):
+            self.table(table).withdraw(days)
+
     def withdraw_unfinished(self, layer: Sequence[Table]) -> None:
         """Withdraw the half-written days of a layer that no load is going to replace."""
         unfinished = self.unfinished_days(layer)
@@ -101,17 +109,25 @@ class Warehouse:
     def import_tables(self, tables: Mapping[Table, DataFrame]) -> None:
         """Start a new warehouse from existing raw and star tables, keeping their rows and keys as they are.
 
-        Tables with a time are split into days. The others go to the undated partition without a shuffle,
-        because an imported dimension row may serve events of several days or none.
+        Facts get their day from the time dimension, and the other dimensions from their facts. Only rows that serve
+        events of several days or of none, as far as the given tables tell, go to the undated partition.
         """
         filled = [table.name for table in tables if self.table(table).partitions()]
         if filled:
             raise ValueError(f"Cannot import into tables that already have rows: {', '.join(filled)}")
 
+        given = {table: rows.drop(DAY) for table, rows in tables.items()}
+        dated = {table: rows.withColumn(DAY, day_of("time")) for table, rows in given.items() if "time" in rows.columns}
+        if DIM_TIME in given:
+            dated[DIM_TIME].select(DAY).distinct().write.mode("append").parquet(self._imported_days)
+        if DIM_TIME in given and FACT in given:
+            dated[FACT] = dated_facts(given[FACT], given[DIM_TIME])
+            others = {key: table for key, table in DIMENSIONS.items() if table in given and table != DIM_TIME}
+            dated |= {table: dated_dimension(given[table], dated[FACT], key) for key, table in others.items()}
+
         def copy(table: Table) -> None:
-            dated = "time" in table.columns
-            day = day_of("time") if dated else F.lit(UNDATED).cast("date")
-            self.table(table).write(tables[table].withColumn(DAY, day), clustered=not dated)
+            undated = given[table].withColumn(DAY, F.lit(UNDATED).cast("date"))
+            self.table(table).write(dated.get(table, undated), clustered=table not in dated)
 
         for_each(self.spark, copy, tables)
 
