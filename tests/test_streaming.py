@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.comparing import assert_same_rows, assert_same_table, run_sql
-from tests.rows import PLACES, fetched, frame, landed, march, write_file
+from tests.rows import PLACES, at, data_files, event, fetched, frame, landed, local_path, march, write_file
 from tremorlake.functions.times import on_days
+from tremorlake.plans.marts import stacked
 from tremorlake.queries import sql
-from tremorlake.schemas import ALL_COUNT, FEED, GAZETTEER, LANDED_FILES, RAW
+from tremorlake.schemas import ALL_COUNT, FEED, GAZETTEER, LANDED_FILES, MART_TABLES, RAW, RAW_REJECTIONS, STAR_TABLES
 from tremorlake.sources.dataset import Dataset
 from tremorlake.streaming import events, feed
 from tremorlake.streaming.landing import follow_landing
+from tremorlake.streaming.revisions import follow_revisions
 
 STREAMS = {
     "stream_daily_count": (FEED, feed.daily_counts),
@@ -90,3 +93,71 @@ def test_a_day_that_spans_batches_and_a_stop_is_judged_whole(spark, monkeypatch,
     assert warehouse.days(ALL_COUNT) == {march(1)}
     assert {rejection for report in run() for rejection in report.rejected.items()} == {(march(2), "invalid")}
     assert_same_rows(warehouse.read(ALL_COUNT).drop("date"), [(2, march(1)), (1, march(3))])
+
+
+@pytest.fixture
+def land_and_follow(spark, warehouse):
+    """Put files into the landing zone, run the stream to its end, and return the days that it rejected."""
+
+    def run(*files: dict) -> dict:
+        for file in files:
+            path = local_path(f"{warehouse.landing.location}/{file['object_key']}")
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text(file["body"])
+        zone = warehouse.landing
+        reports = follow_landing(warehouse, zone.stream(), zone.files, frame(spark, GAZETTEER, PLACES))
+        return {day: reason for report in reports for day, reason in report.rejected.items()}
+
+    return run
+
+
+def test_a_file_that_comes_after_a_finished_run_has_its_day_judged_again(spark, warehouse, land_and_follow):
+    assert land_and_follow(*(landed("a", day, [fetched(f"a{day}", day)]) for day in (1, 2, 3))) == {}
+    untouched = {file for file in data_files(warehouse.location) if file.parent.name == "event_date=2026-03-03"}
+    valid, invalid = landed("b", 1, [fetched("b1", 1)]), landed("b", 2, [fetched("b2", 2, mag=None)])
+    assert land_and_follow(valid, invalid) == {march(2): "invalid"}
+    assert_same_rows(warehouse.read(ALL_COUNT).drop("date"), [(2, march(1)), (1, march(3))])
+    assert all(warehouse.days(table) == {march(1), march(3)} for table in (RAW, *STAR_TABLES, *MART_TABLES))
+    assert untouched <= data_files(warehouse.location)
+
+
+def test_an_earlier_day_takes_its_id_from_a_later_one_and_can_give_it_back(warehouse, land_and_follow):
+    land_and_follow(landed("a", 4, [fetched("shared", 4)]) | {"object_key": "earthquakes/2026-03-04.csv"})
+    assert land_and_follow(landed("a", 3, [fetched("shared", 3)])) == {march(4): "known_id"}
+    assert warehouse.days(ALL_COUNT) == {march(3)}
+    assert land_and_follow(landed("b", 3, [fetched("faulty", 3, mag=None)])) == {march(3): "invalid"}
+    assert (warehouse.days(ALL_COUNT), warehouse.days(RAW_REJECTIONS)) == ({march(4)}, {march(3)})
+
+
+def test_a_late_event_joins_two_sessions_and_rewrites_only_its_day(spark, tmp_path):
+    def run(name: str, times: list[datetime]):
+        write_file(tmp_path / f"{RAW.name}.parquet" / f"{name}.parquet", RAW, [event(str(t), t) for t in times])
+        swarms = events.swarm_sessions(Dataset(spark, tmp_path).stream(RAW), str(tmp_path / "stream"))
+        return swarms.select("first_time", "last_time", "earthquakes_count").collect()
+
+    assert run("early", [at(1, 22), at(1, 23), at(2, 3), at(2, 4), at(2, 6.001), at(9)]) == []
+    others = {file for file in data_files(f"{tmp_path}/stream/slots") if not file.parent.name.endswith("03-02")}
+    assert run("late", [at(2, 1)]) == [(at(1, 22), at(2, 4), 5)]
+    assert len(others) == 2 and others <= data_files(f"{tmp_path}/stream/slots")
+
+
+def test_a_revision_takes_its_earlier_counts_back_once(spark, monkeypatch, warehouse, tmp_path):
+    def run(*rows: dict) -> None:
+        if rows:
+            write_file(tmp_path / f"{FEED.name}.parquet" / f"{rows[0]['id']}.parquet", FEED, rows)
+        follow_revisions(warehouse, Dataset(spark, tmp_path).stream(FEED), frame(spark, GAZETTEER, PLACES))
+
+    run(fetched("stays", 3), fetched("moves", 1), fetched("other", 2))
+    untouched = {file for file in data_files(warehouse.location) if file.parent.name == "event_date=2026-03-03"}
+    revised = fetched("moves", 2, latitude=35.5, longitude=139.5)
+    ignored = [fetched("stays", 3), fetched("stays", 1), fetched("other", 4, mag=None)]
+    stop_after_writing_batch(monkeypatch, 1, lambda: run(revised, revised, *ignored))
+    run()
+    expected = {
+        "all_count": [(2, "all", 2), (3, "all", 1)],
+        "country_count": [(2, "JP", 1), (2, "US", 1), (3, "US", 1)],
+        "region_count": [(2, "California", 1), (3, "California", 1)],
+    }
+    rows = [(mart, str(march(day)), name, count) for mart, counts in expected.items() for day, name, count in counts]
+    assert_same_rows(stacked(warehouse.read), rows)
+    assert untouched <= data_files(warehouse.location)

@@ -10,7 +10,7 @@ meets only a few of them at each join.
 from tremorlake.operators.proximity.best import best_partners
 from tremorlake.operators.proximity.blocks import Blocks
 from tremorlake.operators.proximity.conditions import Preference, Reach
-from tremorlake.operators.proximity.nearest import with_nearest
+from tremorlake.operators.proximity.nearest import nearest_search
 from tremorlake.operators.proximity.totals import partner_totals
 
-__all__ = ["Blocks", "Preference", "Reach", "best_partners", "partner_totals", "with_nearest"]
+__all__ = ["Blocks", "Preference", "Reach", "best_partners", "partner_totals", "nearest_search"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 import numpy as np
@@ -18,9 +19,10 @@ from tremorlake.operators.proximity.in_task import as_arrays, find_partners, in_
 from tremorlake.sources.scratch import stage
 
 
-def with_nearest(points: DataFrame, places: DataFrame, wanted: Preference, span: float) -> DataFrame:
-    """Add ``partners`` to every point: the nearest rows of ``places`` and their squared distance ``cost``, in order.
+def nearest_search(places: DataFrame, wanted: Preference, span: float) -> Callable[[DataFrame], DataFrame]:
+    """Prepare ``places`` once, and return a function that adds ``partners`` to any number of tables of points.
 
+    The partners of a point are the nearest rows of ``places`` and their squared distance ``cost``, in order.
     Both tables have the coordinates ``wanted.closest_in``, without nulls; those of the places lie within ``span``
     of each other. If there are no places, ``partners`` is null.
 
@@ -29,11 +31,16 @@ def with_nearest(points: DataFrame, places: DataFrame, wanted: Preference, span:
     """
     axes = list(wanted.closest_in)
     if fits_broadcast(places):
-        return points.withColumn("partners", _nearest_by_broadcast(places, wanted))
+        partners = _nearest_by_broadcast(places, wanted)
+        return lambda points: points.withColumn("partners", partners)
     curve = z_order(dict.fromkeys(axes, span))
     blocks = Blocks(places.withColumn("curve", curve), Reach(tuple(axes)), [F.col("curve"), *map(F.col, wanted.order)])
-    positions = stage(points.select(*axes).distinct().withColumn("curve", curve))
-    return join_lookup(points, best_partners(blocks, positions, axes, replace(wanted, home="curve")), axes, "left")
+
+    def by_blocks(points: DataFrame) -> DataFrame:
+        positions = stage(points.select(*axes).distinct().withColumn("curve", curve))
+        return join_lookup(points, best_partners(blocks, positions, axes, replace(wanted, home="curve")), axes, "left")
+
+    return by_blocks
 
 
 def _nearest_by_broadcast(places: DataFrame, wanted: Preference) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.functions.geo import SPHERE_AXES, chord, chord_to_km, unit_vector, valid_position, z_order
 from tremorlake.operators.lookup import Lookup, join_lookup
-from tremorlake.operators.proximity import Blocks, Preference, Reach, best_partners, partner_totals, with_nearest
+from tremorlake.operators.proximity import Blocks, Preference, Reach, best_partners, nearest_search, partner_totals
 from tremorlake.plans.quality import parse_places
 
 # Chords that differ by less than this, under a micrometre on the ground, are a tie.
@@ -20,6 +22,11 @@ def reverse_geocode(points: DataFrame, gazetteer: DataFrame) -> DataFrame:
     Distance is measured on plain degrees, with no wrap at 180 and no limit, so events at sea get a country too.
     Ties go to the smallest ``place_id``. A null name, or an empty gazetteer, gives ``unknown``.
     """
+    return geocoder(gazetteer)(points)
+
+
+def geocoder(gazetteer: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """:func:`reverse_geocode` with the gazetteer measured and indexed once, as for all the batches of a stream."""
     places = gazetteer.selectExpr("place_id", "lat AS latitude", "lon AS longitude", "admin1", "cc")
     wanted = Preference(order=("place_id",), closest_in=("latitude", "longitude"))
     place = F.col("partners")[0]
@@ -29,7 +36,8 @@ def reverse_geocode(points: DataFrame, gazetteer: DataFrame) -> DataFrame:
         "country": _or_unknown(place["cc"]),
         "distance_deg": F.sqrt(place["cost"]),
     }
-    return with_nearest(points, places, wanted, span=360).withColumns(found).drop("partners")
+    with_nearest = nearest_search(places, wanted, span=360)
+    return lambda points: with_nearest(points).withColumns(found).drop("partners")
 
 
 def reverse_geocode_by_cell(points: DataFrame, gazetteer: DataFrame, cells_per_degree: int = 16) -> DataFrame:
@@ -123,7 +131,7 @@ def area_agreement(events: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def _with_truly_nearest(points: DataFrame, places: DataFrame, count: int) -> DataFrame:
     wanted = Preference(order=("place_id",), closest_in=SPHERE_AXES, count=count, grain=_CHORD_GRAIN)
     on_sphere = places.withColumns(unit_vector("lat", "lon")).drop("lat", "lon")
-    return with_nearest(points.withColumns(unit_vector()), on_sphere, wanted, span=2)
+    return nearest_search(on_sphere, wanted, span=2)(points.withColumns(unit_vector()))
 
 
 def _or_unknown(name: Column) -> Column:

@@ -1,8 +1,8 @@
 """Monitors on the stream of raw events.
 
-There are no watermarks, since a late event must still count. The state store holds one entry per window or session,
-so it grows with the calendar and not with the events; whatever does grow with them is kept in tables. Every aggregate
-is partly computed before its shuffle.
+There are no watermarks, since a late event must still count. The state store holds at most one entry per window,
+so it grows with the calendar and not with the events. All else is kept in tables, of which a batch reads and rewrites
+only the partitions that it touches. Every aggregate is partly computed before its shuffle.
 """
 
 from __future__ import annotations
@@ -10,16 +10,15 @@ from __future__ import annotations
 import math
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tremorlake.functions.geo import map_cell, valid_position
-from tremorlake.functions.times import day_of, on_days, start_of_hour
-from tremorlake.plans.geocoding import reverse_geocode
+from tremorlake.functions.times import day_of, epoch_micros, on_days, start_of_hour
+from tremorlake.plans.geocoding import geocoder
 from tremorlake.plans.seismicity import follower_counts
 from tremorlake.schemas import COUNT, DAY
-from tremorlake.sources.scratch import stage
 from tremorlake.sources.tables import PartitionedTable
 from tremorlake.streaming.sinks import append_unseen, drain, merge_into, stored_beside, upsert_into
 
@@ -31,10 +30,11 @@ def hourly_country_counts(events: DataFrame, gazetteer: DataFrame, location: str
     points = events.select(start_of_hour("time").alias("hour_start"), "latitude", "longitude", "mag")
     columns = StructType.fromDDL(f"hour_start timestamp_ntz, country string, {COUNT} bigint, max_mag double")
     counts = PartitionedTable(events.sparkSession, f"{location}/hourly_counts", columns, _BY_MONTH, summary=True)
+    geocode = geocoder(gazetteer)
 
     def merge(batch: DataFrame) -> DataFrame:
         # Geocoding batch by batch works with a gazetteer of any size, also one that has to be joined.
-        added = reverse_geocode(batch, gazetteer).withColumns({COUNT: F.lit(1), "max_mag": F.col("mag")})
+        added = geocode(batch).withColumns({COUNT: F.lit(1), "max_mag": F.col("mag")})
         both = stored_beside(counts, batch).union(added.select(*counts.schema.names))
         totals = [F.sum(COUNT).alias(COUNT), F.max("max_mag").alias("max_mag")]
         return both.groupBy("hour_start", "country", "month").agg(*totals)
@@ -68,27 +68,37 @@ def burst_alerts(
     return table.read().where(F.col(COUNT) >= factor * F.col("previous_count")).drop("month")
 
 
-def swarm_sessions(events: DataFrame, location: str, gap: str = "2 hours", min_events: int = 5) -> DataFrame:
-    """Return the runs of events in a one-degree cell that no pause longer than ``gap`` breaks, open ones included."""
-    swarms = (
-        events.where(valid_position())
-        .withColumns(map_cell(1))
-        .groupBy("lat_cell", "lon_cell", F.session_window("time", gap))
-        .agg(
-            F.min("time").alias("first_time"),
-            F.max("time").alias("last_time"),
-            F.count("*").alias(COUNT),
-            F.max("mag").alias("max_mag"),
-        )
-        .where(F.col(COUNT) >= min_events)
-        .drop("session_window")
-        # A swarm can grow or join another but never vanish, so a band of latitude never has to be emptied.
-        .withColumn("band", F.floor(F.col("lat_cell") / 30).cast("int"))
-    )
-    table = PartitionedTable(events.sparkSession, f"{location}/swarms", swarms.schema, swarms.schema["band"])
-    merge_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    drain(swarms, location, lambda batch, batch_id: table.write(stage(batch)), "complete", merge_before_shuffle)
-    return table.read().drop("band")
+def swarm_sessions(
+    events: DataFrame, location: str, gap: timedelta = timedelta(hours=2), min_events: int = 5
+) -> DataFrame:
+    """Return the runs of events in a one-degree cell that no pause longer than ``gap`` breaks, open ones included.
+
+    No such pause fits into a time slot of that length, so one stored row sums up a cell's slot. A batch merges into the
+    slots of its own days, and the result joins neighbouring slots up, so a late event can bridge two sessions.
+    """
+    cell, gap_micros = ["lat_cell", "lon_cell"], gap // timedelta(microseconds=1)
+    totals = [
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum(COUNT).alias(COUNT),
+        F.max("max_mag").alias("max_mag"),
+    ]
+    placed = events.where(valid_position()).withColumns({**map_cell(1), DAY: day_of("time")})
+    alone = ["time AS first_time", "time AS last_time", f"1L AS {COUNT}", "mag AS max_mag"]
+    singles = placed.selectExpr(*cell, *alone, DAY)
+    slots = PartitionedTable(events.sparkSession, f"{location}/slots", singles.schema, summary=True)
+
+    def merge(batch: DataFrame) -> DataFrame:
+        micros = epoch_micros(F.col("first_time"))
+        slot = (micros - F.pmod(micros, gap_micros)).alias("slot")
+        return stored_beside(slots, batch).unionByName(batch).groupBy(*cell, DAY, slot).agg(*totals)
+
+    drain(singles, location, merge_into(slots, merge))
+    in_time = Window.partitionBy(*cell).orderBy("first_time")
+    pause = epoch_micros(F.col("first_time")) - F.lag(epoch_micros(F.col("last_time"))).over(in_time)
+    marked = slots.read().withColumn("breaks", pause > gap_micros)
+    numbered = marked.withColumn("run", F.count_if("breaks").over(in_time))
+    return numbered.groupBy(*cell, "run").agg(*totals).where(F.col(COUNT) >= min_events).drop("run")
 
 
 def aftershock_counts(

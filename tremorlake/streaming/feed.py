@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tremorlake.functions.text import parse_time
 from tremorlake.functions.times import date_text, day_of
+from tremorlake.operators.membership import possibly_among
 from tremorlake.plans.feed import valid_rows
 from tremorlake.schemas import ALL_COUNT, COUNT, DAY
 from tremorlake.sources.tables import PartitionedTable
@@ -47,7 +48,8 @@ def latest_versions(feed: DataFrame, location: str) -> DataFrame:
     def merge(rows: DataFrame) -> DataFrame:
         days = set()
         if current.partitions():
-            revised = current.read().join(rows.select("id").distinct(), "id", "left_semi").select(DAY)
+            stored = possibly_among(current.read(), rows, "id")
+            revised = stored.join(rows.select("id").distinct(), "id", "left_semi").select(DAY)
             days = current.partitions_of(revised.union(rows.select(day_of("first_fetched_at"))))
         merged = current.read(days).unionByName(rows, allowMissingColumns=True).groupBy("id").agg(
             F.max(F.struct(*content)).alias("newest"),

@@ -12,45 +12,73 @@ from tremorlake.jobs.ingest import load_files
 from tremorlake.jobs.marts import load_marts
 from tremorlake.jobs.report import LoadReport
 from tremorlake.jobs.star import load_star
-from tremorlake.schemas import ALL_COUNT, RAW, RAW_REJECTIONS, STAR_REJECTIONS
+from tremorlake.operators.membership import possibly_among
+from tremorlake.plans import landed_csv
+from tremorlake.schemas import DAY, RAW, RAW_REJECTIONS
+from tremorlake.sources.scratch import stage
 from tremorlake.sources.tables import PartitionedTable
 from tremorlake.sources.warehouse import Warehouse
 from tremorlake.streaming.sinks import drain
 
+FilesOf = Callable[[set[date]], DataFrame]
+
 
 def follow_landing(
-    warehouse: Warehouse,
-    arrivals: DataFrame,
-    files_of: Callable[[set[date]], DataFrame],
-    gazetteer: DataFrame,
-    open_from: date = date.max,
+    warehouse: Warehouse, arrivals: DataFrame, files_of: FilesOf, gazetteer: DataFrame, open_from: date = date.max
 ) -> list[LoadReport]:
     """Carry the days of newly landed files through the raw layer and the star into the marts, and then stop.
 
-    A day is judged whole, but its files may fall in several batches. So the stream ``arrivals`` only says which days
-    have news, and ``files_of`` then reads all the files of those days. Days from ``open_from`` on are still being
-    delivered; they are noted and wait for a later run.
+    A day is judged whole, but its files may fall in several batches or runs. So the stream ``arrivals`` only says which
+    days have news, and ``files_of`` reads all the files of those days. A day that gets a file which it was not judged
+    on is taken out of every layer and judged again. The tables thus end up as one load of all the files leaves them.
 
-    A rejected day is reported and holds up no other. Every stage skips the days that it has, so a batch that is
-    delivered again after a stop only completes what is missing.
+    Days from ``open_from`` on are still being delivered; they are noted and wait for a later run. Days that another job
+    loaded first are skipped. A rejected day is reported and holds up no other.
     """
     location, keys = f"{warehouse.location}/streams/landing", arrivals.select("object_key", "request_day")
-    waiting = PartitionedTable(warehouse.spark, f"{location}/waiting", keys.schema, keys.schema["request_day"])
+    # A day is pending while it is noted and not judged, so whatever a stop interrupts is taken up again.
+    noted, judged = (
+        PartitionedTable(warehouse.spark, f"{location}/{name}", keys.schema, keys.schema["request_day"], summary=True)
+        for name in ("noted", "judged")
+    )
     reports: list[LoadReport] = []
 
-    def load(days: set[date]) -> None:
-        if pending := days - warehouse.days(RAW, days):
-            reports.append(load_files(warehouse, files_of(pending)))
+    def carry_to_marts(days: set[date]) -> None:
         if days:
             reports.extend([load_star(warehouse, gazetteer, days), load_marts(warehouse, days)])
 
+    def judge_pending() -> None:
+        settled = judged.partitions()
+        if days := {day for day in noted.partitions() - settled if day < open_from}:
+            days |= _tied_by_ids(warehouse, files_of, days, later={day for day in settled if day > min(days)})
+            judged.withdraw(days)
+            warehouse.withdraw(days)
+            files = files_of(days)
+            reports.append(load_files(warehouse, files))
+            carry_to_marts(days)
+            judged.write(files.select(*keys.columns))
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         days = days_in(batch, "request_day")
-        if still_open := {day for day in days if day >= open_from}:
-            waiting.append(batch.where(on_days("request_day", still_open)))
-        load(days - still_open)
+        loaded = warehouse.days(RAW, days)
+        foreign = loaded - noted.partitions(loaded)
+        with_news = days_in(batch.join(judged.read(days), "object_key", "left_anti"), "request_day")
+        unsettled = (with_news | (days - loaded)) - foreign
+        noted.append(batch.where(on_days("request_day", unsettled)))
+        judged.withdraw(unsettled)
+        carry_to_marts(foreign)
+        judge_pending()
 
-    closed = {day for day in waiting.partitions() if day < open_from}
-    load(closed.difference(*(warehouse.days(table, closed) for table in (ALL_COUNT, RAW_REJECTIONS, STAR_REJECTIONS))))
     drain(keys, location, on_batch)
+    judge_pending()
     return reports
+
+
+def _tied_by_ids(warehouse: Warehouse, files_of: FilesOf, days: set[date], later: set[date]) -> set[date]:
+    """The ``later`` days whose fate ``days`` can change: those that lost an id, and those that may now lose one."""
+    if not later:
+        return set()
+    refused = days_in(warehouse.read(RAW_REJECTIONS, later).where("rule = 'known_id'"), DAY)
+    claimed = stage(landed_csv.records(files_of(days | refused)).select("id"))
+    holders = possibly_among(warehouse.read(RAW, later), claimed, "id").join(claimed, "id", "left_semi")
+    return refused | days_in(holders, DAY)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,28 +16,15 @@ OnBatch = Callable[[DataFrame, int], None]
 _JOURNAL_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def drain(
-    stream: DataFrame, location: str, on_batch: OnBatch, mode: str = "append", settings: Mapping[str, str] | None = None
-) -> None:
-    """Hand everything that has arrived since the last run at ``location`` to ``on_batch``, and then stop.
-
-    ``settings`` apply to this stream only, which copies the session's settings when it starts.
-    """
+def drain(stream: DataFrame, location: str, on_batch: OnBatch, mode: str = "append") -> None:
+    """Hand everything that has arrived since the last run at ``location`` to ``on_batch``, and then stop."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with staging_scope(stream.sparkSession):
             on_batch(batch, batch_id)
 
-    conf = stream.sparkSession.conf
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{location}/checkpoint")
-    before = {key: conf.get(key) for key in settings or {}}
-    try:
-        for key in before:
-            conf.set(key, settings[key])
-        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
-    finally:
-        for key, value in before.items():
-            conf.set(key, value)
+    query = writer.foreachBatch(handle).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -55,11 +42,14 @@ def append_unseen(table: PartitionedTable, rows: DataFrame, key: str) -> set[Par
     return touched
 
 
-def merge_into(table: PartitionedTable, merge: Callable[[DataFrame], DataFrame]) -> OnBatch:
+def merge_into(
+    table: PartitionedTable, merge: Callable[[DataFrame], DataFrame], then: Callable[[DataFrame], None] | None = None
+) -> OnBatch:
     """A sink for which ``merge`` turns a batch into the whole new content of the partitions that it touches.
 
     The merged rows go to a journal before they go to the table. A batch that is delivered again is taken from the
     journal, so it is not merged twice, even if the stop fell between two partitions.
+    ``then`` gets the merged rows once they are stored, and gets them again after a stop.
     """
     spark, journal = table.spark, f"{table.path}.journal"
 
@@ -74,7 +64,10 @@ def merge_into(table: PartitionedTable, merge: Callable[[DataFrame], DataFrame])
             writer = merged.selectExpr("*", f"{batch_id} AS batch_id").write.partitionBy("batch_id")
             writer.mode("overwrite").options(**_JOURNAL_OPTIONS).parquet(journal)
         if exists(spark, entry):
-            table.write(spark.read.schema(table.schema).parquet(entry))
+            merged = spark.read.schema(table.schema).parquet(entry)
+            table.write(merged)
+            if then:
+                then(merged)
 
     return on_batch
 
