@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_replaced, words_of
@@ -43,8 +43,10 @@ def test_overlaps_equal_brute_force(spark, any_limits):
         passage = with_replaced(" ".join(words), pick.sample(range(len(words)), int(len(words) * pick.random() * 0.4)))
         texts.append(f"{prose(seed, pick.choice([0, 9]))} {passage.upper()}\n{prose(-seed, pick.choice([0, 20]))}")
     docs = documents(spark, enumerate(texts))
-    found = find_overlaps(docs, benchmark_of(spark, enumerate(items))).join(docs.withColumn("digest", digest()), "digest")
-    expected = [(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if overlaps_by_brute_force(text, item)]
+    overlaps = find_overlaps(docs, benchmark_of(spark, enumerate(items)))
+    found = overlaps.join(docs.withColumn("digest", digest()), "digest")
+    pairs = product(range(len(texts)), range(len(items)))
+    expected = [(doc, item) for doc, item in pairs if overlaps_by_brute_force(texts[doc], items[item])]
     assert 30 < len(expected) < 130
     assert_same_rows(found.select("doc_id", "item_id"), expected)
 

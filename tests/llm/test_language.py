@@ -43,7 +43,8 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 
 def test_mixed_text_is_cut_into_spans(spark, model):
-    parts = ["The children are playing with their friends", "die Kinder spielen mit ihren Freunden im großen Haus", "щука"]
+    german = "die Kinder spielen mit ihren Freunden im großen Haus"
+    parts = ["The children are playing with their friends", german, "щука"]
     text = f"👋 {parts[0]}, 42; {parts[1]}: {parts[2]}!"
     found = identify(spark, model, text)
     assert [(text[start:end], lang) for start, end, lang in found.spans] == list(zip(parts, ["en", "de", "ru"]))

@@ -20,7 +20,7 @@ NOTICES = {
     "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
     "CC-BY-NC-SA, or else cc by": ["cc-by-nc-sa", "cc-by"],
     "// SPDX-License-Identifier: MIT\n// License text follows": ["mit"],
-    "GNU Lesser General Public License v2.1; see http://www.apache.org/licenses/LICENSE-2.0": ["lgpl-2.1", "apache-2.0"],
+    "GNU Lesser General Public License v2.1; see https://apache.org/licenses/LICENSE-2.0": ["lgpl-2.1", "apache-2.0"],
     "© 2020. ALL RIGHTS RESERVED. TOUS DROITS RÉSERVÉS.": ["all-rights-reserved"] * 2,
     "Kaffee mit Milch, a permit license, an acc by the door, apache licenseé": [],
 }

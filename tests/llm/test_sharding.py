@@ -30,7 +30,8 @@ def test_following_the_swaps_equals_making_them(spark):
     cases = [list(draws) for size in range(1, 6) for draws in product(*(range(step + 1) for step in range(size)))]
     cases += [[pick.randint(0, step) for step in range(3000)], [0, *range(999)], [0] * 500]
     found = documents(spark, [(draws,) for draws in cases], "draws array<int>")
-    assert_same_rows(found.withColumn("places", fisher_yates(F.col("draws"))), zip(cases, map(places_by_swapping, cases)))
+    expected = [(draws, places_by_swapping(draws)) for draws in cases]
+    assert_same_rows(found.withColumn("places", fisher_yates(F.col("draws"))), expected)
 
 
 def test_the_order_depends_on_the_seed_and_not_on_the_partitions(spark, tmp_path):
@@ -65,7 +66,8 @@ def test_odd_rows_and_empty_tables_come_back_whole(odd_docs, no_docs, tmp_path):
 def test_shards_of_the_sample_corpus(spark, sample_folder):
     texts = {row.doc_id: row.text.encode() for row in read_table(spark, sample_folder, "documents").collect()}
     rows = shuffled_shards(spark, sample_folder).collect()
-    assert sorted(row[:3] for row in rows) == sorted((key, len(text) + 1, zlib.crc32(text)) for key, text in texts.items())
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     sizes = Counter(row.shard for row in rows)
     assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in range(16) for slot in range(sizes[n])]
     assert 35 < min(sizes.values()) and max(sizes.values()) < 90
