@@ -13,4 +13,4 @@ from tremorlake.operators.proximity.conditions import Preference, Reach
 from tremorlake.operators.proximity.nearest import nearest_search
 from tremorlake.operators.proximity.totals import partner_totals
 
-__all__ = ["Blocks", "Preference", "Reach", "best_partners", "partner_totals", "nearest_search"]
+__all__ = ["Blocks", "Preference", "Reach", "best_partners", "nearest_search", "partner_totals"]

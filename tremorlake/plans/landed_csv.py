@@ -1,8 +1,8 @@
 """Reading landed CSV files, each by its own header.
 
 Spark's CSV source binds columns by position and expects one header for all files, but the feed's header drifts.
-So a file, or a piece of a large one, arrives here as the column ``body``, is cut into records, and has its fields picked
-by name. A byte-order mark and blank lines are skipped, and lines end in CRLF if the header does.
+So a file, or a piece of a large one, arrives here as the column ``body``, is cut into records, and has its fields
+picked by name. A byte-order mark and blank lines are skipped, and lines end in CRLF if the header does.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremorlake.operators.lookup import Lookup, join_lookup
-from tremorlake.sources.scratch import stage
+from tremorlake.sources.scratch import restage, stage
 
 
 def read_in_pieces(spark: SparkSession, paths: Sequence[str], records_per_piece: int) -> DataFrame:
@@ -25,6 +25,8 @@ def read_in_pieces(spark: SparkSession, paths: Sequence[str], records_per_piece:
         "value",
         "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS quotes",
     )
+    # The lines are used twice, and a second scan might split the files elsewhere.
+    lines = stage(lines)
     in_sections = join_lookup(lines, _open_records(lines), ["path", "split"], "left").withColumn(
         "section", F.when(F.col("place") > F.col("closed_at"), F.col("split")).otherwise(F.nvl("opened_in", "split"))
     )
@@ -34,7 +36,7 @@ def read_in_pieces(spark: SparkSession, paths: Sequence[str], records_per_piece:
     piece = F.when((F.col("section") > 0) | (F.col("record") > 1), F.floor(F.col("record") / records_per_piece))
     in_order = F.sort_array(F.collect_list(F.struct("split", "place", "value")))["value"]
     pieces = numbered.groupBy("path", "section", "modificationTime", piece.alias("piece"))
-    pieces = stage(pieces.agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("lines")))
+    pieces = restage(lines, pieces.agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("lines")))
 
     headers = Lookup(pieces.where("piece IS NULL").select("path", F.col("lines").alias("header")), ["path"])
     headed = headers.join(pieces).withColumn("body", F.concat("header", F.expr("if(piece IS NULL, '', lines)")))
