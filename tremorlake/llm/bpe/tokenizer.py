@@ -20,7 +20,7 @@ from tremorlake.llm.corpus import limit_batches
 class Tokenizer:
     """A byte-level BPE vocabulary, read from a JSON file of the ``tokenizers`` library, whose results it gives.
 
-    The merges are compiled once and broadcast. The tables grow with the vocabulary alone: 50,000 tokens take 12 MB.
+    The merges are compiled once and broadcast. The tables grow with the vocabulary alone: 50,000 tokens take 8 MB.
     Nothing is truncated, padded or added. A file with options that are not supported raises ``ValueError``.
     """
 
