@@ -25,13 +25,14 @@ def test_partitions_are_read_alone(table):
     assert ids(table.read([march(2), march(3), None])) == [0, 2] and ids(table.read([])) == []
 
 
-def test_a_withdrawn_partition_is_gone_for_every_reader(spark, table):
+def test_a_withdrawn_partition_is_gone_for_every_reader_but_its_files_are_kept(spark, table):
     others = {file for file in data_files(table.path) if file.parent.name != "event_date=2026-03-01"}
     table.withdraw([march(1), march(9)])
     table.declare("partly_withdrawn")
     assert table.partitions() == {march(2), None}
     assert ids(table.read()) == ids(spark.table("partly_withdrawn")) == ids(spark.read.parquet(table.path)) == [0, 2]
     assert data_files(table.path) == others
+    assert rows_of(spark.read.parquet(f"{table.path}.withdrawn/*/event_date=2026-03-01")) == [(1,)]
 
 
 @pytest.mark.parametrize(("how", "expected"), [("append", [0, 2, 3, 4]), ("write", [0, 3, 4])])

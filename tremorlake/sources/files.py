@@ -32,6 +32,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Put a file or a folder, under its own name, into a folder of the same file system."""
+    file_system, source = hadoop_path(spark, path)
+    make_folder(spark, folder)
+    if not file_system.rename(source, hadoop_path(spark, f"{folder}/{source.getName()}")[1]):
+        raise OSError(f"Could not move {path} into {folder}.")
+
+
 def file_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files that match a glob."""
     file_system, location = hadoop_path(spark, pattern)

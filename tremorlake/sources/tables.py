@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
@@ -9,9 +10,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tremorlake.concurrency import for_each
 from tremorlake.schemas import DAY
-from tremorlake.sources.files import exists, filled_subfolders
+from tremorlake.sources.files import exists, filled_subfolders, move_into
 from tremorlake.sources.frames import empty_frame
 
 _BY_DAY = StructField(DAY, DateType())
@@ -76,15 +76,13 @@ class PartitionedTable:
         self.withdraw(emptied)
 
     def withdraw(self, partitions: Iterable[Partition]) -> None:
-        """Overwrite some partitions with no rows, so that they are empty for every reader of the table."""
-        # A partitioned write of no rows makes no data file, which would let the folder pass for a filled one.
-        nothing = empty_frame(self.spark, self.schema)
+        """Take some partitions out of the table for every reader, each in one step.
 
-        def empty(value: Partition) -> None:
-            writer = self._writer(nothing).mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.parquet(self._folder(value))
-
-        for_each(self.spark, empty, self.partitions(partitions))
+        No file is deleted. Their folders are kept in ``<path>.withdrawn``, for whoever runs the warehouse to look into.
+        """
+        archive = f"{self.path}.withdrawn/{uuid.uuid4().hex}"
+        for value in self.partitions(partitions):
+            move_into(self.spark, self._folder(value), archive)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall in."""
