@@ -18,10 +18,13 @@ from tremorlake.sources.scratch import stage
 _FEW_BLOCKS = 2
 
 
-def best_partners(blocks: Blocks, probes: DataFrame, keys: Sequence[str], wanted: Preference) -> DataFrame:
+def best_partners(
+    blocks: Blocks, probes: DataFrame, keys: Sequence[str], wanted: Preference, keep_lone: bool = False
+) -> DataFrame:
     """For each probe with a partner, its ``keys`` and ``partners``: the best rows and their ``cost``, best first.
 
     ``keys`` must tell the probes apart. The cost is the squared distance in ``wanted.closest_in``.
+    ``keep_lone`` also returns the probes without a partner, with an empty array.
 
     In a crowd, a probe first visits only the likeliest block of each tile. What it finds there nearly always rules
     out the others; the few probes for which it does not then visit every block that could still do better.
@@ -42,8 +45,11 @@ def best_partners(blocks: Blocks, probes: DataFrame, keys: Sequence[str], wanted
         found = first.select(*keys, "partners").union(search.visit(others, keys))
     # A probe has at most `count` candidates from each of the few blocks that it visited.
     best = F.slice(F.sort_array(F.collect_list("partner")), 1, wanted.count)
-    candidates = found.select(*keys, F.explode("partners").alias("partner")).groupBy(*keys)
-    return candidates.agg((F.array(F.min("partner")) if wanted.count == 1 else best).alias("partners"))
+    only = F.array_compact(F.array(F.min("partner")))
+    candidates = found.select(*keys, F.explode("partners").alias("partner"))
+    if keep_lone:
+        candidates = candidates.unionByName(probes.select(*keys), allowMissingColumns=True)
+    return candidates.groupBy(*keys).agg((only if wanted.count == 1 else best).alias("partners"))
 
 
 def partners_type(rows: StructType, wanted: Preference) -> ArrayType:

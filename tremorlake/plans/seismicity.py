@@ -60,8 +60,8 @@ def assign_aftershocks(events: DataFrame, min_mag: float = 5, hours: float = 168
     points = located(events, "mag")
     strong = points.where(F.col("mag") >= min_mag).withColumn("weakness", -F.col("mag"))
     blocks = Blocks(strong, Reach(SPHERE_AXES, chord(radius_km), between=("t",), above=("mag",)), time_layout())
-    mainshocks = _best(blocks, looking(points, -round(hours * HOUR), -1), Preference(order=("weakness", "t", "id")))
-    return points.join(mainshocks, "id", "left").select(
+    before, wanted = looking(points, -round(hours * HOUR), -1), Preference(order=("weakness", "t", "id"))
+    return _best(blocks, before, wanted, keep_lone=True).select(
         "id", F.col("partner_id").alias("mainshock_id"), (F.col("delay") / HOUR).alias("delay_hours"), "distance_km"
     )
 
@@ -88,13 +88,13 @@ def follower_counts(leaders: DataFrame, events: DataFrame, hours: float = 24, ra
     return counted.selectExpr("id", "time", "mag", "zeroifnull(partners) AS followers", "peak AS max_follower_mag")
 
 
-def _best(blocks: Blocks, probes: DataFrame, wanted: Preference) -> DataFrame:
-    """Each probe that has a partner: ``partner_id``, the ``delay`` since it in microseconds and ``distance_km``."""
-    partner = F.col("partners")[0]
+def _best(blocks: Blocks, probes: DataFrame, wanted: Preference, keep_lone: bool = False) -> DataFrame:
+    """Each probe's best partner: ``partner_id``, the ``delay`` since it in microseconds and ``distance_km``."""
+    partner = F.get("partners", 0)
     squared = sum((F.col(axis) - partner[axis]) ** 2 for axis in SPHERE_AXES)
-    return best_partners(blocks, probes, ["id", *ORIGIN], wanted).select(
+    return best_partners(blocks, probes, ["id", *ORIGIN], wanted, keep_lone).select(
         "id",
         partner["id"].alias("partner_id"),
         (F.col("t") - partner["t"]).alias("delay"),
-        chord_to_km(F.sqrt(squared)).alias("distance_km"),
+        F.when(partner.isNotNull(), chord_to_km(F.sqrt(squared))).alias("distance_km"),
     )
