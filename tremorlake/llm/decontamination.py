@@ -48,7 +48,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_seeds = stage(_seeds(benchmark.select("item_id", "text")).drop("first_word", "last_word"))
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
     hits = _seeds(docs.select(digest().alias("digest"), "text"), bloom).drop("words")
-    paired = Lookup(item_seeds.withColumnRenamed("context", "item_context"), ["seed"]).join(hits)
+    items = Lookup(item_seeds.withColumnRenamed("context", "item_context"), ["seed"])
+    # A join that is not broadcast first samples its rows, which must not take a second pass over the documents.
+    paired = items.join(hits if items.is_small else stage(hits))
     confirmed = paired.withColumn("agreeing", _best_window()).where(f"agreeing >= least(words, {AGREEING})")
     return confirmed.groupBy("digest", "item_id").agg(
         F.max("agreeing").alias("agreeing_words"),
