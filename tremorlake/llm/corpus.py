@@ -45,9 +45,9 @@ def bounded_sample(rows: DataFrame, most: int, total: int) -> DataFrame:
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Send Python 4 MB at a time, unless the session has a limit of its own.
+    """Send Python 1 MB at a time, unless the session has a limit of its own.
 
     Spark's default suits short rows. The arrays that are made from a batch of texts take many times its size.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, "1m")
