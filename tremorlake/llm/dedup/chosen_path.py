@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.dedup.shingles import SKETCH_SIZE
-from tremorlake.llm.dedup.tiles import Tiles, map_tiles
+from tremorlake.llm.dedup.tiles import Tiles, blocks_for, map_tiles
 from tremorlake.operators.lookup import Lookup, join_lookup
 from tremorlake.sources.scratch import stage
 
@@ -75,8 +75,9 @@ class ChosenPath:
                 break
             crowded = Lookup(sized.where(splits_again).drop("size"), ["node"]).join(sketches)
 
-        members = reduce(DataFrame.unionByName, leaves).join(sets.select("node", "bits"), "node")
-        blocked = members.select("bucket", "node", "bits", F.ceil(F.col("size") / self.block_sets).alias("blocks"))
+        members = reduce(DataFrame.unionByName, leaves)
+        blocks = blocks_for(F.col("size"), members, self.block_sets).alias("blocks")
+        blocked = members.join(sets.select("node", "bits"), "node").select("bucket", "node", "bits", blocks)
         return map_tiles(blocked, partial(_brute_force, least_agreement=self.least_agreement), "a long, b long")
 
     @property

@@ -19,7 +19,7 @@ from tremorlake.llm.arrays import matrix_rows, structs
 from tremorlake.llm.corpus import digest, id_order, limit_batches, with_digests
 from tremorlake.llm.dedup.chosen_path import ChosenPath, short_sketches
 from tremorlake.llm.dedup.shingles import Shingles
-from tremorlake.llm.dedup.tiles import Tiles, map_tiles
+from tremorlake.llm.dedup.tiles import Tiles, blocks_for, map_tiles
 from tremorlake.operators.graphs import connected_components, smallest_reachable
 from tremorlake.operators.lookup import Lookup, join_lookup
 from tremorlake.sources.scratch import stage, stage_result
@@ -37,7 +37,7 @@ class JaccardJoin:
     search: ChosenPath = ChosenPath(threshold=0.8)
     block_texts: int = 512
     block_bytes: int = 2 << 20
-    """A larger group is compared in blocks of about this many texts or bytes. They do not change the result."""
+    """A larger group is compared in blocks of up to this many texts or bytes. They do not change the result."""
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Each document's ``doc_id``, ``class_id`` and ``n_links``, the number of other rows that it is linked to.
@@ -100,7 +100,7 @@ class JaccardJoin:
     def _exact_links(self, docs: DataFrame, candidates: DataFrame) -> DataFrame:
         """For every tile and ``node`` in it: how many rows it ``links`` to there, and a ``leader`` that it reaches."""
         members = stage(candidates.withColumnRenamed("component", "bucket"))
-        needed = F.greatest(F.count("*") / self.block_texts, F.sum("bytes") / self.block_bytes)
+        needed = F.greatest(blocks_for(F.count("*"), members, self.block_texts), F.sum("bytes") / self.block_bytes)
         blocks = members.groupBy("bucket").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
         sized = join_lookup(members.drop("bytes"), blocks, ["bucket"])
         texts = join_lookup(docs.select(digest().alias("digest"), "text"), sized, ["digest"]).drop("digest").distinct()

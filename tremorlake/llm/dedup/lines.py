@@ -21,7 +21,7 @@ from tremorlake.llm.arrays import GOLDEN, mix, offsets_of
 from tremorlake.llm.columns import let
 from tremorlake.llm.corpus import id_order, limit_batches
 from tremorlake.llm.dedup.edit_distance import within_edits
-from tremorlake.llm.dedup.tiles import Tiles, map_tiles
+from tremorlake.llm.dedup.tiles import Tiles, blocks_for, map_tiles
 from tremorlake.llm.words import code_points
 from tremorlake.operators.graphs import connected_components
 from tremorlake.operators.lookup import Lookup, join_lookup
@@ -45,7 +45,7 @@ class LineDedup:
     least_chars: int = 10
     near_chars: int = 32
     block_lines: int = 1024
-    """A segment that more lines share is compared in blocks of this many. It does not change the result."""
+    """A segment that more lines share is compared in blocks of at most this many. It does not change the result."""
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_edits < _CLASS_WIDTH <= self.near_chars and self.least_chars > 0):
@@ -130,8 +130,8 @@ class LineDedup:
         entries = distinct.select("node", F.posexplode(F.concat("indexed", "probed")).alias("order", "bucket"))
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("order").alias("order"))
         shared = sizes.where((F.col("size") > 1) & (F.col("order") <= self.max_edits))
-        blocks = F.ceil(F.col("size") / self.block_lines).alias("blocks")
-        members = stage(join_lookup(entries.drop("order"), shared.select("bucket", blocks), ["bucket"]))
+        members = stage(join_lookup(entries.drop("order"), shared.drop("order"), ["bucket"]))
+        members = members.withColumn("blocks", blocks_for(F.col("size"), members, self.block_lines)).drop("size")
 
         wanted = join_lookup(lines.select("node", "line"), members.select("node").distinct(), ["node"], "left_semi")
         with_lines = members.join(wanted.dropDuplicates(["node"]), "node")

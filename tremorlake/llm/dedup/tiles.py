@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import offsets_of, ranges, run_starts
@@ -18,6 +18,7 @@ from tremorlake.operators.graphs import smallest_reachable
 
 _TILE = ("bucket", "low_block", "high_block")
 _PAIRS_AT_A_TIME = 1 << 16
+_SMALLEST_USEFUL_BLOCK = 64
 
 
 class Tiles:
@@ -59,6 +60,12 @@ class Tiles:
         return pa.record_batch({"a": nodes[leader[led]], "b": nodes[led]})
 
 
+def blocks_for(size: Column, members: DataFrame, block_limit: int) -> Column:
+    """How many blocks a bucket needs, if none is to exceed the limit or one task's share of all stored ``members``."""
+    fair_share = max(members.count() // _tasks(members), _SMALLEST_USEFUL_BLOCK)
+    return F.ceil(size / min(block_limit, fair_share))
+
+
 def map_tiles(members: DataFrame, compare: Callable[[Tiles], pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``compare`` to the tiles of all buckets.
 
@@ -68,11 +75,14 @@ def map_tiles(members: DataFrame, compare: Callable[[Tiles], pa.RecordBatch], sc
     copies = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     tiled = copies.withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
     # The work follows the pairs and not the bytes, so adaptive execution must not merge these tasks.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = tiled.drop("other", "blocks").repartition(tasks, *_TILE).sortWithinPartitions(*_TILE, "block")
+    in_order = tiled.drop("other", "blocks").repartition(_tasks(members), *_TILE).sortWithinPartitions(*_TILE, "block")
     return in_order.mapInArrow(lambda batches: (compare(Tiles(rows)) for rows in _whole_tiles(batches)), schema)
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
     return run_starts(*(rows[name].to_numpy() for name in _TILE))
 
