@@ -15,6 +15,7 @@ from tremorlake.plans.star import Star, dated_dimension, dated_facts
 from tremorlake.schemas import DAY, DIM_TIME, DIMENSIONS, FACT, MART_TABLES, RAW, STAR_TABLES, Table
 from tremorlake.sources.files import exists, full_address
 from tremorlake.sources.landing import LandingZone
+from tremorlake.sources.scratch import stage, staging_scope
 from tremorlake.sources.tables import PartitionedTable
 
 UNDATED = None
@@ -116,20 +117,16 @@ class Warehouse:
         if filled:
             raise ValueError(f"Cannot import into tables that already have rows: {', '.join(filled)}")
 
-        given = {table: rows.drop(DAY) for table, rows in tables.items()}
-        dated = {table: rows.withColumn(DAY, day_of("time")) for table, rows in given.items() if "time" in rows.columns}
-        if DIM_TIME in given:
-            dated[DIM_TIME].select(DAY).distinct().write.mode("append").parquet(self._imported_days)
-        if DIM_TIME in given and FACT in given:
-            dated[FACT] = dated_facts(given[FACT], given[DIM_TIME])
-            others = {key: table for key, table in DIMENSIONS.items() if table in given and table != DIM_TIME}
-            dated |= {table: dated_dimension(given[table], dated[FACT], key) for key, table in others.items()}
+        with staging_scope(self.spark):
+            dated = _with_days({table: rows.drop(DAY) for table, rows in tables.items()})
+            if DIM_TIME in dated:
+                dated[DIM_TIME].select(DAY).distinct().write.mode("append").parquet(self._imported_days)
 
-        def copy(table: Table) -> None:
-            undated = given[table].withColumn(DAY, F.lit(UNDATED).cast("date"))
-            self.table(table).write(dated.get(table, undated), clustered=table not in dated)
+            def copy(table: Table) -> None:
+                undated = tables[table].withColumn(DAY, F.lit(UNDATED).cast("date"))
+                self.table(table).write(dated.get(table, undated), clustered=table not in dated)
 
-        for_each(self.spark, copy, tables)
+            for_each(self.spark, copy, tables)
 
     def open_to_sql(self, prefix: str = "") -> None:
         """Declare the tables in the session's catalog, as ``pdl.raw_earthquakes``, ``dm.all_count`` and so on.
@@ -147,3 +144,13 @@ class Warehouse:
 
     def _read_all(self, tables: Sequence[Table], days: set[date] | None = None) -> dict[Table, DataFrame]:
         return dict(zip(tables, for_each(self.spark, lambda table: self.read(table, days), tables)))
+
+
+def _with_days(given: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Those of the given tables whose rows can be given an ``event_date``, with it."""
+    dated = {table: rows.withColumn(DAY, day_of("time")) for table, rows in given.items() if "time" in rows.columns}
+    if DIM_TIME in given and FACT in given:
+        dated[FACT] = stage(dated_facts(given[FACT], given[DIM_TIME]))
+        others = {key: table for key, table in DIMENSIONS.items() if table in given and table != DIM_TIME}
+        dated |= {table: dated_dimension(given[table], dated[FACT], key) for key, table in others.items()}
+    return dated
