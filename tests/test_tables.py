@@ -25,6 +25,11 @@ def test_partitions_are_read_alone(table):
     assert ids(table.read([march(2), march(3), None])) == [0, 2] and ids(table.read([])) == []
 
 
+def test_partitions_are_listed_on_a_store_that_is_not_local(spark, table):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.listed.link./table", f"file://{table.path}")
+    assert PartitionedTable(spark, "viewfs://listed/table", table.schema).partitions() == {march(1), march(2), None}
+
+
 def test_a_withdrawn_partition_is_gone_for_every_reader_but_its_files_are_kept(spark, table):
     others = {file for file in data_files(table.path) if file.parent.name != "event_date=2026-03-01"}
     table.withdraw([march(1), march(9)])

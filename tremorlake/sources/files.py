@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-# Up to this many folders are looked into one by one. For more, Spark lists the whole table once, in parallel.
+# Up to this many folders are looked into one by one. For more, the whole table is listed once.
 _FEW_FOLDERS = 32
 
 
@@ -53,7 +53,18 @@ def filled_subfolders(spark: SparkSession, folder: str, suffix: str, among: set[
         return []
     if among and len(among) <= _FEW_FOLDERS:
         return [name for name in sorted(among) if file_system.globStatus(location.suffix(f"/{name}/*{suffix}"))]
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True).inputFiles()
-    own_name = location.getName()
-    filled = {name for *_, parent, name, _ in (file.split("/") for file in files) if unquote(parent) == own_name}
-    return sorted(filled if among is None else filled & among)
+    root = f"{file_system.makeQualified(location)}/"
+    inside = (path.removeprefix(root).split("/") for path in _files_below(file_system, location))
+    filled = {parts[0] for parts in inside if len(parts) == 2 and parts[1].endswith(suffix)}
+    return sorted(name for name in filled if not name.startswith((".", "_")) and (among is None or name in among))
+
+
+def _files_below(file_system, location) -> Iterator[str]:
+    """The paths of the files in a folder's subfolders, and perhaps of others below it."""
+    if file_system.getUri().getScheme() == "file":
+        # On a local disk, a recursive listing starts a process for each file to ask for its permissions.
+        yield from (status.getPath().toString() for status in file_system.globStatus(location.suffix("/*/*")) or ())
+        return
+    listing = file_system.listFiles(location, True)
+    while listing.hasNext():
+        yield listing.next().getPath().toString()
