@@ -3,9 +3,19 @@ from __future__ import annotations
 import random
 from os.path import commonprefix
 
+from pyspark.sql import functions as F
+
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
-from tremorlake.llm.fingerprints import BASES, PRIME, common_extension, compare, fingerprint, spans_equal
+from tremorlake.llm.fingerprints import (
+    BASES,
+    PRIME,
+    common_extension,
+    compare,
+    compare_versions,
+    fingerprint,
+    spans_equal,
+)
 
 
 def by_horner(text: str | None) -> str:
@@ -54,3 +64,13 @@ def test_comparing_encloses_what_differs(spark):
     pairs = documents(spark, [case[:2] for case in cases], "a string, b string")
     found = pairs.select(compare("a", "b").alias("found")).select("found.*")
     assert_same_rows(found, [(by_horner(left), by_horner(right), *rest) for left, right, *rest in cases])
+
+
+def test_versions_are_compared_as_one_by_one_and_other_columns_stay(odd_docs, no_docs):
+    versions = {"cut": F.substring("text", 2, 100), "same": F.col("text"), "gone": F.lit(None).cast("string")}
+    rows = odd_docs.withColumns(versions)
+    expected = rows.withColumns({name: compare("text", name) for name in versions}).drop("text")
+    found = compare_versions(rows, "text", list(versions))
+    assert found.columns == expected.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    assert compare_versions(no_docs.withColumns(versions), "text", list(versions)).collect() == []

@@ -8,9 +8,11 @@ A hash is three polynomials modulo 2**31 - 1. It guards against chance, not agai
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import offsets_of, structs
@@ -22,6 +24,9 @@ PRIME = (1 << 31) - 1
 BASES = (742938285, 950706376, 1226874159)
 # This many products of a code point and a power add up within 64 bits, so they need not be reduced one by one.
 _BLOCK = 2048
+_COMPARISON = (
+    "struct<left_fingerprint string, right_fingerprint string, common_prefix long, common_suffix long, likeness double>"
+)
 
 
 class PrefixHashes:
@@ -103,24 +108,41 @@ def compare(left: Column | str, right: Column | str) -> Column:
     The suffix is sought in what the prefix leaves, so the two enclose all that differs between two versions of a
     document. The likeness is their share of the longer text: 1 for equal texts, empty ones too, and only for those.
     """
+    return _apply(lambda one, other: _both_ends(PrefixHashes(one), PrefixHashes(other)), _COMPARISON, left, right)
 
-    def both_ends(lefts, rights):
-        one, other = PrefixHashes(lefts), PrefixHashes(rights)
-        shorter, longer = np.minimum(one.lengths, other.lengths), np.maximum(one.lengths, other.lengths)
-        prefix = _longest(lambda size: one.span(0, size) == other.span(0, size), shorter)
-        suffix = _longest(
-            lambda size: one.span(one.lengths - size, size) == other.span(other.lengths - size, size), shorter - prefix
-        )
-        return structs(
-            left_fingerprint=one.fingerprints(),
-            right_fingerprint=other.fingerprints(),
-            common_prefix=prefix,
-            common_suffix=suffix,
-            likeness=np.where(longer > 0, (prefix + suffix) / longer.clip(1), 1.0),
-        )
-
-    fields = "left_fingerprint string, right_fingerprint string, common_prefix long, common_suffix long"
-    return _apply(both_ends, f"{fields}, likeness double", left, right)
+
+def compare_versions(rows: DataFrame, text: str, versions: Collection[str]) -> DataFrame:
+    """Replace each column of ``versions`` by what :func:`compare` makes of ``text`` and it, and drop ``text``.
+
+    The other columns stay. Unlike with several calls of :func:`compare`, the text is hashed once, and the executor
+    keeps no copy of the rows while they are in Python.
+    """
+    limit_batches(rows.sparkSession)
+    schema = rows.withColumns({name: F.lit(None).cast(_COMPARISON) for name in versions}).drop(text).schema
+
+    def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (pa.RecordBatch.from_struct_array(packed["row"]) for packed in batches):
+            original = PrefixHashes(batch[text])
+            kept = {name: batch[name] for name in schema.names}
+            yield pa.record_batch(kept | {name: _both_ends(original, PrefixHashes(batch[name])) for name in versions})
+
+    # Spark cannot pass a column with a dot in its name, except inside a struct.
+    return rows.select(F.struct("*").alias("row")).mapInArrow(compare_batches, schema)
+
+
+def _both_ends(one: PrefixHashes, other: PrefixHashes) -> pa.StructArray:
+    shorter, longer = np.minimum(one.lengths, other.lengths), np.maximum(one.lengths, other.lengths)
+    prefix = _longest(lambda size: one.span(0, size) == other.span(0, size), shorter)
+    suffix = _longest(
+        lambda size: one.span(one.lengths - size, size) == other.span(other.lengths - size, size), shorter - prefix
+    )
+    return structs(
+        left_fingerprint=one.fingerprints(),
+        right_fingerprint=other.fingerprints(),
+        common_prefix=prefix,
+        common_suffix=suffix,
+        likeness=np.where(longer > 0, (prefix + suffix) / longer.clip(1), 1.0),
+    )
 
 
 def _apply(function, result: str, *columns: Column | str) -> Column:
