@@ -11,6 +11,8 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import classes_of, documents, prose
 from tremorlake.llm.dedup.edit_distance import within_edits
 from tremorlake.llm.dedup.lines import LineDedup
+from tremorlake.llm.dedup.templates import keys_at_cuts, telling_cuts
+from tremorlake.llm.dedup.tiles import map_tiles
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -59,6 +61,44 @@ def test_a_crowded_template_in_blocks_equals_brute_force(spark, configure):
     assert_same_rows(LineDedup(block_lines=9).report(docs).select("doc_id", "text"), expected)
 
 
+def log_lines(count: int, pick: random.Random) -> list[str]:
+    """Made-up lines of one template, with fields of several lengths."""
+    template = "The gateway has handed request {:x} over to worker {:x} and closed the connection afterwards"
+    return [template.format(pick.getrandbits(pick.choice([48, 56, 64])), pick.getrandbits(48)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("cuts", [[0], [0, 7], [0, 1, 2, 3], [0, 4, 9, 11], [0, 3, 30, 40]])
+def test_any_cuts_find_every_similar_line_however_short(spark, cuts):
+    pick = random.Random(len(cuts))
+    lines = ["".join(pick.choices("abcdefghijklmnop", k=pick.randint(4, 16))) for _ in range(2000)]
+    pairs = [(line, with_typos(f"{line}$", len(cuts) - 1, pick).rstrip("$")) for line in lines]
+    pairs = [pair for pair in pairs if edit_distance(*pair) < len(cuts)]
+    rows = documents(spark, [(line, cuts) for pair in pairs for line in pair], "line string, cuts array<int>")
+    keys = {row.line: row for row in rows.select("line", *keys_at_cuts(len(cuts))).collect()}
+    assert all(set(keys[a].indexed) & {*keys[b].indexed, *keys[b].probed} for a, b in pairs)
+
+
+def test_lines_that_hardly_vary_are_not_cut_again():
+    assert telling_cuts([f"You are reading page {number} of the archive" for number in range(99)], 4) is None
+    assert telling_cuts(["A single line"], 4) is None
+
+
+def test_a_template_with_stray_lines_falls_into_small_buckets_and_loses_no_link(spark, any_limits, monkeypatch):
+    pick, largest = random.Random(5), []
+    lines = log_lines(400, pick)
+    lines += [with_typos(line, pick.randint(1, 4), pick) for line in lines[:120]]
+
+    def watched(members, *rest):
+        largest.append(members.groupBy("bucket").count().agg({"count": "max"}).first()[0])
+        return map_tiles(members, *rest)
+
+    monkeypatch.setattr("tremorlake.llm.dedup.lines.map_tiles", watched)
+    found = LineDedup(block_lines=30).report(documents(spark, enumerate(lines)))
+    expected = [0] * 400 + [int(edit_distance(*pair) <= 3) for pair in zip(lines, lines[400:])]
+    assert_same_rows(found.select("doc_id", "n_removed"), enumerate(expected))
+    assert largest[0] <= 30
+
+
 def test_the_first_of_each_class_stays(spark):
     long = prose(1, 3000)
     rows = [

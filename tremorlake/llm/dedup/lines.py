@@ -3,6 +3,7 @@
 Similar lines are found by a segment-partition join (Li, Deng, Wang and Feng, 2011). A line is cut into one segment more
 than there may be edits, so a similar line has one of those segments unchanged and close to its place. The segments are
 indexed by length class and number, and every line probes the index with the few substrings that could be one.
+Lines that crowd one bucket because they come from a template are cut again: see :mod:`~tremorlake.llm.dedup.templates`.
 
 Lines are known by a 64-bit hash. Among 10**11 distinct lines, a few hundred would be taken for another by chance.
 """
@@ -21,6 +22,7 @@ from tremorlake.llm.arrays import GOLDEN, mix, offsets_of
 from tremorlake.llm.columns import let
 from tremorlake.llm.corpus import id_order, limit_batches
 from tremorlake.llm.dedup.edit_distance import within_edits
+from tremorlake.llm.dedup.templates import crowd_cuts, keys_at_cuts
 from tremorlake.llm.dedup.tiles import Tiles, blocks_for, map_tiles
 from tremorlake.llm.words import code_points
 from tremorlake.operators.graphs import connected_components
@@ -45,7 +47,7 @@ class LineDedup:
     least_chars: int = 10
     near_chars: int = 32
     block_lines: int = 1024
-    """A segment that more lines share is compared in blocks of at most this many. It does not change the result."""
+    """More lines with one segment are cut again, or else compared in blocks of this many. It changes no result."""
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_edits < _CLASS_WIDTH <= self.near_chars and self.least_chars > 0):
@@ -127,15 +129,32 @@ class LineDedup:
 
     def _links(self, lines: DataFrame, distinct: DataFrame) -> DataFrame:
         """Edges that connect the similar lines. Only hashes are shuffled until a line is known to share a segment."""
-        entries = distinct.select("node", F.posexplode(F.concat("indexed", "probed")).alias("order", "bucket"))
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("order").alias("order"))
-        shared = sizes.where((F.col("size") > 1) & (F.col("order") <= self.max_edits))
-        members = stage(join_lookup(entries.drop("order"), shared.drop("order"), ["bucket"]))
+        members = self._members(distinct)
+        wanted = join_lookup(lines.select("node", "line"), members.select("node").distinct(), ["node"], "left_semi")
+        wanted = wanted.dropDuplicates(["node"])
+        crowds = members.where(F.col("size") > self.block_lines)
+        if not crowds.isEmpty():
+            wanted = stage(wanted)
+            members = self._cut_again(members, crowds, wanted)
         members = members.withColumn("blocks", blocks_for(F.col("size"), members, self.block_lines)).drop("size")
+        return map_tiles(members.join(wanted, "node"), partial(_verify, max_edits=self.max_edits), "a long, b long")
 
-        wanted = join_lookup(lines.select("node", "line"), members.select("node").distinct(), ["node"], "left_semi")
-        with_lines = members.join(wanted.dropDuplicates(["node"]), "node")
-        return map_tiles(with_lines, partial(_verify, max_edits=self.max_edits), "a long, b long")
+    def _members(self, keyed: DataFrame) -> DataFrame:
+        """Each ``node`` of every ``bucket`` with an indexed segment and another entry, and the bucket's ``size``."""
+        entries = keyed.select("node", F.posexplode(F.concat("indexed", "probed")).alias("order", "bucket"))
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("order").alias("order"))
+        shared = sizes.where((F.col("size") > 1) & (F.col("order") <= self.max_edits))
+        return stage(join_lookup(entries.drop("order"), shared.drop("order"), ["bucket"]))
+
+    def _cut_again(self, members: DataFrame, crowds: DataFrame, lines: DataFrame) -> DataFrame:
+        """Replace the crowded buckets of templates by the buckets of segments that tell their lines apart."""
+        segments = self.max_edits + 1
+        cuts = Lookup(stage(crowd_cuts(crowds, lines, segments)), ["bucket"])
+        if cuts.table.isEmpty():
+            return members
+        templated = cuts.join(crowds).select("node", "cuts").distinct().join(lines, "node")
+        finer = self._members(stage(templated).select("node", *keys_at_cuts(segments)))
+        return cuts.join(members, "left_anti").unionByName(finer)
 
 
 def _verify(tiles: Tiles, max_edits: int) -> pa.RecordBatch:
