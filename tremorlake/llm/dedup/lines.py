@@ -22,6 +22,7 @@ from tremorlake.llm.arrays import GOLDEN, mix, offsets_of
 from tremorlake.llm.columns import let
 from tremorlake.llm.corpus import id_order, limit_batches
 from tremorlake.llm.dedup.edit_distance import within_edits
+from tremorlake.llm.dedup.segments import CLASS_WIDTH, even_keys
 from tremorlake.llm.dedup.templates import crowd_cuts, keys_at_cuts
 from tremorlake.llm.dedup.tiles import Tiles, blocks_for, map_tiles
 from tremorlake.llm.words import code_points
@@ -29,9 +30,6 @@ from tremorlake.operators.graphs import connected_components
 from tremorlake.operators.lookup import Lookup, join_lookup
 from tremorlake.sources.scratch import stage, stage_result
 
-# Lengths are rounded down to a multiple of this. Lines of one class are cut alike, so they share nearly all probes.
-_CLASS_WIDTH = 16
-
 
 @dataclass(frozen=True)
 class LineDedup:
@@ -50,8 +48,8 @@ class LineDedup:
     """More lines with one segment are cut again, or else compared in blocks of this many. It changes no result."""
 
     def __post_init__(self) -> None:
-        if not (0 <= self.max_edits < _CLASS_WIDTH <= self.near_chars and self.least_chars > 0):
-            raise ValueError(f"Expected 0 <= max_edits < {_CLASS_WIDTH} <= near_chars and 0 < least_chars.")
+        if not (0 <= self.max_edits < CLASS_WIDTH <= self.near_chars and self.least_chars > 0):
+            raise ValueError(f"Expected 0 <= max_edits < {CLASS_WIDTH} <= near_chars and 0 < least_chars.")
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Each document's ``doc_id``, remaining ``text``, ``n_lines`` and ``n_removed``. A null text stays null."""
@@ -85,13 +83,13 @@ class LineDedup:
         each_line = F.posexplode(F.split("text", "\n")).alias("number", "line")
         numbered = docs.select(_document(), "text").select("document", each_line)
         place = F.struct("document", "number").alias("place")
-        trimmed = numbered.select(place, F.btrim("line", F.lit(" \t\r")).alias("line"))
-        lines = trimmed.where(F.substring("line", self.least_chars, 1) != "")
-        lines = lines.withColumns({"node": F.xxhash64("line"), "length": F.length("line")})
+        trimmed = numbered.select(place, _trim("line").alias("line"))
+        lines = trimmed.where(F.substring("line", self.least_chars, 1) != "").withColumn("node", F.xxhash64("line"))
 
-        by_line = lines.select("node", "place", *self._segment_keys()).groupBy("node")
-        keys = (F.first(name).alias(name) for name in ("indexed", "probed"))
-        distinct = stage(by_line.agg(F.min("place").alias("first"), F.count("*").alias("uses"), *keys))
+        keys = F.when(F.col("length") >= self.near_chars, even_keys(self.max_edits)).alias("keys")
+        by_line = lines.withColumn("length", F.length("line")).select("node", "place", keys).groupBy("node")
+        uses = F.count("*").alias("uses")
+        distinct = stage(by_line.agg(F.min("place").alias("first"), uses, F.first("keys").alias("keys")))
         classes = connected_components(self._links(lines, distinct))
 
         classed = distinct.select("node", "first", "uses").join(classes, "node", "left")
@@ -102,31 +100,6 @@ class LineDedup:
         later = join_lookup(lines.select("node", "place"), verdicts, ["node"]).where("place != keeper")
         return later.groupBy("place.document").agg(F.collect_set("place.number").alias("removed"))
 
-    def _segment_keys(self) -> tuple[Column, Column]:
-        """The hashes under which a line is ``indexed``, and the others for which it has ``probed``.
-
-        Some unchanged segment has no more edits before it than segments, and likewise after it. So the first half of
-        the segments is placed from the start of a line and the second from its end, and moves by few characters.
-        """
-        length, segments = F.col("length"), self.max_edits + 1
-        own_class, lower_class = (F.floor((length - less) / _CLASS_WIDTH) for less in (0, self.max_edits))
-
-        def keys(length_class: Column, shifted: bool) -> Column:
-            size, found = F.floor(length_class * _CLASS_WIDTH / segments), []
-            for number in range(segments):
-                from_end = self.max_edits - number
-                start = number * size if number <= from_end else length - (from_end + 1) * size
-                reach = min(number, from_end)
-                for shift in (shift for shift in range(-reach, reach + 1) if bool(shift) == shifted):
-                    substring = F.col("line").substr((start + shift + 1).cast("int"), size.cast("int"))
-                    found.append(F.xxhash64(length_class, F.lit(number), substring))
-            return F.array(*found).cast("array<long>")
-
-        shorter = F.concat(keys(lower_class, False), keys(lower_class, True))
-        probed = F.concat(keys(own_class, True), F.when(lower_class < own_class, shorter).otherwise(F.array()))
-        is_long = length >= self.near_chars
-        return F.when(is_long, keys(own_class, False)).alias("indexed"), F.when(is_long, probed).alias("probed")
-
     def _links(self, lines: DataFrame, distinct: DataFrame) -> DataFrame:
         """Edges that connect the similar lines. Only hashes are shuffled until a line is known to share a segment."""
         members = self._members(distinct)
@@ -141,7 +114,7 @@ class LineDedup:
 
     def _members(self, keyed: DataFrame) -> DataFrame:
         """Each ``node`` of every ``bucket`` with an indexed segment and another entry, and the bucket's ``size``."""
-        entries = keyed.select("node", F.posexplode(F.concat("indexed", "probed")).alias("order", "bucket"))
+        entries = keyed.select("node", F.posexplode("keys").alias("order", "bucket"))
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("order").alias("order"))
         shared = sizes.where((F.col("size") > 1) & (F.col("order") <= self.max_edits))
         return stage(join_lookup(entries.drop("order"), shared.drop("order"), ["bucket"]))
@@ -153,7 +126,7 @@ class LineDedup:
         if cuts.table.isEmpty():
             return members
         templated = cuts.join(crowds).select("node", "cuts").distinct().join(lines, "node")
-        finer = self._members(stage(templated).select("node", *keys_at_cuts(segments)))
+        finer = self._members(stage(templated).select("node", F.concat(*keys_at_cuts(segments)).alias("keys")))
         return cuts.join(members, "left_anti").unionByName(finer)
 
 
@@ -174,6 +147,13 @@ def _verify(tiles: Tiles, max_edits: int) -> pa.RecordBatch:
     return tiles.spanning_edges(are_similar)
 
 
+def _trim(line: str) -> Column:
+    """Trimming a set of characters decodes the whole line, so it is left to the few lines that need it."""
+    bare = F.trim(line)
+    has_more = bare.startswith("\t") | bare.startswith("\r") | bare.endswith("\t") | bare.endswith("\r")
+    return F.when(has_more, F.btrim(bare, F.lit(" \t\r"))).otherwise(bare)
+
+
 def _document() -> Column:
     """Tells documents apart and puts them in order, even if ids are null or repeated."""
     return F.struct(*id_order(), F.xxhash64("text").alias("version")).alias("document")
