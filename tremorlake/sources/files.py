@@ -43,7 +43,7 @@ def move_into(spark: SparkSession, path: str, folder: str) -> None:
 def file_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files that match a glob."""
     file_system, location = hadoop_path(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+    return [path.rpartition("/")[2] for path in _matches(spark, file_system, location)]
 
 
 def filled_subfolders(spark: SparkSession, folder: str, suffix: str, among: set[str] | None = None) -> list[str]:
@@ -54,17 +54,26 @@ def filled_subfolders(spark: SparkSession, folder: str, suffix: str, among: set[
     if among and len(among) <= _FEW_FOLDERS:
         return [name for name in sorted(among) if file_system.globStatus(location.suffix(f"/{name}/*{suffix}"))]
     root = f"{file_system.makeQualified(location)}/"
-    inside = (path.removeprefix(root).split("/") for path in _files_below(file_system, location))
+    inside = (path.removeprefix(root).split("/") for path in _files_below(spark, file_system, location))
     filled = {parts[0] for parts in inside if len(parts) == 2 and parts[1].endswith(suffix)}
     return sorted(name for name in filled if not name.startswith((".", "_")) and (among is None or name in among))
 
 
-def _files_below(file_system, location) -> Iterator[str]:
+def _files_below(spark: SparkSession, file_system, location) -> Iterator[str]:
     """The paths of the files in a folder's subfolders, and perhaps of others below it."""
     if file_system.getUri().getScheme() == "file":
         # On a local disk, a recursive listing starts a process for each file to ask for its permissions.
-        yield from (status.getPath().toString() for status in file_system.globStatus(location.suffix("/*/*")) or ())
+        yield from _matches(spark, file_system, location.suffix("/*/*"))
         return
     listing = file_system.listFiles(location, True)
     while listing.hasNext():
         yield listing.next().getPath().toString()
+
+
+def _matches(spark: SparkSession, file_system, pattern) -> list[str]:
+    """The paths that match a glob. They leave the JVM as one string, because a call for each takes far longer."""
+    statuses, jvm = file_system.globStatus(pattern), spark._jvm
+    if not statuses:
+        return []
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
