@@ -165,6 +165,19 @@ def test_triggering_model_recovers_a_simulated_productivity(spark):
     assert model.weights["mag2_age0_same"] == pytest.approx(25, rel=0.15) and model.weights["mag2_age2_same"] < 1
 
 
+def test_triggering_fit_takes_as_many_steps_as_its_tolerance_needs(spark, data_dir, monkeypatch):
+    rate, steps = triggering.TriggeringModel._rate, []
+
+    def recorded(model: triggering.TriggeringModel, causes):
+        steps.append(model.weights)
+        return rate(model, causes)
+
+    monkeypatch.setattr(triggering.TriggeringModel, "_rate", recorded)
+    activity = triggering.cell_activity(Dataset(spark, data_dir / "sf0.001").raw)
+    model = triggering.TriggeringModel.fit(activity, tolerance=1e-6)
+    assert len(steps) > 20 and model.weights == pytest.approx(steps[-1], rel=0.01, abs=0.01)
+
+
 def test_triggering_forecast_beats_constant_rates_on_held_out_days(spark, data_dir):
     activity = triggering.cell_activity(Dataset(spark, data_dir / "sf0.1").raw)
     counts = activity.groupBy("lat_cell", "lon_cell", DAY).sum("events").toPandas().set_index(["lat_cell", "lon_cell"])
