@@ -12,8 +12,8 @@ from tests.comparing import assert_same_rows, rows_of
 from tremorlake.limits import BROADCAST_BYTES
 from tremorlake.operators.first_come import distinct_clashes, first_come
 from tremorlake.operators.graphs import connected_components, follow_to_roots
-from tremorlake.operators.lookup import fits_broadcast, join_lookup
-from tremorlake.operators.membership import possibly_among
+from tremorlake.operators.lookup import SparseLookup, fits_broadcast, join_lookup
+from tremorlake.operators.membership import KeyFilter, possibly_among
 from tremorlake.operators.ordering import number_rows, with_neighbours
 from tremorlake.operators.quantiles import Quantile, aggregate_with_quantiles
 from tremorlake.sources import scratch
@@ -37,6 +37,23 @@ def test_lookup_equals_a_plain_join(spark, any_limits, how):
     assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("keys", [0, 100])
+def test_sparse_lookup_equals_a_plain_join(spark, tight_limits, how, keys):
+    rows = spark.range(900).selectExpr("map('id', id) AS tags", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    lookup = spark.range(keys).selectExpr("nullif(int(id div 2), 4) AS key", "-id AS value")
+    found, expected = SparseLookup(lookup, ["key"]).join(rows, how), rows.join(lookup, "key", how)
+    plain = {"tags": F.col("tags")["id"]}
+    assert_same_rows(found.withColumns(plain), rows_of(expected.withColumns(plain)))
+
+
+def test_a_key_filter_splits_rows_and_lets_few_others_through(spark):
+    known = spark.range(0, 100_000, 20)
+    passing, failing = KeyFilter(known, F.xxhash64("id"), 5000).split(spark.range(100_000))
+    assert 5000 <= passing.count() < 8000 and passing.count() + failing.count() == 100_000
+    assert failing.join(known, "id").isEmpty()
+
+
 def test_lookup_spreads_a_hot_key_over_tasks(spark, tight_limits, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = spark.range(2000).selectExpr("id", "if(id < 1900, 0, id) AS key")

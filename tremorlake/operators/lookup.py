@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremorlake.limits import BROADCAST_BYTES, GROUP_ROWS
+from tremorlake.operators.membership import MOST_USEFUL_KEYS, KeyFilter
 from tremorlake.sources.scratch import stage
 
 # Keys are hashed into this many slots, which bounds the table of salts however many keys are hot.
@@ -43,7 +44,7 @@ class Lookup:
         """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join of ``rows`` to the table."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in self.keys))
+        key_hash = self._key_hash(rows)
         salts = stage(_salts_needed(rows.select(key_hash.alias("key"))))
         if salts.isEmpty():
             return rows.join(self.table, self.keys, how)
@@ -60,6 +61,24 @@ class Lookup:
         salted_table = with_salts(self.table).withColumn("_salt", every_salt).drop("_salts")
         return salted_rows.join(salted_table, [*self.keys, "_salt"], how).drop("_salt")
 
+    def _key_hash(self, rows: DataFrame) -> Column:
+        return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in self.keys))
+
+
+class SparseLookup(Lookup):
+    """A lookup for stored rows of which most have no match, such as documents and a list of their duplicates.
+
+    If the table is too large to broadcast, only the rows that pass a Bloom filter of its keys are shuffled.
+    If it has too many keys even for that, all are. The result is the same in each case.
+    """
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if self.is_small or (count := self.table.count()) > MOST_USEFUL_KEYS:
+            return super().join(rows, how)
+        candidates, unmatched = KeyFilter(self.table, self._key_hash(rows), count).split(rows)
+        joined = super().join(stage(candidates), how)
+        return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
+
 
 def _salts_needed(keys: DataFrame) -> DataFrame:
     """Over how many tasks to spread each ``key`` that, judged by a sample, occurs too often for one."""

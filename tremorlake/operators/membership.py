@@ -1,27 +1,47 @@
-"""Thinning out a large table before it is joined to a batch."""
+"""Thinning out a large table before it is joined to a smaller one."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Only filled cells are sent, so a batch of any size is broadcast as at most this many pairs of bigints.
-_CELLS = 1 << 22
+# Only filled cells are sent, so any number of keys is broadcast as at most this many pairs of bigints.
+_MOST_CELLS = 1 << 22
+_KEYS_PER_CELL = 4
 
+MOST_USEFUL_KEYS = 32 * _MOST_CELLS
+"""With this many keys, two other rows in five get through a filter."""
 
-def possibly_among(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` the batch has, and a few others, found without shuffling ``rows``.
 
-    The batch's keys make a Bloom filter of fixed size. With ten million of them, one other row in 150 gets through.
+class KeyFilter:
+    """A Bloom filter of bounded size over the 64-bit ``key_hash`` of a table's rows. Applying it shuffles nothing.
+
+    With ten million keys, one other row in 150 gets through. Telling it the ``count`` of keys makes it smaller.
     """
-    filled = batch.groupBy(_cell(key).alias("_cell")).agg(F.bit_or(_bits(key)).alias("_bits"))
-    is_set = (_cell(key) == F.col("_cell")) & (F.col("_bits").bitwiseAND(_bits(key)) == _bits(key))
-    return rows.join(F.broadcast(filled), is_set, "left_semi")
 
+    def __init__(self, table: DataFrame, key_hash: Column, count: int = MOST_USEFUL_KEYS):
+        cell = F.pmod(key_hash, min(count // _KEYS_PER_CELL + 1, _MOST_CELLS))
+        bits = _bit(key_hash, 52).bitwiseOR(_bit(key_hash, 58))
+        self._filled = F.broadcast(table.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+        self._in_cell = cell == F.col("_cell")
+        self._is_set = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+
+    def passing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table has, and a few others."""
+        return rows.join(self._filled, self._in_cell & self._is_set, "left_semi")
 
-def _cell(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), _CELLS)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that pass and those that do not. Each of the two reads ``rows``."""
+        # Semi and anti joins would be pushed below a computed key, and compute it again for every bit.
+        marked = rows.join(self._filled, self._in_cell, "left")
+        return marked.where(self._is_set).drop("_cell", "_bits"), marked.where(~self._is_set).drop("_cell", "_bits")
+
+
+def possibly_among(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` the batch has, and a few others, found without shuffling ``rows``."""
+    return KeyFilter(batch, F.xxhash64(key)).passing(rows)
 
 
-def _bits(key: str) -> Column:
-    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {shift}) & 63))" for shift in (52, 58)))
+def _bit(key_hash: Column, shift: int) -> Column:
+    place = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
