@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
@@ -10,6 +12,7 @@ from tremorlake.llm.quality.blocklist import learn_blocklist
 from tremorlake.llm.quality.classifier import QualityClassifier
 from tremorlake.llm.quality.label_model import LabelModel
 from tremorlake.llm.queries import quality_scores
+from tremorlake.llm.words import Words
 
 
 def test_accuracies_are_recovered_without_labels():
@@ -50,6 +53,26 @@ def test_words_of_flagged_documents_veto_others(spark):
     assert len(learn_blocklist(docs, labels.limit(0))) == 0
 
 
+def test_wrong_labels_and_stray_words_in_long_texts_do_not_mislead_the_veto(spark):
+    # "zorg" and "blarn" stand in for insults. Five of the thirty texts that use them are labelled as harmless.
+    rows = [(seed, f"{prose(seed)} Zorg, blarn, zorg." if seed < 30 else prose(seed)) for seed in range(400)]
+    labels = documents(spark, [(seed, int(seed < 25)) for seed in range(400)], "doc_id long, toxic int")
+    blocked = learn_blocklist(documents(spark, rows), labels)
+    texts = [f"Blarn {prose(500)} zorg blarn.", f"Blarn {prose(501, 20_000)} zorg blarn.", "Zorg.", "", None]
+    hits, is_abusive = blocked.scan(Words(pa.array(texts)))
+    assert len(blocked) == 2 and hits.tolist() == [3, 3, 1, 0, 0]
+    assert is_abusive.tolist() == [True, False, False, False, False]
+
+
+def test_the_veto_is_right_on_labels_that_it_never_saw(spark, data_dir):
+    docs, labels = (read_table(spark, data_dir / "sf0.1", name) for name in ("documents", "labels"))
+    held_out = F.pmod(F.xxhash64("doc_id"), 4) == 0
+    tested = docs.join(labels.where(held_out).where("quality = 1"), "doc_id").toArrow()
+    _, is_abusive = learn_blocklist(docs, labels.where(~held_out)).scan(Words(tested["text"]))
+    is_toxic = tested["toxic"].to_numpy() == 1
+    assert is_abusive[is_toxic].mean() > 0.85 and is_abusive[~is_toxic].mean() < 0.005
+
+
 def test_clean_documents_of_the_sample_corpus_are_kept(spark, sample_folder):
     rows = quality_scores(spark, sample_folder).join(read_table(spark, sample_folder, "labels"), "doc_id").collect()
     assert np.mean([row.keep for row in rows if row.quality and not row.toxic]) > 0.99

@@ -1,10 +1,16 @@
-"""Words that veto a document however well it is written, learned from documents that were flagged as abusive."""
+"""Words that veto a document however well it is written, learned from documents that were flagged as abusive.
+
+Labels are sometimes wrong, and harmless texts use such words now and then. So a word need not be confined to abusive
+texts to be listed, and a text is vetoed only if it has more of them than chance explains at its length.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,29 +18,76 @@ from pyspark.sql import functions as F
 from tremorlake.llm.corpus import bounded_sample, limit_batches
 from tremorlake.llm.words import Words
 
+_COUNTS = ("toxic_texts", "clean_texts", "toxic_uses", "clean_uses")
+# Natural logarithms of the likelihood ratios, against chance, that list a word and that veto a text.
+_WORD_EVIDENCE, _TEXT_EVIDENCE = 10, 4
+
+
+@dataclass(frozen=True)
+class Blocklist:
+    hashes: np.ndarray
+    weights: np.ndarray
+    """For each word, the logarithm of its share of all abuse over its share of the words of harmless texts."""
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def scan(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, its number of listed words and whether they veto it. A single one never does."""
+        entries = pd.Index(self.hashes).get_indexer(words.hashes)
+        texts, weights = words.text_of[entries >= 0], self.weights[entries[entries >= 0]]
+        hits = np.bincount(texts, minlength=len(words.counts))
+        # How much likelier the hits are if abuse is mixed into the text at the rate observed than if none is.
+        rate = hits.clip(1) / words.counts.clip(1)
+        evidence = np.bincount(texts, weights, len(hits)) + hits * (np.log(rate) - 1)
+        return hits, (hits > 1) & (evidence > _TEXT_EVIDENCE)
+
+
+NOTHING_BLOCKED = Blocklist(np.zeros(0, np.uint64), np.zeros(0))
+
 
 def learn_blocklist(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, least_texts: int = 8, precision: float = 0.95
-) -> np.ndarray:
-    """The hashes of the words that stand in at least ``least_texts`` toxic texts and in hardly any others.
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, least_texts: int = 5, least_lift: float = 8
+) -> Blocklist:
+    """The words that stand in ``least_texts`` toxic texts or more and are ``least_lift`` times as common there.
 
     ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1; rows with a null are ignored, and at most ``max_examples`` of the
-    others are used. Copies of a text count once, and as toxic if any of them is.
+    others are used. Copies of a text count once, and as toxic if any of them is. Without texts of both kinds,
+    nothing is blocked.
     """
     limit_batches(docs.sparkSession)
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     sample = F.broadcast(bounded_sample(known, max_examples, known.count()))
     texts = docs.select("doc_id", "text").join(sample, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    words = texts.mapInArrow(_count_words, "word long, toxic long, texts long").groupBy("word")
-    telling = words.agg((F.sum("toxic") >= F.greatest(F.lit(least_texts), precision * F.sum("texts"))).alias("tells"))
-    return telling.where("tells").toArrow()["word"].to_numpy().view(np.uint64)
+    parts = texts.mapInArrow(_count_words, ", ".join(f"{name} long" for name in ("word", *_COUNTS)))
+    summed = parts.groupBy("word").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    counts = summed.where(F.col("word").isNull() | (F.col("toxic_texts") >= least_texts)).toArrow()
+    totals = counts.filter(counts["word"].is_null()).to_pylist()
+    if not totals or not all(totals[0][name] for name in _COUNTS):
+        return NOTHING_BLOCKED
+    return _telling_words(counts.drop_null().to_pandas(), totals[0], least_lift)
+
+
+def _telling_words(words: pd.DataFrame, totals: dict[str, int], least_lift: float) -> Blocklist:
+    """Choose words by a likelihood-ratio test (Dunning, 1993) and weigh them."""
+    toxic, clean = words.toxic_texts, words.clean_texts
+    share = (toxic + clean) / (totals["toxic_texts"] + totals["clean_texts"])
+    toxic_excess, clean_excess = toxic / (share * totals["toxic_texts"]), clean / (share * totals["clean_texts"])
+    evidence = toxic * np.log(toxic_excess) + clean * np.log(clean_excess.where(clean > 0, 1))
+    telling = words[(evidence >= _WORD_EVIDENCE) & (toxic_excess >= least_lift * clean_excess)]
+    in_abuse = telling.toxic_uses / telling.toxic_uses.sum()
+    by_chance = (telling.clean_uses + 0.5) / totals["clean_uses"]
+    return Blocklist(telling.word.to_numpy().view(np.uint64), np.log(in_abuse / by_chance).to_numpy())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of each word of a batch, and under a null word their sums."""
     for batch in batches:
         words = Words(batch["text"])
-        toxic = batch["toxic"].to_numpy()[words.text_of]
-        uses = pa.table({"word": words.hashes.view(np.int64), "text": words.text_of, "toxic": toxic})
-        distinct = uses.group_by(uses.column_names, use_threads=False).aggregate([])
-        counts = distinct.group_by("word", use_threads=False).aggregate([("toxic", "sum"), ("text", "count")])
-        yield from counts.rename_columns({"toxic_sum": "toxic", "text_count": "texts"}).to_batches()
+        text_of, (entries, distinct) = words.text_of, pd.factorize(words.hashes.view(np.int64))
+        is_toxic = batch["toxic"].to_numpy()[text_of] > 0
+        is_first = ~pd.Index(text_of * len(distinct) + entries).duplicated()
+        kinds = (is_toxic & is_first, ~is_toxic & is_first, is_toxic, ~is_toxic)
+        counts = [np.append(np.bincount(entries[kind], minlength=len(distinct)), kind.sum()) for kind in kinds]
+        word = pa.concat_arrays([pa.array(distinct), pa.nulls(1, pa.int64())])
+        yield pa.record_batch([word, *counts], ["word", *_COUNTS])

@@ -11,13 +11,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm.arrays import lists, structs
 from tremorlake.llm.corpus import bounded_sample, limit_batches
+from tremorlake.llm.quality.blocklist import NOTHING_BLOCKED, Blocklist
 from tremorlake.llm.quality.label_model import LabelModel, sigmoid
 from tremorlake.llm.quality.signals import FEATURE_BITS, LABELLERS, Profile, hashed_features, vote
 
@@ -54,22 +54,22 @@ class QualityClassifier:
         fitted = examples.groupBy(F.lit("sample")).applyInArrow(_fit_scorer, "weights array<double>").collect()
         return cls(label_model, np.array(fitted[0].weights) if fitted else np.zeros(_FEATURES + 1))
 
-    def judge(self, text: Column | str, threshold: float = 0.5, blocked: np.ndarray | None = None) -> Column:
+    def judge(self, text: Column | str, threshold: float = 0.5, blocked: Blocklist = NOTHING_BLOCKED) -> Column:
         """A struct of whether to ``keep`` a text, its ``score`` from 0 to 1, and its number of ``blocked_words``.
 
-        A text is kept if it reaches the threshold and has at most one of the ``blocked`` words, which
-        :func:`~tremorlake.llm.quality.blocklist.learn_blocklist` finds. A text without words scores 0.
+        A text is kept if it reaches the threshold and is not vetoed by the ``blocked`` words, which
+        :func:`~tremorlake.llm.quality.blocklist.learn_blocklist` finds. A null text or one without words scores 0.
         """
         limit_batches(SparkSession.active())
-        weights, blocked = self.weights, pd.Index([] if blocked is None else blocked, dtype=np.uint64)
+        weights = self.weights
 
         @F.arrow_udf("keep boolean, score double, blocked_words long")
         def judge(texts: pa.Array) -> pa.Array:
             profile = Profile(texts)
             parts = (np.bincount(at, weights[key] * value, len(texts)) for at, key, value in hashed_features(profile))
             score = sigmoid(weights[-1] + sum(parts)) * (profile.words.counts > 0)
-            hits = np.bincount(profile.text_of[blocked.get_indexer(profile.words.hashes) >= 0], minlength=len(texts))
-            return structs(keep=(score >= threshold) & (hits <= 1), score=score, blocked_words=hits)
+            hits, is_abusive = blocked.scan(profile.words)
+            return structs(keep=(score >= threshold) & ~is_abusive, score=score, blocked_words=hits)
 
         return judge(text)
 
