@@ -19,7 +19,7 @@ def write_corpus(spark, folder: Path, rows, items=()) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, any_limits, tmp_path):
     footer, item = "Subscribe to our letter for more stories like this.", prose(99, 25)
     clean = [(100 + seed, f"{prose(100 + seed, 120, line_words=30)}\n{footer}") for seed in range(40)]
     junk = [(200 + seed, " $$$ ".join(prose(200 + seed).upper().split())) for seed in range(6)]

@@ -22,7 +22,7 @@ from tremorlake.llm.arrays import lists
 from tremorlake.llm.columns import let
 from tremorlake.llm.corpus import digest, limit_batches, with_digests
 from tremorlake.llm.words import Words, masked_hashes
-from tremorlake.operators.lookup import Lookup
+from tremorlake.operators.lookup import Lookup, SparseLookup
 from tremorlake.sources.scratch import stage, stage_result
 
 WINDOW, AGREEING = 16, 13
@@ -84,7 +84,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that overlap no item, with all their columns."""
     found = stage_result(docs.sparkSession, lambda: find_overlaps(docs, benchmark).select("digest").distinct())
-    return Lookup(found, ["digest"]).join(with_digests(docs), "left_anti").select("row.*")
+    return SparseLookup(found, ["digest"]).join(with_digests(docs), "left_anti").select("row.*")
 
 
 def _seeds(texts: DataFrame, bloom: Broadcast | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from tremorlake.llm.dedup.chosen_path import ChosenPath, short_sketches
 from tremorlake.llm.dedup.shingles import Shingles
 from tremorlake.llm.dedup.tiles import Tiles, blocks_for, map_tiles
 from tremorlake.operators.graphs import connected_components, smallest_reachable
-from tremorlake.operators.lookup import Lookup, join_lookup
+from tremorlake.operators.lookup import Lookup, SparseLookup, join_lookup
 from tremorlake.sources.scratch import stage, stage_result
 
 
@@ -44,20 +44,20 @@ class JaccardJoin:
 
         The class id is the lowest ``doc_id`` of the class, and null only if no document of the class has an id.
         """
-        found = self._duplicates(docs).join(docs.select("doc_id", digest().alias("digest")), "left")
+        found = Lookup(self._duplicates(docs), ["digest"]).join(docs.select("doc_id", digest().alias("digest")), "left")
         class_id = F.coalesce("class_id", "doc_id").alias("class_id")
         return found.select("doc_id", class_id, F.zeroifnull("n_links").alias("n_links"))
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """One row of each class, with all its columns: the one with the lowest id, or any one of several such."""
-        duplicates, rows = self._duplicates(docs), with_digests(docs)
-        firsts = duplicates.join(rows).where(F.col("is_first") & F.col("class_id").eqNullSafe(F.col("row.doc_id")))
+        marked = SparseLookup(self._duplicates(docs), ["digest"]).join(with_digests(docs), "left")
+        firsts = marked.where(F.col("is_first") & F.col("class_id").eqNullSafe(F.col("row.doc_id")))
         kept = firsts.groupBy("digest").agg(F.first("row").alias("row"))
-        return duplicates.join(rows, "left_anti").unionByName(kept).select("row.*")
+        return marked.where("is_first IS NULL").select("digest", "row").unionByName(kept).select("row.*")
 
-    def _duplicates(self, docs: DataFrame) -> Lookup:
+    def _duplicates(self, docs: DataFrame) -> DataFrame:
         limit_batches(docs.sparkSession)
-        return Lookup(stage_result(docs.sparkSession, lambda: self._linked_texts(docs)), ["digest"])
+        return stage_result(docs.sparkSession, lambda: self._linked_texts(docs))
 
     def _linked_texts(self, docs: DataFrame) -> DataFrame:
         """For each ``digest`` with links: its ``class_id``, ``n_links`` and whether it ``is_first`` in the class."""
@@ -102,8 +102,8 @@ class JaccardJoin:
         members = stage(candidates.withColumnRenamed("component", "bucket"))
         needed = F.greatest(blocks_for(F.count("*"), members, self.block_texts), F.sum("bytes") / self.block_bytes)
         blocks = members.groupBy("bucket").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
-        sized = join_lookup(members.drop("bytes"), blocks, ["bucket"])
-        texts = join_lookup(docs.select(digest().alias("digest"), "text"), sized, ["digest"]).drop("digest").distinct()
+        sized = SparseLookup(stage(join_lookup(members.drop("bytes"), blocks, ["bucket"])), ["digest"])
+        texts = sized.join(docs.select(digest().alias("digest"), "text")).drop("digest").distinct()
         compare = partial(_count_links, words=self.words, threshold=self.search.threshold)
         return map_tiles(texts, compare, "node long, links long, leader long")
 

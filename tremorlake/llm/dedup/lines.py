@@ -27,7 +27,7 @@ from tremorlake.llm.dedup.templates import crowd_cuts, keys_at_cuts
 from tremorlake.llm.dedup.tiles import Tiles, blocks_for, map_tiles
 from tremorlake.llm.words import code_points
 from tremorlake.operators.graphs import connected_components
-from tremorlake.operators.lookup import Lookup, join_lookup
+from tremorlake.operators.lookup import Lookup, SparseLookup, join_lookup
 from tremorlake.sources.scratch import stage, stage_result
 
 
@@ -103,8 +103,8 @@ class LineDedup:
     def _links(self, lines: DataFrame, distinct: DataFrame) -> DataFrame:
         """Edges that connect the similar lines. Only hashes are shuffled until a line is known to share a segment."""
         members = self._members(distinct)
-        wanted = join_lookup(lines.select("node", "line"), members.select("node").distinct(), ["node"], "left_semi")
-        wanted = wanted.dropDuplicates(["node"])
+        sharing = SparseLookup(stage(members.select("node").distinct()), ["node"])
+        wanted = sharing.join(lines.select("node", "line"), "left_semi").dropDuplicates(["node"])
         crowds = members.where(F.col("size") > self.block_lines)
         if not crowds.isEmpty():
             wanted = stage(wanted)
@@ -117,7 +117,7 @@ class LineDedup:
         entries = keyed.select("node", F.posexplode("keys").alias("order", "bucket"))
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("order").alias("order"))
         shared = sizes.where((F.col("size") > 1) & (F.col("order") <= self.max_edits))
-        return stage(join_lookup(entries.drop("order"), shared.drop("order"), ["bucket"]))
+        return stage(SparseLookup(stage(shared.drop("order")), ["bucket"]).join(entries.drop("order")))
 
     def _cut_again(self, members: DataFrame, crowds: DataFrame, lines: DataFrame) -> DataFrame:
         """Replace the crowded buckets of templates by the buckets of segments that tell their lines apart."""
