@@ -110,7 +110,7 @@ def test_the_first_of_each_class_stays(spark):
     ]
     expected = [
         (None, "Only in the document without an id", 2, 1),
-        (3, "Yes.\n\nShare this cage\n", 6, 2),
+        (3, "\nShare this cage\n", 6, 3),
         (2, f"Share this page\nYes.\n\n{long}", 5, 1),
         (4, "", 20_001, 20_000),
         (5, None, 0, 0),
@@ -119,6 +119,12 @@ def test_the_first_of_each_class_stays(spark):
     assert_same_rows(LineDedup().clean(documents(spark, rows)), [row[:2] for row in expected if row[0] != 4])
 
 
+def test_exact_repeats_go_however_short_and_blank_lines_stay(spark):
+    rows = [(1, "Top.\n\nx\n \t\r\nx"), (2, " Top.\r\n\nTip.\n \t\r\ny"), (3, "Buy it.\n" * 200 + "Bye.")]
+    expected = [(1, "Top.\n\nx\n \t\r", 5, 1), (2, "\nTip.\n \t\r\ny", 5, 1), (3, "Buy it.\nBye.", 201, 199)]
+    assert_same_rows(LineDedup().report(documents(spark, rows)), expected)
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert_same_rows(LineDedup().clean(odd_docs), rows_of(odd_docs))
     assert LineDedup().report(no_docs).collect() == []

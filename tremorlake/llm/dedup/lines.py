@@ -37,19 +37,18 @@ class LineDedup:
 
     Two lines are linked if they are equal, or if both have ``near_chars`` characters or more and are within
     ``max_edits`` of each other. Of all lines that links connect, the first stays: by ``doc_id``, then by line.
-    Lines with fewer than ``least_chars`` characters, blank ones among them, are equal by chance and always stay.
+    Blank lines only lay out a text and always stay.
     Rows with the same id and text are one document and get the same result.
     """
 
     max_edits: int = 3
-    least_chars: int = 10
     near_chars: int = 32
     block_lines: int = 1024
     """More lines with one segment are cut again, or else compared in blocks of this many. It changes no result."""
 
     def __post_init__(self) -> None:
-        if not (0 <= self.max_edits < CLASS_WIDTH <= self.near_chars and self.least_chars > 0):
-            raise ValueError(f"Expected 0 <= max_edits < {CLASS_WIDTH} <= near_chars and 0 < least_chars.")
+        if not 0 <= self.max_edits < CLASS_WIDTH <= self.near_chars:
+            raise ValueError(f"Expected 0 <= max_edits < {CLASS_WIDTH} <= near_chars.")
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Each document's ``doc_id``, remaining ``text``, ``n_lines`` and ``n_removed``. A null text stays null."""
@@ -84,7 +83,7 @@ class LineDedup:
         numbered = docs.select(_document(), "text").select("document", each_line)
         place = F.struct("document", "number").alias("place")
         trimmed = numbered.select(place, _trim("line").alias("line"))
-        lines = trimmed.where(F.substring("line", self.least_chars, 1) != "").withColumn("node", F.xxhash64("line"))
+        lines = trimmed.where(F.col("line") != "").withColumn("node", F.xxhash64("line"))
 
         keys = F.when(F.col("length") >= self.near_chars, even_keys(self.max_edits)).alias("keys")
         by_line = lines.withColumn("length", F.length("line")).select("node", "place", keys).groupBy("node")
