@@ -26,8 +26,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first of lines that are within three edits, and drop the documents that this empties.
+    """Keep only the first of lines that are equal or nearly so, and drop the documents that this empties.
 
+    Lines of 16 characters or more may differ by one edit per ten characters, up to three.
     ``n_chars``, if there is such a column, follows the new text. A null text stays null.
     """
     cleaned = LineDedup().clean(docs)

@@ -48,6 +48,18 @@ def test_every_pair_within_the_threshold_is_found(spark, max_edits):
     assert_same_rows(found.select("doc_id", "n_removed"), enumerate(expected))
 
 
+def test_short_lines_allow_one_edit_per_ten_characters(spark):
+    pick = random.Random(6)
+    lines = ["".join(pick.choices("abcdefghijklmnop", k=chars)) for chars in range(14, 38) for _ in range(60)]
+    pairs = [(line, with_typos(line, pick.randint(1, 4), pick)) for line in lines]
+    shorter = [min(map(len, pair)) for pair in pairs]
+    allowed = [min(chars // 10, 3) if chars >= 16 else 0 for chars in shorter]
+    expected = [int(edit_distance(*pair) <= most) for pair, most in zip(pairs, allowed)]
+    assert {chars for chars, removed in zip(shorter, expected) if removed} >= set(range(16, 36))
+    found = LineDedup().report(documents(spark, enumerate(map("\n".join, pairs))))
+    assert_same_rows(found.select("doc_id", "n_removed"), enumerate(expected))
+
+
 def test_a_crowded_template_in_blocks_equals_brute_force(spark, configure):
     configure("spark.tremorlake.broadcastBytes", 0)
     pick = random.Random(4)

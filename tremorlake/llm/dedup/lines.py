@@ -22,7 +22,7 @@ from tremorlake.llm.arrays import GOLDEN, mix, offsets_of
 from tremorlake.llm.columns import let
 from tremorlake.llm.corpus import id_order, limit_batches
 from tremorlake.llm.dedup.edit_distance import within_edits
-from tremorlake.llm.dedup.segments import CLASS_WIDTH, even_keys
+from tremorlake.llm.dedup.segments import CLASS_WIDTH, SHORT_CHARS, even_keys
 from tremorlake.llm.dedup.templates import crowd_cuts, keys_at_cuts
 from tremorlake.llm.dedup.tiles import Tiles, blocks_for, map_tiles
 from tremorlake.llm.words import code_points
@@ -30,19 +30,23 @@ from tremorlake.operators.graphs import connected_components
 from tremorlake.operators.lookup import Lookup, SparseLookup, join_lookup
 from tremorlake.sources.scratch import stage, stage_result
 
+# Lines of this length may have all the edits, and shorter ones their share.
+_FULL_EDITS_CHARS = 30
+
 
 @dataclass(frozen=True)
 class LineDedup:
     """Lines are compared without the spaces, tabs and carriage returns around them.
 
-    Two lines are linked if they are equal, or if both have ``near_chars`` characters or more and are within
-    ``max_edits`` of each other. Of all lines that links connect, the first stays: by ``doc_id``, then by line.
+    Two lines are linked if they are equal, or if both have ``near_chars`` characters or more and are within the edits
+    that the shorter one allows. Those grow with its length to ``max_edits`` at 30 characters: by default one per ten.
+    Of all lines that links connect, the first stays: by ``doc_id``, then by line.
     Blank lines only lay out a text and always stay.
     Rows with the same id and text are one document and get the same result.
     """
 
     max_edits: int = 3
-    near_chars: int = 32
+    near_chars: int = 16
     block_lines: int = 1024
     """More lines with one segment are cut again, or else compared in blocks of this many. It changes no result."""
 
@@ -85,7 +89,8 @@ class LineDedup:
         trimmed = numbered.select(place, _trim("line").alias("line"))
         lines = trimmed.where(F.col("line") != "").withColumn("node", F.xxhash64("line"))
 
-        keys = F.when(F.col("length") >= self.near_chars, even_keys(self.max_edits)).alias("keys")
+        short_edits = self._edits_by_length()[:SHORT_CHARS].tolist()
+        keys = F.when(F.col("length") >= self.near_chars, even_keys(short_edits, self.max_edits)).alias("keys")
         by_line = lines.withColumn("length", F.length("line")).select("node", "place", keys).groupBy("node")
         uses = F.count("*").alias("uses")
         distinct = stage(by_line.agg(F.min("place").alias("first"), uses, F.first("keys").alias("keys")))
@@ -99,6 +104,12 @@ class LineDedup:
         later = join_lookup(lines.select("node", "place"), verdicts, ["node"]).where("place != keeper")
         return later.groupBy("place.document").agg(F.collect_set("place.number").alias("removed"))
 
+    def _edits_by_length(self) -> np.ndarray:
+        """The edits that a line of each length allows. The last holds for all longer lines."""
+        lengths = np.arange(max(SHORT_CHARS, self.near_chars) + 1)
+        share = np.minimum(lengths, _FULL_EDITS_CHARS) * self.max_edits // _FULL_EDITS_CHARS
+        return np.where(lengths >= self.near_chars, share, 0)
+
     def _links(self, lines: DataFrame, distinct: DataFrame) -> DataFrame:
         """Edges that connect the similar lines. Only hashes are shuffled until a line is known to share a segment."""
         members = self._members(distinct)
@@ -109,7 +120,8 @@ class LineDedup:
             wanted = stage(wanted)
             members = self._cut_again(members, crowds, wanted)
         members = members.withColumn("blocks", blocks_for(F.col("size"), members, self.block_lines)).drop("size")
-        return map_tiles(members.join(wanted, "node"), partial(_verify, max_edits=self.max_edits), "a long, b long")
+        verify = partial(_verify, edits_by_length=self._edits_by_length())
+        return map_tiles(members.join(wanted, "node"), verify, "a long, b long")
 
     def _members(self, keyed: DataFrame) -> DataFrame:
         """Each ``node`` of every ``bucket`` with an indexed segment and another entry, and the bucket's ``size``."""
@@ -129,18 +141,21 @@ class LineDedup:
         return cuts.join(members, "left_anti").unionByName(finer)
 
 
-def _verify(tiles: Tiles, max_edits: int) -> pa.RecordBatch:
+def _verify(tiles: Tiles, edits_by_length: np.ndarray) -> pa.RecordBatch:
     lines = tiles.rows["line"].to_pylist()
     lengths = np.array([len(line) for line in lines])
+    allowed = edits_by_length.take(lengths, mode="clip")
     # A bit for each class of character pairs that a line has an odd number of. An edit changes at most four.
     points = code_points("\n".join(["", *lines, ""]))
     bits = np.uint64(1) << (mix(points[:-1] * GOLDEN + points[1:]) & 63)
     parities = np.bitwise_xor.reduceat(bits, offsets_of(lengths + 1)[:-1])
 
     def are_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        close = np.abs(lengths[left] - lengths[right]) <= max_edits
-        close &= np.bitwise_count(parities[left] ^ parities[right]) <= 4 * max_edits
-        close[close] = [within_edits(lines[a], lines[b], max_edits) for a, b in zip(left[close], right[close])]
+        most = np.minimum(allowed[left], allowed[right])
+        close = np.abs(lengths[left] - lengths[right]) <= most
+        close &= np.bitwise_count(parities[left] ^ parities[right]) <= 4 * most
+        candidates = zip(left[close], right[close], most[close].tolist())
+        close[close] = [within_edits(lines[a], lines[b], edits) for a, b, edits in candidates]
         return close
 
     return tiles.spanning_edges(are_similar)

@@ -2,32 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CLASS_WIDTH = 16
 """Lengths are rounded down to a multiple of this. Lines of one class are cut alike, so they share nearly all probes."""
+SHORT_CHARS = 2 * CLASS_WIDTH
+"""Below this each length is a class of its own, since rounding down would leave segments that many lines share."""
+
+
+def even_keys(short_edits: Sequence[int], max_edits: int) -> Column:
+    """For a ``line`` of some ``length``, the hashes of its segments and then of its probes.
+
+    It has one segment more than it may have edits: ``short_edits[length]`` below ``SHORT_CHARS``, else ``max_edits``.
+    A line also probes the classes of the shorter lines that it could be similar to.
+    """
+    length = F.col("length")
+    lowest = F.greatest(length - max_edits, F.lit(SHORT_CHARS))
+    keys = [_keys_of_classes(length, lowest, CLASS_WIDTH, max_edits)]
+    for edits in sorted(set(short_edits) - {0}, reverse=True):
+        lengths = [chars for chars, allowed in enumerate(short_edits) if allowed == edits]
+        highest, lowest = F.least(length, F.lit(lengths[-1])), F.greatest(length - edits, F.lit(lengths[0]))
+        keys.append(_keys_of_classes(highest, lowest, 1, edits))
+    return F.concat(*keys)
 
 
-def even_keys(max_edits: int) -> Column:
-    """For a ``line`` of some ``length``, the hashes of its ``max_edits + 1`` segments and then of its probes.
+def _keys_of_classes(highest: Column, lowest: Column, width: int, edits: int) -> Column:
+    """A line's keys in the classes of the lengths from ``highest`` down to ``lowest``, if there are any.
 
     Some unchanged segment has no more edits before it than segments, and likewise after it. So the first half of the
-    segments is placed from the start of a line and the second from its end, and moves by few characters. A line just
-    above the lower end of its length class also probes the class below.
+    segments is placed from the start of a line and the second from its end, and moves by few characters.
     """
-    length, segments = F.col("length"), max_edits + 1
-    own_class, lower_class = (F.floor((length - less) / CLASS_WIDTH) for less in (0, max_edits))
+    length, segments = F.col("length"), edits + 1
 
     def keys(length_class: Column) -> Column:
-        size, indexed, probed = F.floor(length_class * CLASS_WIDTH / segments), [], []
+        shortest = length_class * width
+        size, indexed, probed = F.floor(shortest / segments), [], []
         for number in range(segments):
-            from_end = max_edits - number
+            from_end = edits - number
             start = number * size if number <= from_end else length - (from_end + 1) * size
             reach = min(number, from_end)
             for shift in range(-reach, reach + 1):
                 substring = F.col("line").substr((start + shift + 1).cast("int"), size.cast("int"))
-                (probed if shift else indexed).append(F.xxhash64(length_class, F.lit(number), substring))
+                (probed if shift else indexed).append(F.xxhash64(shortest, F.lit(number), substring))
         return F.array(*indexed, *probed)
 
-    return F.flatten(F.transform(F.sequence(own_class, lower_class), keys))
+    classes = F.sequence(F.floor(highest / width), F.floor(lowest / width))
+    return F.when(highest >= lowest, F.flatten(F.transform(classes, keys))).otherwise(F.array())

@@ -132,7 +132,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text without the lines that repeat an earlier one within three edits."""
+    """Every text without the lines that repeat an earlier one within three edits, or fewer if they are short."""
     return LineDedup().report(read_table(spark, folder, "documents"))
 
 
