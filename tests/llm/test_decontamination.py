@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from itertools import combinations, product
 
@@ -22,10 +23,11 @@ def benchmark_of(spark, rows):
 
 def overlaps_by_brute_force(text: str, item: str) -> bool:
     doc, wanted = words_of(text), words_of(item)
+    needed = math.ceil(min(len(wanted), WINDOW) * AGREEING / WINDOW)
     for shift in range(-len(wanted), len(doc)):
         agrees = [0 <= at + shift < len(doc) and doc[at + shift] == word for at, word in enumerate(wanted)]
-        if any(sum(agrees[start : start + WINDOW]) >= min(AGREEING, len(wanted)) for start in range(len(wanted))):
-            return len(wanted) >= 7
+        if any(sum(agrees[start : start + WINDOW]) >= needed for start in range(len(wanted))):
+            return True
     return False
 
 
@@ -51,6 +53,19 @@ def test_overlaps_equal_brute_force(spark, any_limits):
     assert_same_rows(found.select("doc_id", "item_id"), expected)
 
 
+def test_short_items_are_found_wherever_their_share_of_words_is_replaced(spark):
+    items = {size: " ".join(f"item{size}word{at}" for at in range(size)) for size in range(1, WINDOW)}
+    texts, expected = [], []
+    for size, item in items.items():
+        allowed = (size >= 6) + (size >= 11)
+        for count in range(allowed + 2):
+            for places, frame in product(combinations(range(size), count), ["{}", "One two {} three."]):
+                texts.append(frame.format(with_replaced(item, places)))
+                expected.append(size if count <= allowed else None)
+    found = flag_contaminated(documents(spark, enumerate(texts)), benchmark_of(spark, items.items()))
+    assert_same_rows(found.select("doc_id", "item_id"), enumerate(expected))
+
+
 def test_a_passage_without_any_long_unchanged_run_is_found(spark):
     item = prose(1, 30)
     halves = " ".join(item.split()[:10]), " ".join(item.split()[10:20])

@@ -1,16 +1,16 @@
 """Finding benchmark passages in training documents, also where some of their words were replaced.
 
 A document overlaps an item if, for some alignment of the two, at least 13 of 16 consecutive words agree. That takes in
-every shared run of 13 words. An item of 7 to 12 words must stand in the document whole, and a shorter one is too
-common a phrase to count. Case and punctuation are ignored.
+every shared run of 13 words. A shorter item must agree in the same share of its words, rounded up: two may differ from
+11 words on, one from 6 on, and below that the item must stand in the document whole. Case and punctuation are ignored.
 
-Candidates come from spaced seeds (Ma, Tromp and Li, 2002): hashes of the words under a mask. Wherever the three
-differences fall in a window, one of the masks fits between them, so no overlap is missed.
+Candidates come from spaced seeds (Ma, Tromp and Li, 2002): hashes of the words under a mask. Wherever the
+differences fall in a window, one of the item's masks fits between them, so no overlap is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,18 @@ from tremorlake.sources.scratch import stage, stage_result
 
 WINDOW, AGREEING = 16, 13
 MASKS = ("1111111", "1110010111", "110010100111", "11010011000101")
+LIGHT_MASKS = {
+    **{words: ("1" * words,) for words in range(1, 6)},
+    6: ("1111", "11011"),
+    7: ("11111", "101111", "111011"),
+    8: ("111111", "1101111", "1111011"),
+    9: ("111111", "1110111"),
+    10: ("1111111", "111010111"),
+    11: ("1101111", "111100011", "1100011011"),
+    12: ("111111", "1101111", "1110001011"),
+    13: ("1111111", "1110010111", "10101110011"),
+}
+"""The masks of the items that are too short for ``MASKS``, by their number of words."""
 
 # A hit carries the words of every window that holds its mask.
 _WORDS_BEFORE = WINDOW - min(map(len, MASKS))
@@ -45,13 +57,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Only the seeds that pass a Bloom filter of the benchmark's leave the tasks that read the documents.
     """
     limit_batches(docs.sparkSession)
-    item_seeds = stage(_seeds(benchmark.select("item_id", "text")).drop("first_word", "last_word"))
+    all_masks = sorted(set(MASKS).union(*LIGHT_MASKS.values()))
+    item_seeds = stage(_seeds(benchmark.select("item_id", "text"), all_masks).drop("first_word", "last_word"))
+    window = F.least("words", F.lit(WINDOW))
+    masks = sorted({mask for (words,) in item_seeds.select(window).distinct().collect() for mask in masks_for(words)})
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
-    hits = _seeds(docs.select(digest().alias("digest"), "text"), bloom).drop("words")
+    hits = _seeds(docs.select(digest().alias("digest"), "text"), masks, bloom).drop("words")
     items = Lookup(item_seeds.withColumnRenamed("context", "item_context"), ["seed"])
     # A join that is not broadcast first samples its rows, which must not take a second pass over the documents.
     paired = items.join(hits if items.is_small else stage(hits))
-    confirmed = paired.withColumn("agreeing", _best_window()).where(f"agreeing >= least(words, {AGREEING})")
+    confirmed = paired.withColumn("agreeing", _best_window()).where(F.col("agreeing") * WINDOW >= window * AGREEING)
     return confirmed.groupBy("digest", "item_id").agg(
         F.max("agreeing").alias("agreeing_words"),
         F.min("first_word").alias("first_word"),
@@ -87,17 +102,29 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return SparseLookup(found, ["digest"]).join(with_digests(docs), "left_anti").select("row.*")
 
 
-def _seeds(texts: DataFrame, bloom: Broadcast | None = None) -> DataFrame:
-    """The seeds of every ``text``, with the value of the other column and the number of ``words`` in the text."""
+def masks_for(words: int) -> tuple[str, ...]:
+    """The masks that find every overlap with an item of so many words."""
+    return LIGHT_MASKS.get(words, MASKS)
+
+
+def _seeds(texts: DataFrame, masks: Sequence[str], bloom: Broadcast | None = None) -> DataFrame:
+    """The seeds of every ``text``, with the value of the other column and the number of ``words`` in the text.
+
+    Documents keep the seeds that pass the ``bloom`` filter. Items have no filter and keep those of their own masks.
+    """
     key, key_type = texts.dtypes[0]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Words(batch["text"])
             text_of, (spaced, places) = words.text_of, words.spaced_out(WINDOW)
-            for mask in MASKS:
+            for mask in masks:
                 seeds = masked_hashes(words.hashes, mask)
-                at = np.arange(len(seeds)) if bloom is None else _passing(seeds, bloom.value)
+                if bloom is None:
+                    has_mask = np.array([mask in masks_for(count) for count in words.counts], bool)
+                    at = np.flatnonzero(has_mask[text_of[: len(seeds)]])
+                else:
+                    at = _passing(seeds, bloom.value)
                 at = at[text_of[at] == text_of[at + len(mask) - 1]]
                 first_word = at - words.offsets[text_of[at]]
                 context = spaced[places[at, None] + np.arange(_CONTEXT) - _WORDS_BEFORE].ravel()
